@@ -27,19 +27,11 @@ def lookup_join(
     return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`, null being a value like any other."""
-    return _match_keys(rows, others, keys, "left_semi")
-
-
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, null being a value like any other."""
-    return _match_keys(rows, others, keys, "left_anti")
-
-
-def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return rows.join(renamed, same_key, "left_anti")
 
 
 def asof_join(

@@ -1,5 +1,6 @@
 """What the search streams end with, in DuckDB SQL."""
 
+from aislewise.functions.text_sql import with_term
 from aislewise.plans.shops_sql import DAILY_VERTICALS
 from aislewise.plans.study_sql import IS_KNOWN_USER, VISIT
 
@@ -21,3 +22,7 @@ FROM (SELECT *, search_ts::DATE AS session_date FROM menu_searches)
 JOIN abandoned USING (session_date, {VISIT})
 WHERE search_text IS NOT NULL AND {IS_KNOWN_USER} GROUP BY ALL
 """
+
+SEARCHES_WITH_TERMS = f"""
+SELECT search_ts, user_id, search_text, term FROM {with_term("FROM menu_searches")}
+"""
