@@ -71,6 +71,11 @@ def on_days(tables: Tables, days: Sequence[date]) -> dict[str, DataFrame]:
     }
 
 
+def _merged_until(base: KeyedTable) -> datetime | None:
+    noted = base.notes.get("merged_until")
+    return datetime.fromisoformat(noted) if noted else None
+
+
 def merge_delivery(study: Study, since: datetime | None, until: datetime | None) -> None:
     """Bring the stored user base from the rows loaded before `since` to those before `until`.
 
@@ -88,10 +93,13 @@ def merge_delivery(study: Study, since: datetime | None, until: datetime | None)
     buyers = segments.where(any_positive(ORDER_FLAGS)).select("user_id", *ORDER_FLAGS)
     order_flags = KeyedTable(study.spark, study.path("order_flags"), ["user_id"])
     base = study.base_table()
+    reached = _merged_until(base)
+    if since is not None and (reached is None or reached < since):
+        raise ValueError(f"the rows loaded before {since} have not all been merged yet")
     # An open-ended delivery may still grow, so the next run takes it up from its start.
-    finished = until or since
-    notes = {"merged_until": finished.isoformat()} if finished else {}
-    if since is None:
+    finished = max(filter(None, [reached, until]), default=None)
+    notes = {"merged_until": finished and finished.isoformat()}
+    if reached is None:
         base.replace(with_segments(behaviour, order_flags.replace(buyers)), **notes)
         return
 
@@ -123,8 +131,7 @@ def user_base_merge(
     new run continues from there.
     """
     study = Study(Inputs(spark, data_dir), period, store_dir)
-    reached = study.base_table().notes.get("merged_until")
-    since = datetime.fromisoformat(reached) if reached else None
+    since = _merged_until(study.base_table())
     for until in [*sorted(cut for cut in cuts if since is None or cut > since), None]:
         merge_delivery(study, since, until)
         since = until

@@ -11,9 +11,12 @@ from uuid import uuid4
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from aislewise.sources.inputs import SCHEMAS
+from aislewise.sources.versions import Versions
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -55,6 +58,18 @@ def read_table(folder: str, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
+def deliver_loads(source: str, target: Path, since: datetime, until: datetime) -> str:
+    """Copy the rows loaded in [since, until) as new files; tables at rest come only once."""
+    for name in SCHEMAS:
+        table = read_table(source, name)
+        if "loaded_at" in table.column_names:
+            loaded_at = pc.field("loaded_at")
+            deliver(target, name, table.filter((loaded_at >= since) & (loaded_at < until)))
+        elif not (target / f"{name}.parquet").exists():
+            deliver(target, name, table)
+    return str(target)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
@@ -125,6 +140,23 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(monkeypatch, table: str, *, once_published: bool):
+    """Expect the block to be stopped just before or after it next publishes a table."""
+    publish = Versions.publish
+
+    def publish_or_stop(versions: Versions, record: dict) -> None:
+        is_target = versions.path.endswith(f"/{table}")
+        if once_published or not is_target:
+            publish(versions, record)
+        if is_target:
+            raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Versions, "publish", publish_or_stop)
+        yield
+
+
 def _plain_type(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
