@@ -44,7 +44,7 @@ def _any_of(characters: Iterable[str]) -> str:
 
 
 _ASCII = {chr(code) for code in range(128)}
-_SPACES = _any_of(WHITE_SPACE) + "+"
+_WORD = _any_of(_ASCII - set(WHITE_SPACE)) + "+"
 _PUNCTUATION = _any_of(_ASCII - set(string.ascii_letters + string.digits + "_" + WHITE_SPACE))
 _SHORT_TOKEN = r"\b(?:[0-9]+|[a-z])\b *"
 
@@ -119,15 +119,23 @@ def clean_text(text: Column, cap: int | None = REPLACEMENT_CAP) -> Column:
 
     Lower-casing comes late, so the capital in 'Vitamina C' survives while the 'x' of 'x 6' goes.
     """
-    text = fold_to_ascii(F.coalesce(text, F.lit("")))
-    text = strip_punctuation(flatten_newlines(text, cap), cap)
-    text = strip_digits(drop_short_tokens(text, cap))
-    return strip_edges(F.lower(text))
+    filled = F.coalesce(text, F.lit(""))
+    folded = fold_to_ascii(filled)
+
+    def tidied(limit: int | None) -> Column:
+        plain = strip_punctuation(flatten_newlines(folded, limit), limit)
+        return drop_short_tokens(plain, limit)
+
+    tidy = tidied(None)
+    if cap is not None:
+        # Most searches are too short to reach the cap, and replacing everything is twice as fast.
+        tidy = F.when(F.octet_length(filled) < cap, tidy).otherwise(tidied(cap))
+    return strip_edges(F.lower(strip_digits(tidy)))
 
 
 def words_of(clean: Column | str) -> Column:
     """The words of a clean text, in order."""
-    return F.array_remove(F.split(clean, _SPACES), "")
+    return F.regexp_extract_all(clean, F.lit(_WORD), 0)
 
 
 def term_of(search_text: Column) -> Column:

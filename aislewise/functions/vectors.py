@@ -33,12 +33,3 @@ def unit(vector: Column | str) -> Column:
 def zeros(dimension: int) -> Column:
     """The vector without a direction."""
     return F.array_repeat(F.lit(0.0), dimension)
-
-
-def mean_vector(column: str, dimension: int) -> Column:
-    """An aggregate: the mean of a group's vectors.
-
-    It is one plain average per position, so groups are summed before the shuffle and a crowded
-    group is never gathered anywhere.
-    """
-    return F.expr(f"array({', '.join(f'avg(`{column}`[{i}])' for i in range(dimension))})")

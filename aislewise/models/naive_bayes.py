@@ -1,7 +1,8 @@
-"""A multinomial naive Bayes classifier of short texts, trained and applied as joins.
+"""A naive Bayes classifier of short texts, trained and applied as joins.
 
-The model is the sparse table of how often each feature occurs under each label. It grows with the
-vocabulary and is never gathered in one place, unlike MLlib's dense matrix of labels by features.
+A feature's rate under a label is blended with its rate overall (Jelinek-Mercer smoothing). A
+feature then favours only the labels that it was seen with, so the model is a sparse table. It grows
+with the vocabulary and is never gathered in one place, unlike MLlib's dense matrix.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from aislewise.functions.text import words_of
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import materialize
 
-# Each feature is taken to have occurred this often under every label, beyond what was seen.
-SMOOTHING = 0.01
+# How many times more a label's own rate weighs than the overall rate.
+OWN_RATE_WEIGHT = 9.0
 
-# The feature that every text has once. Its counts are the labels' prior.
+# A label with less than this share of a feature's examples is taken for a filing error. This also
+# means that a feature speaks for 50 labels at most, and a word like 'de' for hardly any.
+MIN_SHARE = 0.02
+
+# The feature that every text has. It speaks for the commonest label alone.
 _ANY_TEXT = ""
 
 
@@ -29,59 +34,58 @@ def name_features(clean: Column) -> Column:
 def term_features(term: Column) -> Column:
     """A search term, its words, and its runs of four characters, which survive a typo."""
     runs = F.regexp_extract_all(F.concat(F.lit(" "), term, F.lit(" ")), F.lit("(?=(.{4}))"))
-    marked = F.transform(runs, lambda run: F.concat(F.lit("run "), run))
-    return F.array_distinct(
-        F.concat(F.array(F.concat(F.lit("term "), term)), words_of(term), marked)
-    )
+    marked_runs = F.transform(runs, lambda run: F.concat(F.lit("run "), run))
+    whole = F.array(F.concat(F.lit("term "), term))
+    return F.array_distinct(F.concat(whole, words_of(term), marked_runs))
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """The model of examples with `features`, `label` and `weight`: a row per feature and label.
+    """The model of examples with `features`, `label` and `weight`.
 
-    A label's score for a text is its `prior`, plus its `floor` for each known feature of the text,
-    plus the `gain` of each feature that has been seen under it.
+    A label's score for a text is its `prior` plus the `gain` of each of the text's features.
     """
-    features = F.explode(F.array_append("features", _ANY_TEXT)).alias("feature")
     counts = materialize(
-        examples.select(features, "label", "weight")
+        examples.select(_each_feature(), "label", "weight")
         .groupBy("feature", "label")
         .agg(F.sum("weight").alias("n")),
         "feature-counts",
     )
-    n_features = counts.select("feature").distinct().count()
-    is_prior = F.col("feature") == _ANY_TEXT
+    is_any_text = F.col("feature") == _ANY_TEXT
     labels = counts.groupBy("label").agg(
-        F.log(F.sum(F.when(is_prior, F.col("n")))).alias("prior"),
-        F.log(SMOOTHING / (F.sum("n") + SMOOTHING * n_features)).alias("floor"),
+        F.log(F.sum(F.when(is_any_text, F.col("n")))).alias("prior"),
+        (F.sum("n") / counts.agg(F.sum("n")).first()[0]).alias("label_share"),
+    )
+    # A feature has one row per label at most.
+    of_feature = Window.partitionBy("feature")
+    shared = counts.withColumns(
+        {
+            "share": F.col("n") / F.sum("n").over(of_feature),
+            "place": F.row_number().over(of_feature.orderBy(F.desc("n"), "label")),
+        }
     )
-    return lookup_join(counts, labels, ["label"]).select(
-        "feature", "label", "prior", "floor", F.log1p(F.col("n") / SMOOTHING).alias("gain")
+    speaks = F.when(is_any_text, F.col("place") == 1).otherwise(F.col("share") >= MIN_SHARE)
+    gain = F.log1p(OWN_RATE_WEIGHT * F.col("share") / F.col("label_share"))
+    return lookup_join(shared.where(speaks), labels, ["label"]).select(
+        "feature", "label", "prior", F.when(is_any_text, 0.0).otherwise(gain).alias("gain")
     )
 
 
 def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest `label` of each distinct `text`, given its `features`.
 
-    Only labels that share a feature with the text compete. A text with no known feature gets the
-    commonest label, and null only if the model is empty.
+    A text with no known feature gets the commonest label. An empty model gives no rows.
     """
-    is_prior = F.col("feature") == _ANY_TEXT
-    commonest = model.where(is_prior).orderBy(F.desc("prior"), "label").limit(1)
-    evidence = model.where(~is_prior).unionByName(commonest.withColumn("gain", F.lit(0.0)))
-    # A feature has one row per label at most, so this list is as short as the list of labels.
-    by_feature = evidence.groupBy("feature").agg(
-        F.collect_list(F.struct("label", "prior", "floor", "gain")).alias("labels")
-    )
-    features = texts.select("text", F.explode(F.array_append("features", _ANY_TEXT)).alias("feature"))
-    n_known = F.count("*").over(Window.partitionBy("text")) - 1
-    # Rounding keeps the order of additions from deciding between labels that tie.
-    score = F.round(F.col("prior") + F.col("n_known") * F.col("floor") + F.sum("gain"), 9)
+    # Whole millionths add up to the same in any order, so that ties are broken alike every time.
+    cost = -(F.col("prior") + F.sum((F.col("gain") * 1e6).cast("long")) / 1e6)
     return (
-        lookup_join(features, by_feature, ["feature"])
-        .withColumn("n_known", n_known)
-        .select("text", "n_known", F.inline("labels"))
-        .groupBy("text", "n_known", "label", "prior", "floor")
-        .agg((-score).alias("cost"))
+        texts.select("text", _each_feature())
+        .join(model, "feature")
+        .groupBy("text", "label", "prior")
+        .agg(cost.alias("cost"))
         .groupBy("text")
         .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))
     )
+
+
+def _each_feature() -> Column:
+    return F.explode(F.array_append("features", _ANY_TEXT)).alias("feature")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors
 from aislewise.functions.text import pieces_of, words_of
-from aislewise.functions.vectors import mean_vector, zeros
+from aislewise.functions.vectors import zeros
+from aislewise.operators.averages import mean_vectors
 from aislewise.operators.catalog import word_counts
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import materialize
@@ -65,15 +66,16 @@ def parts_of(words: DataFrame, with_pieces: bool = True) -> DataFrame:
 
 def word_vectors_from_parts(words: DataFrame, parts: DataFrame, dimension: int) -> DataFrame:
     """For each distinct `word`: the mean `vector` of its learned parts, and `in_vocabulary`."""
-    is_learned = F.col("vector").isNotNull()
-    mean = F.when(F.bool_or(is_learned), mean_vector("vector", dimension))
+    words = materialize(words, "words")
+    means = mean_vectors(parts_of(words).join(parts, ["kind", "token"]), "word")
+    own = parts.where(F.col("kind") == "word").select(F.col("token").alias("word"), "kind")
     return (
-        parts_of(words)
-        .join(parts, ["kind", "token"], "left")
-        .groupBy("word")
-        .agg(
-            F.bool_or(is_learned & (F.col("kind") == "word")).alias("in_vocabulary"),
-            mean.otherwise(zeros(dimension)).cast("array<float>").alias("vector"),
+        words.join(own, "word", "left")
+        .join(means, "word", "left")
+        .select(
+            "word",
+            F.col("kind").isNotNull().alias("in_vocabulary"),
+            F.coalesce("vector", zeros(dimension)).cast("array<float>").alias("vector"),
         )
     )
 
@@ -85,7 +87,6 @@ def train_skip_gram(
     work = materialize(_blocks(_pairs(corpus, vocabulary, settings.window), with_pieces), "blocks")
     needs = materialize(work.select("block", "id").distinct(), "block-needs")
     model = needs.withColumn("vector", _starting_vector(settings))
-    mean = mean_vector("vector", settings.dimension).cast("array<float>").alias("vector")
     for number in range(settings.passes):
         rate = LEARNING_RATE * (1 - number / settings.passes)
         copies = (
@@ -93,7 +94,8 @@ def train_skip_gram(
             .cogroup(model.groupBy("block"))
             .applyInArrow(_trainer(rate, settings.seed + number), "id long, vector array<float>")
         )
-        learned = materialize(copies.groupBy("id").agg(mean), "vectors")
+        means = mean_vectors(copies, "id").select("id", F.col("vector").cast("array<float>"))
+        learned = materialize(means, "vectors")
         model = needs.join(learned, "id")
 
     parts = parts_of(vocabulary, with_pieces).select("kind", "token").distinct()

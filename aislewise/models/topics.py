@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.vectors import cosine, mean_vector, unit
+from aislewise.functions.vectors import cosine, unit
+from aislewise.operators.averages import mean_vectors
 from aislewise.sources.scratch import materialize
 
 MAX_PASSES = 100
@@ -19,7 +20,7 @@ SETTLED = 1e-4
 MAX_STARTS = 10
 
 
-def with_topics(rows: DataFrame, n_topics: int, dimension: int, seed: int) -> DataFrame:
+def with_topics(rows: DataFrame, n_topics: int, seed: int) -> DataFrame:
     """Replace a non-zero `vector` by the row's `topic`, from 0, and its `cosine` with that centre.
 
     Every row weighs the same, and there are fewer topics only if there are fewer directions.
@@ -33,7 +34,7 @@ def with_topics(rows: DataFrame, n_topics: int, dimension: int, seed: int) -> Da
         assigned = _assign(points.withColumn("features", array_to_vector("vector")), n_topics, seed)
 
     # One row per topic.
-    centres = assigned.groupBy("topic").agg(mean_vector("vector", dimension).alias("centre"))
+    centres = mean_vectors(assigned, "topic").select("topic", F.col("vector").alias("centre"))
     return assigned.join(F.broadcast(centres), "topic").select(
         *rows.drop("vector").columns, "topic", cosine("vector", "centre").alias("cosine")
     )

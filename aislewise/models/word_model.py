@@ -3,13 +3,16 @@
 A word that the model lacks is composed from its character pieces: a piece's vector is the mean of
 the stored words that contain it, and the word's is the mean of its known pieces. A text's vector is
 the mean of its words' vectors at length 1, leaving out words without a direction.
+
+A model that is measured to fit is broadcast, so that texts are embedded where they lie. A larger
+one is joined to the words of the distinct texts, with the same result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors, unit_rows
 from aislewise.functions.text import PIECE_LENGTHS, pieces_of, words_of
-from aislewise.functions.vectors import is_nonzero, mean_vector, unit, zeros
+from aislewise.functions.vectors import is_nonzero, zeros
+from aislewise.operators.averages import mean_vectors
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import materialize
 
@@ -58,29 +62,24 @@ class WordModel:
 
     def compose(self, words: DataFrame) -> DataFrame:
         """`n_known_pieces` and the composed `vector` of each distinct `word` the model lacks."""
-        mean = mean_vector("vector", self.dimension)
-        piece_vectors = self.pieces().groupBy("piece").agg(mean.alias("vector"))
         unseen = words.join(self.vectors, "word", "left_anti")
-        wanted = unseen.select("word", F.explode(pieces_of(F.col("word"))).alias("piece"))
-        n_known = F.count("vector").cast("int")
-        return (
-            lookup_join(wanted, piece_vectors, ["piece"], "left")
-            .groupBy("word")
-            .agg(
-                n_known.alias("n_known_pieces"),
-                F.when(n_known > 0, mean).otherwise(zeros(self.dimension)).alias("vector"),
-            )
-        )
+        if not self._fits:
+            return self._compose_by_joins(materialize(unseen, "words"))
+        schema = "word string, n_known_pieces int, vector array<double>"
+        return unseen.mapInArrow(partial(_compose_batches, self._shared), schema)
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the `vector` of a clean, non-null text column, and the `n_used` words behind it.
+        """Add the `vector` of a clean, non-null text column, and the `n_used` words behind it."""
+        if not self._fits:
+            return self._embed_by_joins(materialize(rows, "texts"), text)
+        schema = StructType([*rows.schema, *StructType.fromDDL("n_used int, vector array<double>")])
+        # Summing words in sorted order makes a vector independent of word order to the last bit.
+        worded = rows.withColumn("_words", F.sort_array(words_of(text)))
+        return worded.mapInArrow(partial(_embed_batches, self._shared), schema)
 
-        A model that fits is broadcast, so that texts are embedded where they lie. A larger one is
-        joined to the words of the distinct texts.
-        """
-        if self._summary.n_bytes <= self._max_broadcast_bytes:
-            return self._embed_in_place(rows, text)
-        return self._embed_by_joins(materialize(rows, "texts"), text)
+    @property
+    def _fits(self) -> bool:
+        return self._summary.n_bytes <= self._max_broadcast_bytes
 
     @cached_property
     def _summary(self) -> Row:
@@ -101,66 +100,75 @@ class WordModel:
             self.vectors.toArrow().sort_by("word")
         )
 
+    def _compose_by_joins(self, unseen: DataFrame) -> DataFrame:
+        wanted = unseen.withColumn("piece", F.explode(pieces_of(F.col("word"))))
+        known = lookup_join(wanted, mean_vectors(self.pieces(), "piece"), ["piece"])
+        return self._with_means(unseen, mean_vectors(known, "word"), "n_known_pieces")
+
     def _embed_by_joins(self, rows: DataFrame, text: str) -> DataFrame:
-        occurrences = rows.select(text).distinct().withColumn("word", F.explode(words_of(text)))
-        composed = self.compose(occurrences.select("word").distinct())
-        known = self.vectors.unionByName(materialize(composed, "words").select("word", "vector"))
-        directions = known.where(is_nonzero("vector")).withColumn("vector", unit("vector"))
-        means = (
-            lookup_join(occurrences, directions, ["word"])
-            .groupBy(text)
-            .agg(
-                F.count("*").cast("int").alias("n_used"),
-                mean_vector("vector", self.dimension).alias("vector"),
-            )
-        )
-        return lookup_join(rows, means, [text], "left").select(
+        texts = rows.select(F.col(text).alias("text")).distinct()
+        occurrences = texts.withColumn("word", F.explode(words_of("text")))
+        composed = self.compose(occurrences.select("word").distinct()).drop("n_known_pieces")
+        directed = self.vectors.unionByName(composed).where(is_nonzero("vector"))
+        means = mean_vectors(lookup_join(occurrences, directed, ["word"]), "text", scaled=True)
+        return self._with_means(rows, means.withColumnRenamed("text", text), "n_used")
+
+    def _with_means(self, rows: DataFrame, means: DataFrame, count: str) -> DataFrame:
+        return lookup_join(rows, means, means.columns[:1], "left").select(
             *rows.columns,
-            F.zeroifnull("n_used").alias("n_used"),
+            F.zeroifnull("n").cast("int").alias(count),
             F.coalesce("vector", zeros(self.dimension)).alias("vector"),
         )
 
-    def _embed_in_place(self, rows: DataFrame, text: str) -> DataFrame:
-        shared = self._shared
-        added = StructType.fromDDL("n_used int, vector array<double>")
-        # Summing words in sorted order makes a vector independent of word order to the last bit.
-        return rows.withColumn("_words", F.sort_array(words_of(text))).mapInArrow(
-            lambda batches: _embed_batches(shared.value, batches),
-            StructType([*rows.schema, *added]),
-        )
-
-
-def _pieces(word: str) -> list[str]:
-    """`pieces_of` for one word inside a task."""
-    marked = f"<{word}>"
-    pieces = (marked[at : at + n] for n in PIECE_LENGTHS for at in range(len(marked) - n + 1))
-    return list(dict.fromkeys(pieces))
 
+class _Lexicon:
+    """A broadcast model inside one task."""
+
+    def __init__(self, model: pa.Table) -> None:
+        self.stored = to_matrix(model["vector"], np.float32)
+        self.row_of = {word: row for row, word in enumerate(model["word"].to_pylist())}
+        self.holders = defaultdict(list)
+        for word, row in self.row_of.items():
+            for piece in self._pieces(word):
+                self.holders[piece].append(row)
+        self._piece_vector = lru_cache(maxsize=1 << 16)(self._mean_of_holders)
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per word: the number of pieces that it had to be composed of, and its vector."""
+        counts = np.zeros(len(words), dtype=np.int32)
+        vectors = np.zeros((len(words), self.stored.shape[1]))
+        for at, word in enumerate(words.to_pylist()):
+            if word in self.row_of:
+                vectors[at] = self.stored[self.row_of[word]]
+            elif known := [piece for piece in self._pieces(word) if piece in self.holders]:
+                counts[at] = len(known)
+                vectors[at] = sum(map(self._piece_vector, known)) / len(known)
+        return counts, vectors
+
+    def _mean_of_holders(self, piece: str) -> np.ndarray:
+        rows = self.holders[piece]
+        return self.stored[rows].sum(axis=0, dtype=np.float64) / len(rows)
+
+    @staticmethod
+    def _pieces(word: str) -> Iterable[str]:
+        marked = f"<{word}>"
+        runs = [marked[at : at + n] for n in PIECE_LENGTHS for at in range(len(marked) - n + 1)]
+        return dict.fromkeys(runs)
+
+
+def _compose_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lexicon = _Lexicon(model.value)
+    for batch in batches:
+        counts, vectors = lexicon.look_up(batch["word"])
+        columns = {"word": batch["word"], "n_known_pieces": counts, "vector": to_vectors(vectors)}
+        yield pa.record_batch(columns)
 
-def _embed_batches(model: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stored = to_matrix(model["vector"], np.float32)
-    row_of = {word: row for row, word in enumerate(model["word"].to_pylist())}
-    holders = defaultdict(list)
-    for word, row in row_of.items():
-        for piece in _pieces(word):
-            holders[piece].append(row)
-
-    @lru_cache(maxsize=1 << 16)
-    def piece_vector(piece: str) -> np.ndarray:
-        return stored[holders[piece]].sum(axis=0, dtype=np.float64) / len(holders[piece])
-
-    def word_vector(word: str) -> np.ndarray:
-        if word in row_of:
-            return stored[row_of[word]]
-        # The sum of the pieces points the same way as their mean.
-        known = (piece_vector(piece) for piece in _pieces(word) if piece in holders)
-        return sum(known, np.zeros(stored.shape[1]))
 
+def _embed_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lexicon = _Lexicon(model.value)
     for batch in batches:
         words = batch["_words"].flatten().dictionary_encode()
-        distinct = np.array([word_vector(word) for word in words.dictionary.to_pylist()], float)
-        directions = unit_rows(distinct.reshape(len(distinct), stored.shape[1]))
-        occurrences = directions[words.indices.to_numpy()]
+        occurrences = unit_rows(lexicon.look_up(words.dictionary)[1])[words.indices.to_numpy()]
         texts = batch["_words"].value_parent_indices().to_numpy()
         n_used = np.bincount(texts[occurrences.any(axis=1)], minlength=len(batch))
         means = sum_rows(texts, occurrences, len(batch)) / np.maximum(n_used, 1)[:, None]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from aislewise.functions.matrices import lowest_columns, score_strips, to_matrix, unit_rows
-from aislewise.functions.vectors import mean_vector
+from aislewise.operators.averages import mean_vectors
 
 # About the most cells that an index has, however large its catalogs. Their centres, 52 MB at 100
 # dimensions, are the only part of it that is broadcast.
@@ -59,13 +59,9 @@ def fit_centres(products: DataFrame, density: float = 1.0) -> pa.Table:
         "country_id", F.col("product_id").alias("cell"), F.lit(1).alias("n_products"), "vector"
     )
     centres = _renumbered(seeds.toArrow())
-    dimension = len(centres["vector"][0])
-    moved = (
-        with_cell(products.select("country_id", "vector"), centres)
-        .groupBy("country_id", "cell")
-        .agg(F.count("*").alias("n_products"), mean_vector("vector", dimension).alias("vector"))
-    )
-    return _renumbered(moved.toArrow())
+    moved = mean_vectors(with_cell(products.select("country_id", "vector"), centres), "cell")
+    moved = moved.withColumnRenamed("n", "n_products").toArrow()
+    return _renumbered(moved.add_column(0, "country_id", centres["country_id"].take(moved["cell"])))
 
 
 def add_centres(known: pa.Table, new: pa.Table) -> pa.Table:

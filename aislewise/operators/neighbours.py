@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from aislewise.functions.matrices import lowest_columns, score_strips, to_matrix, unit_rows
 from aislewise.operators.components import merge_labels
 from aislewise.operators.ordering import top_k
+from aislewise.operators.rows import spread
 from aislewise.sources.scratch import materialize
 
 # A side is sent to every executor only if its vectors take no more than this.
@@ -52,12 +53,9 @@ def nearest(
     few = items if smaller == "items" else queries
     n_values = few.agg(F.sum(F.size("vector"))).first()[0] or 0
     if 8 * n_values > max_broadcast_bytes:
-        n_tasks = spark.sparkContext.defaultParallelism
-        queries = materialize(queries, "queries").repartition(n_tasks)
-        items = materialize(items, "items").repartition(n_tasks)
-        return nearest_in_cells(
-            queries.withColumn("cells", F.lit([0])), items.withColumn("cell", F.lit(0)), k, tile_rows
-        )
+        queries = spread(materialize(queries, "queries")).withColumn("cells", F.lit([0]))
+        items = spread(materialize(items, "items")).withColumn("cell", F.lit(0))
+        return nearest_in_cells(queries, items, k, tile_rows)
 
     shared = spark.sparkContext.broadcast(few.toArrow())
     schema = _match_schema(queries, items)

@@ -47,6 +47,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out over the cluster, ahead of a step that makes much of each.
+
+    The number of tasks is fixed, since adaptive execution would judge it by the rows' small size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *rows.columns)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its `count` column says, without that column.
 
@@ -55,9 +65,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     done = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_AT_ONCE)))
     portions = rows.where(F.col(count) > 0).withColumn("_done", done)
     size = F.least(F.col(count) - F.col("_done"), F.lit(COPIES_AT_ONCE))
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        portions.repartition(n_tasks, *portions.columns)
+        spread(portions)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop(count, "_done", "_copy")
     )

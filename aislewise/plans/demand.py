@@ -142,7 +142,7 @@ def cohort_category_demand(
     """Size the cohort's demand per vertical and nearest category of one country's catalog."""
     inputs = Inputs(spark, data_dir)
     catalog = Catalog(inputs, country_id, store_dir)
-    centres = category_centres(catalog.vectors(), catalog.model.dimension)
+    centres = category_centres(catalog.vectors())
     counts = _term_counts(Study(inputs, period, store_dir).cohort_searches(), "user_id", "vertical")
     terms = catalog.model.embed(counts.select("term").distinct(), "term").drop("n_used")
     categories = nearest(terms.where(is_nonzero("vector")), centres.where(is_nonzero("vector")), 1)
@@ -172,4 +172,4 @@ def cohort_search_topics(
     searches = with_term(Study(inputs, period, store_dir).cohort_searches())
     terms = model.embed(searches.groupBy("term").agg(F.count("*").alias("n_searches")), "term")
     directed = terms.where(is_nonzero("vector")).drop("n_used")
-    return with_topics(directed, n_topics, model.dimension, seed)
+    return with_topics(directed, n_topics, seed)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from aislewise.domain import HOME_COUNTRY_ID
 from aislewise.functions.times import zoneless
-from aislewise.functions.vectors import cosine, mean_vector, unit
+from aislewise.functions.vectors import cosine
 from aislewise.models.index_tuning import try_settings
 from aislewise.models.product_index import ProductIndex, embed_products, indexable
 from aislewise.models.word_model import WordModel
+from aislewise.operators.averages import mean_vectors
 from aislewise.operators.catalog import current_versions, in_country
 from aislewise.operators.components import connected_components
 from aislewise.operators.joins import lookup_join
@@ -67,13 +68,11 @@ class Catalog:
         return nearest(self.model.directed_words(), candidates, k, smaller="queries")
 
 
-def category_centres(products: DataFrame, dimension: int) -> DataFrame:
+def category_centres(products: DataFrame) -> DataFrame:
     """Each non-empty `category_path` with the mean `vector` of its products at length 1."""
     filed = products.where(F.col("category_path") != "")
-    # As a generator, the scaling is done once per product instead of once per averaged position.
-    scaled = filed.select("category_path", F.explode(F.array(unit("vector"))).alias("vector"))
-    centres = scaled.groupBy("category_path").agg(mean_vector("vector", dimension).alias("vector"))
-    return materialize(centres, "category-centres")
+    centres = mean_vectors(filed, "category_path", scaled=True)
+    return materialize(centres.drop("n"), "category-centres")
 
 
 def product_index_build(
@@ -174,7 +173,7 @@ def misfiled_products(
     catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
     filed = catalog.vectors().where(F.col("category_path") != "")
     filed = materialize(filed.select("product_id", "category_path", "vector"), "filed-products")
-    centres = category_centres(filed, catalog.model.dimension)
+    centres = category_centres(filed)
     products = filed.join(centres.toDF("category_path", "centre"), "category_path").select(
         "product_id", "category_path", cosine("vector", "centre").alias("own_cosine"), "vector"
     )

@@ -47,7 +47,7 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, small_dir):
 def test_text_is_cleaned_once_and_inside_the_jvm(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
-    assert plan.count("translate(") == 1
+    assert plan.count("trim(lower(") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

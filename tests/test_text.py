@@ -77,6 +77,12 @@ def test_every_character_folds_as_its_decomposition_does(spark):
     assert apply(spark, text.fold_to_ascii, runs) == list(map(fold, runs))
 
 
+def test_folding_never_makes_more_separators_than_there_were_bytes():
+    """This is why a text shorter than the cap cannot reach it."""
+    for character, spelling in text.ascii_spellings().items():
+        assert len(re.findall(r"\W", spelling)) <= len(character.encode())
+
+
 @pytest.mark.parametrize("cap", [2, 32, None])
 @settings(max_examples=5, deadline=None, database=None)
 @given(values=st.lists(st.text("aZ_09 \n\t\x1c\x00!-ñé́\xa0½ǿ™抹", max_size=150), min_size=30))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.matrices import to_vectors
 from aislewise.models.word_model import WordModel
+from aislewise.operators.averages import mean_vectors
 from aislewise.operators.cells import fit_centres, with_cell, with_cells
 from aislewise.operators.components import connected_components
 from aislewise.operators.neighbours import links_in_cells, nearest
-from aislewise.operators.terms import searched_terms
+from aislewise.operators.terms import searched_terms, searched_words
 from aislewise.sources.inputs import Inputs
-from tests.support import assert_same_table, tuples, unit_matrix
+from tests.support import assert_same_table, settings, tuples, unit_matrix
 
 HAND_VECTORS = {
     "aceite": [3.0, 4.0],
@@ -54,11 +55,21 @@ def test_a_text_is_the_mean_of_its_unit_words(spark, options):
 
 def test_a_model_too_large_to_broadcast_gives_the_same_vectors(spark, small_dir):
     inputs = Inputs(spark, small_dir)
-    broadcast, joined = (
-        WordModel(inputs["word_vectors"], limit).embed(searched_terms(inputs), "term").toArrow()
-        for limit in (1 << 30, 0)
-    )
-    assert_same_table(joined, broadcast)
+    models = [WordModel(inputs["word_vectors"], limit) for limit in (0, 1 << 30)]
+    assert_same_table(*(model.embed(searched_terms(inputs), "term").toArrow() for model in models))
+    assert_same_table(*(model.embed(searched_words(inputs), "word").toArrow() for model in models))
+    assert_same_table(*(model.compose(searched_words(inputs)).toArrow() for model in models))
+
+
+def test_groups_are_averaged_across_batches(spark):
+    matrix = np.random.default_rng(4).normal(size=(200, 3))
+    groups = np.maximum(np.arange(200) // 4, 25)
+    rows = vector_frame(spark, "id", matrix).selectExpr("greatest(id div 4, 25) AS key", "vector")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        means = mean_vectors(rows, "key").collect()
+    assert sorted(row.key for row in means) == list(range(25, 50))
+    for key, n, vector in means:
+        assert n == sum(groups == key) and np.allclose(vector, matrix[groups == key].mean(axis=0))
 
 
 def test_a_model_with_uneven_vectors_is_refused(spark):
