@@ -21,7 +21,14 @@ from aislewise.functions.rules import product_number
 from aislewise.functions.vectors import is_nonzero
 from aislewise.models.word_model import WordModel
 from aislewise.operators.catalog import VERSION_COLUMNS, current_versions, with_clean_name
-from aislewise.operators.cells import NO_CENTRES, add_centres, fit_centres, with_cell, with_cells
+from aislewise.operators.cells import (
+    MAX_CELLS,
+    NO_CENTRES,
+    add_centres,
+    fit_centres,
+    with_cell,
+    with_cells,
+)
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.neighbours import links_in_cells, nearest_in_cells
 from aislewise.operators.ordering import top_k
@@ -122,7 +129,8 @@ class ProductIndex:
 
         centres = self._read_centres()
         is_covered = F.col("country_id").isin(*centres["country_id"].unique().to_pylist())
-        if new_centres := fit_centres(indexable(embedded).where(~is_covered)):
+        uncovered = indexable(embedded).where(~is_covered)
+        if new_centres := fit_centres(uncovered, max_cells=MAX_CELLS - len(centres)):
             centres = add_centres(centres, new_centres)
             self._centres.replace(self.spark.createDataFrame(centres).coalesce(1))
 

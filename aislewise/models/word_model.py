@@ -10,7 +10,6 @@ one is joined to the words of the distinct texts, with the same result.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache, partial
 
@@ -26,6 +25,7 @@ from aislewise.functions.text import PIECE_LENGTHS, pieces_of, words_of
 from aislewise.functions.vectors import is_nonzero, zeros
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.joins import lookup_join
+from aislewise.operators.rows import spread
 from aislewise.sources.scratch import materialize
 
 # A model is sent to every executor only if it takes no more than this there.
@@ -66,15 +66,15 @@ class WordModel:
         if not self._fits:
             return self._compose_by_joins(materialize(unseen, "words"))
         schema = "word string, n_known_pieces int, vector array<double>"
-        return unseen.mapInArrow(partial(_compose_batches, self._shared), schema)
+        return spread(unseen).mapInArrow(partial(_compose_batches, self._shared), schema)
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the `vector` of a clean, non-null text column, and the `n_used` words behind it."""
+        """Add to distinct rows the `vector` of a clean text, and the `n_used` words behind it."""
         if not self._fits:
             return self._embed_by_joins(materialize(rows, "texts"), text)
         schema = StructType([*rows.schema, *StructType.fromDDL("n_used int, vector array<double>")])
         # Summing words in sorted order makes a vector independent of word order to the last bit.
-        worded = rows.withColumn("_words", F.sort_array(words_of(text)))
+        worded = spread(rows).withColumn("_words", F.sort_array(words_of(text)))
         return worded.mapInArrow(partial(_embed_batches, self._shared), schema)
 
     @property
@@ -96,9 +96,15 @@ class WordModel:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self.vectors.sparkSession.sparkContext.broadcast(
-            self.vectors.toArrow().sort_by("word")
-        )
+        """The arguments of `_Lexicon`."""
+        model = self.vectors.toArrow().sort_by("word")
+        row_of = {word: row for row, word in enumerate(model["word"].to_pylist())}
+        holders: dict[str, list[int]] = {}
+        for word, row in row_of.items():
+            for piece in _pieces(word):
+                holders.setdefault(piece, []).append(row)
+        stored = to_matrix(model["vector"], np.float32)
+        return self.vectors.sparkSession.sparkContext.broadcast((stored, row_of, holders))
 
     def _compose_by_joins(self, unseen: DataFrame) -> DataFrame:
         wanted = unseen.withColumn("piece", F.explode(pieces_of(F.col("word"))))
@@ -121,16 +127,18 @@ class WordModel:
         )
 
 
+def _pieces(word: str) -> Iterable[str]:
+    """What `pieces_of` gives, for a single word."""
+    marked = f"<{word}>"
+    runs = [marked[at : at + n] for n in PIECE_LENGTHS for at in range(len(marked) - n + 1)]
+    return dict.fromkeys(runs)
+
+
 class _Lexicon:
-    """A broadcast model inside one task."""
-
-    def __init__(self, model: pa.Table) -> None:
-        self.stored = to_matrix(model["vector"], np.float32)
-        self.row_of = {word: row for row, word in enumerate(model["word"].to_pylist())}
-        self.holders = defaultdict(list)
-        for word, row in self.row_of.items():
-            for piece in self._pieces(word):
-                self.holders[piece].append(row)
+    """A broadcast model: its vectors, the row of each word, and the rows that hold each piece."""
+
+    def __init__(self, stored: np.ndarray, row_of: dict[str, int], holders: dict[str, list[int]]):
+        self.stored, self.row_of, self.holders = stored, row_of, holders
         self._piece_vector = lru_cache(maxsize=1 << 16)(self._mean_of_holders)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +148,7 @@ class _Lexicon:
         for at, word in enumerate(words.to_pylist()):
             if word in self.row_of:
                 vectors[at] = self.stored[self.row_of[word]]
-            elif known := [piece for piece in self._pieces(word) if piece in self.holders]:
+            elif known := [piece for piece in _pieces(word) if piece in self.holders]:
                 counts[at] = len(known)
                 vectors[at] = sum(map(self._piece_vector, known)) / len(known)
         return counts, vectors
@@ -149,15 +157,9 @@ class _Lexicon:
         rows = self.holders[piece]
         return self.stored[rows].sum(axis=0, dtype=np.float64) / len(rows)
 
-    @staticmethod
-    def _pieces(word: str) -> Iterable[str]:
-        marked = f"<{word}>"
-        runs = [marked[at : at + n] for n in PIECE_LENGTHS for at in range(len(marked) - n + 1)]
-        return dict.fromkeys(runs)
-
 
 def _compose_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lexicon = _Lexicon(model.value)
+    lexicon = _Lexicon(*model.value)
     for batch in batches:
         counts, vectors = lexicon.look_up(batch["word"])
         columns = {"word": batch["word"], "n_known_pieces": counts, "vector": to_vectors(vectors)}
@@ -165,7 +167,7 @@ def _compose_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _embed_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lexicon = _Lexicon(model.value)
+    lexicon = _Lexicon(*model.value)
     for batch in batches:
         words = batch["_words"].flatten().dictionary_encode()
         occurrences = unit_rows(lexicon.look_up(words.dictionary)[1])[words.indices.to_numpy()]

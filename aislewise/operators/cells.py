@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from aislewise.functions.matrices import lowest_columns, score_strips, to_matrix, unit_rows
 from aislewise.operators.averages import mean_vectors
+from aislewise.operators.rows import hashed_fraction
 
 # About the most cells that an index has, however large its catalogs. Their centres, 52 MB at 100
 # dimensions, are the only part of it that is broadcast.
@@ -33,7 +34,7 @@ NO_CENTRES = pa.schema(
 ).empty_table()
 
 
-def fit_centres(products: DataFrame, density: float = 1.0) -> pa.Table:
+def fit_centres(products: DataFrame, density: float = 1.0, max_cells: int = MAX_CELLS) -> pa.Table:
     """Centres of about `density * sqrt(n)` cells for each country of `n` products.
 
     `products` has `country_id`, `product_id` and a non-zero `vector`, and is read three times.
@@ -47,8 +48,8 @@ def fit_centres(products: DataFrame, density: float = 1.0) -> pa.Table:
     )
     if not catalogs:
         return NO_CENTRES
-    highest_chance = MAX_CELLS / sum(catalog.size for catalog in catalogs)
-    luck = F.shiftrightunsigned(F.xxhash64("product_id"), 11) / 2.0**53
+    highest_chance = max_cells / sum(catalog.size for catalog in catalogs)
+    luck = hashed_fraction("product_id")
     is_seed = F.lit(False)
     for catalog in catalogs:
         is_lucky = luck < min(density / math.sqrt(catalog.size), highest_chance)

@@ -48,7 +48,9 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def _merged(edges: DataFrame, edges_at_once: int) -> DataFrame:
-    stars = edges.mapInArrow(partial(_merge_batches, edges_at_once), edges.schema.toNullable())
+    # Sorted, a task that is run again after its executor was lost makes the very same stars.
+    ordered = edges.sortWithinPartitions("root", "node")
+    stars = ordered.mapInArrow(partial(_merge_batches, edges_at_once), edges.schema.toNullable())
     return materialize(stars.distinct(), "edges")
 
 

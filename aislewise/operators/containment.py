@@ -40,7 +40,8 @@ def unmet_terms(
     open_terms = anchored.where((F.col("n_names") > 0) & (F.size(term_words) > 1))
 
     n_shards = F.ceil(F.col("n_names") / names_per_shard)
-    shards = lookup_join(postings, usage, ["country_id", "word"]).select(
+    anchors = open_terms.select("country_id", "word", "n_names").distinct()
+    shards = lookup_join(postings, anchors, ["country_id", "word"]).select(
         F.col("country_id").alias("name_country_id"),
         F.col("word").alias("name_word"),
         F.pmod(F.xxhash64("name_words"), n_shards).alias("name_shard"),
@@ -57,6 +58,7 @@ def unmet_terms(
         F.col("shard") == F.col("name_shard"),
         F.forall("term_words", lambda word: F.array_contains("name_words", word)),
     ]
+    # Spark's size estimate ignores the explosion into words, so it must not choose to broadcast.
     met = probes.join(shards.hint("shuffle_merge"), fits, "left_semi")
     missed = open_terms.join(met, ["country_id", "term"], "left_anti")
     return impossible.unionByName(missed).select("country_id", "term")

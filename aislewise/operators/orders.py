@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.domain import FOOD_COUNTERS, FOOD_TYPES, OTHER_SERVICE_TYPES, QC_COUNTERS
@@ -99,3 +99,25 @@ def order_sequence(orders: DataFrame, period: Period) -> DataFrame:
         F.col("position").alias("order_number"),
         F.datediff(day, F.coalesce(day_of("previous"), day)).alias("latency_days"),
     )
+
+
+def purchase_gaps(orders: DataFrame) -> DataFrame:
+    """Per user of some distinct, timed orders: their number, the last one, and the longest gap.
+
+    A day's second and later orders follow after 0 days, so orders are counted per day first, and
+    even the busiest account has few days to put in order.
+    """
+    previous_day = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    closing_gap = F.when(F.col("n_orders") == 1, F.col("gap")).otherwise(0)
+    return (
+        orders.groupBy("user_id", day_of("ordered_at").alias("day"))
+        .agg(F.count("*").alias("n_orders"), F.max("ordered_at").alias("last_ordered_at"))
+        .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day)))
+        .groupBy("user_id")
+        .agg(
+            F.sum("n_orders").alias("n_orders"),
+            F.max("last_ordered_at").alias("last_ordered_at"),
+            F.max_by(closing_gap, "day").alias("last_latency_days"),
+            F.max("gap").alias("max_latency_days"),
+        )
+    )

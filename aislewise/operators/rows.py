@@ -1,4 +1,4 @@
-"""Operations on whole rows of any table: sampling, profiling and restoring copies."""
+"""Operations on whole rows of any table: sampling, profiling, spreading and repeating."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 COPIES_AT_ONCE = 10_000
 
 
+def hashed_fraction(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the given values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly `n` rows drawn without replacement, or all of them if there are fewer.
 
@@ -17,12 +22,14 @@ def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
     get their own chance without being listed: among `m` copies still waiting, the next one follows
     after an exponential time divided by `m`.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    content = F.to_json(F.struct(*rows.columns))
+    # A hash passes over nulls, so it is also told where they are.
+    nulls = [F.col(name).isNull() for name in rows.columns]
+    counted = rows.groupBy(*rows.columns).agg(
+        F.count("*").alias("_copies"), F.xxhash64(F.lit(seed), *rows.columns, *nulls).alias("_lot")
+    )
 
     def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), content, copy), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (F.col("_copies") - copy + 1)
+        return -F.log1p(-hashed_fraction("_lot", copy)) / (F.col("_copies") - copy + 1)
 
     def wait(copy: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda time, i: time + gap(i))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.rows import spread
+
 MAX_EDITS = 2
 
 # Dictionary words up to this length are keyed by deletions, longer ones by segments.
@@ -24,13 +26,14 @@ def closest_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     `dictionary` has `word` and `n_occurrences`. Ties go to the commoner word, then the smaller.
     """
-    probes = words.select("word", F.explode(_probe_keys(F.col("word"))).alias("key"))
-    entries = dictionary.select(
+    probes = spread(words).select("word", F.explode(_probe_keys(F.col("word"))).alias("key"))
+    entries = spread(dictionary).select(
         F.col("word").alias("suggestion"),
         "n_occurrences",
         F.explode(_entry_keys(F.col("word"))).alias("key"),
     )
     preference = F.struct("n_edits", (-F.col("n_occurrences")).alias("rarity"), "suggestion")
+    # Spark's size estimate ignores the explosion into keys, so it must not choose to broadcast.
     return (
         probes.join(entries.hint("shuffle_merge"), "key")
         .withColumn("n_edits", F.levenshtein("word", "suggestion", MAX_EDITS))

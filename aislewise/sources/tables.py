@@ -7,8 +7,10 @@ when it was made, and its own changes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ from aislewise.sources.versions import Versions
 # The folder name that Spark gives to the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A day that appends have spread over this many folders is rewritten as one.
+FOLDERS_PER_DAY = 48
+
 # A keyed table folds its changed rows into the settled ones once they take this share of its size.
 FOLD_SHARE = 0.2
 
@@ -111,21 +116,24 @@ class DailyTable(StoredTable):
         return self._scan(self._names_of(days))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows, creating the table if need be."""
-        self._publish(self._names() + self._write(rows), rows, notes)
+        """Add rows, creating the table if need be. A day in many small folders is compacted."""
+        n_folders = Counter(map(basename, self._names()))
+        scattered = [name for name in self._names() if n_folders[basename(name)] >= FOLDERS_PER_DAY]
+        if scattered:
+            rows = rows.unionByName(self._scan(scattered))
+        self._swap(scattered, rows, notes)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None], **notes: Any) -> None:
         """Put `rows` in place of all rows of `days`, leaving the files of other days alone."""
-        replaced = set(self._names_of(days))
-        kept = [name for name in self._names() if name not in replaced]
-        self._publish(kept + self._write(rows), rows, notes)
+        self._swap(self._names_of(days), rows, notes)
 
-    def _partition(self, day: date | None) -> str:
-        return f"{self.day_column}={day or _NULL_PARTITION}"
+    def _swap(self, replaced: list[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+        kept = sorted(set(self._names()) - set(replaced))
+        self._publish(kept + self._write(rows), rows, notes)
 
     def _names_of(self, days: Iterable[date | None]) -> list[str]:
-        partitions = {self._partition(day) for day in days}
-        return [name for name in self._names() if name.rpartition("/")[2] in partitions]
+        partitions = {f"{self.day_column}={day or _NULL_PARTITION}" for day in days}
+        return [name for name in self._names() if basename(name) in partitions]
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = self._versions.new_name()

@@ -24,10 +24,6 @@ from aislewise.plans.index import Catalog
 from aislewise.sources.scratch import materialize
 from aislewise.streaming.runner import StreamJob, append_once, days_in
 
-# The searches of one session are spread over this many parts of the join's state. A checkpoint
-# works only with the number that it was started with.
-SESSION_SALTS = 4
-
 
 def stream_menu_search_counts(
     spark: SparkSession,
@@ -84,18 +80,21 @@ def stream_nested_search_users(
     period: Period = STUDY_PERIOD,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    salts: int = 4,
 ) -> DataFrame:
     """Log each vertical-wide search with its session's user, whichever of the two arrives first.
 
-    A join of two streams isn't re-planned for skew, so it is salted: a search takes one salt, and a
-    session is kept under all of them. Spark's file sink appends each pair exactly once.
+    A join of two streams isn't re-planned for skew, so it is salted: searches take the `salts` in
+    turn, and a session is kept under all of them. Spark's file sink appends each pair exactly once.
     """
-    job = StreamJob(spark, data_dir, store_dir, f"nested_searches/{period.label}", files_per_batch)
+    # State that was kept under one number of salts is of no use under another.
+    name = f"nested_searches/{period.label}_salts_{salts}"
+    job = StreamJob(spark, data_dir, store_dir, name, files_per_batch)
     searches = nested_searches_in(job.source("nested_searches"), period).withColumn(
-        "salt", F.pmod(F.hash("vertical", "search_text"), F.lit(SESSION_SALTS))
+        "salt", (F.col("_metadata.row_index") % salts).cast("int")
     )
     sessions = session_users(job.source("web_sessions"), period).withColumn(
-        "salt", F.explode(F.lit(list(range(SESSION_SALTS))))
+        "salt", F.explode(F.lit(list(range(salts))))
     )
     pairs = searches.join(sessions, [*SEARCH_SESSION, "salt"]).select(*LOG_COLUMNS)
     log = f"{job.folder}/log"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.domain import BASE_KEY, FUNNEL_STEPS
-from aislewise.functions.rules import all_present
-from aislewise.functions.times import day_of
 from aislewise.operators.funnel import browsing_rows, maxima
-from aislewise.operators.orders import ORDER_KEY, orders_in, user_segments
+from aislewise.operators.joins import lookup_join
+from aislewise.operators.orders import ORDER_KEY, orders_in, purchase_gaps, user_segments
 from aislewise.period import STUDY_PERIOD, Period
 from aislewise.streaming.runner import StreamJob
 
@@ -52,42 +51,18 @@ def stream_purchase_latency(
 ) -> DataFrame:
     """Keep each user's order count and purchase gaps current over repeated and late orders.
 
-    Gaps are whole days, so the stream counts distinct orders per user and day. The users of a batch
-    are then summed up again from their days, of which even the busiest account has few.
+    A late order can split any earlier gap, so the distinct orders are kept in a table, and the users
+    of a batch are summed up again from there.
     """
     job = StreamJob(spark, data_dir, store_dir, f"purchase_latency/{period.label}", files_per_batch)
-    order_days = (
-        orders_in(job.source("customer_orders"), period)
-        .where(all_present(ORDER_KEY))
-        .select(*ORDER_KEY)
-        .dropDuplicates()
-        .groupBy("user_id", day_of("ordered_at").alias("day"))
-        .agg(F.count("*").alias("n_orders"), F.max("ordered_at").alias("last_ordered_at"))
-    )
-    days_table = job.keyed_table("order_days", ["user_id", "day"])
-    users_table = job.keyed_table("current", ["user_id"])
-
-    def update_users(changed_days: DataFrame, batch_number: int) -> None:
-        days_table.upsert(changed_days.withColumn("batch", F.lit(batch_number).cast("long")))
-        days = days_table.read()
-        changed_users = days.where(F.col("batch") == batch_number).select("user_id")
-        users_table.upsert(purchase_gaps(days.join(changed_users, "user_id", "left_semi")))
+    orders = job.keyed_table("orders", ORDER_KEY)
+    current = job.keyed_table("current", ["user_id"])
 
-    job.for_each_batch(order_days, update_users)
-    return users_table.read()
+    def update_users(arrived: DataFrame, _: int) -> None:
+        orders.upsert(arrived.distinct())
+        users = arrived.select("user_id").distinct()
+        current.upsert(purchase_gaps(lookup_join(orders.read(), users, ["user_id"], "left_semi")))
 
-
-def purchase_gaps(order_days: DataFrame) -> DataFrame:
-    """Sum up each user's days of orders. A day's second and later orders follow after 0 days."""
-    previous_day = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
-    closing_gap = F.when(F.col("n_orders") == 1, F.col("gap")).otherwise(0)
-    return (
-        order_days.withColumn("gap", F.zeroifnull(F.datediff("day", previous_day)))
-        .groupBy("user_id")
-        .agg(
-            F.sum("n_orders").alias("n_orders"),
-            F.max("last_ordered_at").alias("last_ordered_at"),
-            F.max_by(closing_gap, "day").alias("last_latency_days"),
-            F.max("gap").alias("max_latency_days"),
-        )
-    )
+    counted = orders_in(job.source("customer_orders"), period)
+    job.for_each_batch(counted.select(*ORDER_KEY).dropna(), update_users)
+    return current.read()

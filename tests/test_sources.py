@@ -79,6 +79,15 @@ def test_days_are_replaced_without_touching_the_others(spark, tmp_path):
     assert (table.read_days([None]).count(), table.read_days([WEDNESDAY]).count()) == (2, 0)
 
 
+def test_a_day_of_many_appends_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aislewise.sources.tables.FOLDERS_PER_DAY", 3)
+    rows = [(TUESDAY, 0), *((MONDAY, n) for n in range(4))]
+    table = DailyTable(spark, tmp_path, "day")
+    for row in rows:
+        table.append(spark.createDataFrame([row], "day date, n int"))
+    assert (len(table.folders()), tuples(table.read())) == (2, in_order(rows))
+
+
 def test_upserts_keep_one_row_per_key_and_fold_only_when_changes_have_grown(spark, tmp_path):
     expected = {key: 0 for key in [None, *range(3000)]}
     table = KeyedTable(spark, tmp_path, ["key"])
