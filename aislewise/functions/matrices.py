@@ -35,8 +35,10 @@ def sum_rows(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarra
     """The sum of the rows of each group, added in the order in which they come."""
     width = matrix.shape[1]
     places = (groups.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(places, weights=matrix.ravel(), minlength=n_groups * width)
-    return sums.reshape(n_groups, width).astype(matrix.dtype, copy=False)
+    sums = np.zeros(n_groups * width, dtype=matrix.dtype)
+    # NumPy scatters into a flat array several times faster than into rows.
+    np.add.at(sums, places, matrix.ravel())
+    return sums.reshape(n_groups, width)
 
 
 def score_strips(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,10 +1,13 @@
-"""Skip-gram training in which a word is the mean of its *parts*: itself and its character pieces.
+"""Skip-gram training in which a word is made of *parts*: a vector of its own and its pieces' ones.
 
-The model follows Bojanowski et al., "Enriching Word Vectors with Subword Information" (2017). Spark
-reduces the corpus to weighted pairs of neighbouring words and deals them into blocks of bounded
-size. In each pass a block is joined with just the vectors it needs and improves them by gradient
-steps, and the blocks' copies of a vector are then averaged. The model is a table throughout, so its
-size is not limited by any one machine.
+The model follows Bojanowski et al., "Enriching Word Vectors with Subword Information" (2017), except
+that a word's own vector weighs as much as all its pieces together. Brand names share syllables but
+no meaning, and would otherwise be placed by their spelling.
+
+Spark reduces the corpus to weighted pairs of neighbouring words and deals them into blocks of
+bounded size. In each pass a block is joined with just the vectors it needs and improves them by
+gradient steps, and the blocks' copies of a vector are then averaged. The model is a table
+throughout, so its size is not limited by any one machine.
 """
 
 from __future__ import annotations
@@ -23,16 +26,19 @@ from aislewise.functions.vectors import zeros
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.catalog import word_counts
 from aislewise.operators.joins import lookup_join
+from aislewise.operators.rows import spread
 from aislewise.sources.scratch import materialize
 
-PAIRS_PER_BLOCK = 250_000
+# A block holds about this many pairs and parts, and so needs at most as many vectors.
+ROWS_PER_BLOCK = 150_000
 MIN_BLOCKS = 4
 
-# A step takes this many pairs, which share a sample of contexts as their negative examples.
-PAIRS_PER_STEP = 512
+STEPS_PER_PASS = 12
+LEARNING_RATE = 0.1
+
+# The pairs of a step share one sample of contexts, weighted to count as five negatives for each.
 NEGATIVES_PER_STEP = 64
 NEGATIVES_PER_PAIR = 5
-LEARNING_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -52,63 +58,67 @@ def vocabulary_of(corpus: DataFrame, settings: TrainingSettings) -> DataFrame:
     return materialize(frequent, "vocabulary")
 
 
-def parts_of(words: DataFrame, with_pieces: bool = True) -> DataFrame:
-    """One row per part of each `word`: a `token` whose `kind` is 'word' or 'piece'."""
-
-    def part(kind: str, token: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), token.alias("token"))
-
-    parts = F.array(part("word", F.col("word")))
-    if with_pieces:
-        parts = F.concat(parts, F.transform(pieces_of(F.col("word")), lambda p: part("piece", p)))
-    return words.select("*", F.inline(parts))
-
-
-def word_vectors_from_parts(words: DataFrame, parts: DataFrame, dimension: int) -> DataFrame:
-    """For each distinct `word`: the mean `vector` of its learned parts, and `in_vocabulary`."""
-    words = materialize(words, "words")
-    means = mean_vectors(parts_of(words).join(parts, ["kind", "token"]), "word")
-    own = parts.where(F.col("kind") == "word").select(F.col("token").alias("word"), "kind")
-    return (
-        words.join(own, "word", "left")
-        .join(means, "word", "left")
-        .select(
-            "word",
-            F.col("kind").isNotNull().alias("in_vocabulary"),
-            F.coalesce("vector", zeros(dimension)).cast("array<float>").alias("vector"),
-        )
-    )
-
-
 def train_skip_gram(
     corpus: DataFrame, vocabulary: DataFrame, settings: TrainingSettings, with_pieces: bool = True
 ) -> DataFrame:
-    """`kind`, `token` and `vector` of every part of the vocabulary's words."""
-    work = materialize(_blocks(_pairs(corpus, vocabulary, settings.window), with_pieces), "blocks")
-    needs = materialize(work.select("block", "id").distinct(), "block-needs")
+    """The `vector` of each part of the vocabulary: a `token` whose `kind` is 'word' or 'piece'."""
+    parts = _parts(vocabulary.select("word"), with_pieces)
+    work = materialize(_blocks(_pairs(corpus, vocabulary, settings.window), parts), "blocks")
+    needs = work.select("block", "id").distinct()
     model = needs.withColumn("vector", _starting_vector(settings))
     for number in range(settings.passes):
-        rate = LEARNING_RATE * (1 - number / settings.passes)
+        trainer = _trainer(LEARNING_RATE * (1 - number / settings.passes), settings.seed + number)
         copies = (
             work.groupBy("block")
-            .cogroup(model.groupBy("block"))
-            .applyInArrow(_trainer(rate, settings.seed + number), "id long, vector array<float>")
+            .cogroup(model.toDF(*model.columns).groupBy("block"))
+            .applyInArrow(trainer, "id long, vector array<float>")
         )
         means = mean_vectors(copies, "id").select("id", F.col("vector").cast("array<float>"))
         learned = materialize(means, "vectors")
         model = needs.join(learned, "id")
 
-    parts = parts_of(vocabulary, with_pieces).select("kind", "token").distinct()
     # A word that never stands beside another keeps its starting vector.
     return (
-        parts.withColumn("id", F.xxhash64("kind", "token"))
+        parts.select("kind", "token", "id")
+        .distinct()
         .join(learned, "id", "left")
         .select("kind", "token", F.coalesce("vector", _starting_vector(settings)).alias("vector"))
     )
 
 
+def word_vectors_from_parts(words: DataFrame, parts: DataFrame, dimension: int) -> DataFrame:
+    """`in_vocabulary` and `vector` of each distinct `word`; other words rest on pieces alone."""
+    words = materialize(words, "words")
+    pieces = spread(words).withColumn("token", F.explode(pieces_of(F.col("word"))))
+    of_pieces = mean_vectors(pieces.join(parts.where(F.col("kind") == "piece"), "token"), "word")
+    own = parts.where(F.col("kind") == "word").select("token", "vector").toDF("word", "own")
+    blended = F.zip_with("own", "vector", lambda left, right: (left + right) / 2)
+    return (
+        words.join(own, "word", "left")
+        .join(of_pieces, "word", "left")
+        .select(
+            "word",
+            F.col("own").isNotNull().alias("in_vocabulary"),
+            F.coalesce(blended, "vector", zeros(dimension)).cast("array<float>").alias("vector"),
+        )
+    )
+
+
+def _parts(words: DataFrame, with_pieces: bool) -> DataFrame:
+    """Per `word`, each part's `kind`, `token` and `id`, and its `share` in the word's vector."""
+
+    def part(kind: str, token: Column, share: Column | float) -> DataFrame:
+        return words.withColumns({"kind": F.lit(kind), "share": F.lit(share), "token": token})
+
+    parts = part("word", F.col("word"), 0.5 if with_pieces else 1.0)
+    if with_pieces:
+        pieces = pieces_of(F.col("word"))
+        parts = parts.unionByName(part("piece", F.explode(pieces), 0.5 / F.size(pieces)))
+    return parts.withColumn("id", F.xxhash64("kind", "token"))
+
+
 def _starting_vector(settings: TrainingSettings) -> Column:
-    """Small pseudo-random values that depend on `id` alone, so all blocks start alike."""
+    """Small pseudo-random values that depend on `id` alone, so that all blocks start alike."""
     scale = 1 / (2**31 * settings.dimension)
     positions = F.sequence(F.lit(1), F.lit(settings.dimension))
     return F.transform(
@@ -134,23 +144,22 @@ def _pairs(corpus: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
     return materialize(pairs, "word-pairs")
 
 
-def _blocks(pairs: DataFrame, with_pieces: bool) -> DataFrame:
-    """What each `block` trains on: per `word`, the `id` of its contexts and of its parts.
+def _blocks(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """What each `block` trains on: per `word`, its contexts with a `weight` and parts with a `share`.
 
-    Only contexts have a `weight`. A word's pairs stay together, so that few blocks need its parts,
-    unless it has so many that they would crowd a block.
+    A word's pairs stay together, so that few blocks need its parts, unless they would take more
+    than a tenth of a block.
     """
-    n_blocks = max(MIN_BLOCKS, math.ceil(pairs.count() / PAIRS_PER_BLOCK))
-    shares = pairs.groupBy("word").agg(F.ceil(F.count("*") * 10 / PAIRS_PER_BLOCK).alias("n_shares"))
-    share = F.pmod(F.xxhash64("context"), "n_shares")
-    dealt = lookup_join(pairs, shares, ["word"]).withColumn(
-        "block", F.pmod(F.xxhash64("word", share), F.lit(n_blocks))
+    n_blocks = max(MIN_BLOCKS, math.ceil((pairs.count() + parts.count()) / ROWS_PER_BLOCK))
+    n_portions = F.ceil(F.count("*") * 10 / ROWS_PER_BLOCK).alias("n_portions")
+    portion = F.pmod(F.xxhash64("context"), "n_portions")
+    dealt = lookup_join(pairs, pairs.groupBy("word").agg(n_portions), ["word"]).withColumn(
+        "block", F.pmod(F.xxhash64("word", portion), F.lit(n_blocks))
     )
     contexts = dealt.withColumn("id", F.xxhash64(F.lit("context"), "context"))
-    parts = parts_of(dealt.select("block", "word").distinct(), with_pieces)
-    parts = parts.withColumn("id", F.xxhash64("kind", "token"))
-    both = contexts.unionByName(parts, allowMissingColumns=True)
-    return both.select("block", F.xxhash64("word").alias("word"), "id", "weight")
+    placed_parts = dealt.select("block", "word").distinct().join(parts, "word")
+    both = contexts.unionByName(placed_parts, allowMissingColumns=True)
+    return both.select("block", F.xxhash64("word").alias("word"), "id", "weight", "share")
 
 
 def _trainer(rate: float, seed: int):
@@ -159,17 +168,15 @@ def _trainer(rate: float, seed: int):
 
 def _train_block(work: pa.Table, model: pa.Table, rate: float, rng: np.random.Generator) -> pa.Table:
     """One pass of negative sampling over a block's pairs, with Adagrad steps per vector."""
+    # Sorted, a block gives the same result when its task is run again.
     model = model.sort_by("id")
-    vectors = to_matrix(model["vector"], np.float32)
     work = work.sort_by([("word", "ascending"), ("id", "ascending")])
-    words = np.unique(work["word"].to_numpy(), return_inverse=True)[1]
+    vectors = to_matrix(model["vector"], np.float32)
     rows = np.searchsorted(model["id"].to_numpy(), work["id"].to_numpy())
-    # The logarithm keeps a name with a million copies from drowning out the others.
-    weights = np.log1p(work["weight"].to_numpy()).astype(np.float32)
-    is_part = np.isnan(weights)
-    pairs, part_rows = np.flatnonzero(~is_part), rows[is_part]
-    n_parts = np.bincount(words[is_part])
-    first_part = np.cumsum(n_parts) - n_parts
+    distinct_words, words = np.unique(work["word"].to_numpy(), return_inverse=True)
+    weights, shares = (work[name].to_numpy().astype(np.float32) for name in ("weight", "share"))
+    pairs, parts = np.flatnonzero(np.isnan(shares)), np.flatnonzero(np.isnan(weights))
+    popularity = weights[pairs].astype(float) ** 0.75
     squares = np.full(len(vectors), 1e-12, dtype=np.float32)
 
     def move(targets: np.ndarray, gradients: np.ndarray) -> None:
@@ -178,23 +185,20 @@ def _train_block(work: pa.Table, model: pa.Table, rate: float, rng: np.random.Ge
         squares[targets] += np.square(summed).mean(axis=1)
         vectors[targets] += summed * (rate / np.sqrt(squares[targets]))[:, None]
 
-    for step in np.array_split(rng.permutation(pairs), math.ceil(len(pairs) / PAIRS_PER_STEP)):
-        present, word_of_pair = np.unique(words[step], return_inverse=True)
-        counts = n_parts[present]
-        owners = np.repeat(np.arange(len(present)), counts)
-        skips = first_part[present] - (np.cumsum(counts) - counts)
-        parts = part_rows[np.arange(len(owners)) + skips[owners]]
-        means = sum_rows(owners, vectors[parts], len(present)) / counts[:, None].astype(np.float32)
-        centres, contexts = means[word_of_pair], rows[step]
-        negatives = rows[rng.choice(pairs, NEGATIVES_PER_STEP)]
-
-        weight = weights[step, None]
-        pull = weight * _sigmoid(-(centres * vectors[contexts]).sum(axis=1, keepdims=True))
-        push = weight * _sigmoid(centres @ vectors[negatives].T)
+    def per_word(chosen: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return sum_rows(words[chosen], values, len(distinct_words))
+
+    for step in np.array_split(rng.permutation(pairs), STEPS_PER_PASS):
+        centres = per_word(parts, vectors[rows[parts]] * shares[parts, None])[words[step]]
+        contexts = rows[step]
+        negatives = rows[rng.choice(pairs, NEGATIVES_PER_STEP, p=popularity / popularity.sum())]
+
+        pull = weights[step, None] * _sigmoid(-np.vecdot(centres, vectors[contexts]))[:, None]
+        push = weights[step, None] * _sigmoid(centres @ vectors[negatives].T)
         push *= NEGATIVES_PER_PAIR / NEGATIVES_PER_STEP
         for_centres = pull * vectors[contexts] - push @ vectors[negatives]
         move(np.append(contexts, negatives), np.vstack([pull * centres, -push.T @ centres]))
-        move(parts, sum_rows(word_of_pair, for_centres, len(present))[owners])
+        move(rows[parts], per_word(step, for_centres)[words[parts]])
     return pa.table({"id": model["id"], "vector": to_vectors(vectors)})
 
 
