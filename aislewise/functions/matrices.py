@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterable[pa.RecordBatch]
+
 # The most pairs that a task scores at once: 8 MB of doubles.
 PAIRS_AT_ONCE = 1 << 20
 

@@ -48,7 +48,8 @@ _NAME_KEY = ("country_id", "clean_text")
 def embed_products(versions: DataFrame, model: WordModel) -> DataFrame:
     """Add `clean_text`, `vector`, and the `reason` why a product can't be indexed, if any."""
     embedded = model.embed(with_clean_name(versions), "clean_text").drop("n_used")
-    return embedded.withColumn("reason", F.when(is_nonzero("vector"), None).otherwise("zero_vector"))
+    reason = F.when(is_nonzero("vector"), None).otherwise("zero_vector")
+    return embedded.withColumn("reason", reason)
 
 
 def indexable(embedded: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def indexable(embedded: DataFrame) -> DataFrame:
     return embedded.where(F.col("reason").isNull()).drop("reason")
 
 
-def first_copies(products: DataFrame, k: int) -> DataFrame:
+def _first_copies(products: DataFrame, k: int) -> DataFrame:
     """Of the products that share a name, the `k` with the smallest ids.
 
     They share a vector too, and ties go to the smaller id, so no other can be among a top `k`.
@@ -118,6 +119,7 @@ class ProductIndex:
 
         Cells keep their centres, so rebuild the index once a catalog has grown severalfold.
         """
+        products = products.where(F.col("country_id").isNotNull())
         versions = current_versions(products)
         if self._listings.exists():
             version = F.struct(*VERSION_COLUMNS)
@@ -145,7 +147,10 @@ class ProductIndex:
         are returned. A vector of zeros finds nothing.
         """
         routed = materialize(with_cells(queries, self._filled_centres(), n_probes, k), "queries")
-        candidates = first_copies(self.entries(), k).select("product_id", "vector", "cell")
+        # At most one number per cell. Products in other cells never enter a shuffle.
+        probed = F.broadcast(routed.select(F.explode("cells").alias("cell")).distinct())
+        within_reach = self.entries().join(probed, "cell", "left_semi")
+        candidates = _first_copies(within_reach, k).select("product_id", "vector", "cell")
         found = nearest_in_cells(routed, candidates, k).drop("rank_no")
         return top_k(found, queries.drop("vector").columns, [F.desc("cosine"), "product_id"], k)
 
@@ -162,14 +167,14 @@ class ProductIndex:
         products = self.entries()
         if wanted is not None:
             products = products.join(wanted, list(PRODUCT_KEY), "left_semi")
-        found = self.search(first_copies(products, 1).select(*_NAME_KEY, "vector"), k)
+        found = self.search(_first_copies(products, 1).select(*_NAME_KEY, "vector"), k)
         found = found.withColumnRenamed("product_id", "similar_id")
         named = products.select(*_NAME_KEY, "product_id")
         return lookup_join(named, found, _NAME_KEY).drop("clean_text")
 
     def links(self, min_cosine: float) -> DataFrame:
         """Edges between product ids that connect equal names and vectors reaching `min_cosine`."""
-        names = first_copies(self.entries(), 1).select(*_NAME_KEY, "product_id", "vector", "cell")
+        names = _first_copies(self.entries(), 1).select(*_NAME_KEY, "product_id", "vector", "cell")
         names = materialize(with_cells(names, self._filled_centres(), N_LINK_PROBES), "names")
         near = links_in_cells(
             names.select("product_id", "vector", "cells"),

@@ -1,8 +1,8 @@
-"""Skip-gram training in which a word is made of *parts*: a vector of its own and its pieces' ones.
+"""Skip-gram training in which a word is made of *parts*: itself and its character pieces.
 
-The model follows Bojanowski et al., "Enriching Word Vectors with Subword Information" (2017), except
-that a word's own vector weighs as much as all its pieces together. Brand names share syllables but
-no meaning, and would otherwise be placed by their spelling.
+The model follows Bojanowski et al., "Enriching Word Vectors with Subword Information" (2017),
+except that a word's own vector weighs as much as all its pieces together. Brand names share
+syllables but no meaning, and would otherwise be placed by their spelling.
 
 Spark reduces the corpus to weighted pairs of neighbouring words and deals them into blocks of
 bounded size. In each pass a block is joined with just the vectors it needs and improves them by
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ def train_skip_gram(
     needs = work.select("block", "id").distinct()
     model = needs.withColumn("vector", _starting_vector(settings))
     for number in range(settings.passes):
-        trainer = _trainer(LEARNING_RATE * (1 - number / settings.passes), settings.seed + number)
+        rate = LEARNING_RATE * (1 - number / settings.passes)
+        trainer = partial(_train_block, rate, settings.seed + number)
         copies = (
             work.groupBy("block")
             .cogroup(model.toDF(*model.columns).groupBy("block"))
@@ -145,7 +147,7 @@ def _pairs(corpus: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
 
 
 def _blocks(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """What each `block` trains on: per `word`, its contexts with a `weight` and parts with a `share`.
+    """Per `block` and `word`: the ids of its contexts, by `weight`, and of its parts, by `share`.
 
     A word's pairs stay together, so that few blocks need its parts, unless they would take more
     than a tenth of a block.
@@ -162,13 +164,10 @@ def _blocks(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return both.select("block", F.xxhash64("word").alias("word"), "id", "weight", "share")
 
 
-def _trainer(rate: float, seed: int):
-    return lambda work, model: _train_block(work, model, rate, np.random.default_rng(seed))
-
-
-def _train_block(work: pa.Table, model: pa.Table, rate: float, rng: np.random.Generator) -> pa.Table:
+def _train_block(rate: float, seed: int, work: pa.Table, model: pa.Table) -> pa.Table:
     """One pass of negative sampling over a block's pairs, with Adagrad steps per vector."""
-    # Sorted, a block gives the same result when its task is run again.
+    # Seeded and sorted, a block gives the same result when its task is run again.
+    rng = np.random.default_rng(seed)
     model = model.sort_by("id")
     work = work.sort_by([("word", "ascending"), ("id", "ascending")])
     vectors = to_matrix(model["vector"], np.float32)

@@ -10,7 +10,7 @@ one is joined to the words of the distinct texts, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cached_property, lru_cache, partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors, unit_rows
+from aislewise.functions.matrices import Batches, sum_rows, to_matrix, to_vectors, unit_rows
 from aislewise.functions.text import PIECE_LENGTHS, pieces_of, words_of
 from aislewise.functions.vectors import is_nonzero, zeros
 from aislewise.operators.averages import mean_vectors
@@ -31,6 +31,9 @@ from aislewise.sources.scratch import materialize
 # A model is sent to every executor only if it takes no more than this there.
 MAX_BROADCAST_BYTES = 256 << 20
 
+# A task holds the vectors of this many words at a time: 40 MB at 100 dimensions.
+WORDS_AT_ONCE = 50_000
+
 # The most that one piece of one word adds to a broadcast model: a string, a list and their entry.
 _BYTES_PER_PIECE = 200
 
@@ -158,7 +161,7 @@ class _Lexicon:
         return self.stored[rows].sum(axis=0, dtype=np.float64) / len(rows)
 
 
-def _compose_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compose_batches(model: Broadcast, batches: Batches) -> Batches:
     lexicon = _Lexicon(*model.value)
     for batch in batches:
         counts, vectors = lexicon.look_up(batch["word"])
@@ -166,12 +169,12 @@ def _compose_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch(columns)
 
 
-def _embed_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _embed_batches(model: Broadcast, batches: Batches) -> Batches:
     lexicon = _Lexicon(*model.value)
-    for batch in batches:
+    for batch in _with_few_words(batches):
         words = batch["_words"].flatten().dictionary_encode()
         occurrences = unit_rows(lexicon.look_up(words.dictionary)[1])[words.indices.to_numpy()]
-        texts = batch["_words"].value_parent_indices().to_numpy()
+        texts = np.repeat(np.arange(len(batch)), batch["_words"].value_lengths())
         n_used = np.bincount(texts[occurrences.any(axis=1)], minlength=len(batch))
         means = sum_rows(texts, occurrences, len(batch)) / np.maximum(n_used, 1)[:, None]
         yield (
@@ -179,3 +182,12 @@ def _embed_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
             .append_column("vector", to_vectors(means))
             .drop_columns("_words")
         )
+
+
+def _with_few_words(batches: Batches) -> Batches:
+    """Halve batches of long texts until each has at most `WORDS_AT_ONCE` words, or one text."""
+    for batch in batches:
+        if len(batch) > 1 and len(batch["_words"].flatten()) > WORDS_AT_ONCE:
+            yield from _with_few_words([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        else:
+            yield batch

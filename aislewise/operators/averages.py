@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors, unit_rows
+from aislewise.functions.matrices import Batches, sum_rows, to_matrix, to_vectors, unit_rows
 
 
 def mean_vectors(rows: DataFrame, key: str, scaled: bool = False) -> DataFrame:
@@ -39,7 +38,7 @@ def _sums(batch: pa.RecordBatch, scaled: bool = False) -> pa.RecordBatch:
     return pa.record_batch([keys.dictionary, counts, to_vectors(sums)], batch.schema.names)
 
 
-def _means_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _means_of_sorted(batches: Batches) -> Batches:
     unfinished: list[pa.RecordBatch] = []
     for batch in map(_sums, batches):
         sums = _sums(pa.concat_batches([*unfinished, batch]))

@@ -8,7 +8,6 @@ them. Centres are an Arrow table of `country_id`, `cell`, `n_products` and `vect
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from aislewise.functions.matrices import lowest_columns, score_strips, to_matrix, unit_rows
+from aislewise.functions.matrices import Batches, lowest_columns, score_strips, to_matrix, unit_rows
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.rows import hashed_fraction
 
@@ -75,14 +74,16 @@ def with_cell(rows: DataFrame, centres: pa.Table) -> DataFrame:
     return with_cells(rows, centres, 1).withColumn("cell", F.get("cells", 0)).drop("cells")
 
 
-def with_cells(rows: DataFrame, centres: pa.Table, n_cells: int, min_products: int = 1) -> DataFrame:
+def with_cells(
+    rows: DataFrame, centres: pa.Table, n_cells: int, min_products: int = 1
+) -> DataFrame:
     """Add `cells`: the `n_cells` nearest cells of each row's country, nearest first.
 
     Further cells follow for as long as those before them hold fewer than `min_products`.
     """
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.append_column("cells", _route(batch, shared.value, n_cells, min_products))
 
@@ -108,6 +109,7 @@ def _route(rows: pa.RecordBatch, centres: pa.Table, n_cells: int, min_products:
             near = lowest_columns(-scores, width)
             n_before = np.cumsum(sizes[near], axis=1) - sizes[near]
             is_wanted = (np.arange(width) < n_cells) | (n_before < min_products)
-            chosen[members[first : first + len(near)], :width] = np.where(is_wanted, cells[near], -1)
+            strip = members[first : first + len(near)]
+            chosen[strip, :width] = np.where(is_wanted, cells[near], -1)
     ends = np.cumsum((chosen >= 0).sum(axis=1))
     return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), chosen[chosen >= 0])

@@ -29,7 +29,7 @@ def with_interaction(base: DataFrame) -> DataFrame:
 def non_converter_counts(base: DataFrame) -> DataFrame:
     """Distinct users with a non-converting row, by segment and product interaction.
 
-    Each row is judged alone, so one user can count under both interaction values.
+    Each row is tested alone, so one user can count under both interaction values.
     """
     return (
         with_interaction(base.where(is_non_converting()))

@@ -9,7 +9,6 @@ each task also merges the edges that it happens to hold, much as a combiner does
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.matrices import Batches
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def _merged(edges: DataFrame, edges_at_once: int) -> DataFrame:
     return materialize(stars.distinct(), "edges")
 
 
-def _merge_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_batches(limit: int, batches: Batches) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.functions.matrices import lowest_columns, score_strips, to_matrix, unit_rows
+from aislewise.functions.matrices import Batches, lowest_columns, score_strips, to_matrix, unit_rows
 from aislewise.operators.components import merge_labels
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
@@ -130,7 +130,7 @@ def _overall_best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _per_batch(work: Callable[[pa.Table], pa.Table]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             yield from work(pa.table(batch)).to_batches()
 

@@ -57,7 +57,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows out over the cluster, ahead of a step that makes much of each.
 
-    The number of tasks is fixed, since adaptive execution would judge it by the rows' small size.
+    The number of tasks is fixed, since adaptive execution would go by the rows' small size.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

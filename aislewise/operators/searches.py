@@ -100,7 +100,8 @@ def searches_by_user(tables: Tables, period: Period) -> DataFrame:
     """The users and texts that occur in `search_log`, for questions that repeats can't change."""
     menu = menu_searches_in(tables["menu_searches"], period)
     users = session_users(tables["web_sessions"], period).distinct()
-    nested = lookup_join(nested_searches_in(tables["nested_searches"], period), users, SEARCH_SESSION)
+    nested = nested_searches_in(tables["nested_searches"], period)
+    nested = lookup_join(nested, users, SEARCH_SESSION)
     return menu.select("user_id", "search_text").union(nested.select("user_id", "search_text"))
 
 

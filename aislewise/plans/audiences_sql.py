@@ -9,7 +9,9 @@ from aislewise.plans.study_sql import (
     user_base_between,
 )
 
-LIVE_USERS = "SELECT DISTINCT user_id, customer_id, registered_date FROM app_users WHERE NOT is_deleted"
+LIVE_USERS = """
+SELECT DISTINCT user_id, customer_id, registered_date FROM app_users WHERE NOT is_deleted
+"""
 
 USER_BASE_ACCOUNTS = f"""
 SELECT base.user_id, country, vertical, segment, customer_id, registered_date,

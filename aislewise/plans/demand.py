@@ -99,7 +99,8 @@ def cohort_unmet_demand(
 ) -> DataFrame:
     """List what the cohort searched for that no product name in their country contains."""
     inputs = Inputs(spark, data_dir)
-    searches = Study(inputs, period, store_dir).cohort_searches().join(inputs["countries"], "country")
+    study = Study(inputs, period, store_dir)
+    searches = study.cohort_searches().join(inputs["countries"], "country")
     counts = _term_counts(searches, "user_id", "country_id", "country", "vertical")
     terms = counts.select("country_id", "term").distinct()
     unmet = unmet_terms(terms, current_products(inputs["products"]))
@@ -123,7 +124,8 @@ def cohort_product_suggestions(
     path = f"{store_folder(spark, store_dir)}/catalog/all/index"
     index = ProductIndex.refresh(path, products, model)
 
-    searches = Study(inputs, period, store_dir).cohort_searches().join(inputs["countries"], "country")
+    study = Study(inputs, period, store_dir)
+    searches = study.cohort_searches().join(inputs["countries"], "country")
     counts = _term_counts(searches, "user_id", "country_id", "country")
     matches = index.search_texts(counts.select("country_id", "term").distinct(), "term", 1)
     named = matches.join(index.entries().select(*PRODUCT_KEY, "product_name"), list(PRODUCT_KEY))

@@ -60,6 +60,7 @@ FROM (FROM ({SEARCH_VECTORS}) WHERE {IS_NONZERO}) typed,
 COHORT_CATEGORY_DEMAND = f"""
 SELECT vertical, category_path, count(*) AS n_searches, count(DISTINCT user_id) AS n_users,
        avg(cosine) AS mean_cosine
-FROM ({COHORT_TERMS}) JOIN ({best_matches(_CATEGORY_PAIRS, "term", "category_path", 1)}) USING (term)
+FROM ({COHORT_TERMS})
+JOIN ({best_matches(_CATEGORY_PAIRS, "term", "category_path", 1)}) USING (term)
 GROUP BY ALL
 """

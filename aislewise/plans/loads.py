@@ -179,7 +179,7 @@ def search_log_backfill(
     )
 
 
-def judge_funnel_rows(funnel: DataFrame) -> DataFrame:
+def funnel_outcomes(funnel: DataFrame) -> DataFrame:
     """Each distinct funnel row with an `outcome` and the `n_rows` copies that it applies to.
 
     Of the sound rows that differ only in `loaded_at`, the first is 'accepted' and the others are
@@ -215,14 +215,14 @@ def funnel_load_validated(
 ) -> DataFrame:
     """Store the usable funnel rows by day, quarantine the others with a reason, and count both."""
     funnel = Inputs(spark, data_dir)["funnel_sessions"]
-    judged = materialize(judge_funnel_rows(funnel), "judged-funnel")
+    sorted_out = materialize(funnel_outcomes(funnel), "funnel-outcomes")
     folder = f"{store_folder(spark, store_dir)}/funnel"
     is_accepted = F.col("outcome") == "accepted"
-    accepted = judged.where(is_accepted).select(*funnel.columns)
+    accepted = sorted_out.where(is_accepted).select(*funnel.columns)
     DailyTable(spark, f"{folder}/accepted", "session_date").replace(accepted)
-    rejected = repeat_rows(judged.where(~is_accepted), "n_rows")
+    rejected = repeat_rows(sorted_out.where(~is_accepted), "n_rows")
     StoredTable(spark, f"{folder}/quarantine").replace(rejected)
-    return judged.groupBy("session_date", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+    return sorted_out.groupBy("session_date", "outcome").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def search_join_audit(

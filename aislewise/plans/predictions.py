@@ -101,8 +101,9 @@ def qc_purchase_propensity(
         raise ValueError("a forecast needs a period that reaches into at least two months")
     tables = Inputs(spark, data_dir).open(*BASE_TABLES)
     examples = _outcomes(tables, Period(period.start, months[-2].end), months[-1])
-    saved = StoredFolder(spark, f"{store_folder(spark, store_dir)}/models/propensity/{period.label}")
-    folder = saved.replace(propensity.fit(materialize(examples, "examples")).save)
+    model = propensity.fit(materialize(examples, "examples"))
+    path = f"{store_folder(spark, store_dir)}/models/propensity/{period.label}"
+    folder = StoredFolder(spark, path).replace(model.save)
 
     users = _outcomes(tables, period, period.following_month())
     scored = propensity.score(users, LogisticRegressionModel.load(folder))

@@ -30,7 +30,8 @@ gains AS (
     SELECT this.*, coalesce(earlier.n_visitors, 0) AS n_previous,
            this.n_visitors - n_previous AS gain
     FROM weekly this
-    LEFT JOIN weekly earlier ON earlier.term = this.term AND earlier.week_start = this.week_start - 7)
+    LEFT JOIN weekly earlier
+      ON earlier.term = this.term AND earlier.week_start = this.week_start - 7)
 SELECT week_start,
        (row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, term))::INT AS rank_no,
        term, n_visitors, n_previous, gain

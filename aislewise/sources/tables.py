@@ -14,7 +14,6 @@ from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.operators.joins import without_keys

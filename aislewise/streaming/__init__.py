@@ -3,7 +3,7 @@
 Each job takes `(spark, data_dir)`, works through the files that it has not seen, and returns its
 table. Run again with the same `store_dir`, it continues from its checkpoint.
 
-Rows may come any number of days late and must still count, so no job has a watermark. Jobs over a
-fixed period keep their state in Spark's state store, which that period bounds. Jobs over all dates
-keep it in tables by day, and a batch reads only the days that it touches.
+Rows may come any number of days late and must still count, so no job has a watermark. State that a
+period or the number of users bounds lives in Spark's state store or in a keyed table. Jobs over all
+dates keep theirs in tables by day, and a batch reads only the days that it touches.
 """

@@ -110,14 +110,14 @@ def stream_abandoned_searches(
 ) -> DataFrame:
     """Keep a list of grocery sessions in which a known user searched a shop but filled no cart.
 
-    Each batch adds its summaries of sessions to a table by day, and then judges those sessions anew
-    from all their summaries. A late cart thereby withdraws a listed session.
+    Each batch adds its summaries of sessions to a table by day, and then decides on those sessions
+    anew from all their summaries. A late cart thereby withdraws a listed session.
     """
     job = StreamJob(spark, data_dir, store_dir, "abandoned_searches", files_per_batch)
     summaries = job.daily_table("summaries", "session_date")
     listed = job.daily_table("current", "session_date")
 
-    def judge_sessions(arrived: DataFrame, batch_number: int) -> None:
+    def update_list(arrived: DataFrame, batch_number: int) -> None:
         days = days_in(arrived, "session_date")
         numbered = summarize(arrived).withColumn("batch", F.lit(batch_number).cast("long"))
         append_once(summaries, numbered, batch_number)
@@ -132,7 +132,7 @@ def stream_abandoned_searches(
         listed.replace_days(rows, days)
 
     events = session_events(job.source("menu_searches"), job.source("funnel_sessions"))
-    job.for_each_batch(events, judge_sessions)
+    job.for_each_batch(events, update_list)
     return listed.read()
 
 

@@ -51,8 +51,8 @@ def stream_purchase_latency(
 ) -> DataFrame:
     """Keep each user's order count and purchase gaps current over repeated and late orders.
 
-    A late order can split any earlier gap, so the distinct orders are kept in a table, and the users
-    of a batch are summed up again from there.
+    A late order can split any earlier gap, so the distinct orders are kept in a table, and the
+    users of a batch are summed up again from there.
     """
     job = StreamJob(spark, data_dir, store_dir, f"purchase_latency/{period.label}", files_per_batch)
     orders = job.keyed_table("orders", ORDER_KEY)

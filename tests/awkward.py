@@ -69,7 +69,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     ]
 
     def funnel_row() -> dict:
-        flags = {step: pick([0] * 16 + [1] * 4 + [2, -1][: rng.randrange(3)]) for step in FUNNEL_STEPS}
+        flags = {step: pick([0] * 32 + [1] * 8 + [2, -1]) for step in FUNNEL_STEPS}
         tribe = pick(["Groceries"] * 6 + ["Food", "groceries"])
         return pick(visits) | flags | {"vertical": pick(VERTICALS), "tribe": tribe}
 
@@ -81,7 +81,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         visit = pick(visits)
         moment = datetime.combine(visit["session_date"], pick(TIMES))
         moment += timedelta(days=rng.random() < 0.05)
-        return visit | {"search_ts": moment, "shop_id": rng.randrange(7), "search_text": pick(TEXTS)}
+        return visit | {"search_ts": moment, "shop_id": pick(range(7)), "search_text": pick(TEXTS)}
 
     def nested_search() -> dict:
         visit = pick(visits)
@@ -90,7 +90,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
     def snapshot() -> dict:
         day = pick(DAYS)
-        return {"shop_id": rng.randrange(6), "snapshot_date": day, "business_name": pick(SHOP_NAMES)}
+        return {"shop_id": pick(range(6)), "snapshot_date": day, "business_name": pick(SHOP_NAMES)}
 
     def account() -> dict:
         return {

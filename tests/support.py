@@ -103,7 +103,7 @@ def in_order(rows) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and bag of rows, up to rounding noise."""
     assert actual.column_names == expected.column_names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert _plain_types(actual) == _plain_types(expected)
     assert len(actual) == len(expected)
     both = [in_order(zip(*table.to_pydict().values())) for table in (actual, expected)]
     for found, wanted in zip(*both):
@@ -157,8 +157,9 @@ def stopping_at(monkeypatch, table: str, *, once_published: bool):
         yield
 
 
-def _plain_type(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _plain_types(table: pa.Table) -> list[str]:
+    kinds = table.schema.types
+    return [f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind) for kind in kinds]
 
 
 def _is_inexact(value) -> bool:

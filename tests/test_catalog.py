@@ -55,7 +55,8 @@ def test_other_scripts_and_pictographs_survive_as_words(spark, tmp_path):
     names = [{"product_name": name} for name in [*expected, "", None]]
     folder = write_tables(tmp_path, products=names)
     rows = catalog.name_transliteration(spark, folder).collect()
-    assert {r.raw_text: (" ".join(r.clean_text.split()), r.n_words_gained) for r in rows} == expected
+    found = {row.raw_text: (" ".join(row.clean_text.split()), row.n_words_gained) for row in rows}
+    assert found == expected
     assert sum(row.n_rows for row in rows) == len(expected) + 1
 
 

@@ -62,4 +62,5 @@ def test_the_hot_key_of_a_lookup_join_is_split(spark, how):
 
 def test_a_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("key", F.col("id") % 2)
-    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", final_plan(top_k(rows, ["key"], ["id"], 3)))
+    plan = final_plan(top_k(rows, ["key"], ["id"], 3))
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -25,7 +25,7 @@ class Truth:
 
     def __init__(self, folder, country_id=1):
         entries = sql_rows(folder, index_entries_where("country_id IS NOT NULL"))
-        self.entries = {row["product_id"]: row for row in entries if row["country_id"] == country_id}
+        self.entries = {r["product_id"]: r for r in entries if r["country_id"] == country_id}
         self.place = {product: at for at, product in enumerate(self.entries)}
         self.matrix = unit_matrix(row["vector"] for row in self.entries.values())
 
@@ -125,7 +125,8 @@ class TestStoredIndex:
         assert recommended.pair_share == min(row.pair_share for row in rows if row.recall >= 0.95)
 
         (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, N_PROBES)]
-        sizes = Counter(r.cell for r in product_cells(spark, data_dir, store_dir=store_dir).collect())
+        placed = product_cells(spark, data_dir, store_dir=store_dir).collect()
+        sizes = Counter(row.cell for row in placed)
         assert (in_use.n_cells, in_use.n_products) == (len(sizes), sizes.total())
         assert in_use.largest_cell_share == max(sizes.values()) / sizes.total()
 

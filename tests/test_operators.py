@@ -47,9 +47,10 @@ def test_an_asof_join_finds_the_last_row_at_or_before(spark, slice_of):
     rng = random.Random(3)
     events = [(rng.choice([1, 2, 3, None]), rng.choice([None, *range(99)])) for _ in range(300)]
     history = {(rng.choice([1, 2]), rng.randrange(10, 90)): rng.random() for _ in range(25)}
+    marks = [(*moment, value) for moment, value in history.items()]
     joined = asof_join(
         spark.createDataFrame(events, "key int, at int"),
-        spark.createDataFrame([(*k, v) for k, v in history.items()], "key int, since int, v double"),
+        spark.createDataFrame(marks, "key int, since int, v double"),
         ["key"],
         "at",
         "since",
@@ -87,7 +88,8 @@ def test_a_sample_ignores_order_and_partitioning(spark):
     backward = spark.createDataFrame(rows[::-1], "n int, note string").repartition(7)
     drawn = tuples(sample_rows(forward, 5, seed=1))
     assert len(drawn) == 5 and not Counter(drawn) - Counter(rows)
-    assert drawn == tuples(sample_rows(backward, 5, seed=1)) != tuples(sample_rows(forward, 5, seed=2))
+    assert drawn == tuples(sample_rows(backward, 5, seed=1))
+    assert drawn != tuples(sample_rows(forward, 5, seed=2))
     assert tuples(sample_rows(forward, 120, seed=1)) == in_order(rows)
 
 

@@ -1,4 +1,4 @@
-"""Classifiers and the purchase forecast, judged on rows that they were not trained on."""
+"""Classifiers and the purchase forecast, measured on rows that they were not trained on."""
 
 from datetime import date, datetime
 
@@ -59,7 +59,7 @@ def test_every_term_gets_a_trained_vertical(spark, data_dir):
     FROM ({LOGGED_TERMS}) GROUP BY ALL
     """
     assert_matches_sql(result.drop("predicted_vertical"), data_dir, expected)
-    taught = sql_rows(data_dir, f"SELECT DISTINCT vertical FROM ({LOGGED_TERMS}) WHERE {is_training}")
+    taught = sql_rows(data_dir, f"SELECT vertical FROM ({LOGGED_TERMS}) WHERE {is_training}")
     assert {row.predicted_vertical for row in result.collect()} <= {r["vertical"] for r in taught}
 
 
@@ -67,7 +67,8 @@ def test_the_next_months_searches_mostly_get_their_vertical(spark, medium_dir):
     result = predictions.search_vertical_classifier(spark, medium_dir)
     predicted = dict(result.select("term", "predicted_vertical").collect())
     later = f"FROM ({LOGGED_TERMS}) WHERE vertical IS NOT NULL AND month(search_date) = 10"
-    assert np.mean([predicted[r["term"]] == r["vertical"] for r in sql_rows(medium_dir, later)]) >= 0.75
+    hits = [predicted[row["term"]] == row["vertical"] for row in sql_rows(medium_dir, later)]
+    assert np.mean(hits) >= 0.75
 
 
 def test_every_browser_gets_a_chance(spark, data_dir):

@@ -89,15 +89,18 @@ def test_a_day_of_many_appends_is_compacted(spark, tmp_path, monkeypatch):
 
 
 def test_upserts_keep_one_row_per_key_and_fold_only_when_changes_have_grown(spark, tmp_path):
+    def rows(values):
+        return spark.createDataFrame(list(values.items()), "key long, value long").repartition(1)
+
     expected = {key: 0 for key in [None, *range(3000)]}
     table = KeyedTable(spark, tmp_path, ["key"])
-    table.upsert(spark.createDataFrame(list(expected.items()), "key long, value long").coalesce(1))
+    table.upsert(rows(expected))
     settled = table.folders()[0]
 
     still_settled = []
     for turn, keys in enumerate([[None, 1], [1, 5000], [], range(2000), [None, 2]], start=1):
         changes = dict.fromkeys(keys, turn)
-        table.upsert(spark.createDataFrame(list(changes.items()), "key long, value long").coalesce(1))
+        table.upsert(rows(changes))
         expected |= changes
         assert tuples(KeyedTable(spark, tmp_path, ["key"]).read()) == in_order(expected.items())
         still_settled.append(settled in table.folders())

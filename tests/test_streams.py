@@ -70,8 +70,10 @@ def test_a_term_keeps_its_product_across_batches(spark, awkward_dir, tmp_path, m
     with stopping_at(monkeypatch, "log", once_published=True):
         run(CUTS[0], CUTS[2])
     log = run(CUTS[2], CUTS[4])
-    assert_matches_sql(log.drop("product_id", "cosine"), awkward_dir, searches_sql.SEARCHES_WITH_TERMS)
-    assert log.select("term", "product_id").distinct().count() == log.select("term").distinct().count()
+    logged = log.drop("product_id", "cosine")
+    assert_matches_sql(logged, awkward_dir, searches_sql.SEARCHES_WITH_TERMS)
+    matches = log.select("term", "product_id").distinct().collect()
+    assert len(matches) == len({match.term for match in matches})
 
 
 def test_a_late_cart_withdraws_a_listed_session(spark, tmp_path):

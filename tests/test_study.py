@@ -9,7 +9,7 @@ from aislewise.plans import audiences, demand, orders, study
 from aislewise.sources.inputs import Inputs, SchemaError
 from tests.support import deliver, in_order, read_table, tuples, write_tables
 
-DAY = date(2022, 9, 10)
+DAY, NOON = date(2022, 9, 10), datetime(2022, 9, 10, 12)
 NEITHER, FOOD_ONLY = "N_Food_&_N_QC", "Y_Food_&_N_QC"
 
 # user, vertical, steps reached
@@ -45,7 +45,7 @@ SUMMARY = [("cohort_searches", 4, 3), ("interaction_report", 3, 4), ("user_base"
 
 def visit(user):
     session = {"visitor_id": f"v{user}", "visit_id": 1, "platform": "Android", "user_id": user}
-    return session | {"session_date": DAY, "search_date": DAY, "search_ts": datetime(2022, 9, 10, 8)}
+    return session | {"session_date": DAY, "search_date": DAY, "search_ts": NOON}
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def worked_dir(tmp_path_factory):
         tmp_path_factory.mktemp("worked"),
         funnel_sessions=[
             visit(user)
-            | {"country": "AR", "vertical": vertical, "tribe": "Food" if user == "7" else "Groceries"}
+            | {"country": "AR", "vertical": vertical}
+            | {"tribe": "Food" if user == "7" else "Groceries"}
             | dict.fromkeys(steps.split(), 1)
             for user, vertical, steps in BROWSING
         ],

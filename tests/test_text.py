@@ -40,7 +40,8 @@ WORKED_CASES = {
 
 
 def fold(value):
-    return unicodedata.normalize("NFKD", value).translate(LETTERS).encode("ascii", "ignore").decode()
+    decomposed = unicodedata.normalize("NFKD", value)
+    return decomposed.translate(LETTERS).encode("ascii", "ignore").decode()
 
 
 def clean(value, cap):

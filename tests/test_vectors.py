@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.functions.matrices import to_vectors
-from aislewise.models.word_model import WordModel
+from aislewise.models.word_model import WORDS_AT_ONCE, WordModel
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.cells import fit_centres, with_cell, with_cells
 from aislewise.operators.components import connected_components
@@ -53,6 +53,15 @@ def test_a_text_is_the_mean_of_its_unit_words(spark, options):
         assert (n_used, vector) == (expected[text][0], pytest.approx(expected[text][1]))
 
 
+def test_long_texts_are_embedded_to_their_last_word(spark):
+    lengths = [WORDS_AT_ONCE // 3 + n for n in range(40)] + [2 * WORDS_AT_ONCE]
+    texts = spark.createDataFrame([(n, "sal " * n + "leche") for n in lengths], ["n", "text"])
+    rows = hand_model(spark).embed(texts, "text").drop("text").collect()
+    assert sorted(row.n for row in rows) == lengths
+    for n, n_used, vector in rows:
+        assert (n_used, vector) == (n + 1, pytest.approx([n / (n + 1), 1 / (n + 1)]))
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_vectors(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     models = [WordModel(inputs["word_vectors"], limit) for limit in (0, 1 << 30)]
@@ -88,7 +97,8 @@ def test_exact_neighbours_equal_brute_force(spark, route, k):
     rng = np.random.default_rng(1)
     queries, items = rng.normal(size=(50, 5)), rng.normal(size=(90, 5))
     items[60:] = items[0] * rng.uniform(0.5, 2, size=(30, 1))
-    found = nearest(vector_frame(spark, "q", queries), vector_frame(spark, "item", items), k, **route)
+    sides = vector_frame(spark, "q", queries), vector_frame(spark, "item", items)
+    found = nearest(*sides, k, **route)
 
     cosines = unit_matrix(queries) @ unit_matrix(items).T
     best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :k]
