@@ -7,20 +7,20 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A busy key's rows are sorted in slices of this length. Two months have about 9,000 of them: enough
+# to occupy a large cluster, and few enough for one task to put in order.
+SLICE_MINUTES = 10
+
 
 def day_of(time: str) -> Column:
     """The calendar day of a time column."""
     return F.col(time).cast("date")
 
 
-def hour_number(time: str) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
-
-
-def minute_number(time: str) -> Column:
-    """Whole minutes since 1970."""
-    return hour_number(time) * 60 + F.minute(time)
+def time_slice(time: str) -> Column:
+    """The number of a time's slice, counted from 1970."""
+    hours = F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+    return F.floor((hours * 60 + F.minute(time)) / SLICE_MINUTES)
 
 
 def hour_start(time: str) -> Column:

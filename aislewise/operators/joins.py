@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join rows with hot keys to a lookup that was aggregated on those keys.
+    """Equi-join rows with hot keys to a lookup that has few rows per key; null keys never match.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. A freshly aggregated lookup does not: Spark reuses its partitioning, and the hot key
-    stays in one task. Joining on the keys' hash as well changes no result, but gives the lookup a
-    shuffle of its own, so hot partitions are split. Null keys never match.
+    Adaptive execution splits an oversized join partition only if the join shares its partitioning
+    with no aggregation before or after it. Spark shares it whenever the keys allow, and the hot key
+    then stays in one task. Joining on the keys' hash as well changes no result, but gives the join
+    shuffles of its own, so hot partitions are split.
     """
     for key in keys:
         if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():

@@ -15,7 +15,7 @@ from aislewise.functions.rules import (
     is_qc_order,
     segment_label,
 )
-from aislewise.functions.times import day_of, hour_number
+from aislewise.functions.times import day_of, time_slice
 from aislewise.operators.ordering import in_sequence
 from aislewise.period import Period
 
@@ -84,13 +84,13 @@ def order_sequence(orders: DataFrame, period: Period) -> DataFrame:
     null for an order without a time. Such orders come first.
     """
     distinct = distinct_orders_in(orders, period)
-    # Orders without a time sort by id, so they are sliced by ranges of ids instead of hours.
+    # Orders without a time sort by id, so they are sliced by ranges of ids instead.
     id_range = F.when(F.col("ordered_at").isNull(), F.shiftright("order_id", 20))
     sequenced = in_sequence(
         distinct,
         keys=["user_id"],
         order=["ordered_at", "order_id", *_DETAILS],
-        slice_of=F.struct(hour_number("ordered_at").alias("hour"), id_range.alias("ids")),
+        slice_of=F.struct(time_slice("ordered_at").alias("time"), id_range.alias("ids")),
         carry="ordered_at",
     )
     day = day_of("ordered_at")

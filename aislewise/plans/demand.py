@@ -100,7 +100,7 @@ def cohort_unmet_demand(
     """List what the cohort searched for that no product name in their country contains."""
     inputs = Inputs(spark, data_dir)
     study = Study(inputs, period, store_dir)
-    searches = study.cohort_searches().join(inputs["countries"], "country")
+    searches = lookup_join(study.cohort_searches(), inputs["countries"], ["country"])
     counts = _term_counts(searches, "user_id", "country_id", "country", "vertical")
     terms = counts.select("country_id", "term").distinct()
     unmet = unmet_terms(terms, current_products(inputs["products"]))
@@ -120,12 +120,12 @@ def cohort_product_suggestions(
     """
     inputs = Inputs(spark, data_dir)
     model = WordModel(inputs["word_vectors"])
-    products = inputs["products"].join(inputs["countries"], "country_id", "left_semi")
+    products = lookup_join(inputs["products"], inputs["countries"], ["country_id"], "left_semi")
     path = f"{store_folder(spark, store_dir)}/catalog/all/index"
     index = ProductIndex.refresh(path, products, model)
 
     study = Study(inputs, period, store_dir)
-    searches = study.cohort_searches().join(inputs["countries"], "country")
+    searches = lookup_join(study.cohort_searches(), inputs["countries"], ["country"])
     counts = _term_counts(searches, "user_id", "country_id", "country")
     matches = index.search_texts(counts.select("country_id", "term").distinct(), "term", 1)
     named = matches.join(index.entries().select(*PRODUCT_KEY, "product_name"), list(PRODUCT_KEY))

@@ -14,7 +14,7 @@ from aislewise.functions.rules import (
     is_known_user,
     is_qc_order,
 )
-from aislewise.functions.times import hour_number
+from aislewise.functions.times import time_slice
 from aislewise.operators.joins import asof_join, lookup_join
 from aislewise.operators.orders import (
     ORDER_KEY,
@@ -112,7 +112,7 @@ def search_order_attribution(
         .groupBy(F.col("user_id").alias("searcher"), "search_ts")
         .agg(F.min("term").alias("term"))
     )
-    joined = asof_join(orders, searches, ["searcher"], "ordered_at", "search_ts", hour_number)
+    joined = asof_join(orders, searches, ["searcher"], "ordered_at", "search_ts", time_slice)
     is_recent = F.col("latest.search_ts") >= F.col("ordered_at") - timedelta(hours=lookback_hours)
     credited = joined.withColumn("credited", F.when(is_recent, F.col("latest")))
     return credited.select(*ORDER_KEY, "is_qc", "credited.search_ts", "credited.term")

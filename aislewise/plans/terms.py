@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.domain import HOME_COUNTRY_ID, STOP_KEY, VISIT_KEY
 from aislewise.functions.rules import all_present
-from aislewise.functions.times import minute_number
+from aislewise.functions.times import time_slice
 from aislewise.operators.catalog import in_country, with_clean_name, word_counts
 from aislewise.operators.funnel import browsing_stops
 from aislewise.operators.joins import lookup_join
@@ -105,7 +105,7 @@ def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
         timed.select(*VISIT_KEY, "search_ts", "term").distinct(),
         keys=VISIT_KEY,
         order=["search_ts", "term"],
-        slice_of=minute_number("search_ts"),
+        slice_of=time_slice("search_ts"),
         carry="term",
     )
     rewrites = materialize(

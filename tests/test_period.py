@@ -1,10 +1,10 @@
 """Calendar arithmetic of periods and of zoneless times."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from aislewise.functions.times import hour_number, hour_start, zoneless
+from aislewise.functions.times import SLICE_MINUTES, hour_start, time_slice, zoneless
 from aislewise.period import STUDY_PERIOD, Period
 from tests.support import settings
 
@@ -50,6 +50,6 @@ def test_an_hour_that_the_session_zone_skips_is_left_alone(spark):
     skipped = datetime(2022, 9, 11, 0, 30)
     with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
         frame = spark.range(1).select(zoneless(skipped).alias("at"))
-        start, number = frame.select(hour_start("at"), hour_number("at")).first()
+        start, number = frame.select(hour_start("at"), time_slice("at")).first()
     assert start == datetime(2022, 9, 11)
-    assert number == (start - datetime(1970, 1, 1)).days * 24
+    assert number == (skipped - datetime(1970, 1, 1)) // timedelta(minutes=SLICE_MINUTES)

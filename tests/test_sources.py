@@ -16,7 +16,9 @@ from aislewise.sources.inputs import Inputs, SchemaError
 from aislewise.sources.scratch import materialize, scratch_folder
 from aislewise.sources.tables import DailyTable, KeyedTable, StoredTable
 from aislewise.sources.versions import Versions
-from tests.support import deliver, in_order, tuples
+from aislewise.streaming.users import stream_funnel_flags
+from aislewise.streaming.users_sql import FUNNEL_FLAGS
+from tests.support import assert_matches_sql, deliver, in_order, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2022, 9, day) for day in (5, 6, 7))
 
@@ -33,6 +35,13 @@ def test_extra_columns_and_letter_case_are_tolerated(spark, tmp_path):
     assert (countries.columns, tuples(countries)) == (["country_id", "country"], [(1, "Sur")])
 
 
+def test_a_table_partitioned_by_day_is_read_and_streamed_as_usual(spark, awkward_dir, tmp_path):
+    funnel = Inputs(spark, awkward_dir)["funnel_sessions"]
+    funnel.write.partitionBy("session_date").parquet(str(tmp_path / "funnel_sessions.parquet"))
+    assert tuples(Inputs(spark, tmp_path)["funnel_sessions"]) == tuples(funnel)
+    assert_matches_sql(stream_funnel_flags(spark, str(tmp_path)), awkward_dir, FUNNEL_FLAGS)
+
+
 def test_a_table_is_replaced_whole_and_earlier_readers_go_on(spark, tmp_path):
     earlier = StoredTable(spark, tmp_path).replace(spark.range(3))
     StoredTable(spark, tmp_path).replace(earlier.select((F.col("id") + 5).alias("n")), run="second")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.functions.matrices import to_vectors
+from aislewise.models.topics import with_topics
 from aislewise.models.word_model import WORDS_AT_ONCE, WordModel
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.cells import fit_centres, with_cell, with_cells
@@ -119,6 +120,17 @@ def test_near_copies_are_connected_without_listing_their_pairs(spark):
     assert sorted(tuples(sizes)) == [(0, 299), (300, 19), (320, 1)]
 
 
+@pytest.mark.parametrize("n_directions", [1, 2, 19, 20, 21, 45])
+def test_topics_are_as_many_as_the_directions_allow(spark, n_directions):
+    # Most directions nearly coincide, which makes it easy to leave a topic empty.
+    rng = np.random.default_rng(n_directions)
+    directions = np.eye(6)[np.arange(n_directions) % 3] + rng.normal(0, 0.01, (n_directions, 6))
+    rows = vector_frame(spark, "id", np.vstack([directions, 3 * directions]))
+    topics = [row.topic for row in sorted(with_topics(rows, 20, seed=1).collect())]
+    assert set(topics) == set(range(min(20, n_directions)))
+    assert topics[:n_directions] == topics[n_directions:]
+
+
 def test_cells_stay_in_their_country_and_hold_enough_products(spark):
     matrix = np.random.default_rng(3).normal(size=(600, 8))
     products = vector_frame(spark, "product_id", matrix).withColumn(
