@@ -42,7 +42,9 @@ N_PROBES = 6
 # Near copies lie in the same cell or just across a border, so linking them needs fewer.
 N_LINK_PROBES = 3
 
-_NAME_KEY = ("country_id", "clean_text")
+# Products agree in these columns when they are *copies*: their names give the very same vector,
+# perhaps with the words in another order or beside words that the model can't place.
+_COPY_KEY = ("cell", "vector_hash")
 
 
 def embed_products(versions: DataFrame, model: WordModel) -> DataFrame:
@@ -58,11 +60,11 @@ def indexable(embedded: DataFrame) -> DataFrame:
 
 
 def _first_copies(products: DataFrame, k: int) -> DataFrame:
-    """Of the products that share a name, the `k` with the smallest ids.
+    """Of each product's copies, the `k` with the smallest ids.
 
-    They share a vector too, and ties go to the smaller id, so no other can be among a top `k`.
+    Ties go to the smaller id, so no other copy can be among any top `k`.
     """
-    return top_k(products, _NAME_KEY, ["product_id"], k).drop("rank_no")
+    return top_k(products, _COPY_KEY, ["product_id"], k).drop("rank_no")
 
 
 class ProductIndex:
@@ -138,7 +140,8 @@ class ProductIndex:
 
         unusable = products.where(product_number(F.col("product_id")).isNull()).distinct()
         self._unusable.upsert(unusable.withColumn("reason", F.lit("unusable_id")))
-        self._listings.upsert(with_cell(embedded, centres))
+        placed = with_cell(embedded, centres)
+        self._listings.upsert(placed.withColumn("vector_hash", F.xxhash64("vector")))
 
     def search(self, queries: DataFrame, k: int, n_probes: int = N_PROBES) -> DataFrame:
         """`k` products near each query, or all of its country's: `product_id`, `cosine`, `rank_no`.
@@ -161,28 +164,30 @@ class ProductIndex:
     def similar(self, k: int, wanted: DataFrame | None = None) -> DataFrame:
         """`k` products near each product, itself included: `similar_id`, `cosine`, `rank_no`.
 
-        `wanted` narrows the lookup to some (`country_id`, `product_id`). Products that share a name
-        share one lookup.
+        `wanted` narrows the lookup to some (`country_id`, `product_id`). Copies share one lookup.
         """
         products = self.entries()
         if wanted is not None:
             products = products.join(wanted, list(PRODUCT_KEY), "left_semi")
-        found = self.search(_first_copies(products, 1).select(*_NAME_KEY, "vector"), k)
-        found = found.withColumnRenamed("product_id", "similar_id")
-        named = products.select(*_NAME_KEY, "product_id")
-        return lookup_join(named, found, _NAME_KEY).drop("clean_text")
+        queries = _first_copies(products, 1).select(
+            "country_id", F.col("cell").alias("own_cell"), "vector_hash", "vector"
+        )
+        renames = {"own_cell": "cell", "product_id": "similar_id"}
+        found = self.search(queries, k).withColumnsRenamed(renames)
+        copies = products.select(*_COPY_KEY, "product_id")
+        return lookup_join(copies, found, _COPY_KEY).drop(*_COPY_KEY)
 
     def links(self, min_cosine: float) -> DataFrame:
-        """Edges between product ids that connect equal names and vectors reaching `min_cosine`."""
-        names = _first_copies(self.entries(), 1).select(*_NAME_KEY, "product_id", "vector", "cell")
-        names = materialize(with_cells(names, self._filled_centres(), N_LINK_PROBES), "names")
+        """Edges between product ids that connect copies, and products that reach `min_cosine`."""
+        firsts = _first_copies(self.entries(), 1).select(*PRODUCT_KEY, *_COPY_KEY, "vector")
+        firsts = materialize(with_cells(firsts, self._filled_centres(), N_LINK_PROBES), "firsts")
         near = links_in_cells(
-            names.select("product_id", "vector", "cells"),
-            names.select("product_id", "vector", "cell"),
+            firsts.select("product_id", "vector", "cells"),
+            firsts.select("product_id", "vector", "cell"),
             min_cosine,
         )
-        firsts = names.select(*_NAME_KEY, F.col("product_id").alias("root"))
-        equal = self.entries().join(firsts, list(_NAME_KEY)).select("product_id", "root")
+        roots = firsts.select(*_COPY_KEY, F.col("product_id").alias("root"))
+        equal = lookup_join(self.entries(), roots, _COPY_KEY).select("product_id", "root")
         return near.union(equal.where(F.col("product_id") != F.col("root")))
 
     def _read_centres(self) -> pa.Table:

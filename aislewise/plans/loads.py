@@ -32,13 +32,14 @@ from aislewise.sources.inputs import Inputs, Tables, loaded_between
 from aislewise.sources.scratch import materialize, store_folder
 from aislewise.sources.tables import DailyTable, KeyedTable, StoredTable
 
-# The column that dates each traffic table. Rows of different days never meet in a join, so a late
+# The column that dates each daily table. Rows of different days never meet in a join, so a late
 # row can change the results of its own day only.
 DAY_COLUMNS = {
     "funnel_sessions": "session_date",
     "web_sessions": "session_date",
     "menu_searches": "search_ts",
     "nested_searches": "search_date",
+    "partner_snapshots": "snapshot_date",
 }
 
 # The load times at which one delivery ends and the next begins, unless a job is told otherwise.
@@ -47,17 +48,17 @@ BACKFILL_CUT = datetime(2022, 10, 15)
 
 
 def touched_days(arrived: Tables, period: Period) -> list[date]:
-    """The period's days on which any of the arrived traffic rows falls."""
+    """The period's days on which any newly loaded session or search falls."""
     days = [
         arrived[name].where(period.covers(column)).select(day_of(column).alias("day"))
         for name, column in DAY_COLUMNS.items()
-        if name in arrived
+        if name in arrived and "loaded_at" in arrived[name].columns
     ]
     return sorted(row.day for row in reduce(DataFrame.union, days).distinct().collect())
 
 
 def on_days(tables: Tables, days: Sequence[date]) -> dict[str, DataFrame]:
-    """The traffic tables cut down to some days; other tables stay whole."""
+    """The daily tables cut down to some days; other tables stay whole."""
 
     def is_wanted(column: str) -> Column:
         if not days:
@@ -196,16 +197,15 @@ def funnel_outcomes(funnel: DataFrame) -> DataFrame:
     )
     content = [name for name in funnel.columns if name != "loaded_at"]
     is_first_load = F.row_number().over(Window.partitionBy(*content).orderBy("loaded_at")) == 1
-    outcomes = F.stack(
-        F.lit(2),
-        *(F.lit("accepted"), F.col("n_accepted")),
-        *(F.coalesce(fault, F.lit("repeat")), F.col("count") - F.col("n_accepted")),
+    outcomes = F.arrays_zip(
+        F.array(F.lit("accepted"), F.coalesce(fault, F.lit("repeat"))),
+        F.array("n_accepted", F.col("count") - F.col("n_accepted")),
     )
     return (
         funnel.groupBy(*funnel.columns)
         .count()
         .withColumn("n_accepted", (fault.isNull() & is_first_load).cast("long"))
-        .select(*funnel.columns, outcomes.alias("outcome", "n_rows"))
+        .select(*funnel.columns, F.inline(outcomes).alias("outcome", "n_rows"))
         .where(F.col("n_rows") > 0)
     )
 
@@ -215,14 +215,14 @@ def funnel_load_validated(
 ) -> DataFrame:
     """Store the usable funnel rows by day, quarantine the others with a reason, and count both."""
     funnel = Inputs(spark, data_dir)["funnel_sessions"]
-    sorted_out = materialize(funnel_outcomes(funnel), "funnel-outcomes")
+    outcomes = materialize(funnel_outcomes(funnel), "funnel-outcomes")
     folder = f"{store_folder(spark, store_dir)}/funnel"
     is_accepted = F.col("outcome") == "accepted"
-    accepted = sorted_out.where(is_accepted).select(*funnel.columns)
+    accepted = outcomes.where(is_accepted).select(*funnel.columns)
     DailyTable(spark, f"{folder}/accepted", "session_date").replace(accepted)
-    rejected = repeat_rows(sorted_out.where(~is_accepted), "n_rows")
+    rejected = repeat_rows(outcomes.where(~is_accepted), "n_rows")
     StoredTable(spark, f"{folder}/quarantine").replace(rejected)
-    return sorted_out.groupBy("session_date", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+    return outcomes.groupBy("session_date", "outcome").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def search_join_audit(

@@ -1,5 +1,6 @@
 """The product index and the jobs that search it, measured against brute force."""
 
+import itertools
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -241,6 +242,14 @@ class TestUpserts:
         assert self.lookup(spark, stored, "pan") == {1: 1}
         assert self.lookup(spark, stored, "pan", country_id=2) == {2: 1, 1: 0}
 
+    def test_names_with_one_vector_are_searched_as_one(self, spark, tmp_path, model):
+        codes = ["".join(letters) for letters in itertools.product("wxyz", repeat=3)]
+        names = {str(n): f"{code} {['pan sal', 'sal pan'][n % 2]}" for n, code in enumerate(codes)}
+        stored = ProductIndex.build(str(tmp_path), self.listings(spark, 1, names), model)
+        assert stored.entries().select("cell", "vector_hash").distinct().count() == 1
+        pairs = stored.similar(3).select("product_id", "similar_id")
+        assert sorted(tuples(pairs)) == list(itertools.product(range(len(codes)), range(3)))
+
     def test_an_index_is_not_opened_with_another_model(self, spark, tmp_path, model):
         ProductIndex.build(str(tmp_path), self.listings(spark, 1, {"1": "pan"}), model)
         assert ProductIndex.open(str(tmp_path), WordModel(model.vectors.limit(2))) is None

@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its plain SQL statement gives."""
 
+import inspect
+
 import pytest
 
 from aislewise.plans import (
@@ -92,9 +94,29 @@ STATEMENTS = {
     searches.stream_abandoned_searches: searches_sql.ABANDONED_SEARCHES,
 }
 
+# These compare a first state with a later one, and so need a store that starts out empty.
+START_AFRESH = {loads.user_base_merge, index.product_index_upsert}
+
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+@pytest.fixture(scope="module")
+def shared_store(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("store"))
+
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    expected = run_sql(data_dir, STATEMENTS[job])
+def check(spark, folder, job, **options):
+    expected = run_sql(folder, STATEMENTS[job])
     assert len(expected) > 0
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
+    assert_same_table(job(spark, folder, **options).toArrow(), expected)
+
+
+@each_job
+def test_job_alone_on_awkward_tables(spark, awkward_dir, job):
+    check(spark, awkward_dir, job)
+
+
+@each_job
+def test_job_on_lifelike_tables_with_what_other_jobs_stored(spark, medium_dir, shared_store, job):
+    shares = "store_dir" in inspect.signature(job).parameters and job not in START_AFRESH
+    check(spark, medium_dir, job, **({"store_dir": shared_store} if shares else {}))

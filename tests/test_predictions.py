@@ -86,7 +86,7 @@ def test_buyers_outscore_others_without_any_look_at_the_future(spark, medium_dir
     buyers, others = (np.array([r.score for r in rows if r.bought_later == b]) for b in (1, 0))
     assert np.mean(np.sign(buyers[:, None] - others)) / 2 + 0.5 >= 0.75
 
-    dated_by = DAY_COLUMNS | {"customer_orders": "order_date", "partner_snapshots": "snapshot_date"}
+    dated_by = DAY_COLUMNS | {"customer_orders": "order_date"}
     for name in SCHEMAS:
         table = read_table(medium_dir, name)
         if name in dated_by:
