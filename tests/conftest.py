@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -56,3 +57,29 @@ def awkward_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test once on lifelike tables and once on awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def worker_pool():
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, worker_pool, job):
+    """Call a function with this test's `job`, and start it for the test's other jobs too.
+
+    On small tables a job spends its time planning on one core, so sweeps over all jobs run several
+    at once. Each test still gets, or fails with, the outcome of its own job.
+    """
+    pool, futures = worker_pool
+
+    def run(function):
+        if request.function not in futures:
+            cases = [item for item in request.session.items if item.function is request.function]
+            jobs = [case.callspec.params["job"] for case in cases]
+            futures[request.function] = {each: pool.submit(function, each) for each in jobs}
+        return futures[request.function][job].result()
+
+    return run

@@ -5,7 +5,7 @@ import pytest
 from aislewise.cli import find_jobs
 from tests.support import write_tables
 
-JOBS = {name: job for name, job in find_jobs().items() if ".steps." not in job.__module__}
+JOBS = [job for job in find_jobs().values() if ".steps." not in job.__module__]
 
 # These describe a fixed set of things, and so have rows even then.
 FIXED_ROWS = {"browse_study_run": 3, "catalog_profile": 6, "similar_words": 1}
@@ -17,6 +17,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), word_vectors=model)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_runs_on_empty_tables(spark, empty_dir, job, side_by_side):
+    rows = side_by_side(lambda job: job(spark, empty_dir).collect())
+    assert len(rows) == FIXED_ROWS.get(job.__name__, 0)

@@ -94,29 +94,41 @@ STATEMENTS = {
     searches.stream_abandoned_searches: searches_sql.ABANDONED_SEARCHES,
 }
 
-# These compare a first state with a later one, and so need a store that starts out empty.
-START_AFRESH = {loads.user_base_merge, index.product_index_upsert}
+# These write the user base or the index that the other jobs read, so each gets a store of its own.
+REWRITERS = {
+    study.user_base_build,
+    study.cohort_searches_build,
+    study.browse_study_run,
+    loads.user_base_merge,
+    index.product_index_build,
+    index.product_index_upsert,
+}
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
 @pytest.fixture(scope="module")
-def shared_store(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("store"))
-
-
-def check(spark, folder, job, **options):
-    expected = run_sql(folder, STATEMENTS[job])
-    assert len(expected) > 0
-    assert_same_table(job(spark, folder, **options).toArrow(), expected)
+def store_dir(spark, medium_dir, tmp_path_factory):
+    """A store that holds the study and the index of the lifelike tables."""
+    folder = str(tmp_path_factory.mktemp("store"))
+    study.browse_study_run(spark, medium_dir, store_dir=folder)
+    index.product_index_build(spark, medium_dir, store_dir=folder)
+    return folder
 
 
 @each_job
-def test_job_alone_on_awkward_tables(spark, awkward_dir, job):
-    check(spark, awkward_dir, job)
+def test_job_alone_on_awkward_tables(spark, awkward_dir, job, side_by_side):
+    result = side_by_side(lambda job: job(spark, awkward_dir).toArrow())
+    assert len(result) > 0
+    assert_same_table(result, run_sql(awkward_dir, STATEMENTS[job]))
 
 
 @each_job
-def test_job_on_lifelike_tables_with_what_other_jobs_stored(spark, medium_dir, shared_store, job):
-    shares = "store_dir" in inspect.signature(job).parameters and job not in START_AFRESH
-    check(spark, medium_dir, job, **({"store_dir": shared_store} if shares else {}))
+def test_job_on_lifelike_tables_with_a_store(spark, medium_dir, store_dir, job, side_by_side):
+    def run(job):
+        only_reads = "store_dir" in inspect.signature(job).parameters and job not in REWRITERS
+        return job(spark, medium_dir, **({"store_dir": store_dir} if only_reads else {})).toArrow()
+
+    result = side_by_side(run)
+    assert len(result) > 0
+    assert_same_table(result, run_sql(medium_dir, STATEMENTS[job]))

@@ -65,8 +65,8 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("step", STATEMENTS, ids=lambda step: step.__name__)
-def test_step_matches_its_sql(spark, awkward_dir, step):
-    expected = run_sql(awkward_dir, STATEMENTS[step])
-    assert len(expected) > 0
-    assert_same_table(step(spark, awkward_dir).toArrow(), expected)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_step_matches_its_sql(spark, awkward_dir, job, side_by_side):
+    result = side_by_side(lambda job: job(spark, awkward_dir).toArrow())
+    assert len(result) > 0
+    assert_same_table(result, run_sql(awkward_dir, STATEMENTS[job]))
