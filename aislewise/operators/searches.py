@@ -101,7 +101,7 @@ def searches_by_user(tables: Tables, period: Period) -> DataFrame:
     menu = menu_searches_in(tables["menu_searches"], period)
     users = session_users(tables["web_sessions"], period).distinct()
     nested = nested_searches_in(tables["nested_searches"], period)
-    nested = lookup_join(nested, users, SEARCH_SESSION)
+    nested = lookup_join(nested.drop("vertical").distinct(), users, SEARCH_SESSION)
     return menu.select("user_id", "search_text").union(nested.select("user_id", "search_text"))
 
 
