@@ -61,7 +61,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *rows.columns)
+    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+    # By the columns themselves, this shuffle would be dropped after an aggregation on them.
+    return rows.repartition(n_tasks, F.xxhash64(*rows.columns))
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

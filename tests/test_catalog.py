@@ -1,7 +1,9 @@
 """Catalog jobs whose results SQL doesn't state, and what the catalog jobs store."""
 
+import unicodedata
 from collections import Counter
 
+from aislewise.operators.transliteration import spelling_table
 from aislewise.plans import catalog
 from aislewise.plans.catalog_sql import HOME_NAMES, PRODUCT_CORPUS, UNITS_OF_MEASURE
 from aislewise.plans.steps.raw import table_profile, table_sample
@@ -67,3 +69,10 @@ def test_every_text_is_spelt_in_ascii(spark, data_dir):
     for name, column in catalog.TEXT_COLUMNS.items():
         counts = Counter(read_table(data_dir, name)[column].drop_null().to_pylist())
         assert {row.raw_text: row.n_rows for row in rows if row.source_table == name} == counts
+
+
+def test_every_assigned_character_has_an_ascii_spelling(spark):
+    characters = [chr(code) for code in range(0x80, 0x20000)]
+    characters = [c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+    table = spelling_table(spark, characters)
+    assert "".join(characters).translate(table).isascii()

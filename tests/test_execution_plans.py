@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ordering import top_k
+from aislewise.operators.rows import spread
 from aislewise.plans import catalog, demand, study, terms
 from tests.support import final_plan, settings
 
@@ -64,3 +65,9 @@ def test_a_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("key", F.col("id") % 2)
     plan = final_plan(top_k(rows, ["key"], ["id"], 3))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
+
+
+def test_a_few_aggregated_rows_are_still_spread_over_the_tasks(spark):
+    words = spark.range(1000).select((F.col("id") % 100).alias("word")).distinct()
+    tasks = spread(words).select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) >= 8
