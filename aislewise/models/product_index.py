@@ -12,6 +12,8 @@ never leaves its country. It consists of three tables:
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,9 @@ from aislewise.sources.inputs import SCHEMAS
 from aislewise.sources.scratch import materialize
 from aislewise.sources.tables import KeyedTable, StoredFolder, StoredTable
 
-# How many cells a lookup searches. `index_tuning_report` shows what other values would find.
-N_PROBES = 6
+# A lookup searches this many cells, and one more each time their number doubles beyond 64.
+# `index_tuning_report` shows what other numbers would find.
+MIN_PROBES = 6
 
 # Near copies lie in the same cell or just across a border, so linking them needs fewer.
 N_LINK_PROBES = 3
@@ -143,13 +146,15 @@ class ProductIndex:
         placed = with_cell(embedded, centres)
         self._listings.upsert(placed.withColumn("vector_hash", F.xxhash64("vector")))
 
-    def search(self, queries: DataFrame, k: int, n_probes: int = N_PROBES) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
         """`k` products near each query, or all of its country's: `product_id`, `cosine`, `rank_no`.
 
         Queries have a `country_id` and a `vector`, and are unique in their other columns, which
         are returned. A vector of zeros finds nothing.
         """
-        routed = materialize(with_cells(queries, self._filled_centres(), n_probes, k), "queries")
+        centres = self._filled_centres()
+        n_probes = n_probes or max(MIN_PROBES, int(math.log2(len(centres) or 1)))
+        routed = materialize(with_cells(queries, centres, n_probes, k), "queries")
         # At most one number per cell. Products in other cells never enter a shuffle.
         probed = F.broadcast(routed.select(F.explode("cells").alias("cell")).distinct())
         within_reach = self.entries().join(probed, "cell", "left_semi")

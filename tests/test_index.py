@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from aislewise.models.product_index import N_PROBES, ProductIndex
+from aislewise.models.product_index import MIN_PROBES, ProductIndex
 from aislewise.models.word_model import WordModel
 from aislewise.plans import demand, index
 from aislewise.plans.demand_sql import COHORT_TERMS
@@ -125,7 +125,7 @@ class TestStoredIndex:
         (recommended,) = [row for row in rows if row.is_recommended]
         assert recommended.pair_share == min(row.pair_share for row in rows if row.recall >= 0.95)
 
-        (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, N_PROBES)]
+        (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, MIN_PROBES)]
         placed = product_cells(spark, data_dir, store_dir=store_dir).collect()
         sizes = Counter(row.cell for row in placed)
         assert (in_use.n_cells, in_use.n_products) == (len(sizes), sizes.total())
