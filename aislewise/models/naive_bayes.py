@@ -45,7 +45,7 @@ def fit(examples: DataFrame) -> DataFrame:
     A label's score for a text is its `prior` plus the `gain` of each of the text's features.
     """
     counts = materialize(
-        examples.select(_each_feature(), "label", "weight")
+        examples.withColumn("feature", F.explode(F.array_append("features", _ANY_TEXT)))
         .groupBy("feature", "label")
         .agg(F.sum("weight").alias("n")),
         "feature-counts",
@@ -75,17 +75,16 @@ def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
 
     A text with no known feature gets the commonest label. An empty model gives no rows.
     """
+    evidence = texts.select("text", F.explode("features").alias("feature")).join(model, "feature")
+    # This one row is added to every text directly, as a join would bring them all to one key.
+    if commonest := model.where(F.col("feature") == _ANY_TEXT).first():
+        constants = {name: F.lit(value) for name, value in commonest.asDict().items()}
+        evidence = evidence.unionByName(texts.select("text").withColumns(constants))
     # Whole millionths add up to the same in any order, so that ties are broken alike every time.
     cost = -(F.col("prior") + F.sum((F.col("gain") * 1e6).cast("long")) / 1e6)
     return (
-        texts.select("text", _each_feature())
-        .join(model, "feature")
-        .groupBy("text", "label", "prior")
+        evidence.groupBy("text", "label", "prior")
         .agg(cost.alias("cost"))
         .groupBy("text")
         .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))
     )
-
-
-def _each_feature() -> Column:
-    return F.explode(F.array_append("features", _ANY_TEXT)).alias("feature")

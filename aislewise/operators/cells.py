@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -19,7 +19,7 @@ from aislewise.functions.matrices import Batches, lowest_columns, score_strips,
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.rows import hashed_fraction
 
-# About the most cells that an index has, however large its catalogs. Their centres, 52 MB at 100
+# The most cells that an index has, however large its catalogs. Their centres, 52 MB at 100
 # dimensions, are the only part of it that is broadcast.
 MAX_CELLS = 65_536
 
@@ -40,6 +40,7 @@ def fit_centres(products: DataFrame, density: float = 1.0, max_cells: int = MAX_
     Products picked by a hash of their id seed the cells, and each centre then moves to the mean of
     its cell. Further moves would add little: a lookup tries several cells anyway.
     """
+    # One row per country.
     catalogs = (
         products.groupBy("country_id")
         .agg(F.count("*").alias("size"), F.min("product_id").alias("first_id"))
@@ -47,16 +48,21 @@ def fit_centres(products: DataFrame, density: float = 1.0, max_cells: int = MAX_
     )
     if not catalogs:
         return NO_CENTRES
-    highest_chance = max_cells / sum(catalog.size for catalog in catalogs)
-    luck = hashed_fraction("product_id")
-    is_seed = F.lit(False)
-    for catalog in catalogs:
-        is_lucky = luck < min(density / math.sqrt(catalog.size), highest_chance)
-        is_first = F.col("product_id") == catalog.first_id
-        is_seed |= (F.col("country_id") == catalog.country_id) & (is_lucky | is_first)
+    highest_chance = max(max_cells, 1) / sum(catalog.size for catalog in catalogs)
 
-    seeds = products.where(is_seed).select(
-        "country_id", F.col("product_id").alias("cell"), F.lit(1).alias("n_products"), "vector"
+    def draw(catalog: Row) -> Column:
+        """Below 1 for a country's seeds, and lowest for its first product, so that it has one."""
+        chance = min(density / math.sqrt(catalog.size), highest_chance)
+        is_first = F.col("product_id") == catalog.first_id
+        lot = F.when(is_first, -1.0).otherwise(hashed_fraction("product_id") / chance)
+        return F.when(F.col("country_id") == catalog.country_id, lot)
+
+    seeds = (
+        products.withColumn("lot", F.coalesce(*map(draw, catalogs)))
+        .where(F.col("lot") < 1)
+        .orderBy("lot")
+        .limit(max(max_cells, len(catalogs)))
+        .selectExpr("country_id", "product_id AS cell", "1 AS n_products", "vector")
     )
     centres = _renumbered(seeds.toArrow())
     moved = mean_vectors(with_cell(products.select("country_id", "vector"), centres), "cell")

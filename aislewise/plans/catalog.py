@@ -113,6 +113,7 @@ def product_names_without_units(
     """Find and store the units of measure of a catalog, and remove them from its cleaned names."""
     products = in_country(Inputs(spark, data_dir)["products"], country_id)
     table = StoredTable(spark, f"{catalog_folder(spark, store_dir, country_id)}/units")
+    # Units have three letters at most, so the list is short however large the catalog.
     units = [row.unit for row in table.replace(units_of_measure(products)).collect()]
     return without_words(with_clean_name(products).select("product_id", "clean_text"), units)
 

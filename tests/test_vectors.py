@@ -146,3 +146,10 @@ def test_cells_stay_in_their_country_and_hold_enough_products(spark):
         sizes = [cells[cell]["n_products"] for cell in row.cells]
         assert sum(sizes) >= (100 if row.country_id == 1 else 3)
         assert len(sizes) <= 2 or sum(sizes[:-1]) < 100
+
+
+def test_the_centres_that_are_broadcast_never_exceed_their_bound(spark):
+    products = vector_frame(spark, "product_id", np.random.default_rng(5).normal(size=(900, 4)))
+    products = products.withColumn("country_id", F.least("product_id", F.lit(2)))
+    centres = fit_centres(products, density=100, max_cells=8)
+    assert len(centres) <= 8 and set(centres["country_id"].to_pylist()) == {0, 1, 2}
