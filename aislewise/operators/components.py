@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.matrices import Batches
 from aislewise.operators.joins import lookup_join
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Workspace
 
 # A task merges about this many edges at a time.
 EDGES_AT_ONCE = 1_000_000
@@ -30,10 +30,19 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 
     `links` has two columns of one orderable type, without nulls, and is computed once.
     """
-    edges = _merged(links.toDF("node", "root"), edges_at_once)
-    while not _are_stars(edges):
-        edges = _merged(_small_star(_large_star(edges)), edges_at_once)
-    return edges
+    with Workspace("edges") as work:
+        given = work.keep(links.toDF("node", "root"))
+        # The fuller a task is, the more it merges by itself.
+        n_tasks = given.count() // edges_at_once + 1
+        if n_tasks == 1:
+            return work.result(_merged(given.coalesce(1), edges_at_once))
+        edges = work.keep(_merged(given.repartition(n_tasks, "root"), edges_at_once).distinct())
+        work.drop(given)
+        while not _are_stars(edges):
+            previous = edges
+            edges = work.keep(_merged(_small_star(_large_star(edges)), edges_at_once).distinct())
+            work.drop(previous)
+        return work.result(edges)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,8 +59,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 def _merged(edges: DataFrame, edges_at_once: int) -> DataFrame:
     # Sorted, a task that is run again after its executor was lost makes the very same stars.
     ordered = edges.sortWithinPartitions("root", "node")
-    stars = ordered.mapInArrow(partial(_merge_batches, edges_at_once), edges.schema.toNullable())
-    return materialize(stars.distinct(), "edges")
+    return ordered.mapInArrow(partial(_merge_batches, edges_at_once), edges.schema.toNullable())
 
 
 def _merge_batches(limit: int, batches: Batches) -> Batches:

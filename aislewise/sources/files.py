@@ -61,11 +61,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder with a unique name in `parent`, which goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, located = _locate(spark, folder)
-    if not system.mkdirs(located):
-        raise OSError(f"cannot create {folder}")
-    system.deleteOnExit(located)
-    return folder
+class NewFolder:
+    """A folder under a unique name in `parent`, made here and so safe to remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        if not self._system.mkdirs(self._located):
+            raise OSError(f"cannot create {self.path}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been put in it."""
+        self._system.cancelDeleteOnExit(self._located)
+        self._system.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._located)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -21,9 +25,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.NewFolder:
+    folder = files.NewFolder(spark, _shared_folder(spark), f"aislewise-{purpose}-")
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), f"aislewise-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def store_folder(spark: SparkSession, store_dir: str | None) -> str:
@@ -37,7 +47,61 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
     size of the result.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """The intermediate results of one computation, removed when its `with` block ends.
+
+    Each step's shuffle files are freed as soon as its result is written, so the disk holds the
+    shuffles of one step at a time.
+    """
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._kept: list[tuple[DataFrame, files.NewFolder]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*(rows for rows, _ in self._kept))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` for the rest of the block."""
+        folder = _new_folder(rows.sparkSession, self._purpose)
+        with _freeing_shuffles(rows.sparkSession):
+            kept = _written(rows, folder.path)
+        self._kept.append((kept, folder))
+        return kept
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` so that they outlast the block."""
+        with _freeing_shuffles(rows.sparkSession):
+            return materialize(rows, self._purpose)
+
+    def drop(self, *finished: DataFrame) -> None:
+        """Remove results of `keep` that nothing will read again."""
+        gone = set(map(id, finished))
+        for rows, folder in self._kept:
+            if id(rows) in gone:
+                folder.remove()
+        self._kept = [(rows, folder) for rows, folder in self._kept if id(rows) not in gone]
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps shuffle files until it next collects its garbage."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
