@@ -64,7 +64,7 @@ def best_fill(stock: Iterable[tuple[int, int]], room: int) -> dict[int, int]:
         while not earlier_sums >> total & 1:
             total -= length
             chosen[length] = chosen.get(length, 0) + 1
-    return chosen
+    return dict(reversed(chosen.items()))
 
 
 class Pool:
