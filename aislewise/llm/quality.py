@@ -87,8 +87,8 @@ class Rules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    characters: Tolerance = Tolerance(distance=0.2, noise=12.0, min_count=100)
-    words: Tolerance = Tolerance(distance=0.25, noise=4.0, min_count=30)
+    characters: Tolerance = Tolerance(distance=0.15, noise=30.0, min_count=100)
+    words: Tolerance = Tolerance(distance=0.18, noise=5.0, min_count=30)
 
 
 def learn_references(documents: DataFrame, n_common_words: int = 20) -> list[Reference]:
