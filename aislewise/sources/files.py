@@ -61,20 +61,36 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder`, in order."""
+    system, located = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (system, located), (_, wanted) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(wanted.getParent())
+    if system.exists(wanted) or not system.rename(located, wanted):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
 class NewFolder:
-    """A folder under a unique name in `parent`, made here and so safe to remove again."""
+    """An unused folder name in `parent`. What this run puts there is all that it ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}{uuid4().hex}"
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._located = _locate(spark, self.path)
+
+    def create_until_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
         if not self._system.mkdirs(self._located):
             raise OSError(f"cannot create {self.path}")
-
-    def remove(self) -> None:
-        """Remove the folder with all that has been put in it."""
-        self._system.cancelDeleteOnExit(self._located)
-        self._system.delete(self._located, True)
-
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._located)
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one that lies directly in it, with all that it holds."""
+        located = self._located.suffix(f"/{subfolder}") if subfolder else self._located
+        self._system.cancelDeleteOnExit(located)
+        self._system.delete(located, True)

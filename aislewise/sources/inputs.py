@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,3 +155,9 @@ def loaded_between(
         name: table.where(arrived) if "loaded_at" in table.columns else table
         for name, table in tables.items()
     }
+
+
+def last_load(tables: Tables) -> datetime | None:
+    """The latest `loaded_at` in any of the tables; None if they have no rows."""
+    loads = [table.select("loaded_at") for table in tables.values() if "loaded_at" in table.columns]
+    return reduce(DataFrame.union, loads).agg(F.max("loaded_at")).first()[0]

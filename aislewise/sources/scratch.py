@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from aislewise.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_SCOPED_FOLDERS: ContextVar[list[files.NewFolder]] = ContextVar("scoped_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,12 +30,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def _new_folder(spark: SparkSession, purpose: str) -> files.NewFolder:
     folder = files.NewFolder(spark, _shared_folder(spark), f"aislewise-{purpose}-")
-    folder.remove_at_exit()
+    folder.create_until_exit()
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, all the scratch folders that were made inside it."""
+    token = _SCOPED_FOLDERS.set(made := [])
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as the application, or the `scratch_scope`."""
     return _new_folder(spark, purpose).path
 
 

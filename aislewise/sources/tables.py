@@ -29,6 +29,9 @@ FOLDERS_PER_DAY = 48
 # A keyed table folds its changed rows into the settled ones once they take this share of its size.
 FOLD_SHARE = 0.2
 
+# The size of a clustered table's row groups, which are what a filter can skip.
+CLUSTERED_GROUP_BYTES = 2 << 20
+
 
 class _Stored:
     """What all stored results have in common."""
@@ -52,9 +55,17 @@ class _Stored:
         return self.version > 0
 
     def folders(self) -> list[str]:
-        """The folders in force. Others below `data/` are superseded and may be expired."""
+        """The folders in force."""
         return [self._versions.folder(name) for name in self._versions.current()["folders"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier versions and failed writes have left behind."""
+        return [self._versions.folder(name) for name in self._versions.superseded()]
+
+    def expire(self) -> None:
+        """Remove the superseded folders that this run wrote; earlier versions can't be read then."""
+        self._versions.expire()
+
 
 class StoredFolder(_Stored):
     """A folder of files in any format, replaced as a whole."""
@@ -75,7 +86,7 @@ class StoredTable(_Stored):
     """A Parquet table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
-        """The rows in force. They stay readable when the table changes later."""
+        """The rows in force. They stay readable when the table changes later, until `expire`."""
         return self._scan(self._names())
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -180,3 +191,18 @@ class KeyedTable(StoredTable):
 
     def _size(self, names: list[str]) -> int:
         return sum(files.size_in_bytes(self.spark, self._versions.folder(name)) for name in names)
+
+
+class ClusteredTable(KeyedTable):
+    """A keyed table stored in the order of one column, so that a filter on it reads little."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], column: str) -> None:
+        super().__init__(spark, path, keys)
+        self.column = column
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = self._versions.new_name()
+        ordered = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.keys)
+        writer = ordered.write.option("parquet.block.size", CLUSTERED_GROUP_BYTES)
+        writer.parquet(self._versions.folder(name))
+        return [name]

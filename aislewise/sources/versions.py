@@ -2,7 +2,9 @@
 
 Spark's overwrite mode deletes the old result before the new one exists. Here every write goes to
 a new folder and then adds a small numbered record that names the folders in force. A failed write
-adds no record, so readers keep the previous result, and nothing is ever deleted.
+adds no record, so readers keep the previous result.
+
+A run can expire the superseded folders that it wrote itself. Those of other runs are only listed.
 """
 
 from __future__ import annotations
@@ -10,12 +12,14 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from aislewise.sources import files
 
+# The folders of data that this run has named, by path.
+_OWN_FOLDERS: dict[str, files.NewFolder] = {}
+
 
 class Versions:
     """The successive versions of one stored result, which has one writer at a time."""
@@ -30,7 +34,9 @@ class Versions:
 
     def new_name(self) -> str:
         """An unused name for a folder of data."""
-        return f"write=w{uuid4().hex}"
+        folder = files.NewFolder(self.spark, self.folder(), "write=w")
+        _OWN_FOLDERS[folder.path] = folder
+        return folder.name
 
     def folder(self, name: str = "") -> str:
         """The full path of a folder of data, or of the one that holds them all."""
@@ -48,6 +54,26 @@ class Versions:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
         return self.record
 
+    def superseded(self) -> list[str]:
+        """The names of the folders of data, or of partitions in them, that are not in force."""
+        if not files.exists(self.spark, self.folder()):
+            return []
+        in_force = set(self.record.get("folders", []))
+        partitioned = {name.partition("/")[0] for name in in_force if "/" in name}
+        names = set(files.subfolders(self.spark, self.folder())) - partitioned
+        for write in partitioned:
+            names |= {f"{write}/{part}" for part in files.subfolders(self.spark, self.folder(write))}
+        return sorted(names - in_force)
+
+    def expire(self) -> None:
+        """Remove those superseded folders that this run wrote."""
+        if files.exists(self.spark, self._record_path(self.number + 1)):
+            raise FileExistsError(f"another writer has changed {self.path}")
+        for name in self.superseded():
+            write, _, partition = name.partition("/")
+            if own := _OWN_FOLDERS.get(self.folder(write)):
+                own.remove(partition)
+
     def _record_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

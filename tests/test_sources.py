@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from aislewise.sources.corpus import read_corpus, write_corpus
 from aislewise.sources.inputs import Inputs, SchemaError
-from aislewise.sources.scratch import materialize, scratch_folder
+from aislewise.sources.published import publish
+from aislewise.sources.scratch import Workspace, materialize, scratch_folder, scratch_scope
 from aislewise.sources.tables import DailyTable, KeyedTable, StoredTable
 from aislewise.sources.versions import Versions
 from aislewise.streaming.users import stream_funnel_flags
@@ -58,6 +59,59 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     assert StoredTable(spark, tmp_path).read().count() == 3
 
 
+def test_only_superseded_folders_of_this_run_expire(spark, tmp_path):
+    def rows(*days):
+        return spark.createDataFrame([(day, 1) for day in days], "day date, n int")
+
+    foreign = tmp_path / "data/write=wanother"
+    foreign.mkdir(parents=True)
+    table = DailyTable(spark, tmp_path, "day")
+    table.replace(rows(WEDNESDAY))
+    table.replace(rows(MONDAY, TUESDAY))
+    table.replace_days(rows(TUESDAY), [TUESDAY])
+    table.expire()
+    assert table.superseded_folders() == [str(foreign)]
+    assert tuples(table.read()) == [(MONDAY, 1), (TUESDAY, 1)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_a_published_path_holds_one_edition_and_keeps_foreign_files(spark, tmp_path):
+    path = tmp_path / "numbers"
+    publish(spark, str(path), spark.range(3).write.parquet)
+    (path / "_notes.txt").write_text("somebody else's")
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
+    with pytest.raises(PySparkException):
+        publish(spark, str(path), failing.write.parquet)
+    assert spark.sql(f"SELECT * FROM parquet.`{path}`").count() == 3
+    publish(spark, str(path), spark.range(5).write.parquet)
+    assert spark.sql(f"SELECT * FROM parquet.`{path}`").count() == 5
+    assert (path / "_notes.txt").read_text() == "somebody else's"
+    assert {part.parent for part in tmp_path.rglob("*.parquet")} == {path}
+
+
+def test_publishing_removes_nothing_that_this_run_did_not_write(spark, tmp_path, monkeypatch):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(spark, str(tmp_path / "theirs"), spark.range(3).write.parquet)
+    publish(spark, str(tmp_path / "ours"), spark.range(3).write.parquet)
+    monkeypatch.setattr("aislewise.sources.published._OWN_EDITIONS", {})
+    publish(spark, str(tmp_path / "ours"), spark.range(5).write.parquet)
+    (retired,) = (tmp_path / "_editions/ours").iterdir()
+    assert spark.read.parquet(str(retired)).count() == 3
+
+
+def test_scratch_space_is_freed_when_its_block_ends(spark):
+    def is_there(files):
+        return Path(files[0].removeprefix("file://")).exists()
+
+    with scratch_scope():
+        with Workspace("numbers") as work:
+            kept = work.keep(spark.range(5))
+            step, result = kept.inputFiles(), work.result(kept).inputFiles()
+        assert is_there(result) and not is_there(step)
+    assert not is_there(result)
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
