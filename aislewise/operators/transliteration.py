@@ -1,62 +1,106 @@
 """Spelling any writing system in ASCII, so that cleaning doesn't delete whole words.
 
-Letters are romanized by the Unicode transforms of ICU, which ships with Spark. Pictographs and
-signs are replaced by their Unicode names, so that a pizza emoji still says 'pizza'.
+A text is cut into *clusters*: single characters, or the few that are read together, such as a
+consonant and its vowel sign. Spark finds the distinct clusters, ICU's Unicode transforms romanize
+each of them once, and Spark looks the spellings up. Pictographs and signs are replaced by their
+Unicode names, so that a pizza emoji still says 'pizza', and flags by their country.
 """
 
 from __future__ import annotations
 
+import json
 import unicodedata
+import zlib
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import ascii_spellings
 
-# Signs that mark a name rather than belong to it.
-SILENT_SIGNS = "©®™℠°"
+# Signs that mark a name rather than belong to it, and the mark that lengthens a kana's vowel.
+SILENT_SIGNS = frozenset("©®™℠°ー")
 
 # Unicode categories of currency signs and of other symbols, emoji among them.
 NAMED_CATEGORIES = ("Sc", "So")
 
+_FLAG_LETTERS = range(0x1F1E6, 0x1F200)
+_INDIC_BLOCKS = [f"[{chr(start)}-{chr(start + 0x7F)}]" for start in range(0x0900, 0x0E00, 0x80)]
 
-def foreign_characters(texts: DataFrame, column: str) -> list[str]:
-    """The distinct non-ASCII characters in a column, of which Unicode has at most 1.1 million."""
-    found = F.array_distinct(F.regexp_extract_all(column, F.lit(r"\P{ASCII}"), 0))
-    characters = texts.select(F.explode(found).alias("character")).distinct()
-    return sorted(row.character for row in characters.collect())
+# The characters that are read together. With the single ones, these patterns allow fewer than two
+# million clusters, which bounds the table whatever the data.
+_CLUSTERS = (
+    # A kana with the sign that doubles it, its voicing mark and a small kana.
+    "[っッ]?[ぁ-ゖァ-ヺ][゙゚]?[ぁぃぅぇぉゃゅょァィゥェォャュョ]?",
+    # A letter of an Indic script with its vowel sign and the like.
+    *(rf"[{block}&&\p{{L}}][{block}&&\p{{M}}]{{1,2}}" for block in _INDIC_BLOCKS),
+    # Greek digraphs.
+    "[αεηοΑΕΗΟ][υύΥΎ]|[γΓ][γκξχΓΚΞΧ]",
+    # A Hangul syllable written as its letters.
+    "[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?",
+    # A Thai vowel that is written before its consonant.
+    "[เ-ไ][ก-ฮ]",
+    # A flag.
+    f"[{chr(_FLAG_LETTERS[0])}-{chr(_FLAG_LETTERS[-1])}]{{2}}",
+    r"\P{ASCII}",
+)
+_CLUSTER = "|".join(_CLUSTERS)
 
+# Spark searches a map from its start, so the table is dealt into maps of about this size.
+_CLUSTERS_PER_MAP = 8
 
-def spelling_table(spark: SparkSession, characters: Sequence[str]) -> dict[int, str]:
-    """An ASCII spelling for each character, in the form that `str.translate` takes."""
-    icu = spark._jvm.com.ibm.icu.text.Transliterator.getInstance("Any-Latin; Latin-ASCII")
-    romanized = icu.transliterate("\n".join(characters)).split("\n") if characters else []
-    return {
-        ord(character): _spelling(character, latin)
-        for character, latin in zip(characters, romanized, strict=True)
-    }
 
+def foreign_clusters(texts: DataFrame, column: str) -> list[str]:
+    """The distinct clusters of non-ASCII characters in a column."""
+    found = F.array_distinct(F.regexp_extract_all(column, F.lit(_CLUSTER), 0))
+    clusters = texts.where(~_is_ascii(F.col(column))).select(F.explode(found).alias("cluster"))
+    return sorted(row.cluster for row in clusters.distinct().collect())
 
-def respell(text: Column, table: Mapping[int, str]) -> Column:
-    """`text` with every character replaced as `table` says."""
 
-    @F.pandas_udf("string")
-    def translate(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: value.translate(table), na_action="ignore")
+def spelling_table(spark: SparkSession, clusters: Sequence[str]) -> dict[str, str]:
+    """An ASCII spelling for each cluster."""
+    icu = spark._jvm.com.ibm.icu
 
-    return translate(text)
+    def worded(cluster: str) -> str:
+        if len(cluster) < 2 or ord(cluster[0]) not in _FLAG_LETTERS:
+            return cluster
+        code = "".join(chr(ord("A") + _FLAG_LETTERS.index(ord(letter))) for letter in cluster)
+        return f" {icu.util.ULocale('und', code).getDisplayCountry(icu.util.ULocale.ENGLISH)} "
 
+    transform = icu.text.Transliterator.getInstance("NFC; Any-Latin; Latin-ASCII")
+    romanized = transform.transliterate("".join(f"{worded(cluster)}\n" for cluster in clusters))
+    pairs = zip(clusters, romanized.split("\n")[:-1], strict=True)
+    return {cluster: _spelling(cluster, latin) for cluster, latin in pairs}
 
-def _spelling(character: str, latin: str) -> str:
-    if character in SILENT_SIGNS:
+
+def respell(text: Column, table: Mapping[str, str]) -> Column:
+    """`text` with every cluster replaced as `table` says."""
+    maps = [{} for _ in range(len(table) // _CLUSTERS_PER_MAP + 1)]
+    for cluster, spelling in table.items():
+        maps[zlib.crc32(cluster.encode()) % len(maps)][cluster] = spelling
+    spellings = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")
+
+    def spell(run: Column) -> Column:
+        own_map = spellings[(F.crc32(run) % len(maps)).cast("int")]
+        return F.when(F.ascii(run) < 128, run).otherwise(own_map[run])
+
+    runs = F.regexp_extract_all(text, F.lit(rf"\p{{ASCII}}+|{_CLUSTER}"), 0)
+    return F.when(_is_ascii(text), text).otherwise(F.array_join(F.transform(runs, spell), ""))
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _spelling(cluster: str, latin: str) -> str:
+    if cluster in SILENT_SIGNS:
         return ""
-    if character in ascii_spellings():
-        return ascii_spellings()[character]
-    name = unicodedata.name(character, "")
-    if unicodedata.category(character) in NAMED_CATEGORIES:
+    if cluster in ascii_spellings():
+        return ascii_spellings()[cluster]
+    name = unicodedata.name(cluster[0], "")
+    if len(cluster) == 1 and unicodedata.category(cluster) in NAMED_CATEGORIES:
         return f" {name.lower()} "
-    spelling = latin.encode("ascii", "ignore").decode()
+    # ICU puts a tilde before a small kana that stands alone.
+    spelling = latin.encode("ascii", "ignore").decode().replace("~", "")
     # Ideographs are written without spaces, but each stands for a word or a syllable.
     return f" {spelling} " if name.startswith("CJK") else spelling

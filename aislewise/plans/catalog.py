@@ -17,11 +17,12 @@ from aislewise.operators.catalog import (
     without_words,
 )
 from aislewise.operators.rows import profile_columns, sample_rows
-from aislewise.operators.transliteration import foreign_characters, respell, spelling_table
+from aislewise.operators.transliteration import foreign_clusters, respell, spelling_table
 from aislewise.sources.corpus import read_corpus, write_corpus
 from aislewise.sources.inputs import Inputs, Tables
-from aislewise.sources.scratch import store_folder
-from aislewise.sources.tables import StoredFolder, StoredTable
+from aislewise.sources.published import publish
+from aislewise.sources.scratch import materialize, store_folder
+from aislewise.sources.tables import StoredTable
 
 # The column of free text in each table that has one.
 TEXT_COLUMNS = {
@@ -90,10 +91,14 @@ def product_corpus_export(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Export one country's cleaned names as a CSV corpus, and return it as read back."""
+    """Export one country's cleaned names as a CSV corpus, and return it as read back.
+
+    The folder `<store_dir>/catalog/<country_id>/corpus` holds the latest export and nothing else.
+    """
     names = with_clean_name(in_country(Inputs(spark, data_dir)["products"], country_id))
-    export = StoredFolder(spark, f"{catalog_folder(spark, store_dir, country_id)}/corpus")
-    return read_corpus(spark, export.replace(partial(write_corpus, names)))
+    path = f"{catalog_folder(spark, store_dir, country_id)}/corpus"
+    publish(spark, path, partial(write_corpus, names))
+    return read_corpus(spark, path)
 
 
 def name_ngram_counts(
@@ -123,13 +128,12 @@ def name_transliteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `n_words_gained` tells how many more words survive than with cleaning alone.
     """
-    texts = free_texts(Inputs(spark, data_dir))
-    table = spelling_table(spark, foreign_characters(texts, "raw_text"))
-    n_plain_words = F.size(words_of(clean_text(F.col("raw_text"))))
+    counted = free_texts(Inputs(spark, data_dir)).groupBy("source_table", "raw_text")
+    texts = materialize(counted.agg(F.count("*").alias("n_rows")), "texts")
+    table = spelling_table(spark, foreign_clusters(texts, "raw_text"))
+    n_plain_words = F.size(words_of(clean_text(F.col("raw_text"), cap=None)))
     return (
-        texts.groupBy("source_table", "raw_text")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("ascii_text", respell(F.col("raw_text"), table))
-        .withColumn("clean_text", clean_text(F.col("ascii_text")))
+        texts.withColumn("ascii_text", respell(F.col("raw_text"), table))
+        .withColumn("clean_text", clean_text(F.col("ascii_text"), cap=None))
         .withColumn("n_words_gained", F.size(words_of("clean_text")) - n_plain_words)
     )

@@ -8,7 +8,7 @@ from aislewise.plans import catalog
 from aislewise.plans.catalog_sql import HOME_NAMES, PRODUCT_CORPUS, UNITS_OF_MEASURE
 from aislewise.plans.steps.raw import table_profile, table_sample
 from aislewise.sources.corpus import read_corpus
-from aislewise.sources.tables import StoredFolder, StoredTable
+from aislewise.sources.tables import StoredTable
 from tests.support import assert_matches_sql, read_table, sql_rows, tuples, write_tables
 
 
@@ -32,8 +32,9 @@ def test_any_raw_table_can_be_sampled_and_profiled(spark, awkward_dir):
 def test_a_new_export_replaces_the_earlier_one(spark, small_dir, awkward_dir, tmp_path):
     for folder in (small_dir, awkward_dir):
         catalog.product_corpus_export(spark, folder, store_dir=str(tmp_path))
-    export = StoredFolder(spark, tmp_path / "catalog/1/corpus").location()
-    assert_matches_sql(read_corpus(spark, export), awkward_dir, PRODUCT_CORPUS)
+    export = tmp_path / "catalog/1/corpus"
+    assert_matches_sql(read_corpus(spark, str(export)), awkward_dir, PRODUCT_CORPUS)
+    assert {part.parent for part in tmp_path.rglob("*.csv")} == {export}
 
 
 def test_the_units_found_are_stored(spark, medium_dir, tmp_path):
@@ -48,7 +49,11 @@ def test_other_scripts_and_pictographs_survive_as_words(spark, tmp_path):
     expected = {
         "Leche молоко": ("leche moloko", 1),
         "Té抹茶": ("te mo cha", 2),
-        "Γιαούρτι": ("giaoyrti", 1),
+        "Γιαούρτι": ("giaourti", 1),
+        "まっちゃ しょうゆ ラーメン": ("matcha shouyu ramen", 3),
+        "दूध": ("dudha", 1),
+        "mate🇦🇷": ("mate argentina", 1),
+        "ab, " * 40: (" ".join(["ab"] * 40), 0),
         "김치 すし": ("gimchi sushi", 2),
         "promo🍕": ("promo slice of pizza", 3),
         "Piña ﬁna™ 2 kg": ("pina fina kg", 0),
@@ -75,4 +80,4 @@ def test_every_assigned_character_has_an_ascii_spelling(spark):
     characters = [chr(code) for code in range(0x80, 0x20000)]
     characters = [c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
     table = spelling_table(spark, characters)
-    assert "".join(characters).translate(table).isascii()
+    assert "".join(table[character] for character in characters).isascii()
