@@ -101,23 +101,29 @@ def order_sequence(orders: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def purchase_gaps(orders: DataFrame) -> DataFrame:
-    """Per user of some distinct, timed orders: their number, the last one, and the longest gap.
+def order_days(orders: DataFrame) -> DataFrame:
+    """Per user and `day` of some distinct, timed orders: `n_orders` and `last_ordered_at`."""
+    return orders.groupBy("user_id", day_of("ordered_at").alias("day")).agg(
+        F.count("*").alias("n_orders"), F.max("ordered_at").alias("last_ordered_at")
+    )
+
+
+def purchase_gaps(days: DataFrame) -> DataFrame:
+    """Per user of `order_days`: their orders, the last one, the longest gap, and those `days`.
 
-    A day's second and later orders follow after 0 days, so orders are counted per day first, and
-    even the busiest account has few days to put in order.
+    A day's second and later orders follow after 0 days, so the days say all about the gaps, and
+    even the busiest account has few of them to put in order.
     """
     previous_day = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
     closing_gap = F.when(F.col("n_orders") == 1, F.col("gap")).otherwise(0)
     return (
-        orders.groupBy("user_id", day_of("ordered_at").alias("day"))
-        .agg(F.count("*").alias("n_orders"), F.max("ordered_at").alias("last_ordered_at"))
-        .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day)))
+        days.withColumn("gap", F.zeroifnull(F.datediff("day", previous_day)))
         .groupBy("user_id")
         .agg(
             F.sum("n_orders").alias("n_orders"),
             F.max("last_ordered_at").alias("last_ordered_at"),
             F.max_by(closing_gap, "day").alias("last_latency_days"),
             F.max("gap").alias("max_latency_days"),
+            F.collect_list(F.struct("day", "n_orders", "last_ordered_at")).alias("days"),
         )
     )

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from aislewise.sources.inputs import Inputs
-from aislewise.sources.scratch import store_folder
-from aislewise.sources.tables import DailyTable, KeyedTable
+from aislewise.sources.scratch import scratch_scope, store_folder
+from aislewise.sources.tables import DailyTable, KeyedTable, StoredTable
 
 
 class StreamJob:
@@ -28,6 +28,7 @@ class StreamJob:
         self.inputs = Inputs(spark, data_dir)
         self.folder = f"{store_folder(spark, store_dir)}/streams/{name}"
         self._files_per_batch = files_per_batch
+        self._tables: dict[str, StoredTable] = {}
 
     def source(self, table: str) -> DataFrame:
         """A raw table as a stream."""
@@ -35,23 +36,29 @@ class StreamJob:
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """One of the job's tables with a row per key."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        return self._tables.setdefault(name, KeyedTable(self.spark, f"{self.folder}/{name}", keys))
 
     def daily_table(self, name: str, day_column: str) -> DailyTable:
         """One of the job's tables by day."""
-        return DailyTable(self.spark, f"{self.folder}/{name}", day_column)
-
-    def catch_up(self, writer: DataStreamWriter) -> None:
-        """Run the stream until it has handled every file that has arrived."""
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        table = DailyTable(self.spark, f"{self.folder}/{name}", day_column)
+        return self._tables.setdefault(name, table)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Catch up, handing `apply` each batch's new or changed rows and the batch's number.
+        """Hand `apply` each batch's new or changed rows and its number, until no file is left.
 
-        After a stop the last batch may come again, so `apply` must be safe to repeat.
+        After a stop the last batch may come again, so `apply` must be safe to repeat. What a batch
+        has superseded or put in scratch space goes before the next one starts.
         """
-        self.catch_up(stream.writeStream.outputMode("update").foreachBatch(apply))
+
+        def apply_and_tidy(rows: DataFrame, batch_number: int) -> None:
+            with scratch_scope():
+                apply(rows, batch_number)
+            for table in self._tables.values():
+                table.expire()
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     def keep_current(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert the changed rows of a streaming aggregate into a table, and return that table."""
@@ -60,6 +67,11 @@ class StreamJob:
         return table.read()
 
 
+def with_batch(rows: DataFrame, batch_number: int) -> DataFrame:
+    """Mark rows with the number of the `batch` that brought them."""
+    return rows.withColumn("batch", F.lit(batch_number).cast("long"))
+
+
 def append_once(table: DailyTable, rows: DataFrame, batch_number: int) -> None:
     """Append a batch's rows, unless the table's notes show that it has them already."""
     if table.notes.get("batch", -1) < batch_number:

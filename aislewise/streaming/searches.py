@@ -22,7 +22,7 @@ from aislewise.operators.terms import with_term
 from aislewise.period import STUDY_PERIOD, Period
 from aislewise.plans.index import Catalog
 from aislewise.sources.scratch import materialize
-from aislewise.streaming.runner import StreamJob, append_once, days_in
+from aislewise.streaming.runner import StreamJob, append_once, days_in, with_batch
 
 
 def stream_menu_search_counts(
@@ -48,7 +48,7 @@ def stream_menu_search_counts(
         fresh = arrived.distinct()
         if seen.exists():
             fresh = without_keys(fresh, seen.read_days(days), arrived.columns)
-        append_once(seen, fresh.withColumn("batch", F.lit(batch_number).cast("long")), batch_number)
+        append_once(seen, with_batch(fresh, batch_number), batch_number)
 
         fresh = seen.read_days(days).where(F.col("batch") == batch_number)
         verticals = one_vertical_per_day(snapshots.where(F.col("snapshot_date").isin(*days)))
@@ -80,26 +80,36 @@ def stream_nested_search_users(
     period: Period = STUDY_PERIOD,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
-    salts: int = 4,
 ) -> DataFrame:
     """Log each vertical-wide search with its session's user, whichever of the two arrives first.
 
-    A join of two streams isn't re-planned for skew, so it is salted: searches take the `salts` in
-    turn, and a session is kept under all of them. Spark's file sink appends each pair exactly once.
+    Both are stored by day with their batch's number. A pair is logged by the batch that brings its
+    later half, which reads only the days that it touches, so the stream keeps no state.
     """
-    # State that was kept under one number of salts is of no use under another.
-    name = f"nested_searches/{period.label}_salts_{salts}"
-    job = StreamJob(spark, data_dir, store_dir, name, files_per_batch)
-    searches = nested_searches_in(job.source("nested_searches"), period).withColumn(
-        "salt", (F.col("_metadata.row_index") % salts).cast("int")
-    )
-    sessions = session_users(job.source("web_sessions"), period).withColumn(
-        "salt", F.explode(F.lit(list(range(salts))))
-    )
-    pairs = searches.join(sessions, [*SEARCH_SESSION, "salt"]).select(*LOG_COLUMNS)
-    log = f"{job.folder}/log"
-    job.catch_up(pairs.writeStream.format("parquet").option("path", log))
-    return spark.read.schema(pairs.schema).parquet(log)
+    job = StreamJob(spark, data_dir, store_dir, f"nested_searches/{period.label}", files_per_batch)
+    seen = job.daily_table("seen", "search_date")
+    log = job.daily_table("log", "search_date")
+
+    def log_new_pairs(arrived: DataFrame, batch_number: int) -> None:
+        append_once(seen, with_batch(arrived, batch_number), batch_number)
+        known = seen.read_days(days_in(arrived, "search_date"))
+        is_new = F.col("batch") == batch_number
+        new, old = known.where(is_new), known.where(~is_new)
+        append_once(log, _session_pairs(new, known).union(_session_pairs(old, new)), batch_number)
+
+    searches = nested_searches_in(job.source("nested_searches"), period)
+    sessions = session_users(job.source("web_sessions"), period)
+    both = searches.unionByName(sessions, allowMissingColumns=True)
+    job.for_each_batch(both.where(all_present(SEARCH_SESSION)), log_new_pairs)
+    return log.read()
+
+
+def _session_pairs(with_searches: DataFrame, with_sessions: DataFrame) -> DataFrame:
+    """Join the searches among some rows to the sessions, which have no text, among others."""
+    is_search = F.col("search_text").isNotNull()
+    searches = with_searches.where(is_search).drop("user_id")
+    sessions = with_sessions.where(~is_search).select(*SEARCH_SESSION, "user_id")
+    return searches.join(sessions, list(SEARCH_SESSION)).select(*LOG_COLUMNS)
 
 
 def stream_abandoned_searches(
@@ -119,8 +129,7 @@ def stream_abandoned_searches(
 
     def update_list(arrived: DataFrame, batch_number: int) -> None:
         days = days_in(arrived, "session_date")
-        numbered = summarize(arrived).withColumn("batch", F.lit(batch_number).cast("long"))
-        append_once(summaries, numbered, batch_number)
+        append_once(summaries, with_batch(summarize(arrived), batch_number), batch_number)
 
         known = summaries.read_days(days)
         touched = known.where(F.col("batch") == batch_number).select(*SESSION_KEY).distinct()
@@ -172,13 +181,14 @@ def stream_search_matches(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Log each arriving in-shop search with the nearest product of the stored index.
 
     A batch looks up each of its distinct terms once, however often it was searched.
     """
     job = StreamJob(spark, data_dir, store_dir, f"search_matches/{country_id}", files_per_batch)
-    catalog = Catalog(job.inputs, country_id, store_dir)
+    catalog = Catalog(job.inputs, country_id, store_dir, model_dir)
     index = catalog.index()
     log = job.daily_table("log", "search_date")
 

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.domain import BASE_KEY, FUNNEL_STEPS
+from aislewise.functions.times import day_of
 from aislewise.operators.funnel import browsing_rows, maxima
-from aislewise.operators.joins import lookup_join
-from aislewise.operators.orders import ORDER_KEY, orders_in, purchase_gaps, user_segments
+from aislewise.operators.joins import lookup_join, without_keys
+from aislewise.operators.orders import (
+    ORDER_KEY,
+    order_days,
+    orders_in,
+    purchase_gaps,
+    user_segments,
+)
 from aislewise.period import STUDY_PERIOD, Period
-from aislewise.streaming.runner import StreamJob
+from aislewise.streaming.runner import StreamJob, append_once, days_in
 
 
 def stream_funnel_flags(
@@ -51,18 +58,26 @@ def stream_purchase_latency(
 ) -> DataFrame:
     """Keep each user's order count and purchase gaps current over repeated and late orders.
 
-    A late order can split any earlier gap, so the distinct orders are kept in a table, and the
-    users of a batch are summed up again from there.
+    A late order can split any earlier gap, so each user's row also lists their days with orders. A
+    batch counts its own days again from the distinct orders stored for them, and no others.
     """
     job = StreamJob(spark, data_dir, store_dir, f"purchase_latency/{period.label}", files_per_batch)
-    orders = job.keyed_table("orders", ORDER_KEY)
+    seen = job.daily_table("seen", "day")
     current = job.keyed_table("current", ["user_id"])
 
-    def update_users(arrived: DataFrame, _: int) -> None:
-        orders.upsert(arrived.distinct())
+    def update_users(arrived: DataFrame, batch_number: int) -> None:
+        days, fresh = days_in(arrived, "day"), arrived.distinct()
+        if seen.exists():
+            fresh = without_keys(fresh, seen.read_days(days), ORDER_KEY)
+        append_once(seen, fresh, batch_number)
+
         users = arrived.select("user_id").distinct()
-        current.upsert(purchase_gaps(lookup_join(orders.read(), users, ["user_id"], "left_semi")))
+        summaries = order_days(seen.read_days(days))
+        if current.exists():
+            listed = current.read().select("user_id", F.inline("days"))
+            summaries = summaries.unionByName(listed.where(~F.col("day").isin(*days)))
+        current.upsert(purchase_gaps(lookup_join(summaries, users, ["user_id"], "left_semi")))
 
-    counted = orders_in(job.source("customer_orders"), period)
-    job.for_each_batch(counted.select(*ORDER_KEY).dropna(), update_users)
-    return current.read()
+    counted = orders_in(job.source("customer_orders"), period).select(*ORDER_KEY).dropna()
+    job.for_each_batch(counted.withColumn("day", day_of("ordered_at")), update_users)
+    return current.read().drop("days")

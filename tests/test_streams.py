@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from aislewise.plans.study_sql import NESTED_BRANCH
+from aislewise.sources.tables import DailyTable
 from aislewise.streaming import searches, searches_sql, users, users_sql
 from tests.support import (
     assert_matches_sql,
@@ -62,6 +63,33 @@ def test_searches_meet_sessions_of_other_deliveries_exactly_once(spark, awkward_
             mark.unlink()
 
 
+@pytest.mark.parametrize("job", [users.stream_purchase_latency, searches.stream_nested_search_users])
+def test_a_batch_reads_only_its_own_days_and_keeps_no_state(spark, tmp_path, monkeypatch, job):
+    def rows_of(day):
+        visit = {"visitor_id": "v", "visit_id": 1, "platform": "iOS"}
+        order = {"user_id": 7, "order_id": day, "ordered_at": datetime(2022, 9, day, 12)}
+        return {
+            "customer_orders": [order | {"order_date": date(2022, 9, day), "business_type_id": 2}],
+            "nested_searches": [visit | {"search_date": date(2022, 9, day), "search_text": "pan"}],
+            "web_sessions": [visit | {"session_date": date(2022, 9, day)}],
+        }
+
+    inbox, store = write_tables(tmp_path / "inbox", **rows_of(5)), tmp_path / "store"
+    job(spark, inbox, store_dir=str(store))
+    for name, rows in rows_of(9).items():
+        deliver(inbox, name, rows)
+    scan, days_read = DailyTable._scan, set()
+
+    def recording(table, names):
+        if "/seen/" in table.folders()[0]:
+            days_read.update(name[-10:] for name in names)
+        return scan(table, names)
+
+    monkeypatch.setattr(DailyTable, "_scan", recording)
+    job(spark, inbox, store_dir=str(store))
+    assert days_read == {"2022-09-09"} and not list(store.rglob("state"))
+
+
 def test_a_term_keeps_its_product_across_batches(spark, awkward_dir, tmp_path, monkeypatch):
     def run(since, until):
         inbox = deliver_loads(awkward_dir, tmp_path / "inbox", since, until)
