@@ -27,9 +27,9 @@ from aislewise.operators.searches import (
     shop_verticals,
 )
 from aislewise.period import STUDY_PERIOD, Period
-from aislewise.plans.study import Study
-from aislewise.sources.inputs import Inputs, Tables, loaded_between
-from aislewise.sources.scratch import materialize, store_folder
+from aislewise.plans.study import Study, load_mark, merged_until
+from aislewise.sources.inputs import Inputs, Tables, last_load, loaded_between
+from aislewise.sources.scratch import materialize, scratch_scope, store_folder
 from aislewise.sources.tables import DailyTable, KeyedTable, StoredTable
 
 # The column that dates each daily table. Rows of different days never meet in a join, so a late
@@ -72,9 +72,26 @@ def on_days(tables: Tables, days: Sequence[date]) -> dict[str, DataFrame]:
     }
 
 
-def _merged_until(base: KeyedTable) -> datetime | None:
-    noted = base.notes.get("merged_until")
-    return datetime.fromisoformat(noted) if noted else None
+def _merge_order_flags(study: Study, until: datetime | None, finished: datetime | None) -> DataFrame:
+    """The flags of all buyers, brought up to date from wherever their own table stands."""
+    table = KeyedTable(study.spark, study.path("order_flags"), ["user_id"])
+    reached = merged_until(table)
+    buyers = _buyers(loaded_between(study.tables, reached, until), study.period)
+    if table.exists():
+        known = table.read().join(buyers, "user_id", "left_semi")
+        buyers = known.unionByName(buyers).groupBy("user_id").agg(*maxima(ORDER_FLAGS))
+    table.upsert(buyers, **load_mark(_latest(reached, finished)))
+    table.expire()
+    return table.read()
+
+
+def _buyers(tables: Tables, period: Period) -> DataFrame:
+    segments = user_segments(tables["customer_orders"], period)
+    return segments.where(any_positive(ORDER_FLAGS)).select("user_id", *ORDER_FLAGS)
+
+
+def _latest(*times: datetime | None) -> datetime | None:
+    return max(filter(None, times), default=None)
 
 
 def merge_delivery(study: Study, since: datetime | None, until: datetime | None) -> None:
@@ -85,38 +102,35 @@ def merge_delivery(study: Study, since: datetime | None, until: datetime | None)
     the funnel rows of earlier deliveries. Order flags are kept for all buyers in a table of their
     own, since a buyer may start browsing later.
     """
+    base = study.base_table()
+    reached = merged_until(base)
+    if since is not None and (reached is None or reached < since):
+        raise ValueError(f"the rows loaded before {since} have not all been merged yet")
     arrived = loaded_between(study.tables, since, until)
+    # The last load of an open-ended delivery may still grow, so the next run takes it up again.
+    finished = _latest(reached, until or last_load(arrived))
+    # The buyers must be as far along as the base, even if this delivery is an old one.
+    order_flags = _merge_order_flags(study, finished if until else None, finished)
+
     so_far = loaded_between(study.tables, None, until)
     days = touched_days(arrived, study.period)
     behaviour = browsing_behaviour(on_days(so_far, days), study.period)
-
-    segments = user_segments(arrived["customer_orders"], study.period)
-    buyers = segments.where(any_positive(ORDER_FLAGS)).select("user_id", *ORDER_FLAGS)
-    order_flags = KeyedTable(study.spark, study.path("order_flags"), ["user_id"])
-    base = study.base_table()
-    reached = _merged_until(base)
-    if since is not None and (reached is None or reached < since):
-        raise ValueError(f"the rows loaded before {since} have not all been merged yet")
-    # An open-ended delivery may still grow, so the next run takes it up from its start.
-    finished = max(filter(None, [reached, until]), default=None)
-    notes = {"merged_until": finished and finished.isoformat()}
-    if reached is None:
-        base.replace(with_segments(behaviour, order_flags.replace(buyers)), **notes)
+    if not base.exists():
+        base.replace(with_segments(behaviour, order_flags), **load_mark(finished))
         return
 
-    known = order_flags.read().join(buyers, "user_id", "left_semi")
-    order_flags.upsert(known.unionByName(buyers).groupBy("user_id").agg(*maxima(ORDER_FLAGS)))
-
-    behaviour = materialize(behaviour, "delivery")
-    users = behaviour.select("user_id").union(buyers.select(id_as_text("user_id")))
-    before = base.read().join(users, "user_id", "left_semi")
-    merged = (
-        behaviour.unionByName(before.select(*behaviour.columns))
-        .groupBy(*BASE_KEY)
-        .agg(*maxima(BEHAVIOUR_FLAGS))
-    )
-    after = with_segments(merged, order_flags.read())
-    base.upsert(without_keys(after, before, after.columns), **notes)
+    with scratch_scope():
+        behaviour = materialize(behaviour, "delivery")
+        buyers = _buyers(arrived, study.period).select(id_as_text("user_id"))
+        before = base.read().join(behaviour.select("user_id").union(buyers), "user_id", "left_semi")
+        merged = (
+            behaviour.unionByName(before.select(*behaviour.columns))
+            .groupBy(*BASE_KEY)
+            .agg(*maxima(BEHAVIOUR_FLAGS))
+        )
+        after = with_segments(merged, order_flags)
+        base.upsert(without_keys(after, before, after.columns), **load_mark(finished))
+    base.expire()
 
 
 def user_base_merge(
@@ -128,17 +142,22 @@ def user_base_merge(
 ) -> DataFrame:
     """Keep the stored user base current by merging deliveries instead of rebuilding it.
 
-    `cuts` are the load times between deliveries. The base notes the last one it has reached, and a
-    new run continues from there.
+    `cuts` are the load times between deliveries. A stored base, built or merged, notes the last
+    load that it has reached, and a new run continues from there.
     """
     study = Study(Inputs(spark, data_dir), period, store_dir)
-    since = _merged_until(study.base_table())
+    since = merged_until(study.base_table())
     for until in [*sorted(cut for cut in cuts if since is None or cut > since), None]:
         merge_delivery(study, since, until)
         since = until
     return study.base()
 
 
+def search_log_table(spark: SparkSession, store_dir: str, period: Period) -> DailyTable:
+    """The table that holds a period's search log."""
+    return DailyTable(spark, f"{store_dir}/search_log/{period.label}", "search_date")
+
+
 def search_log_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -152,8 +171,7 @@ def search_log_backfill(
     number of rows before and after.
     """
     tables = Inputs(spark, data_dir).open(*SEARCH_TABLES)
-    path = f"{store_folder(spark, store_dir)}/search_log/{period.label}"
-    log = DailyTable(spark, path, "search_date")
+    log = search_log_table(spark, store_folder(spark, store_dir), period)
     if not log.exists():
         log.replace(search_log(loaded_between(tables, None, since), period))
 
@@ -236,7 +254,7 @@ def search_join_audit(
     menu = _audit(
         "menu_searches",
         menu_searches_in(inputs["menu_searches"], period),
-        shop_verticals(inputs["partner_snapshots"]),
+        shop_verticals(inputs["partner_snapshots"]).where(period.covers("search_date")),
         SHOP_DAY,
         is_kept=F.lit(True),
         rows_if_unmatched=1,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,22 @@ from aislewise.operators.cohorts import engaged_users, non_converter_counts, sea
 from aislewise.operators.funnel import BASE_TABLES, user_base
 from aislewise.operators.searches import search_log, session_countries
 from aislewise.period import STUDY_PERIOD, Period
-from aislewise.sources.inputs import Inputs
+from aislewise.sources.inputs import Inputs, last_load
 from aislewise.sources.scratch import store_folder
 from aislewise.sources.tables import KeyedTable, StoredTable
 
 
+def load_mark(time: datetime | None) -> dict[str, str | None]:
+    """The notes of a table that holds all rows loaded before `time`."""
+    return {"merged_until": time and time.isoformat()}
+
+
+def merged_until(table: StoredTable) -> datetime | None:
+    """The time in a table's `load_mark`, from which later loads have to be applied."""
+    noted = table.notes.get("merged_until")
+    return datetime.fromisoformat(noted) if noted else None
+
+
 class Study:
     """The user base, report and cohort searches of one period.
 
@@ -30,6 +42,7 @@ class Study:
         self.tables = inputs.open(*BASE_TABLES)
         self.period = period
         self._store_dir = store_dir
+        self._is_lasting = bool(store_dir)
 
     def path(self, name: str) -> str:
         """Where the study keeps the table or model `name`."""
@@ -63,8 +76,12 @@ class Study:
         return searches_of(self.cohort(), self.tables, self.period)
 
     def build_base(self) -> DataFrame:
-        """Store the user base anew. Tables built from an earlier one become stale."""
-        return self.base_table().replace(self._derived_base)
+        """Store the user base anew. Tables built from an earlier one become stale.
+
+        In a lasting store it notes its last load, so that merges can go on from there.
+        """
+        mark = load_mark(last_load(self.tables) if self._is_lasting else None)
+        return self.base_table().replace(self._derived_base, **mark)
 
     def build_report(self) -> DataFrame:
         """Store the report anew, from the stored user base."""

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from aislewise.period import STUDY_PERIOD
 from aislewise.plans import loads
 from aislewise.plans.loads_sql import FUNNEL_OUTCOMES
-from aislewise.plans.study import Study
+from aislewise.plans.study import Study, user_base_build
 from aislewise.plans.study_sql import UNIFIED_SEARCHES, USER_BASE
-from aislewise.sources.inputs import Inputs
+from aislewise.sources.inputs import Inputs, last_load
 from aislewise.sources.tables import DailyTable, StoredTable
 from tests.support import assert_matches_sql, deliver_loads, stopping_at
 
@@ -46,6 +46,27 @@ def test_a_restarted_merge_begins_at_the_unfinished_delivery(
     assert_matches_sql(base, awkward_dir, USER_BASE)
 
 
+def test_merges_go_on_from_the_last_load_of_a_built_base(spark, awkward_dir, tmp_path, monkeypatch):
+    store, cut = str(tmp_path / "store"), datetime(2022, 10, 20)
+    inbox = deliver_loads(awkward_dir, tmp_path / "inbox", datetime.min, cut)
+    built_until = last_load(Study(Inputs(spark, inbox), STUDY_PERIOD).tables)
+    sizes = [user_base_build(spark, inbox, store_dir=store).count()]
+    deliver_loads(awkward_dir, tmp_path / "inbox", cut, datetime.max)
+    merged, merge = [], loads.merge_delivery
+
+    def record(study, *delivery):
+        merge(study, *delivery)
+        merged.append(delivery)
+        sizes.append(study.base().count())
+
+    monkeypatch.setattr(loads, "merge_delivery", record)
+    for _ in range(2):
+        assert_matches_sql(loads.user_base_merge(spark, inbox, store_dir=store), inbox, USER_BASE)
+    latest = last_load(Study(Inputs(spark, inbox), STUDY_PERIOD).tables)
+    assert merged == [(built_until, NOVEMBER), (NOVEMBER, None), (latest, None)]
+    assert sizes == sorted(sizes)
+
+
 def test_a_backfill_rewrites_touched_days_only(spark, small_dir, tmp_path, monkeypatch):
     def log():
         return DailyTable(spark, f"{store}/search_log/{STUDY_PERIOD.label}", "search_date")
