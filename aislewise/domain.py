@@ -19,9 +19,11 @@ FUNNEL_STEPS = (
 CART_STEPS = ("add_to_cart", "cart_clicked", "checkout_loaded")
 PRODUCT_TOUCHES = ("searched", "product_clicked", "product_choice_opened")
 
+QC_VERTICALS = ("market", "pharmacy", "drinks", "pets", "shops", "flowers", "kiosks")
+
 # Order counters; one is above 0 when the order was confirmed in that vertical.
 FOOD_COUNTERS = ("n_restaurant", "n_coffee")
-QC_COUNTERS = ("n_market", "n_pharmacy", "n_drinks", "n_pets", "n_shops", "n_flowers", "n_kiosks")
+QC_COUNTERS = tuple(f"n_{vertical}" for vertical in QC_VERTICALS)
 
 # Business type codes of Food, and of services that are neither Food nor QC.
 FOOD_TYPES = (1, 7)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislewise.domain import QC_VERTICALS, VISIT_KEY
 from aislewise.functions.rules import (
     all_present,
     id_as_text,
@@ -14,7 +15,9 @@ from aislewise.functions.rules import (
     is_known_user,
     is_qc_order,
 )
-from aislewise.functions.times import time_slice
+from aislewise.functions.times import time_slice, zoneless
+from aislewise.operators.cohorts import made_by
+from aislewise.operators.funnel import browsing_rows
 from aislewise.operators.joins import asof_join, lookup_join
 from aislewise.operators.orders import (
     ORDER_KEY,
@@ -26,6 +29,7 @@ from aislewise.operators.orders import (
 from aislewise.operators.terms import with_term
 from aislewise.period import STUDY_PERIOD, Period
 from aislewise.sources.inputs import Inputs
+from aislewise.sources.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -97,22 +101,76 @@ def food_to_qc_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_order_attribution(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, lookback_hours: int = 24
 ) -> DataFrame:
-    """Credit each order of the period to its user's last in-shop search shortly before it."""
-    inputs = Inputs(spark, data_dir)
-    orders = (
+    """Credit each order of the period to its user's last in-shop search shortly before it.
+
+    Only the searches that some order could reach are read. That goes by the orders' own times,
+    since an order need not be placed on its booking day.
+    """
+    inputs, lookback = Inputs(spark, data_dir), timedelta(hours=lookback_hours)
+    orders = materialize(
         orders_in(inputs["customer_orders"], period)
         .where(all_present(ORDER_KEY))
         .groupBy(*ORDER_KEY)
         .agg((F.count_if(is_qc_order()) > 0).alias("is_qc"))
-        .withColumn("searcher", id_as_text("user_id"))
+        .withColumn("searcher", id_as_text("user_id")),
+        "orders",
     )
-    timed = inputs["menu_searches"].where(is_known_user() & F.col("search_ts").isNotNull())
+    first, last = orders.agg(F.min("ordered_at") - lookback, F.max("ordered_at")).first()
+    in_reach = F.col("search_ts").between(zoneless(first), zoneless(last)) if last else F.lit(False)
+    buyers = orders.select(F.col("searcher").alias("user_id")).distinct()
     searches = (
-        with_term(timed)
+        with_term(made_by(inputs["menu_searches"].where(is_known_user() & in_reach), buyers))
         .groupBy(F.col("user_id").alias("searcher"), "search_ts")
         .agg(F.min("term").alias("term"))
     )
     joined = asof_join(orders, searches, ["searcher"], "ordered_at", "search_ts", time_slice)
-    is_recent = F.col("latest.search_ts") >= F.col("ordered_at") - timedelta(hours=lookback_hours)
+    is_recent = F.col("latest.search_ts") >= F.col("ordered_at") - lookback
     credited = joined.withColumn("credited", F.when(is_recent, F.col("latest")))
     return credited.select(*ORDER_KEY, "is_qc", "credited.search_ts", "credited.term")
+
+
+def payment_order_reconciliation(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Set the payments that the grocery funnel logged against the confirmed QC orders.
+
+    Per user, vertical and day with either, `outcome` tells whether the other side has the same day,
+    the day before or after, or nothing near.
+    """
+    inputs, key = Inputs(spark, data_dir), ["user_id", "vertical", "activity_date"]
+    payments = (
+        browsing_rows(inputs["funnel_sessions"], period)
+        .where(F.col("vertical").isin(*QC_VERTICALS) & (F.col("transacted") > 0))
+        .withColumnRenamed("session_date", "activity_date")
+        .select(*key, *VISIT_KEY, F.lit(True).alias("is_payment"))
+    )
+    confirmed = F.array(*(F.when(F.col(f"n_{name}") > 0, name) for name in QC_VERTICALS))
+    purchases = orders_in(inputs["customer_orders"].dropna(subset="user_id"), period).select(
+        id_as_text("user_id").alias("user_id"),
+        F.explode(F.array_compact(confirmed)).alias("vertical"),
+        F.col("order_date").alias("activity_date"),
+        "order_id",
+        F.lit(False).alias("is_payment"),
+    )
+    days = (
+        payments.unionByName(purchases, allowMissingColumns=True)
+        .distinct()
+        .groupBy(*key)
+        .agg(
+            F.count_if("is_payment").alias("n_sessions"),
+            F.count_if(~F.col("is_payment")).alias("n_orders"),
+        )
+    )
+    # A user has one row per vertical and day here, however busy they are.
+    by_day = Window.partitionBy("user_id", "vertical").orderBy(F.unix_date("activity_date"))
+
+    def is_absent(count: str) -> Column:
+        return F.max(count).over(by_day.rangeBetween(-1, 1)) == 0
+
+    outcome = (
+        F.when(F.least("n_sessions", "n_orders") > 0, "same_day")
+        .when(is_absent("n_orders"), "funnel_only")
+        .when(is_absent("n_sessions"), "orders_only")
+        .otherwise("adjacent_day")
+    )
+    return days.withColumn("outcome", outcome)

@@ -72,3 +72,34 @@ FROM placed LEFT JOIN searches
 QUALIFY row_number() OVER (
     PARTITION BY placed.user_id, order_id, ordered_at ORDER BY search_ts DESC, term) = 1
 """
+
+PAYMENTS_AND_ORDERS = f"""
+WITH payments AS (
+    SELECT user_id, vertical, session_date AS activity_date,
+           count(DISTINCT (visitor_id, visit_id, platform, 1)) AS n
+    FROM funnel_sessions
+    WHERE session_date {IN_PERIOD} AND tribe = 'Groceries' AND transacted > 0
+      AND user_id NOT IN ('0', 'NOT_SET', 'not_yet')
+      AND 'n_' || vertical IN string_split('{QC_COUNTERS}', ', ')
+    GROUP BY ALL
+), purchases AS (
+    SELECT user_id::VARCHAR AS user_id, counter[3:] AS vertical, order_date AS activity_date,
+           count(DISTINCT [order_id]) AS n
+    FROM (UNPIVOT customer_orders ON {QC_COUNTERS} INTO NAME counter VALUE reading)
+    WHERE order_date {IN_PERIOD} AND {IS_COUNTED} AND reading > 0 AND user_id IS NOT NULL
+    GROUP BY ALL
+), days AS (
+    SELECT user_id, vertical, activity_date,
+           coalesce(payments.n, 0) AS n_sessions, coalesce(purchases.n, 0) AS n_orders
+    FROM payments FULL JOIN purchases USING (user_id, vertical, activity_date)
+)
+SELECT *, CASE
+    WHEN n_sessions > 0 AND n_orders > 0 THEN 'same_day'
+    WHEN EXISTS (
+        FROM days near
+        WHERE near.user_id = own.user_id AND near.vertical = own.vertical
+          AND abs(near.activity_date - own.activity_date) = 1
+          AND if(own.n_orders = 0, near.n_orders, near.n_sessions) > 0) THEN 'adjacent_day'
+    WHEN n_orders = 0 THEN 'funnel_only' ELSE 'orders_only' END AS outcome
+FROM days own
+"""

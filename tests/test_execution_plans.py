@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
-from aislewise.plans import catalog, demand, study, terms
+from aislewise.plans import catalog, demand, loads, orders, study, terms
 from tests.support import final_plan, settings
 
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -42,6 +42,21 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, small_dir):
     assert "search_text" not in scan_of(plan, "menu_searches")
 
 
+def test_attribution_and_the_audit_read_only_the_times_that_they_need(spark, small_dir):
+    with settings(spark, FULL_DETAILS):
+        attribution = final_plan(orders.search_order_attribution(spark, small_dir))
+        audit = final_plan(loads.search_join_audit(spark, small_dir))
+    searches, snapshots = scan_of(attribution, "menu_searches"), scan_of(audit, "partner_snapshots")
+    assert "GreaterThanOrEqual(search_ts,2022-08-31" in searches
+    assert re.search(r"LessThanOrEqual\(search_ts,2022-(10-31|11-01)", searches)
+    assert "GreaterThanOrEqual(snapshot_date,2022-09-01" in snapshots
+    assert "LessThanOrEqual(snapshot_date,2022-10-31" in snapshots
+
+
+def test_transliteration_stays_inside_the_jvm(spark, small_dir):
+    assert not re.search("Python|Arrow", final_plan(catalog.name_transliteration(spark, small_dir)))
+
+
 @pytest.mark.parametrize(
     "job", [demand.cohort_top_terms, catalog.product_names_clean, terms.search_terms]
 )
