@@ -17,10 +17,6 @@ from aislewise.sources.scratch import materialize
 # How many times more a label's own rate weighs than the overall rate.
 OWN_RATE_WEIGHT = 9.0
 
-# A label with less than this share of a feature's examples is taken for a filing error. This also
-# means that a feature speaks for 50 labels at most, and a word like 'de' for hardly any.
-MIN_SHARE = 0.02
-
 # The feature that every text has. It speaks for the commonest label alone.
 _ANY_TEXT = ""
 
@@ -63,7 +59,7 @@ def fit(examples: DataFrame) -> DataFrame:
             "place": F.row_number().over(of_feature.orderBy(F.desc("n"), "label")),
         }
     )
-    speaks = F.when(is_any_text, F.col("place") == 1).otherwise(F.col("share") >= MIN_SHARE)
+    speaks = ~is_any_text | (F.col("place") == 1)
     gain = F.log1p(OWN_RATE_WEIGHT * F.col("share") / F.col("label_share"))
     return lookup_join(shared.where(speaks), labels, ["label"]).select(
         "feature", "label", "prior", F.when(is_any_text, 0.0).otherwise(gain).alias("gain")
@@ -75,7 +71,14 @@ def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
 
     A text with no known feature gets the commonest label. An empty model gives no rows.
     """
-    evidence = texts.select("text", F.explode("features").alias("feature")).join(model, "feature")
+    # With one model row per feature, a word like 'de' fans out to its labels only after the join.
+    by_feature = model.groupBy("feature").agg(
+        F.collect_list(F.struct("label", "prior", "gain")).alias("labels")
+    )
+    features = texts.select("text", F.explode("features").alias("feature"))
+    evidence = lookup_join(features, by_feature, ["feature"]).select(
+        "text", "feature", F.inline("labels")
+    )
     # This one row is added to every text directly, as a join would bring them all to one key.
     if commonest := model.where(F.col("feature") == _ANY_TEXT).first():
         constants = {name: F.lit(value) for name, value in commonest.asDict().items()}
