@@ -7,6 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.sources.scratch import materialize
+
+# A lookup of short rows is broadcast only if it has at most this many.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def measured_lookup(lookup: DataFrame) -> DataFrame:
+    """Work out a lookup of short rows: as a broadcast if it has few, and else as a table."""
+    first = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(first) > MAX_BROADCAST_ROWS:
+        return materialize(lookup, "lookup")
+    return F.broadcast(lookup.sparkSession.createDataFrame(first, lookup.schema))
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

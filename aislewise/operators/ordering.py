@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import lookup_join, measured_lookup
+
+# One task sorts a group of up to this many rows whole.
+LARGEST_WHOLE_GROUP = 200_000
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -26,12 +31,21 @@ def in_sequence(
     """Add each row's `position` in its group, from 1, and the `previous` row's `carry` column.
 
     This is `row_number` and `lag` for groups of any size. `slice_of` cuts a group into stretches
-    and must never fall along `order`, as the hour of a time does not. Slices are sorted apart, and
-    only one summary row per slice is put in order across the group. Null keys form a group.
+    and must never fall along `order`, as the hour of a time does not. The slices of a large group
+    are sorted apart, and only one summary row per slice is put in order across the group. Other
+    groups are one slice and need no summary. Null keys form a group.
     """
-    sliced = rows.withColumn("_slice", F.struct(*keys, slice_of.alias("_step")))
-    summaries = sliced.groupBy("_slice").agg(
-        F.count("*").alias("_size"), F.max_by(carry, F.struct(*order)).alias("_last")
+    grouped = rows.withColumn("_group", F.xxhash64(*keys))
+    large = grouped.groupBy("_group").agg(F.count("*").alias("_n_rows"))
+    large = measured_lookup(large.where(F.col("_n_rows") > LARGEST_WHOLE_GROUP))
+    is_large = F.col("_n_rows").isNotNull()
+    sliced = lookup_join(grouped, large, ["_group"], "left").withColumn(
+        "_slice", F.struct(*keys, F.when(is_large, slice_of).alias("_step"))
+    )
+    summaries = (
+        sliced.where(is_large)
+        .groupBy("_slice")
+        .agg(F.count("*").alias("_size"), F.max_by(carry, F.struct(*order)).alias("_last"))
     )
     across = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._step")
     handovers = summaries.select(

@@ -66,7 +66,9 @@ def test_an_asof_join_finds_the_last_row_at_or_before(spark, slice_of):
     )
 
 
-def test_sliced_sequences_equal_one_sort_per_group(spark):
+@pytest.mark.parametrize("largest_whole", [0, 150, 400])
+def test_sliced_sequences_equal_one_sort_per_group(spark, monkeypatch, largest_whole):
+    monkeypatch.setattr("aislewise.operators.ordering.LARGEST_WHOLE_GROUP", largest_whole)
     rng = random.Random(4)
     rows = [(rng.choice([1, 1, 2, None]), rng.choice([None, *range(60)]), n) for n in range(400)]
     frame = spark.createDataFrame(rows, "key int, at int, n int")
