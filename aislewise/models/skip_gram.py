@@ -6,24 +6,22 @@ syllables but no meaning, and would otherwise be placed by their spelling.
 
 Spark reduces the corpus to weighted pairs of neighbouring words and deals them into blocks of
 bounded size. In each pass a block is joined with just the vectors it needs and improves them by
-gradient steps, and the blocks' copies of a vector are then averaged. The model is a table
-throughout, so its size is not limited by any one machine.
+gradient steps. The blocks' moves of a vector are then merged by the evidence behind each. The model
+is a table throughout, so its size is not limited by any one machine.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors
+from aislewise.functions.matrices import sum_rows, to_matrix, to_vectors, unit_rows
 from aislewise.functions.text import pieces_of, words_of
-from aislewise.functions.vectors import zeros
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.catalog import word_counts
 from aislewise.operators.joins import lookup_join
@@ -34,6 +32,9 @@ from aislewise.sources.scratch import materialize
 ROWS_PER_BLOCK = 150_000
 MIN_BLOCKS = 4
 
+# The model is written out this often, which bounds the work that a lost executor undoes.
+PASSES_PER_JOB = 5
+
 STEPS_PER_PASS = 12
 LEARNING_RATE = 0.1
 
@@ -41,6 +42,8 @@ LEARNING_RATE = 0.1
 NEGATIVES_PER_STEP = 64
 NEGATIVES_PER_PAIR = 5
 
+_COPY = "block int, id long, vector array<float>"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -64,20 +67,17 @@ def train_skip_gram(
 ) -> DataFrame:
     """The `vector` of each part of the vocabulary: a `token` whose `kind` is 'word' or 'piece'."""
     parts = _parts(vocabulary.select("word"), with_pieces)
-    work = materialize(_blocks(_pairs(corpus, vocabulary, settings.window), parts), "blocks")
-    needs = work.select("block", "id").distinct()
-    model = needs.withColumn("vector", _starting_vector(settings))
+    pairs = _pairs(corpus, vocabulary, settings.window)
+    n_rows = pairs.select("word").union(parts.select("word")).count()
+    n_blocks = max(MIN_BLOCKS, math.ceil(n_rows / ROWS_PER_BLOCK))
+    work = materialize(_blocks(pairs, parts, n_blocks), "blocks")
+    model = work.select("block", "id").distinct().withColumn("vector", _starting_vector(settings))
     for number in range(settings.passes):
+        if number and number % PASSES_PER_JOB == 0:
+            model = materialize(model, "vectors")
         rate = LEARNING_RATE * (1 - number / settings.passes)
-        trainer = partial(_train_block, rate, settings.seed + number)
-        copies = (
-            work.groupBy("block")
-            .cogroup(model.toDF(*model.columns).groupBy("block"))
-            .applyInArrow(trainer, "id long, vector array<float>")
-        )
-        means = mean_vectors(copies, "id").select("id", F.col("vector").cast("array<float>"))
-        learned = materialize(means, "vectors")
-        model = needs.join(learned, "id")
+        model = _one_pass(work, model, n_blocks, rate, settings.seed + number)
+    learned = model.where("is_first").select("id", "vector")
 
     # A word that never stands beside another keeps its starting vector.
     return (
@@ -88,22 +88,14 @@ def train_skip_gram(
     )
 
 
-def word_vectors_from_parts(words: DataFrame, parts: DataFrame, dimension: int) -> DataFrame:
-    """`in_vocabulary` and `vector` of each distinct `word`; other words rest on pieces alone."""
-    words = materialize(words, "words")
-    pieces = spread(words).withColumn("token", F.explode(pieces_of(F.col("word"))))
-    of_pieces = mean_vectors(pieces.join(parts.where(F.col("kind") == "piece"), "token"), "word")
-    own = parts.where(F.col("kind") == "word").select("token", "vector").toDF("word", "own")
-    blended = F.zip_with("own", "vector", lambda left, right: (left + right) / 2)
-    return (
-        words.join(own, "word", "left")
-        .join(of_pieces, "word", "left")
-        .select(
-            "word",
-            F.col("own").isNotNull().alias("in_vocabulary"),
-            F.coalesce(blended, "vector", zeros(dimension)).cast("array<float>").alias("vector"),
-        )
-    )
+def with_whole_words(parts: DataFrame) -> DataFrame:
+    """The same table, in which each word's own part has been blended with its pieces."""
+    own, pieces = (parts.where(F.col("kind") == kind) for kind in ("word", "piece"))
+    words = spread(own.select(F.col("token").alias("word")))
+    held = words.withColumn("token", F.explode(pieces_of(F.col("word"))))
+    means = mean_vectors(lookup_join(held, pieces, ["token"]), "word").toDF("token", "n", "mean")
+    blended = F.zip_with("vector", "mean", lambda left, right: ((left + right) / 2).cast("float"))
+    return own.join(means, "token").select("kind", "token", blended.alias("vector")).union(pieces)
 
 
 def _parts(words: DataFrame, with_pieces: bool) -> DataFrame:
@@ -146,17 +138,16 @@ def _pairs(corpus: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
     return materialize(pairs, "word-pairs")
 
 
-def _blocks(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+def _blocks(pairs: DataFrame, parts: DataFrame, n_blocks: int) -> DataFrame:
     """Per `block` and `word`: the ids of its contexts, by `weight`, and of its parts, by `share`.
 
     A word's pairs stay together, so that few blocks need its parts, unless they would take more
     than a tenth of a block.
     """
-    n_blocks = max(MIN_BLOCKS, math.ceil((pairs.count() + parts.count()) / ROWS_PER_BLOCK))
     n_portions = F.ceil(F.count("*") * 10 / ROWS_PER_BLOCK).alias("n_portions")
     portion = F.pmod(F.xxhash64("context"), "n_portions")
     dealt = lookup_join(pairs, pairs.groupBy("word").agg(n_portions), ["word"]).withColumn(
-        "block", F.pmod(F.xxhash64("word", portion), F.lit(n_blocks))
+        "block", F.pmod(F.xxhash64("word", portion), F.lit(n_blocks)).cast("int")
     )
     contexts = dealt.withColumn("id", F.xxhash64(F.lit("context"), "context"))
     placed_parts = dealt.select("block", "word").distinct().join(parts, "word")
@@ -164,13 +155,51 @@ def _blocks(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return both.select("block", F.xxhash64("word").alias("word"), "id", "weight", "share")
 
 
+def _one_pass(work: DataFrame, model: DataFrame, n_blocks: int, rate: float, seed: int) -> DataFrame:
+    """Train every block on its copies of the vectors, and hand each block the merged ones."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        is_model = rows["vector"].is_valid()
+        return _train_block(rate, seed, rows.filter(rows["vector"].is_null()), rows.filter(is_model))
+
+    # Blocks are few rows but much work, so adaptive execution must not put them together.
+    n_tasks = min(n_blocks, int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    moves = (
+        work.unionByName(model.select("block", "id", "vector"), allowMissingColumns=True)
+        .repartitionById(n_tasks, "block")
+        .groupBy("block")
+        .applyInArrow(train, f"{_COPY}, move array<float>, evidence float")
+    )
+    shares = moves.withColumn("part", F.pmod("id", F.lit(n_blocks))).groupBy("part")
+    return shares.applyInArrow(_merge_moves, f"{_COPY}, is_first boolean")
+
+
+def _merge_moves(copies: pa.Table) -> pa.Table:
+    """Move each vector the way that its blocks' evidence points, as far as they typically went.
+
+    A plain mean would shrink the move the more blocks there are, since they partly cancel.
+    """
+    copies = copies.sort_by([("id", "ascending"), ("block", "ascending")])
+    _, firsts, ids = np.unique(copies["id"].to_numpy(), return_index=True, return_inverse=True)
+    moves, evidence = to_matrix(copies["move"], np.float32), copies["evidence"].to_numpy()
+    directions = unit_rows(sum_rows(ids, moves * evidence[:, None], len(firsts)))
+    lengths = np.bincount(ids, np.linalg.norm(moves, axis=1) * evidence) / np.bincount(ids, evidence)
+    merged = to_matrix(copies["vector"].take(firsts)) + directions * lengths[:, None]
+    return (
+        copies.select(["block", "id"])
+        .append_column("vector", to_vectors(merged.astype(np.float32)[ids]))
+        .append_column("is_first", pa.array(firsts[ids] == np.arange(len(ids))))
+    )
+
+
 def _train_block(rate: float, seed: int, work: pa.Table, model: pa.Table) -> pa.Table:
     """One pass of negative sampling over a block's pairs, with Adagrad steps per vector."""
     # Seeded and sorted, a block gives the same result when its task is run again.
     rng = np.random.default_rng(seed)
     model = model.sort_by("id")
     work = work.sort_by([("word", "ascending"), ("id", "ascending")])
-    vectors = to_matrix(model["vector"], np.float32)
+    start = to_matrix(model["vector"], np.float32)
+    vectors = start.copy()
     rows = np.searchsorted(model["id"].to_numpy(), work["id"].to_numpy())
     distinct_words, words = np.unique(work["word"].to_numpy(), return_inverse=True)
     weights, shares = (work[name].to_numpy().astype(np.float32) for name in ("weight", "share"))
@@ -198,7 +227,12 @@ def _train_block(rate: float, seed: int, work: pa.Table, model: pa.Table) -> pa.
         for_centres = pull * vectors[contexts] - push @ vectors[negatives]
         move(np.append(contexts, negatives), np.vstack([pull * centres, -push.T @ centres]))
         move(rows[parts], per_word(step, for_centres)[words[parts]])
-    return pa.table({"id": model["id"], "vector": to_vectors(vectors)})
+    return (
+        model.select(["block", "id"])
+        .append_column("vector", to_vectors(start))
+        .append_column("move", to_vectors(vectors - start))
+        .append_column("evidence", pa.array(np.sqrt(squares)))
+    )
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:

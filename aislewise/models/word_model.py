@@ -1,8 +1,9 @@
 """Turning words and texts into vectors with a table of word vectors.
 
-A word that the model lacks is composed from its character pieces: a piece's vector is the mean of
-the stored words that contain it, and the word's is the mean of its known pieces. A text's vector is
-the mean of its words' vectors at length 1, leaving out words without a direction.
+A word that the model lacks is composed from its character pieces: its vector is the mean of its
+known pieces. A subword model has learned a vector for each piece; otherwise that is the mean of the
+stored words that contain the piece. A text's vector is the mean of its words' vectors at length 1,
+leaving out words without a direction.
 
 A model that is measured to fit is broadcast, so that texts are embedded where they lie. A larger
 one is joined to the words of the distinct texts, with the same result.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import cached_property, lru_cache, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +41,20 @@ _BYTES_PER_PIECE = 200
 
 
 class WordModel:
-    """A table of `word` and `vector` in which words are unique and vectors equally long."""
+    """A table of `word` and `vector` in which words are unique and vectors equally long.
 
-    def __init__(self, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    `learned_pieces` is the table of `piece` and `vector` of a subword model.
+    """
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        learned_pieces: DataFrame | None = None,
+    ) -> None:
         self.vectors = vectors.select("word", "vector")
         self._max_broadcast_bytes = max_broadcast_bytes
+        self._learned_pieces = learned_pieces
 
     @property
     def dimension(self) -> int:
@@ -60,7 +71,9 @@ class WordModel:
         return self.vectors.where(is_nonzero("vector"))
 
     def pieces(self) -> DataFrame:
-        """Each `piece` of each stored word, with that word's vector."""
+        """Each learned `piece`, or else each piece of each stored word with that word's vector."""
+        if self._learned_pieces is not None:
+            return self._learned_pieces
         return self.vectors.select(F.explode(pieces_of(F.col("word"))).alias("piece"), "vector")
 
     def compose(self, words: DataFrame) -> DataFrame:
@@ -71,6 +84,13 @@ class WordModel:
         schema = "word string, n_known_pieces int, vector array<double>"
         return spread(unseen).mapInArrow(partial(_compose_batches, self._shared), schema)
 
+    def word_vectors(self, words: DataFrame) -> DataFrame:
+        """The `vector` of each distinct `word`: stored if it is `in_vocabulary`, or else composed."""
+        stored = self.vectors.join(words, "word", "left_semi")
+        return stored.select("word", F.lit(True).alias("in_vocabulary"), "vector").union(
+            self.compose(words).select("word", F.lit(False), F.col("vector").cast("array<float>"))
+        )
+
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add to distinct rows the `vector` of a clean text, and the `n_used` words behind it."""
         if not self._fits:
@@ -86,11 +106,15 @@ class WordModel:
 
     @cached_property
     def _summary(self) -> Row:
-        piece_bytes = F.length("word") * len(PIECE_LENGTHS) * _BYTES_PER_PIECE
-        summary = self.vectors.agg(
+        n_pieces = F.length("word") * len(PIECE_LENGTHS)
+        entries = self.vectors.withColumn("n_pieces", n_pieces)
+        if self._learned_pieces is not None:
+            entries = self.vectors.union(self._learned_pieces).withColumn("n_pieces", F.lit(1))
+        n_bytes = 4 * F.size("vector") + _BYTES_PER_PIECE * F.col("n_pieces")
+        summary = entries.agg(
             F.zeroifnull(F.max(F.size("vector"))).alias("dimension"),
             F.zeroifnull(F.min(F.size("vector"))).alias("shortest"),
-            F.zeroifnull(F.sum(4 * F.size("vector") + piece_bytes)).alias("n_bytes"),
+            F.zeroifnull(F.sum(n_bytes)).alias("n_bytes"),
             F.zeroifnull(F.bit_xor(F.xxhash64("word", "vector"))).alias("fingerprint"),
         ).first()
         if summary.shortest != summary.dimension:
@@ -103,9 +127,14 @@ class WordModel:
         model = self.vectors.toArrow().sort_by("word")
         row_of = {word: row for row, word in enumerate(model["word"].to_pylist())}
         holders: dict[str, list[int]] = {}
-        for word, row in row_of.items():
-            for piece in _pieces(word):
-                holders.setdefault(piece, []).append(row)
+        if self._learned_pieces is None:
+            for word, row in row_of.items():
+                for piece in _pieces(word):
+                    holders.setdefault(piece, []).append(row)
+        else:
+            pieces = self._learned_pieces.toDF("word", "vector").toArrow()
+            holders = {piece: [row] for row, piece in enumerate(pieces[0].to_pylist(), len(model))}
+            model = pa.concat_tables([model, pieces], promote_options="permissive")
         stored = to_matrix(model["vector"], np.float32)
         return self.vectors.sparkSession.sparkContext.broadcast((stored, row_of, holders))
 
@@ -119,8 +148,13 @@ class WordModel:
         occurrences = texts.withColumn("word", F.explode(words_of("text")))
         composed = self.compose(occurrences.select("word").distinct()).drop("n_known_pieces")
         directed = self.vectors.unionByName(composed).where(is_nonzero("vector"))
-        means = mean_vectors(lookup_join(occurrences, directed, ["word"]), "text", scaled=True)
-        return self._with_means(rows, means.withColumnRenamed("text", text), "n_used")
+        # Texts that use the same words share one sum, so that their vectors agree to the last bit.
+        used = lookup_join(occurrences, directed.select("word"), ["word"])
+        bags = used.groupBy("text").agg(F.array_join(F.sort_array(F.collect_list("word")), " "))
+        bags = materialize(bags.toDF(text, "bag"), "bags")
+        words = bags.select("bag").distinct().withColumn("word", F.explode(words_of("bag")))
+        means = mean_vectors(lookup_join(words, directed, ["word"]), "bag", scaled=True)
+        return self._with_means(rows, lookup_join(bags, means, ["bag"]).drop("bag"), "n_used")
 
     def _with_means(self, rows: DataFrame, means: DataFrame, count: str) -> DataFrame:
         return lookup_join(rows, means, means.columns[:1], "left").select(
@@ -143,19 +177,23 @@ class _Lexicon:
     def __init__(self, stored: np.ndarray, row_of: dict[str, int], holders: dict[str, list[int]]):
         self.stored, self.row_of, self.holders = stored, row_of, holders
         self._piece_vector = lru_cache(maxsize=1 << 16)(self._mean_of_holders)
+        self._composed = lru_cache(maxsize=1 << 16)(self._mean_of_pieces)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word: the number of pieces that it had to be composed of, and its vector."""
+        listed = words.to_pylist()
+        rows = np.fromiter(map(self.row_of.get, listed, repeat(-1)), np.int64)
         counts = np.zeros(len(words), dtype=np.int32)
         vectors = np.zeros((len(words), self.stored.shape[1]))
-        for at, word in enumerate(words.to_pylist()):
-            if word in self.row_of:
-                vectors[at] = self.stored[self.row_of[word]]
-            elif known := [piece for piece in _pieces(word) if piece in self.holders]:
-                counts[at] = len(known)
-                vectors[at] = sum(map(self._piece_vector, known)) / len(known)
+        vectors[rows >= 0] = self.stored[rows[rows >= 0]]
+        for at in np.flatnonzero(rows < 0):
+            counts[at], vectors[at] = self._composed(listed[at])
         return counts, vectors
 
+    def _mean_of_pieces(self, word: str) -> tuple[int, np.ndarray | float]:
+        known = [piece for piece in _pieces(word) if piece in self.holders]
+        return len(known), sum(map(self._piece_vector, known)) / max(len(known), 1)
+
     def _mean_of_holders(self, piece: str) -> np.ndarray:
         rows = self.holders[piece]
         return self.stored[rows].sum(axis=0, dtype=np.float64) / len(rows)

@@ -1,52 +1,48 @@
-"""Learning word vectors from product names, without labels."""
+"""Learning word models from product names, without labels, and loading the saved ones."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.text import words_of
-from aislewise.models.skip_gram import MIN_BLOCKS, TrainingSettings, train_skip_gram, vocabulary_of
-
-# MLlib keeps two matrices of floats, a row per word each, in every task.
-MAX_MLLIB_MODEL_BYTES = 512 << 20
-
-# MLlib averages its partitions' models after each pass, so fewer and larger ones learn better.
-WORDS_PER_PARTITION = 20_000_000
+from aislewise.models.skip_gram import (
+    TrainingSettings,
+    train_skip_gram,
+    vocabulary_of,
+    with_whole_words,
+)
+from aislewise.models.word_model import WordModel
+from aislewise.sources.inputs import Inputs
+from aislewise.sources.scratch import materialize
+from aislewise.sources.tables import StoredTable
 
 
 def train_word_vectors(
-    corpus: DataFrame,
-    settings: TrainingSettings = TrainingSettings(),
-    max_mllib_model_bytes: int = MAX_MLLIB_MODEL_BYTES,
+    corpus: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """`word`, `n_occurrences` and a skip-gram `vector` for each frequent word of `clean_text`.
-
-    MLlib's Word2Vec trains a vocabulary that it can broadcast. A larger one goes to
-    `train_skip_gram`, which keeps the model in a table.
-    """
+    """`word`, `n_occurrences` and a skip-gram `vector` for each frequent word of `clean_text`."""
     vocabulary = vocabulary_of(corpus, settings)
-    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.sum("n_occurrences")).first()
-    # MLlib's softmax is a binary tree of words, which takes at least two.
-    if n_words < 2 or 8 * n_words * settings.dimension > max_mllib_model_bytes:
-        parts = train_skip_gram(corpus, vocabulary, settings, with_pieces=False)
-        return vocabulary.join(parts.select(F.col("token").alias("word"), "vector"), "word")
-
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=settings.dimension,
-        windowSize=settings.window,
-        minCount=settings.min_count,
-        maxIter=settings.passes,
-        stepSize=0.05,
-        numPartitions=max(MIN_BLOCKS, math.ceil(n_occurrences / WORDS_PER_PARTITION)),
-        seed=settings.seed,
-    )
-    learned = trainer.fit(corpus.select(words_of("clean_text").alias("words"))).getVectors()
-    return vocabulary.join(
-        learned.withColumn("vector", vector_to_array("vector", "float32")), "word"
+    parts = train_skip_gram(corpus, vocabulary, settings, with_pieces=False)
+    return vocabulary.join(parts.select(F.col("token").alias("word"), "vector"), "word")
+
+
+def train_subword_vectors(
+    corpus: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """The `vector` of each `token`: the frequent words and their pieces, told apart by `kind`."""
+    parts = train_skip_gram(corpus, vocabulary_of(corpus, settings), settings)
+    return with_whole_words(materialize(parts, "parts"))
+
+
+def load_model(inputs: Inputs, model_dir: str | None = None) -> WordModel:
+    """The model of either kind that was saved at `model_dir`, or else the one among the inputs."""
+    if model_dir is None:
+        return WordModel(inputs["word_vectors"])
+    saved = StoredTable(inputs.spark, model_dir).read()
+    if "kind" not in saved.columns:
+        return WordModel(saved)
+    words, pieces = (
+        saved.where(F.col("kind") == kind).select(F.col("token").alias(kind), "vector")
+        for kind in ("word", "piece")
     )
+    return WordModel(words, learned_pieces=pieces)

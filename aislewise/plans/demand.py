@@ -9,7 +9,7 @@ from aislewise.domain import HOME_COUNTRY_ID, PRODUCT_KEY
 from aislewise.functions.vectors import is_nonzero
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.topics import with_topics
-from aislewise.models.word_model import WordModel
+from aislewise.models.word_training import load_model
 from aislewise.operators.catalog import current_products
 from aislewise.operators.cohorts import browsers, engaged_users
 from aislewise.operators.containment import unmet_terms
@@ -112,14 +112,18 @@ def cohort_unmet_demand(
 
 
 def cohort_product_suggestions(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    store_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Match what each cohort member searched for to the nearest product of their own country.
 
     One index holds the catalogs of all countries, so they are built and searched in a single pass.
     """
     inputs = Inputs(spark, data_dir)
-    model = WordModel(inputs["word_vectors"])
+    model = load_model(inputs, model_dir)
     products = lookup_join(inputs["products"], inputs["countries"], ["country_id"], "left_semi")
     path = f"{store_folder(spark, store_dir)}/catalog/all/index"
     index = ProductIndex.refresh(path, products, model)
@@ -140,10 +144,11 @@ def cohort_category_demand(
     period: Period = STUDY_PERIOD,
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Size the cohort's demand per vertical and nearest category of one country's catalog."""
     inputs = Inputs(spark, data_dir)
-    catalog = Catalog(inputs, country_id, store_dir)
+    catalog = Catalog(inputs, country_id, store_dir, model_dir)
     centres = category_centres(catalog.vectors())
     counts = _term_counts(Study(inputs, period, store_dir).cohort_searches(), "user_id", "vertical")
     terms = catalog.model.embed(counts.select("term").distinct(), "term").drop("n_used")
@@ -167,10 +172,11 @@ def cohort_search_topics(
     store_dir: str | None = None,
     n_topics: int = 20,
     seed: int = 42,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Cluster the cohort's terms into topics by meaning."""
     inputs = Inputs(spark, data_dir)
-    model = WordModel(inputs["word_vectors"])
+    model = load_model(inputs, model_dir)
     searches = with_term(Study(inputs, period, store_dir).cohort_searches())
     terms = model.embed(searches.groupBy("term").agg(F.count("*").alias("n_searches")), "term")
     directed = terms.where(is_nonzero("vector")).drop("n_used")

@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from aislewise.domain import HOME_COUNTRY_ID
 from aislewise.models.product_index import ProductIndex
-from aislewise.models.skip_gram import (
-    TrainingSettings,
-    train_skip_gram,
-    vocabulary_of,
-    word_vectors_from_parts,
-)
+from aislewise.models.skip_gram import TrainingSettings
 from aislewise.models.word_model import WordModel
-from aislewise.models.word_training import train_word_vectors
-from aislewise.operators.catalog import in_country, word_counts
+from aislewise.models.word_training import load_model, train_subword_vectors, train_word_vectors
+from aislewise.operators.catalog import in_country, with_clean_name, word_counts
 from aislewise.operators.terms import searched_words
 from aislewise.plans.catalog import catalog_folder, product_corpus_export
 from aislewise.sources.inputs import Inputs
-from aislewise.sources.scratch import store_folder
+from aislewise.sources.scratch import materialize, store_folder
 from aislewise.sources.tables import StoredTable
 
 
@@ -43,6 +38,28 @@ def word_model_train(
     return table.replace(train_word_vectors(corpus, settings), settings=asdict(settings))
 
 
+def subword_model_dir(spark: SparkSession, store_dir: str, country_id: int) -> str:
+    """Where a store keeps one country's subword model."""
+    return f"{catalog_folder(spark, store_dir, country_id)}/subword_model"
+
+
+def save_subword_model(
+    inputs: Inputs, country_id: int, store_dir: str, settings: TrainingSettings
+) -> str:
+    """Train one country's subword model anew, and tell where it was saved."""
+    corpus = product_corpus_export(inputs.spark, inputs.data_dir, country_id, store_dir)
+    model_dir = subword_model_dir(inputs.spark, store_dir, country_id)
+    vectors = train_subword_vectors(corpus, settings)
+    StoredTable(inputs.spark, model_dir).replace(vectors, settings=asdict(settings))
+    return model_dir
+
+
+def words_in_use(inputs: Inputs, country_id: int) -> DataFrame:
+    """Each `word` of one country's product names and of all searches, once."""
+    listed = word_counts(with_clean_name(in_country(inputs["products"], country_id)))
+    return listed.select("word").union(searched_words(inputs)).distinct()
+
+
 def subword_model_train(
     spark: SparkSession,
     data_dir: str,
@@ -55,13 +72,10 @@ def subword_model_train(
     Saves the word and piece vectors, and returns what the saved model makes of every word of the
     catalog and of the searches. Searches are not trained on.
     """
-    store_dir = store_folder(spark, store_dir)
-    searched = searched_words(Inputs(spark, data_dir))
-    corpus = product_corpus_export(spark, data_dir, country_id, store_dir)
-    table = StoredTable(spark, f"{catalog_folder(spark, store_dir, country_id)}/subword_model")
-    parts = table.replace(train_skip_gram(corpus, vocabulary_of(corpus, settings), settings))
-    words = word_counts(corpus).select("word").union(searched).distinct()
-    return word_vectors_from_parts(words, parts, settings.dimension)
+    inputs = Inputs(spark, data_dir)
+    words = materialize(words_in_use(inputs, country_id), "words")
+    model_dir = save_subword_model(inputs, country_id, store_folder(spark, store_dir), settings)
+    return load_model(inputs, model_dir).word_vectors(words)
 
 
 def catalog_model_run(
@@ -84,7 +98,7 @@ def catalog_model_run(
     else:
         model = WordModel(word_model_train(spark, data_dir, country_id, store_dir, settings))
 
-    path = f"{catalog_folder(spark, store_dir, country_id)}/trained_index"
+    path = f"{catalog_folder(spark, store_dir, country_id)}/word_model_index"
     index = ProductIndex.refresh(path, products, model)
     # Of a product's two nearest, at most one is the product itself.
     nearest_other = (

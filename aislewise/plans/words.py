@@ -1,4 +1,7 @@
-"""Jobs that apply the saved word model to the words of names and searches."""
+"""Jobs that apply the saved word model to the words of names and searches.
+
+Each takes the model that was saved at `model_dir`, or else the one among the inputs.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from aislewise.functions.text import clean_text, pieces_of, words_of
 from aislewise.functions.times import day_of
 from aislewise.functions.vectors import is_nonzero
 from aislewise.models.word_model import WordModel
+from aislewise.models.word_training import load_model
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.neighbours import nearest
 from aislewise.operators.ordering import top_k
@@ -23,30 +27,41 @@ from aislewise.sources.scratch import materialize
 SPOT_CHECK_WORDS = ("aceite",)
 
 
-def unseen_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_word_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Give the new and misspelt words of names and searches a vector made of character pieces."""
     inputs = Inputs(spark, data_dir)
     texts = free_texts(inputs).select("raw_text").distinct()
     words = texts.select(F.explode(words_of(clean_text(F.col("raw_text")))).alias("word"))
-    return WordModel(inputs["word_vectors"]).compose(words.distinct())
+    return load_model(inputs, model_dir).compose(words.distinct())
 
 
-def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Embed every searched term in the same space as the product names."""
     inputs = Inputs(spark, data_dir)
     terms = searched_terms(inputs).withColumn("n_words", F.size(words_of("term")))
-    return WordModel(inputs["word_vectors"]).embed(terms, "term")
+    return load_model(inputs, model_dir).embed(terms, "term")
 
 
 def similar_words(
-    spark: SparkSession, data_dir: str, k: int = 10, also: Sequence[str] = SPOT_CHECK_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    also: Sequence[str] = SPOT_CHECK_WORDS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """List the `k` nearest words of the model for every searched word, misspelt ones included."""
     inputs = Inputs(spark, data_dir)
-    model = WordModel(inputs["word_vectors"])
+    model = load_model(inputs, model_dir)
     extra = spark.range(1).select(F.explode(F.lit(list(also)).cast("array<string>")))
     words = searched_words(inputs).union(extra).distinct()
-    probes = model.embed(words, "word").where(is_nonzero("vector")).select("word", "vector")
+    return nearest_words(model.embed(words, "word"), model, k)
+
+
+def nearest_words(words: DataFrame, model: WordModel, k: int) -> DataFrame:
+    """The `k` other words of the model that lie nearest to each `word` by its `vector`."""
+    probes = words.where(is_nonzero("vector")).select("word", "vector")
     # One more than needed, since a stored word finds itself.
     found = nearest(probes, model.directed_words().toDF("similar_word", "vector"), k + 1)
     others = found.where(F.col("word") != F.col("similar_word"))
@@ -54,13 +69,15 @@ def similar_words(
     return ranked.select("word", "rank_no", "similar_word", "cosine")
 
 
-def model_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_vocabulary_coverage(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Track by month how much of the arriving text the word model knows, to time retraining.
 
     A word is known, or composed from known pieces, or lost.
     """
     inputs = Inputs(spark, data_dir)
-    model = WordModel(inputs["word_vectors"])
+    model = load_model(inputs, model_dir)
     load_month = F.trunc(day_of("loaded_at"), "month").alias("load_month")
     usage = materialize(
         free_texts(inputs)

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from aislewise.models import skip_gram
 from aislewise.models.word_model import WordModel
-from aislewise.models.word_training import train_word_vectors
+from aislewise.models.word_training import train_subword_vectors, train_word_vectors
 from aislewise.plans import training
 from aislewise.plans.catalog import product_corpus_export
 from aislewise.plans.catalog_sql import CORPUS_WORD_COUNTS, HOME_NAMES, current_products_where
@@ -52,10 +53,16 @@ def test_near_words_belong_to_the_same_goods(spark, large_dir):
     assert home_lift(vectors_by_word(training.word_model_train(spark, large_dir)), large_dir) >= 5
 
 
-def test_a_vocabulary_too_large_for_mllib_is_learned_as_well(spark, large_dir):
-    model = train_word_vectors(product_corpus_export(spark, large_dir), max_mllib_model_bytes=0)
-    assert_matches_sql(model.drop("vector"), large_dir, VOCABULARY)
-    assert home_lift(vectors_by_word(model), large_dir) >= 5
+@pytest.mark.parametrize("train", [train_word_vectors, train_subword_vectors])
+def test_many_blocks_learn_as_much_as_few(spark, large_dir, monkeypatch, train):
+    def lift(n_blocks):
+        monkeypatch.setattr(skip_gram, "MIN_BLOCKS", n_blocks)
+        model = train(corpus).withColumnRenamed("token", "word")
+        words = model.where("kind = 'word'") if "kind" in model.columns else model
+        return home_lift(vectors_by_word(words), large_dir)
+
+    corpus = product_corpus_export(spark, large_dir)
+    assert lift(64) >= 0.95 * lift(4) >= 5
 
 
 @pytest.mark.parametrize("names", [["pan"] * 5, ["pan", "sal"] * 5, ["pan sal"] * 4])
@@ -104,7 +111,7 @@ def test_a_restarted_run_reuses_the_saved_model(spark, awkward_dir, tmp_path, mo
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("aislewise.models.product_index.with_cell", stop)
+        patch.setattr("aislewise.operators.cells.Centres.with_cell", stop)
         training.catalog_model_run(spark, awkward_dir, store_dir=str(tmp_path))
 
     monkeypatch.setattr(training, "train_word_vectors", lambda *_: pytest.fail("trained again"))
