@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.cells import fit_centres, with_cell, with_cells
+from aislewise.operators.cells import fit_centres
 from aislewise.sources.scratch import materialize
 
 
@@ -31,8 +31,8 @@ def try_settings(
     for density in densities:
         centres = fit_centres(products, density)
         tag = F.lit(float(density)).alias("density")
-        placements.append(with_cell(products, centres).select(tag, "product_id", "cell"))
-        routed = with_cells(keywords, centres, max(probe_counts))
+        placements.append(centres.with_cell(products).select(tag, "product_id", "cell"))
+        routed = centres.with_cells(keywords, max(probe_counts))
         probes.append(routed.select(tag, "word", F.posexplode("cells").alias("turn", "cell")))
     placed = materialize(reduce(DataFrame.union, placements), "placements")
     probed = reduce(DataFrame.union, probes)

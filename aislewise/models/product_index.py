@@ -2,20 +2,20 @@
 
 Products are grouped into cells around centres (see `operators.cells`), and a lookup searches only
 the cells nearest to its vector. One index can hold the catalogs of several countries; a lookup
-never leaves its country. It consists of three tables:
+never leaves its country. It consists of four tables:
 
-- `listings`: the current version of each product, with its vector and cell. Products whose name
-  has no direction stay here with a `reason`, so that an older version cannot come back.
-- `centres`: the cells.
+- `listings`: the current version of each product with its vector, stored cell by cell. Products
+  whose name has no direction stay here with a `reason`, so that an older version cannot come back.
+- `centres`: the centres among which products were last placed.
+- `cells`: those of them that hold products, with their sizes, so that no lookup has to count.
 - `unusable`: the rows whose id is not a number.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import asdict, dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.domain import PRODUCT_KEY
@@ -23,24 +23,19 @@ from aislewise.functions.rules import product_number
 from aislewise.functions.vectors import is_nonzero
 from aislewise.models.word_model import WordModel
 from aislewise.operators.catalog import VERSION_COLUMNS, current_versions, with_clean_name
-from aislewise.operators.cells import (
-    MAX_CELLS,
-    NO_CENTRES,
-    add_centres,
-    fit_centres,
-    with_cell,
-    with_cells,
-)
-from aislewise.operators.joins import lookup_join
+from aislewise.operators.cells import CENTRE_COLUMNS, Centres, fit_centres
+from aislewise.operators.joins import lookup_join, measured_lookup, without_keys
 from aislewise.operators.neighbours import links_in_cells, nearest_in_cells
 from aislewise.operators.ordering import top_k
 from aislewise.sources.inputs import SCHEMAS
-from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import KeyedTable, StoredFolder, StoredTable
+from aislewise.sources.scratch import materialize, scratch_scope
+from aislewise.sources.tables import ClusteredTable, KeyedTable, StoredFolder, StoredTable
 
-# A lookup searches this many cells, and one more each time their number doubles beyond 64.
-# `index_tuning_report` shows what other numbers would find.
-MIN_PROBES = 6
+# A cell is split once it has this many times the different vectors that a new cell would get.
+CROWDING = 3
+
+# Up to this many probed cells are named in the scan's filter. More are joined to the listings.
+MAX_FILTERED_CELLS = 2_000
 
 # Near copies lie in the same cell or just across a border, so linking them needs fewer.
 N_LINK_PROBES = 3
@@ -50,6 +45,17 @@ N_LINK_PROBES = 3
 _COPY_KEY = ("cell", "vector_hash")
 
 
+@dataclass(frozen=True)
+class IndexSettings:
+    """Cells per square root of a catalog's size, and the cells that a lookup searches.
+
+    `index_tuning_report` shows what other values would find and cost.
+    """
+
+    density: float = 1.0
+    n_probes: int = 6
+
+
 def embed_products(versions: DataFrame, model: WordModel) -> DataFrame:
     """Add `clean_text`, `vector`, and the `reason` why a product can't be indexed, if any."""
     embedded = model.embed(with_clean_name(versions), "clean_text").drop("n_used")
@@ -70,30 +76,47 @@ def _first_copies(products: DataFrame, k: int) -> DataFrame:
     return top_k(products, _COPY_KEY, ["product_id"], k).drop("rank_no")
 
 
+def _cell_sizes(products: DataFrame) -> DataFrame:
+    return products.groupBy("country_id", "cell").agg(
+        F.count("*").alias("n_products"), F.count_distinct("vector_hash").alias("n_vectors")
+    )
+
+
 class ProductIndex:
     """The index in one folder, together with the word model that its vectors come from."""
 
-    def __init__(self, folder: str, model: WordModel) -> None:
+    def __init__(self, folder: str, model: WordModel, settings: IndexSettings) -> None:
         self.spark: SparkSession = model.vectors.sparkSession
         self.model = model
-        self._listings = KeyedTable(self.spark, f"{folder}/listings", PRODUCT_KEY)
+        self.settings = settings
+        self._listings = ClusteredTable(self.spark, f"{folder}/listings", PRODUCT_KEY, "cell")
         self._unusable = KeyedTable(self.spark, f"{folder}/unusable", SCHEMAS["products"])
         self._centres = StoredTable(self.spark, f"{folder}/centres")
+        self._cells = StoredTable(self.spark, f"{folder}/cells")
+        self._routing: Centres | None = None
 
     @classmethod
-    def build(cls, path: str, products: DataFrame, model: WordModel) -> ProductIndex:
+    def build(
+        cls,
+        path: str,
+        products: DataFrame,
+        model: WordModel,
+        settings: IndexSettings = IndexSettings(),
+    ) -> ProductIndex:
         """Index raw product rows. An earlier index at `path` stays in force until this is done."""
         folder = StoredFolder(products.sparkSession, path).replace(
-            lambda folder: cls(folder, model).upsert(products), model=model.fingerprint
+            lambda folder: cls(folder, model, settings).upsert(products),
+            model=model.fingerprint,
+            settings=asdict(settings),
         )
-        return cls(folder, model)
+        return cls(folder, model, settings)
 
     @classmethod
     def open(cls, path: str, model: WordModel) -> ProductIndex | None:
         """The index stored at `path`, unless there is none or it was built with another model."""
         stored = StoredFolder(model.vectors.sparkSession, path)
-        if stored.exists() and stored.notes["model"] == model.fingerprint:
-            return cls(stored.location(), model)
+        if "settings" in stored.notes and stored.notes["model"] == model.fingerprint:
+            return cls(stored.location(), model, IndexSettings(**stored.notes["settings"]))
         return None
 
     @classmethod
@@ -112,6 +135,15 @@ class ProductIndex:
         """The products that lookups can find."""
         return indexable(self.listings())
 
+    def cells(self) -> DataFrame:
+        """Each cell that holds products: its centre, `n_products` and different `n_vectors`."""
+        # An upsert ends with this step, which the next reader makes up for if it was stopped.
+        if self._cells.notes.get("listings") != self._listings.version:
+            centres = self._centres.read().select("cell", "vector")
+            sized = _cell_sizes(self.entries()).join(centres, "cell")
+            self._cells.replace(sized, listings=self._listings.version)
+        return self._cells.read()
+
     def set_aside(self) -> DataFrame:
         """The rows that were left out, with the `reason`: 'unusable_id' or 'zero_vector'."""
         unusable = self._unusable.read()
@@ -122,51 +154,48 @@ class ProductIndex:
     def upsert(self, products: DataFrame) -> None:
         """Apply raw product rows. Only versions newer than the stored ones are embedded.
 
-        Cells keep their centres, so rebuild the index once a catalog has grown severalfold.
+        Cells that have become crowded are split, so the index stays as quick as a new one.
         """
         products = products.where(F.col("country_id").isNotNull())
-        versions = current_versions(products)
-        if self._listings.exists():
-            version = F.struct(*VERSION_COLUMNS)
-            stored = self.listings().select(*PRODUCT_KEY, version.alias("stored"))
-            compared = versions.join(stored, list(PRODUCT_KEY), "left")
-            is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-            versions = compared.where(is_newer).drop("stored")
-        embedded = materialize(embed_products(versions, self.model), "embedded-products")
-
-        centres = self._read_centres()
-        is_covered = F.col("country_id").isin(*centres["country_id"].unique().to_pylist())
-        uncovered = indexable(embedded).where(~is_covered)
-        if new_centres := fit_centres(uncovered, max_cells=MAX_CELLS - len(centres)):
-            centres = add_centres(centres, new_centres)
-            self._centres.replace(self.spark.createDataFrame(centres).coalesce(1))
-
         unusable = products.where(product_number(F.col("product_id")).isNull()).distinct()
         self._unusable.upsert(unusable.withColumn("reason", F.lit("unusable_id")))
-        placed = with_cell(embedded, centres)
-        self._listings.upsert(placed.withColumn("vector_hash", F.xxhash64("vector")))
+        with scratch_scope():
+            embedded = embed_products(self._newer_versions(products), self.model)
+            changed = materialize(embedded.withColumn("vector_hash", F.xxhash64("vector")), "products")
+            if self._listings.exists():
+                placed, centres = self._place_and_split(changed)
+            else:
+                fitted = fit_centres(indexable(changed), self.settings.density)
+                placed, centres = fitted.with_cell(changed), fitted.table
+            self._centres.replace(centres.hint("rebalance"))
+            self._listings.upsert(placed)
+        self._routing = None
+        self.cells()
 
     def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
         """`k` products near each query, or all of its country's: `product_id`, `cosine`, `rank_no`.
 
         Queries have a `country_id` and a `vector`, and are unique in their other columns, which
-        are returned. A vector of zeros finds nothing.
+        are returned. A vector of zeros finds nothing. `n_probes` overrides the index's setting.
         """
-        centres = self._filled_centres()
-        n_probes = n_probes or max(MIN_PROBES, int(math.log2(len(centres) or 1)))
-        routed = materialize(with_cells(queries, centres, n_probes, k), "queries")
-        # At most one number per cell. Products in other cells never enter a shuffle.
-        probed = F.broadcast(routed.select(F.explode("cells").alias("cell")).distinct())
-        within_reach = self.entries().join(probed, "cell", "left_semi")
+        routed = self._router().with_cells(queries, n_probes or self.settings.n_probes, k)
+        routed = materialize(routed, "queries")
+        within_reach = self._entries_in(routed.select(F.explode("cells").alias("cell")).distinct())
         candidates = _first_copies(within_reach, k).select("product_id", "vector", "cell")
-        found = nearest_in_cells(routed, candidates, k).drop("rank_no")
+        at_most = F.least("n_products", k * F.col("n_vectors")).alias("count")
+        sizes = self.cells().select("cell", at_most)
+        found = nearest_in_cells(routed, candidates, k, item_counts=sizes).drop("rank_no")
         return top_k(found, queries.drop("vector").columns, [F.desc("cosine"), "product_id"], k)
 
-    def search_texts(self, queries: DataFrame, text: str, k: int) -> DataFrame:
+    def search_texts(
+        self, queries: DataFrame, text: str, k: int, n_probes: int | None = None
+    ) -> DataFrame:
         """`search` for queries that have a clean text column in place of a vector."""
-        return self.search(self.model.embed(queries, text).drop("n_used"), k)
+        return self.search(self.model.embed(queries, text).drop("n_used"), k, n_probes)
 
-    def similar(self, k: int, wanted: DataFrame | None = None) -> DataFrame:
+    def similar(
+        self, k: int, wanted: DataFrame | None = None, n_probes: int | None = None
+    ) -> DataFrame:
         """`k` products near each product, itself included: `similar_id`, `cosine`, `rank_no`.
 
         `wanted` narrows the lookup to some (`country_id`, `product_id`). Copies share one lookup.
@@ -178,14 +207,14 @@ class ProductIndex:
             "country_id", F.col("cell").alias("own_cell"), "vector_hash", "vector"
         )
         renames = {"own_cell": "cell", "product_id": "similar_id"}
-        found = self.search(queries, k).withColumnsRenamed(renames)
+        found = self.search(queries, k, n_probes).withColumnsRenamed(renames)
         copies = products.select(*_COPY_KEY, "product_id")
         return lookup_join(copies, found, _COPY_KEY).drop(*_COPY_KEY)
 
     def links(self, min_cosine: float) -> DataFrame:
         """Edges between product ids that connect copies, and products that reach `min_cosine`."""
         firsts = _first_copies(self.entries(), 1).select(*PRODUCT_KEY, *_COPY_KEY, "vector")
-        firsts = materialize(with_cells(firsts, self._filled_centres(), N_LINK_PROBES), "firsts")
+        firsts = materialize(self._router().with_cells(firsts, N_LINK_PROBES), "firsts")
         near = links_in_cells(
             firsts.select("product_id", "vector", "cells"),
             firsts.select("product_id", "vector", "cell"),
@@ -195,12 +224,46 @@ class ProductIndex:
         equal = lookup_join(self.entries(), roots, _COPY_KEY).select("product_id", "root")
         return near.union(equal.where(F.col("product_id") != F.col("root")))
 
-    def _read_centres(self) -> pa.Table:
-        return self._centres.read().toArrow() if self._centres.exists() else NO_CENTRES
+    def _router(self) -> Centres:
+        self._routing = self._routing or Centres(self.cells())
+        return self._routing
+
+    def _entries_in(self, cells: DataFrame) -> DataFrame:
+        named = [row.cell for row in cells.limit(MAX_FILTERED_CELLS + 1).collect()]
+        if len(named) > MAX_FILTERED_CELLS:
+            return lookup_join(self.entries(), measured_lookup(cells), ["cell"], "left_semi")
+        return self.entries().where(F.col("cell").isin(named))
 
-    def _filled_centres(self) -> pa.Table:
-        """The centres of the cells that hold products now, with their present sizes."""
-        if not self._centres.exists():
-            return NO_CENTRES
-        sizes = self.entries().groupBy("cell").agg(F.count("*").alias("n_products"))
-        return self._centres.read().drop("n_products").join(sizes, "cell").toArrow().sort_by("cell")
+    def _newer_versions(self, products: DataFrame) -> DataFrame:
+        versions = current_versions(products)
+        if not self._listings.exists():
+            return versions
+        version = F.struct(*VERSION_COLUMNS)
+        stored = self.listings().select(*PRODUCT_KEY, version.alias("stored"))
+        compared = versions.join(stored, list(PRODUCT_KEY), "left")
+        return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
+
+    def _place_and_split(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The listings to write, with their cells, and all centres old and new.
+
+        The products of crowded cells and of countries without cells get new cells. The old centres
+        stay listed, so the index is whole even if the listings then fail to be written.
+        """
+        placed = materialize(self._router().with_cell(changed), "placed")
+        catalog = without_keys(self.listings(), placed, PRODUCT_KEY).unionByName(placed)
+        catalog = catalog.where(F.col("reason").isNull())
+        # A country's window holds one row per cell.
+        n_in_country = F.sum("n_products").over(Window.partitionBy("country_id"))
+        limit = CROWDING * F.sqrt(n_in_country) / self.settings.density
+        sizes = _cell_sizes(catalog).withColumn("limit", limit)
+        crowded = measured_lookup(sizes.where("n_vectors > limit").select("cell"))
+        homeless = lookup_join(catalog, crowded, ["cell"], "left_semi").unionByName(
+            placed.where(F.col("reason").isNull() & F.col("cell").isNull())
+        )
+        homeless, known = materialize(homeless, "homeless"), self.cells().select(*CENTRE_COLUMNS)
+        if homeless.isEmpty():
+            return placed, known
+        fitted = fit_centres(homeless, self.settings.density, catalog, self._listings.version)
+        centres = known.union(materialize(fitted.table, "centres"))
+        moved = Centres(centres.join(crowded, "cell", "left_anti")).with_cell(homeless.drop("cell"))
+        return without_keys(placed, homeless, PRODUCT_KEY).unionByName(moved), centres

@@ -1,121 +1,135 @@
 """Dividing catalogs into cells of products that point the same way: the index's first level.
 
 This is an inverted file over spherical k-means (Jegou, Douze and Schmid, 2011). A catalog of `n`
-products gets about `sqrt(n)` cells, which balances finding the nearest cells against searching
-them. Centres are an Arrow table of `country_id`, `cell`, `n_products` and `vector`.
+products gets about `sqrt(n)` cells, however large `n` is, which balances finding the nearest cells
+against searching them.
 """
 
 from __future__ import annotations
 
-import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from aislewise.functions.matrices import Batches, lowest_columns, score_strips, to_matrix, unit_rows
+from aislewise.functions.vectors import is_nonzero
 from aislewise.operators.averages import mean_vectors
+from aislewise.operators.joins import lookup_join, measured_lookup
+from aislewise.operators.neighbours import nearest_in_cells
 from aislewise.operators.rows import hashed_fraction
-
-# The most cells that an index has, however large its catalogs. Their centres, 52 MB at 100
-# dimensions, are the only part of it that is broadcast.
-MAX_CELLS = 65_536
-
-NO_CENTRES = pa.schema(
-    {
-        "country_id": pa.int64(),
-        "cell": pa.int32(),
-        "n_products": pa.int64(),
-        "vector": pa.list_(pa.float64()),
-    }
-).empty_table()
-
-
-def fit_centres(products: DataFrame, density: float = 1.0, max_cells: int = MAX_CELLS) -> pa.Table:
-    """Centres of about `density * sqrt(n)` cells for each country of `n` products.
-
+from aislewise.sources.scratch import materialize
+
+# Up to this many centres are broadcast: 52 MB at 100 dimensions. More are met in tiles.
+MAX_BROADCAST_CENTRES = 65_536
+
+CENTRE_COLUMNS = ("country_id", "cell", "n_products", "vector")
+
+
+class Centres:
+    """A table of `CENTRE_COLUMNS`, by which rows with a `country_id` and `vector` find cells."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table.select(*CENTRE_COLUMNS)
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the `cell` of each row's country that is nearest to its vector; null for zeros."""
+        return self.with_cells(rows, 1).withColumn("cell", F.get("cells", 0)).drop("cells")
+
+    def with_cells(self, rows: DataFrame, n_cells: int, min_products: int = 1) -> DataFrame:
+        """Add `cells`: the `n_cells` nearest cells of each row's country, nearest first.
+
+        Further cells follow for as long as those before them hold fewer than `min_products`.
+        """
+        if (shared := self._shared) is None:
+            return self._with_cells_by_tiles(rows, n_cells, min_products)
+
+        def route(batches: Batches) -> Batches:
+            for batch in batches:
+                cells = _route(batch, shared.value, n_cells, min_products)
+                yield batch.append_column("cells", cells)
+
+        schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
+        return rows.mapInArrow(route, schema)
+
+    @cached_property
+    def _shared(self) -> Broadcast | None:
+        first = self.table.limit(MAX_BROADCAST_CENTRES + 1).toArrow()
+        if len(first) > MAX_BROADCAST_CENTRES:
+            self.table = materialize(self.table, "centres")
+            return None
+        spark = self.table.sparkSession
+        self.table = spark.createDataFrame(first, self.table.schema)
+        return spark.sparkContext.broadcast(first.sort_by("cell"))
+
+    def _with_cells_by_tiles(self, rows: DataFrame, n_cells: int, min_products: int) -> DataFrame:
+        """An exact search among the centres, for which each country is one cell."""
+        numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), "routed")
+        queries = numbered.where(is_nonzero("vector")).selectExpr(
+            "_id", "vector", "array(country_id) AS cells"
+        )
+        centres = self.table.selectExpr("cell AS centre", "vector", "country_id AS cell")
+        near = nearest_in_cells(queries, centres, max(n_cells, min_products))
+        sizes = self.table.selectExpr("cell AS centre", "n_products")
+        so_far = F.sum("n_products").over(Window.partitionBy("_id").orderBy("rank_no"))
+        chosen = (
+            lookup_join(near, sizes, ["centre"])
+            .withColumn("n_before", so_far - F.col("n_products"))
+            .where((F.col("rank_no") <= n_cells) | (F.col("n_before") < min_products))
+            .groupBy("_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank_no", "centre"))).centre.alias("cells"))
+        )
+        routed = numbered.join(chosen, "_id", "left")
+        return routed.select(*rows.columns, F.coalesce("cells", F.array()).alias("cells"))
+
+
+def fit_centres(
+    products: DataFrame, density: float = 1.0, catalog: DataFrame | None = None, generation: int = 0
+) -> Centres:
+    """Centres that divide `products` into cells of about `sqrt(n) / density`.
+
+    `n` is the size of their country in `catalog`, of which they are all unless it is given.
     `products` has `country_id`, `product_id` and a non-zero `vector`, and is read three times.
     Products picked by a hash of their id seed the cells, and each centre then moves to the mean of
-    its cell. Further moves would add little: a lookup tries several cells anyway.
+    its cell. Further moves would add little: a lookup tries several cells anyway. Each `generation`
+    picks other seeds and gives its cells other numbers.
     """
-    # One row per country.
-    catalogs = (
-        products.groupBy("country_id")
-        .agg(F.count("*").alias("size"), F.min("product_id").alias("first_id"))
-        .collect()
+    countries = products.groupBy("country_id").agg(
+        F.min("product_id").alias("first_id"), F.count("*").alias("count")
     )
-    if not catalogs:
-        return NO_CENTRES
-    highest_chance = max(max_cells, 1) / sum(catalog.size for catalog in catalogs)
-
-    def draw(catalog: Row) -> Column:
-        """Below 1 for a country's seeds, and lowest for its first product, so that it has one."""
-        chance = min(density / math.sqrt(catalog.size), highest_chance)
-        is_first = F.col("product_id") == catalog.first_id
-        lot = F.when(is_first, -1.0).otherwise(hashed_fraction("product_id") / chance)
-        return F.when(F.col("country_id") == catalog.country_id, lot)
-
-    seeds = (
-        products.withColumn("lot", F.coalesce(*map(draw, catalogs)))
-        .where(F.col("lot") < 1)
-        .orderBy("lot")
-        .limit(max(max_cells, len(catalogs)))
-        .selectExpr("country_id", "product_id AS cell", "1 AS n_products", "vector")
+    if catalog is not None:
+        countries = countries.drop("count").join(catalog.groupBy("country_id").count(), "country_id")
+    lot = hashed_fraction("product_id", F.lit(generation))
+    # The first product is a seed in any case, so that every country has one.
+    is_seed = (lot < density / F.sqrt("count")) | (F.col("product_id") == F.col("first_id"))
+    cell = F.xxhash64("country_id", "product_id", F.lit(generation))
+    seeds = Centres(
+        lookup_join(products, measured_lookup(countries), ["country_id"])
+        .where(is_seed)
+        .withColumns({"cell": cell, "n_products": F.lit(1)})
     )
-    centres = _renumbered(seeds.toArrow())
-    moved = mean_vectors(with_cell(products.select("country_id", "vector"), centres), "cell")
-    moved = moved.withColumnRenamed("n", "n_products").toArrow()
-    return _renumbered(moved.add_column(0, "country_id", centres["country_id"].take(moved["cell"])))
-
-
-def add_centres(known: pa.Table, new: pa.Table) -> pa.Table:
-    """The centres of further countries, numbered on after the known ones."""
-    return pa.concat_tables([known, _renumbered(new, len(known)).cast(known.schema)])
-
-
-def with_cell(rows: DataFrame, centres: pa.Table) -> DataFrame:
-    """Add the `cell` of each row's country that is nearest to its vector; null for zeros."""
-    return with_cells(rows, centres, 1).withColumn("cell", F.get("cells", 0)).drop("cells")
-
-
-def with_cells(
-    rows: DataFrame, centres: pa.Table, n_cells: int, min_products: int = 1
-) -> DataFrame:
-    """Add `cells`: the `n_cells` nearest cells of each row's country, nearest first.
-
-    Further cells follow for as long as those before them hold fewer than `min_products`.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column("cells", _route(batch, shared.value, n_cells, min_products))
-
-    schema = StructType(list(rows.schema)).add("cells", ArrayType(IntegerType()))
-    return rows.mapInArrow(route, schema)
-
-
-def _renumbered(centres: pa.Table, first: int = 0) -> pa.Table:
-    ordered = centres.sort_by([("country_id", "ascending"), ("cell", "ascending")])
-    numbers = pa.array(np.arange(first, first + len(centres), dtype=np.int32))
-    return ordered.set_column(ordered.schema.get_field_index("cell"), "cell", numbers)
+    moved = mean_vectors(seeds.with_cell(products.select("country_id", "vector")), "cell")
+    homes = seeds.table.select("cell", "country_id")
+    return Centres(moved.withColumnRenamed("n", "n_products").join(homes, "cell"))
 
 
 def _route(rows: pa.RecordBatch, centres: pa.Table, n_cells: int, min_products: int) -> pa.Array:
     vectors, countries = to_matrix(rows["vector"]), rows["country_id"].to_numpy()
-    chosen = np.full((len(rows), max(n_cells, min_products)), -1, dtype=np.int32)
-    for country in np.intersect1d(countries, centres["country_id"].to_numpy()):
-        own = centres.filter(centres["country_id"].to_numpy() == country)
-        cells, sizes = own["cell"].to_numpy(), own["n_products"].to_numpy()
+    homes, sizes = centres["country_id"].to_numpy(), centres["n_products"].to_numpy()
+    chosen = np.full((len(rows), max(n_cells, min_products)), -1)
+    for country in np.intersect1d(countries, homes):
+        own = np.flatnonzero(homes == country)
         members = np.flatnonzero((countries == country) & vectors.any(axis=1))
         width = min(chosen.shape[1], len(own))
-        for first, scores in score_strips(vectors[members], unit_rows(to_matrix(own["vector"]))):
-            near = lowest_columns(-scores, width)
+        directions = unit_rows(to_matrix(centres["vector"].take(own)))
+        for first, scores in score_strips(vectors[members], directions):
+            near = own[lowest_columns(-scores, width)]
             n_before = np.cumsum(sizes[near], axis=1) - sizes[near]
             is_wanted = (np.arange(width) < n_cells) | (n_before < min_products)
-            strip = members[first : first + len(near)]
-            chosen[strip, :width] = np.where(is_wanted, cells[near], -1)
-    ends = np.cumsum((chosen >= 0).sum(axis=1))
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), chosen[chosen >= 0])
+            chosen[members[first : first + len(near)], :width] = np.where(is_wanted, near, -1)
+    bounds = np.append(0, np.cumsum((chosen >= 0).sum(axis=1))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, centres["cell"].to_numpy()[chosen[chosen >= 0]])

@@ -16,12 +16,14 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.functions.matrices import Batches, lowest_columns, score_strips, to_matrix, unit_rows
 from aislewise.operators.components import merge_labels
+from aislewise.operators.joins import lookup_join, measured_lookup
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
 from aislewise.sources.scratch import materialize
@@ -61,15 +63,22 @@ def nearest(
     schema = _match_schema(queries, items)
     if smaller == "items":
         return queries.mapInArrow(_per_batch(lambda some: _best(k, some, shared.value)), schema)
-    found = items.mapInArrow(_per_batch(lambda some: _best(k, shared.value, some)), schema)
+    found = items.mapInArrow(lambda batches: _running_best(k, shared.value, batches), schema)
     return _overall_best(found, k)
 
 
 def nearest_in_cells(
-    queries: DataFrame, items: DataFrame, k: int, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    tile_rows: int = TILE_ROWS,
+    item_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The `k` best items of each query among those whose `cell` is one of the query's `cells`."""
-    found = _tiles(queries, items, tile_rows).applyInArrow(
+    """The `k` best items of each query among those whose `cell` is one of the query's `cells`.
+
+    `item_counts` gives a rough `count` for every `cell`, which spares counting the items.
+    """
+    found = _tiles(queries, items, tile_rows, item_counts).applyInArrow(
         _per_tile(partial(_best, k)), _match_schema(queries, items)
     )
     return _overall_best(found, k)
@@ -83,28 +92,27 @@ def links_in_cells(
     Both sides have one numeric id. A tile reports a spanning star of each connected set rather than
     its pairs, so the output stays linear even among thousands of near copies.
     """
-    return _tiles(queries, items, tile_rows).applyInArrow(
+    return _tiles(queries, items, tile_rows, None).applyInArrow(
         _per_tile(partial(_spanning_links, min_cosine)), "node long, root long"
     )
 
 
-def _tiles(queries: DataFrame, items: DataFrame, tile_rows: int):
+def _tiles(queries: DataFrame, items: DataFrame, tile_rows: int, item_counts: DataFrame | None):
     """Group both sides into a grid of tiles per cell; a crowded cell gets a larger grid.
 
-    Each side is read twice, the first time without its vectors.
+    A side that has to be counted is read twice, the first time without its vectors.
     """
     probes = queries.withColumn("cell", F.explode("cells")).drop("cells")
-    n_parts = F.ceil(F.count("*") / tile_rows)
-    # One short row per cell, and `cells.MAX_CELLS` bounds the cells.
-    grid = F.broadcast(
-        probes.groupBy("cell")
-        .agg(n_parts.alias("_n_row"))
-        .join(items.groupBy("cell").agg(n_parts.alias("_n_column")), "cell")
-    )
+    if item_counts is None:
+        item_counts = items.groupBy("cell").count()
+    n_parts = F.ceil(F.col("count") / tile_rows)
+    heights = probes.groupBy("cell").count().select("cell", n_parts.alias("_n_row"))
+    widths = item_counts.select("cell", n_parts.alias("_n_column"))
+    grid = measured_lookup(heights.join(widths, "cell"))
 
     def dealt(rows: DataFrame, own: str, other: str):
         identity = [name for name in rows.columns if name != "vector"]
-        placed = rows.join(grid, "cell").select(
+        placed = lookup_join(rows, grid, ["cell"]).select(
             *rows.columns,
             F.pmod(F.xxhash64(*identity), f"_n{own}").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)).alias(other),
@@ -167,6 +175,27 @@ def _best(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
     )
 
 
+def _running_best(k: int, queries: pa.Table, batches: Batches) -> Batches:
+    """Each query's best items among all of a task's, so that a task sends on `k` rows per query."""
+    best = None
+    for batch in batches:
+        found = _best(k, queries, pa.table(batch))
+        best = _best_of_both(k, len(queries), best, found) if best else found
+    return iter(best.to_batches() if best else [])
+
+
+def _best_of_both(k: int, n_queries: int, one: pa.Table, other: pa.Table) -> pa.Table:
+    both = pa.concat_tables([one, other])
+    halves = np.split(np.arange(len(both)), [len(one)])
+    rows = np.hstack([half.reshape(n_queries, -1) for half in halves])
+    item_order = pc.rank(both[-3], tiebreaker="dense").to_numpy() / (len(both) + 1)
+    places = np.rint(both["cosine"].to_numpy() * -_COSINE_STEPS) + item_order
+    chosen = lowest_columns(places[rows], min(k, rows.shape[1]))
+    ranks = np.tile(np.arange(chosen.shape[1], dtype=np.int32) + 1, n_queries)
+    kept = both.take(np.take_along_axis(rows, chosen, axis=1).ravel())
+    return kept.drop_columns("rank_no").append_column("rank_no", pa.array(ranks))
+
+
 def _spanning_links(min_cosine: float, queries: pa.Table, items: pa.Table) -> pa.Table:
     listed = [table.drop_columns("vector")[0].to_numpy() for table in (queries, items)]
     ids, places = np.unique(np.concatenate(listed), return_inverse=True)

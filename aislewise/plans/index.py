@@ -1,9 +1,14 @@
-"""Jobs that build, update, search and assess the index of product-name vectors."""
+"""Jobs that build, update, search and assess the index of product-name vectors.
+
+Each takes the word model that was saved at `model_dir`, or else the one among the inputs. Where a
+job searches the index, `n_probes` overrides the number of cells stored with it unless it is 0.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +17,8 @@ from aislewise.domain import HOME_COUNTRY_ID
 from aislewise.functions.times import zoneless
 from aislewise.functions.vectors import cosine
 from aislewise.models.index_tuning import try_settings
-from aislewise.models.product_index import ProductIndex, embed_products, indexable
-from aislewise.models.word_model import WordModel
+from aislewise.models.product_index import IndexSettings, ProductIndex, embed_products, indexable
+from aislewise.models.word_training import load_model
 from aislewise.operators.averages import mean_vectors
 from aislewise.operators.catalog import current_versions, in_country
 from aislewise.operators.components import connected_components
@@ -34,19 +39,28 @@ TIE_MARGIN = 0.00001
 class Catalog:
     """One country's products with the saved word model and, once it is built, their index."""
 
-    def __init__(self, inputs: Inputs, country_id: int, store_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        inputs: Inputs,
+        country_id: int,
+        store_dir: str | None = None,
+        model_dir: str | None = None,
+    ) -> None:
         self.country_id = country_id
         self.products = in_country(inputs["products"], country_id)
-        self.model = WordModel(inputs["word_vectors"])
-        self._index_path = f"{catalog_folder(inputs.spark, store_dir, country_id)}/index"
+        self.model = load_model(inputs, model_dir)
+        name = f"{basename(model_dir.rstrip('/'))}_index" if model_dir else "index"
+        self._index_path = f"{catalog_folder(inputs.spark, store_dir, country_id)}/{name}"
 
     def stored_index(self) -> ProductIndex | None:
         """The stored index, if there is one for this word model."""
         return ProductIndex.open(self._index_path, self.model)
 
-    def build_index(self, products: DataFrame) -> ProductIndex:
+    def build_index(
+        self, products: DataFrame, settings: IndexSettings = IndexSettings()
+    ) -> ProductIndex:
         """Store a new index of some of the country's rows."""
-        return ProductIndex.build(self._index_path, products, self.model)
+        return ProductIndex.build(self._index_path, products, self.model, settings)
 
     def index(self) -> ProductIndex:
         """The stored index, which is built first if there is none."""
@@ -80,10 +94,13 @@ def product_index_build(
     data_dir: str,
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
+    model_dir: str | None = None,
+    density: float = IndexSettings.density,
+    n_probes: int = IndexSettings.n_probes,
 ) -> DataFrame:
     """Store a searchable index of one country's product names, and return its entries."""
-    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
-    entries = catalog.build_index(catalog.products).entries()
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
+    entries = catalog.build_index(catalog.products, IndexSettings(density, n_probes)).entries()
     return entries.select("product_id", "product_name", "category_path", "clean_text", "vector")
 
 
@@ -93,12 +110,13 @@ def product_index_upsert(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     since: datetime = UPSERT_CUT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Apply the listings loaded from `since` on to the stored index, and tell what each changed.
 
     If no index is stored yet, it is first built from the listings loaded earlier.
     """
-    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
     is_new = F.col("loaded_at") >= zoneless(since)
     index = catalog.stored_index() or catalog.build_index(catalog.products.where(~is_new))
     listing = F.struct("product_name", "category_path")
@@ -121,15 +139,17 @@ def similar_products(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     k: int = 10,
+    model_dir: str | None = None,
+    n_probes: int = 0,
 ) -> DataFrame:
     """Look up the `k` nearest products of every indexed product, with their name and category."""
-    index = Catalog(Inputs(spark, data_dir), country_id, store_dir).index()
+    index = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir).index()
     details = index.entries().select(
         F.col("product_id").alias("similar_id"),
         F.col("product_name").alias("similar_name"),
         F.col("category_path").alias("similar_category"),
     )
-    described = index.similar(k).join(details, "similar_id")
+    described = index.similar(k, n_probes=n_probes).join(details, "similar_id")
     return described.select("product_id", "rank_no", *details.columns, "cosine")
 
 
@@ -139,13 +159,15 @@ def search_product_matches(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     k: int = 10,
+    model_dir: str | None = None,
+    n_probes: int = 0,
 ) -> DataFrame:
     """Look up the `k` nearest products of every searched term in the stored index."""
     inputs = Inputs(spark, data_dir)
-    catalog = Catalog(inputs, country_id, store_dir)
+    catalog = Catalog(inputs, country_id, store_dir, model_dir)
     index = catalog.index()
     return (
-        index.search_texts(catalog.as_queries(searched_terms(inputs)), "term", k)
+        index.search_texts(catalog.as_queries(searched_terms(inputs)), "term", k, n_probes)
         .join(index.entries().select("product_id", "product_name"), "product_id")
         .select("term", "rank_no", "product_id", "product_name", "cosine")
     )
@@ -157,10 +179,11 @@ def keyword_top_products(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     k: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Find the exact `k` best products for every word of the model: the index's yardstick."""
-    matches = Catalog(Inputs(spark, data_dir), country_id, store_dir).exact_keyword_matches(k)
-    return matches.select("word", "rank_no", "product_id", "cosine")
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
+    return catalog.exact_keyword_matches(k).select("word", "rank_no", "product_id", "cosine")
 
 
 def misfiled_products(
@@ -168,9 +191,10 @@ def misfiled_products(
     data_dir: str,
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Find products whose name is closer to another category's centre than to their own."""
-    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
     filed = catalog.vectors().where(F.col("category_path") != "")
     filed = materialize(filed.select("product_id", "category_path", "vector"), "filed-products")
     centres = category_centres(filed)
@@ -191,9 +215,10 @@ def product_families(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     min_cosine: float = 0.95,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Group the listings that the index sees as one article, so that results can show it once."""
-    index = Catalog(Inputs(spark, data_dir), country_id, store_dir).index()
+    index = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir).index()
     roots = connected_components(index.links(min_cosine)).toDF("product_id", "family_id")
     sizes = roots.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
     members = (
@@ -211,10 +236,12 @@ def index_recall_report(
     country_id: int = HOME_COUNTRY_ID,
     store_dir: str | None = None,
     k: int = 10,
+    model_dir: str | None = None,
+    n_probes: int = 0,
 ) -> DataFrame:
     """Measure, keyword by keyword, how much of the exact top `k` the stored index finds."""
-    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
-    found = catalog.index().search(catalog.as_queries(catalog.model.directed_words()), k)
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
+    found = catalog.index().search(catalog.as_queries(catalog.model.directed_words()), k, n_probes)
     exact = (
         catalog.exact_keyword_matches(k)
         .groupBy("word")
@@ -241,6 +268,7 @@ def index_tuning_report(
     densities: Sequence[float] = (0.5, 1.0, 4.0),
     probe_counts: Sequence[int] = (1, 2, 4, 6, 12),
     target_recall: float = 0.95,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Compare numbers of cells and of probed cells by recall, work and crowding.
 
@@ -248,9 +276,9 @@ def index_tuning_report(
     `recall` the share of the exact top `k` that lies in the probed cells, `pair_share` the share of
     all keyword and product pairs that a lookup scores, and `largest_cell_share` the share of
     products in the fullest cell. `is_recommended` marks the least work that reaches
-    `target_recall`, or else the best recall.
+    `target_recall`, or else the best recall. `product_index_build` takes that row's settings.
     """
-    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir)
+    catalog = Catalog(Inputs(spark, data_dir), country_id, store_dir, model_dir)
     products = catalog.vectors().select("country_id", "product_id", "vector")
     products = materialize(products, "product-vectors")
     keywords = catalog.model.directed_words()

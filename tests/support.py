@@ -127,6 +127,19 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame, folder: str) -> list[int]:
+    """Run a plan that isn't adaptive, and tell how many rows each of its scans of a folder read."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return [
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and folder in scan.relation().location().rootPaths().toString()
+    ]
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from aislewise.models.product_index import MIN_PROBES, ProductIndex
+from aislewise.models.product_index import IndexSettings, ProductIndex
 from aislewise.models.word_model import WordModel
 from aislewise.plans import demand, index
 from aislewise.plans.demand_sql import COHORT_TERMS
@@ -16,7 +16,16 @@ from aislewise.plans.steps.names import product_cells
 from aislewise.plans.words_sql import IS_NONZERO, SEARCH_VECTORS, STORED_VECTORS
 from aislewise.streaming.searches import stream_search_matches
 from aislewise.streaming.searches_sql import SEARCHES_WITH_TERMS
-from tests.support import arrow_table, assert_matches_sql, sql_rows, tuples, unit_matrix
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    scanned_rows,
+    settings,
+    sql_rows,
+    stopping_at,
+    tuples,
+    unit_matrix,
+)
 
 MARGIN = 0.00001
 
@@ -125,7 +134,7 @@ class TestStoredIndex:
         (recommended,) = [row for row in rows if row.is_recommended]
         assert recommended.pair_share == min(row.pair_share for row in rows if row.recall >= 0.95)
 
-        (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, MIN_PROBES)]
+        (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, IndexSettings.n_probes)]
         placed = product_cells(spark, data_dir, store_dir=store_dir).collect()
         sizes = Counter(row.cell for row in placed)
         assert (in_use.n_cells, in_use.n_products) == (len(sizes), sizes.total())
@@ -253,3 +262,77 @@ class TestUpserts:
     def test_an_index_is_not_opened_with_another_model(self, spark, tmp_path, model):
         ProductIndex.build(str(tmp_path), self.listings(spark, 1, {"1": "pan"}), model)
         assert ProductIndex.open(str(tmp_path), WordModel(model.vectors.limit(2))) is None
+
+    @pytest.mark.parametrize("table", ["listings", "cells"])
+    def test_a_stopped_upsert_leaves_a_whole_index(self, spark, tmp_path, model, monkeypatch, table):
+        stored = ProductIndex.build(str(tmp_path), self.listings(spark, 1, {"1": "pan"}), model)
+        with stopping_at(monkeypatch, table, once_published=False):
+            stored.upsert(self.listings(spark, 2, {"2": "pan"}, country_id=2))
+        stored = ProductIndex.open(str(tmp_path), model)
+        assert self.lookup(spark, stored, "pan") == {1: 1}
+        assert self.lookup(spark, stored, "pan", 2) == ({2: 1} if table == "cells" else {})
+
+
+class TestGrowth:
+    """A made-up catalog whose names are pairs of words with random vectors."""
+
+    WORDS = ["".join(letters) for letters in itertools.product("abcde", repeat=3)]
+    NAMES = [" ".join(pair) for pair in itertools.combinations(WORDS, 2)]
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def model(cls, spark):
+        vectors = np.random.default_rng(0).normal(size=(len(cls.WORDS), 16)).tolist()
+        rows = list(zip(cls.WORDS, vectors))
+        return WordModel(spark.createDataFrame(rows, "word string, vector array<float>"))
+
+    @classmethod
+    def products(cls, spark, start, end, country_id=1):
+        order = np.random.default_rng(1).permutation(len(cls.NAMES))[start:end]
+        return TestUpserts.listings(spark, 1, {str(at): cls.NAMES[at] for at in order}, country_id)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def fresh(cls, spark, model, tmp_path_factory):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("aislewise.sources.tables.CLUSTERED_GROUP_BYTES", 16 << 10)
+            path = str(tmp_path_factory.mktemp("fresh"))
+            return ProductIndex.build(path, cls.products(spark, 0, 6000), model)
+
+    @staticmethod
+    def pairs_scored(stored):
+        """How many products a lookup of every product of the first country would score."""
+        cells = stored.cells().where("country_id = 1").collect()
+        queries = unit_matrix(row.vector for row in stored.entries().where("country_id = 1").collect())
+        probed = np.argsort(-queries @ unit_matrix(cell.vector for cell in cells).T)[:, :6]
+        return np.array([cell.n_products for cell in cells])[probed].sum()
+
+    def test_an_index_grown_a_hundredfold_is_about_as_quick_as_a_new_one(
+        self, spark, model, fresh, tmp_path
+    ):
+        grown = ProductIndex.build(str(tmp_path), self.products(spark, 0, 60), model)
+        for start, end in itertools.pairwise([60, 300, 1500]):
+            grown.upsert(self.products(spark, start, end))
+        grown.upsert(self.products(spark, 1500, 6000).union(self.products(spark, 0, 6000, 2)))
+        assert self.pairs_scored(grown) <= 2 * self.pairs_scored(fresh)
+        assert grown.cells().where("country_id = 2").count() >= 0.7 * 6000**0.5
+        sizes = grown.entries().groupBy("cell").count()
+        assert tuples(grown.cells().select("cell", "n_products")) == tuples(sizes)
+
+    def test_a_lookup_reads_only_the_probed_cells_and_counts_nothing(self, spark, fresh):
+        query = spark.createDataFrame([(1, "abc eda")], "country_id long, term string")
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            (n_read,) = scanned_rows(fresh.search_texts(query, "term", 1, n_probes=2), "/listings/")
+        assert 0 < n_read < 0.15 * 6000
+
+    def test_many_probed_cells_are_joined_with_the_same_result(self, fresh, monkeypatch):
+        wanted = fresh.entries().where("product_id < 200")
+        filtered = tuples(fresh.similar(3, wanted).drop("cosine"))
+        monkeypatch.setattr("aislewise.models.product_index.MAX_FILTERED_CELLS", 1)
+        assert tuples(fresh.similar(3, wanted).drop("cosine")) == filtered
+
+    def test_the_settings_are_applied_and_stored(self, spark, model, tmp_path):
+        chosen = IndexSettings(density=4.0, n_probes=2)
+        ProductIndex.build(str(tmp_path), self.products(spark, 0, 900), model, chosen)
+        stored = ProductIndex.open(str(tmp_path), model)
+        assert stored.settings == chosen and stored.cells().count() > 90

@@ -9,7 +9,7 @@ from aislewise.functions.matrices import to_vectors
 from aislewise.models.topics import with_topics
 from aislewise.models.word_model import WORDS_AT_ONCE, WordModel
 from aislewise.operators.averages import mean_vectors
-from aislewise.operators.cells import fit_centres, with_cell, with_cells
+from aislewise.operators.cells import Centres, fit_centres
 from aislewise.operators.components import connected_components
 from aislewise.operators.neighbours import links_in_cells, nearest
 from aislewise.operators.terms import searched_terms, searched_words
@@ -137,10 +137,10 @@ def test_cells_stay_in_their_country_and_hold_enough_products(spark):
         "country_id", F.when(F.col("product_id") < 597, 1).otherwise(2).cast("long")
     )
     centres = fit_centres(products)
-    cells = {centre["cell"]: centre for centre in centres.to_pylist()}
+    cells = {centre["cell"]: centre for centre in centres.table.collect()}
     assert 12 < len(cells) < 50
 
-    for row in with_cells(with_cell(products, centres), centres, 2, min_products=100).collect():
+    for row in centres.with_cells(centres.with_cell(products), 2, min_products=100).collect():
         assert row.cells[0] == row.cell
         assert {cells[cell]["country_id"] for cell in row.cells} == {row.country_id}
         sizes = [cells[cell]["n_products"] for cell in row.cells]
@@ -148,8 +148,25 @@ def test_cells_stay_in_their_country_and_hold_enough_products(spark):
         assert len(sizes) <= 2 or sum(sizes[:-1]) < 100
 
 
-def test_the_centres_that_are_broadcast_never_exceed_their_bound(spark):
-    products = vector_frame(spark, "product_id", np.random.default_rng(5).normal(size=(900, 4)))
+def test_centres_too_many_to_broadcast_give_the_same_cells(spark, monkeypatch):
+    def routed():
+        centres = Centres(fit_centres(products.where("product_id < 900"), density=2).table)
+        return sorted(centres.with_cells(products, 3, min_products=60).drop("vector").collect())
+
+    matrix = np.vstack([np.random.default_rng(5).normal(size=(900, 12)), np.zeros(12)])
+    products = vector_frame(spark, "product_id", matrix)
     products = products.withColumn("country_id", F.least("product_id", F.lit(2)))
-    centres = fit_centres(products, density=100, max_cells=8)
-    assert len(centres) <= 8 and set(centres["country_id"].to_pylist()) == {0, 1, 2}
+    by_broadcast = routed()
+    monkeypatch.setattr("aislewise.operators.cells.MAX_BROADCAST_CENTRES", 8)
+    monkeypatch.setattr("aislewise.operators.joins.MAX_BROADCAST_ROWS", 1)
+    assert routed() == by_broadcast
+    assert len({row.cells[0] for row in by_broadcast if row.cells}) > 40
+
+
+def test_a_task_sends_on_only_its_best_of_all_batches(spark):
+    matrix = np.random.default_rng(6).integers(1, 4, size=(300, 3)).astype(float)
+    queries, items = vector_frame(spark, "query", matrix[:20]), vector_frame(spark, "item", matrix)
+    expected = tuples(nearest(queries, items, 5).drop("cosine"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = nearest(queries, items.coalesce(2), 5, smaller="queries")
+        assert tuples(found.drop("cosine")) == expected
