@@ -44,6 +44,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if found.name.endswith("_sql"):
+                continue
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
                 takes = list(inspect.signature(function).parameters)
                 if takes[:2] == ["spark", "data_dir"] and not name.startswith("_"):
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     is_list = isinstance(default, tuple)
     values = default if is_list else [default]
-    if reader := _READERS.get(type(values[0])):
+    if reader := _READERS.get(type(values[0]) if values else str):
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=reader,

@@ -73,6 +73,12 @@ def live_accounts(app_users: DataFrame) -> DataFrame:
     return live.select("user_id", "customer_id", "registered_date").distinct()
 
 
+def deleted_accounts(app_users: DataFrame) -> DataFrame:
+    """The text ids of the accounts that some row calls deleted and none calls live."""
+    flags = app_users.dropna(subset="user_id").groupBy(id_as_text("user_id").alias("user_id"))
+    return flags.agg(F.bool_and("is_deleted").alias("is_gone")).where("is_gone").select("user_id")
+
+
 def with_accounts(rows: DataFrame, app_users: DataFrame) -> DataFrame:
     """Each row once per live account of its text `user_id`, or once with nulls if it has none."""
     accounts = live_accounts(app_users).withColumns(

@@ -8,7 +8,12 @@ from tests.support import write_tables
 JOBS = [job for job in find_jobs().values() if ".steps." not in job.__module__]
 
 # These describe a fixed set of things, and so have rows even then.
-FIXED_ROWS = {"browse_study_run": 3, "catalog_profile": 6, "similar_words": 1}
+FIXED_ROWS = {
+    "browse_study_run": 3,
+    "catalog_profile": 6,
+    "named_results_publish": 6,
+    "similar_words": 1,
+}
 
 
 @pytest.fixture(scope="module")

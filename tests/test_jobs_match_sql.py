@@ -25,6 +25,8 @@ from aislewise.plans import (
     study_sql,
     terms,
     terms_sql,
+    upkeep,
+    upkeep_sql,
     words,
     words_sql,
 )
@@ -41,6 +43,9 @@ STATEMENTS = {
     study.browse_study_run: study_sql.STUDY_OUTPUT_COUNTS,
     orders.user_order_segments: orders_sql.USER_ORDER_SEGMENTS,
     orders.order_sequence_latency: orders_sql.ORDER_SEQUENCE_LATENCY,
+    upkeep.deleted_accounts_purge: upkeep_sql.PURGE_COUNTS,
+    upkeep.named_results_publish: upkeep_sql.EDITION_CHANGES,
+    orders.payment_order_reconciliation: orders_sql.PAYMENTS_AND_ORDERS,
     orders.earlier_orders: orders_sql.EARLIER_ORDERS,
     orders.food_to_qc_adoption: orders_sql.FOOD_TO_QC_ADOPTION,
     orders.search_order_attribution: orders_sql.SEARCH_ORDER_ATTRIBUTION,
@@ -100,6 +105,7 @@ REWRITERS = {
     study.cohort_searches_build,
     study.browse_study_run,
     loads.user_base_merge,
+    upkeep.deleted_accounts_purge,
     index.product_index_build,
     index.product_index_upsert,
 }
