@@ -12,6 +12,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from aislewise import plans, streaming
 from aislewise.period import Period
 from aislewise.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 def _period(text: str) -> Period:
     try:
@@ -39,25 +42,31 @@ _READERS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All public functions of `(spark, data_dir)`, by name."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions of `(spark, data_dir)`, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
+
+
+def find_jobs() -> Jobs:
+    """All batch and streaming jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            if found.name.endswith("_sql"):
-                continue
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                takes = list(inspect.signature(function).parameters)
-                if takes[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            if not found.name.endswith("_sql"):
+                jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="aislewise", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -81,9 +90,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run a job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, target = options.pop("job"), options.pop("save")
     result = job(build_session(f"aislewise {job.__name__}"), **options)
     if target:

@@ -161,7 +161,8 @@ class ProductIndex:
         self._unusable.upsert(unusable.withColumn("reason", F.lit("unusable_id")))
         with scratch_scope():
             embedded = embed_products(self._newer_versions(products), self.model)
-            changed = materialize(embedded.withColumn("vector_hash", F.xxhash64("vector")), "products")
+            hashed = embedded.withColumn("vector_hash", F.xxhash64("vector"))
+            changed = materialize(hashed, "embedded-products")
             if self._listings.exists():
                 placed, centres = self._place_and_split(changed)
             else:

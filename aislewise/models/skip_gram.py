@@ -155,12 +155,14 @@ def _blocks(pairs: DataFrame, parts: DataFrame, n_blocks: int) -> DataFrame:
     return both.select("block", F.xxhash64("word").alias("word"), "id", "weight", "share")
 
 
-def _one_pass(work: DataFrame, model: DataFrame, n_blocks: int, rate: float, seed: int) -> DataFrame:
+def _one_pass(
+    work: DataFrame, model: DataFrame, n_blocks: int, rate: float, seed: int
+) -> DataFrame:
     """Train every block on its copies of the vectors, and hand each block the merged ones."""
 
     def train(rows: pa.Table) -> pa.Table:
-        is_model = rows["vector"].is_valid()
-        return _train_block(rate, seed, rows.filter(rows["vector"].is_null()), rows.filter(is_model))
+        is_work, is_model = rows["vector"].is_null(), rows["vector"].is_valid()
+        return _train_block(rate, seed, rows.filter(is_work), rows.filter(is_model))
 
     # Blocks are few rows but much work, so adaptive execution must not put them together.
     n_tasks = min(n_blocks, int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -183,7 +185,8 @@ def _merge_moves(copies: pa.Table) -> pa.Table:
     _, firsts, ids = np.unique(copies["id"].to_numpy(), return_index=True, return_inverse=True)
     moves, evidence = to_matrix(copies["move"], np.float32), copies["evidence"].to_numpy()
     directions = unit_rows(sum_rows(ids, moves * evidence[:, None], len(firsts)))
-    lengths = np.bincount(ids, np.linalg.norm(moves, axis=1) * evidence) / np.bincount(ids, evidence)
+    shares = evidence / np.bincount(ids, evidence)[ids]
+    lengths = np.bincount(ids, np.linalg.norm(moves, axis=1) * shares)
     merged = to_matrix(copies["vector"].take(firsts)) + directions * lengths[:, None]
     return (
         copies.select(["block", "id"])

@@ -85,7 +85,7 @@ class WordModel:
         return spread(unseen).mapInArrow(partial(_compose_batches, self._shared), schema)
 
     def word_vectors(self, words: DataFrame) -> DataFrame:
-        """The `vector` of each distinct `word`: stored if it is `in_vocabulary`, or else composed."""
+        """The `vector` of each distinct `word`: stored if it is `in_vocabulary`, else composed."""
         stored = self.vectors.join(words, "word", "left_semi")
         return stored.select("word", F.lit(True).alias("in_vocabulary"), "vector").union(
             self.compose(words).select("word", F.lit(False), F.col("vector").cast("array<float>"))

@@ -102,7 +102,8 @@ def fit_centres(
         F.min("product_id").alias("first_id"), F.count("*").alias("count")
     )
     if catalog is not None:
-        countries = countries.drop("count").join(catalog.groupBy("country_id").count(), "country_id")
+        sizes = catalog.groupBy("country_id").count()
+        countries = countries.drop("count").join(sizes, "country_id")
     lot = hashed_fraction("product_id", F.lit(generation))
     # The first product is a seed in any case, so that every country has one.
     is_seed = (lot < density / F.sqrt("count")) | (F.col("product_id") == F.col("first_id"))

@@ -72,7 +72,9 @@ def on_days(tables: Tables, days: Sequence[date]) -> dict[str, DataFrame]:
     }
 
 
-def _merge_order_flags(study: Study, until: datetime | None, finished: datetime | None) -> DataFrame:
+def _merge_order_flags(
+    study: Study, until: datetime | None, finished: datetime | None
+) -> DataFrame:
     """The flags of all buyers, brought up to date from wherever their own table stands."""
     table = KeyedTable(study.spark, study.path("order_flags"), ["user_id"])
     reached = merged_until(table)

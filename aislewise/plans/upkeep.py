@@ -98,8 +98,8 @@ def deleted_accounts_purge(
     if not log.exists():
         log.replace(search_log(inputs, period))
 
-    base = study.base_table()
-    tables = {"user_base": base, "cohort_searches": study.table("cohort_searches"), "search_log": log}
+    base, searches = study.base_table(), study.table("cohort_searches")
+    tables = {"user_base": base, "cohort_searches": searches, "search_log": log}
     reports = []
     for name, table in tables.items():
         before = materialize(_counts_before(table.read(), deleted), "purge")

@@ -63,7 +63,7 @@ class _Stored:
         return [self._versions.folder(name) for name in self._versions.superseded()]
 
     def expire(self) -> None:
-        """Remove the superseded folders that this run wrote; earlier versions can't be read then."""
+        """Remove the superseded folders that this run wrote, and with them earlier versions."""
         self._versions.expire()
 
 

@@ -62,7 +62,8 @@ class Versions:
         partitioned = {name.partition("/")[0] for name in in_force if "/" in name}
         names = set(files.subfolders(self.spark, self.folder())) - partitioned
         for write in partitioned:
-            names |= {f"{write}/{part}" for part in files.subfolders(self.spark, self.folder(write))}
+            partitions = files.subfolders(self.spark, self.folder(write))
+            names |= {f"{write}/{partition}" for partition in partitions}
         return sorted(names - in_force)
 
     def expire(self) -> None:

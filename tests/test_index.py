@@ -134,7 +134,7 @@ class TestStoredIndex:
         (recommended,) = [row for row in rows if row.is_recommended]
         assert recommended.pair_share == min(row.pair_share for row in rows if row.recall >= 0.95)
 
-        (in_use,) = [row for row in rows if (row.density, row.n_probes) == (1, IndexSettings.n_probes)]
+        (in_use,) = [r for r in rows if IndexSettings(r.density, r.n_probes) == IndexSettings()]
         placed = product_cells(spark, data_dir, store_dir=store_dir).collect()
         sizes = Counter(row.cell for row in placed)
         assert (in_use.n_cells, in_use.n_products) == (len(sizes), sizes.total())
@@ -264,7 +264,7 @@ class TestUpserts:
         assert ProductIndex.open(str(tmp_path), WordModel(model.vectors.limit(2))) is None
 
     @pytest.mark.parametrize("table", ["listings", "cells"])
-    def test_a_stopped_upsert_leaves_a_whole_index(self, spark, tmp_path, model, monkeypatch, table):
+    def test_a_stopped_upsert_leaves_it_whole(self, spark, tmp_path, model, monkeypatch, table):
         stored = ProductIndex.build(str(tmp_path), self.listings(spark, 1, {"1": "pan"}), model)
         with stopping_at(monkeypatch, table, once_published=False):
             stored.upsert(self.listings(spark, 2, {"2": "pan"}, country_id=2))
@@ -303,7 +303,8 @@ class TestGrowth:
     def pairs_scored(stored):
         """How many products a lookup of every product of the first country would score."""
         cells = stored.cells().where("country_id = 1").collect()
-        queries = unit_matrix(row.vector for row in stored.entries().where("country_id = 1").collect())
+        products = stored.entries().where("country_id = 1").collect()
+        queries = unit_matrix(row.vector for row in products)
         probed = np.argsort(-queries @ unit_matrix(cell.vector for cell in cells).T)[:, :6]
         return np.array([cell.n_products for cell in cells])[probed].sum()
 

@@ -39,7 +39,8 @@ def test_every_request_finds_its_near_neighbours(spark, medium_dir, first_run, m
     assert_matches_sql(first_run[1].select("kind", "request"), medium_dir, REQUESTS)
     rows = first_run[1].toArrow().to_pylist()
     words = dict(load_model(Inputs(spark, medium_dir), model_dir).vectors.collect())
-    products = {str(int(r["request"])): r["vector"] for r in rows if r["kind"] == "id" and r["vector"]}
+    indexed = [row for row in rows if row["kind"] == "id" and row["vector"]]
+    products = {str(int(row["request"])): row["vector"] for row in indexed}
     for kind, candidates in {"word": words, "id": products, "text": products}.items():
         matrix, hits = unit_matrix(candidates.values()), []
         for row in (row for row in rows if row["kind"] == kind):
@@ -72,7 +73,7 @@ def test_other_jobs_take_the_saved_model(spark, medium_dir, first_run, model_dir
     assert "aceite" in matches.where("term = 'aceite' AND rank_no = 1").first().product_name.lower()
 
 
-def test_learned_pieces_give_the_same_vectors_by_broadcast_and_by_joins(spark, medium_dir, model_dir):
+def test_learned_pieces_embed_alike_by_broadcast_and_by_joins(spark, medium_dir, model_dir):
     small = load_model(Inputs(spark, medium_dir), model_dir)
     large = WordModel(small.vectors, max_broadcast_bytes=0, learned_pieces=small.pieces())
     texts = spark.createDataFrame([("aceitte oliva",), ("oliva qqqq aceitte",), ("",)], ["text"])

@@ -63,7 +63,9 @@ def test_searches_meet_sessions_of_other_deliveries_exactly_once(spark, awkward_
             mark.unlink()
 
 
-@pytest.mark.parametrize("job", [users.stream_purchase_latency, searches.stream_nested_search_users])
+@pytest.mark.parametrize(
+    "job", [users.stream_purchase_latency, searches.stream_nested_search_users]
+)
 def test_a_batch_reads_only_its_own_days_and_keeps_no_state(spark, tmp_path, monkeypatch, job):
     def rows_of(day):
         visit = {"visitor_id": "v", "visit_id": 1, "platform": "iOS"}

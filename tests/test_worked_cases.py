@@ -78,9 +78,9 @@ def test_terms_trend_by_visitors_between_full_weeks(spark, tmp_path):
 
     rows = [search((9, 4, 23, 59), "a", "sal"), search((9, 11, 23, 59), "a", "pan")]
     rows += [search((9, 12), visitor, "PAN!") for visitor in ("a", "b", "b", None)]
-    rows += [search((9, 18, 23), "a", "sal"), search((9, 13), "a", "7"), search((9, 19), "c", "sal")]
+    rows += [search((9, 18, 23), "a", "sal"), search((9, 13), "a", "7")]
     rows += [search((10, 30, 23, 59), "a", f"te {letter * 2}") for letter in "kjihgfedcba"]
-    rows += [search((10, 31), "a", "vino")]
+    rows += [search((9, 19), "c", "sal"), search((10, 31), "a", "vino")]
     report = terms.trending_terms(spark, write_tables(tmp_path, menu_searches=rows))
     assert sorted(report.collect()) == [
         (september(12), 1, "pan", 2, 1, 1),
@@ -93,8 +93,8 @@ def test_a_search_is_credited_from_exactly_a_day_ahead(spark, tmp_path):
     def search(user_id, time, text):
         return {"user_id": user_id, "search_ts": time, "search_text": text}
 
-    first, late, tick = datetime(2022, 9, 1), datetime(2022, 11, 1, 0, 30), timedelta(microseconds=1)
-    eve = first - timedelta(hours=24)
+    first, late = datetime(2022, 9, 1), datetime(2022, 11, 1, 0, 30)
+    eve, tick = first - timedelta(hours=24), timedelta(microseconds=1)
     folder = write_tables(
         tmp_path,
         customer_orders=[
@@ -167,7 +167,7 @@ def test_a_product_is_misfiled_only_if_another_centre_is_strictly_nearer(spark,
     filed += [("vino", ""), ("vino", None), ("7", "Wine")]
     folder = write_tables(
         tmp_path,
-        word_vectors=[{"word": "pan", "vector": [5.0, 0.0]}, {"word": "vino", "vector": [0.0, 2.0]}],
+        word_vectors=[{"word": "pan", "vector": [5, 0]}, {"word": "vino", "vector": [0, 2]}],
         products=[
             {"product_id": str(at), "country_id": 1, "product_name": name, "category_path": path}
             for at, (name, path) in enumerate(filed)
