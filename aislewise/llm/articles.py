@@ -74,7 +74,9 @@ class _Matcher:
     page: Pattern
     wrapper: Pattern
 
-    def match(self, part: Pattern, pattern: Pattern, around: str, in_article: bool) -> _Match | None:
+    def match(
+        self, part: Pattern, pattern: Pattern, around: str, in_article: bool
+    ) -> _Match | None:
         """What remains of `part` without furniture, template text and menus."""
         if part.token == TEXT:
             return self._match_text(part, pattern, around)

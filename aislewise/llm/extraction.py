@@ -54,8 +54,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """(`page_id`, `url`, `text`) for every row of (`page_id`, `url`, `html`).
 
     `text` is the article with its headline: blocks in page order, joined by blank lines, with
-    references decoded and white space made single. `wrappers` are learned from `pages` unless given.
-    A page that has no wrapper, or does not fit it, is read with one inferred from itself alone.
+    references decoded and white space made single. `wrappers` are learned from `pages` unless
+    given. A page that has no wrapper, or does not fit it, is read with one inferred from itself
+    alone.
 
     Null or empty markup gives an empty text, and broken or very long markup is read to its end. Of
     equally good regions the first wins. Repeated rows, null ids and null addresses get their rows,

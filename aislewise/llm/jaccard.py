@@ -3,7 +3,8 @@
 Two sets that are similar enough share a token in their prefixes, whichever order the tokens are put
 in (Rong et al., "Efficient and Scalable Processing of String Similarity Join", 2013). Candidates
 come from the rarest-first order, must also share prefix tokens under further hash orders, and only
-then are verified on their whole sets. Three things keep the work near linear, and none loses a link:
+then are verified on their whole sets. Three things keep the work near linear, and none loses a
+link:
 
 - Equal sets are one node.
 - A set with more tokens of its own than a link can lack is dropped. Its lowest hashes are enough to
@@ -67,9 +68,9 @@ def _groups(documents: DataFrame, shingle_words: int, threshold: float, n_orders
         raise ValueError("needs a threshold in (0, 1], a word per shingle and two orders or more")
     shingler = Shingler(shingle_words, Fraction(threshold).limit_denominator(10**6), n_orders - 1)
     texts = documents.select(document_key().alias("key"), F.col("text").cast("string"))
-    key_type = texts.schema["key"].dataType.simpleString()
+    columns = f"key {texts.schema['key'].dataType.simpleString()}, {SKETCH_FIELDS}"
     with Workspace("near-copies") as work:
-        sketches = work.keep(texts.mapInArrow(shingler.sketches, f"key {key_type}, {SKETCH_FIELDS}"))
+        sketches = work.keep(texts.mapInArrow(shingler.sketches, columns))
         nodes = work.keep(_distinct_sets(sketches))
         linkable = work.keep(_linkable(nodes, shingler.threshold))
         if linkable.count() <= BROADCAST_KEYS:
@@ -154,7 +155,7 @@ def _as_other(*names: str) -> list[Column]:
 
 
 def _possible_links(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that have enough tokens left at a token where they meet, as links do at the first."""
+    """The pairs with enough tokens left at a token where they meet, as links do at the first."""
     possible = meetings.where(_is_link(F.least("rest", "other_rest"), threshold))
     return possible.select("node", "other_node").distinct()
 
@@ -219,7 +220,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         return lookup_join(with_one, sets.select(*_as_other("node", *names)), ["other_node"])
 
     overlaps = F.zip_with("prefixes", "other_prefixes", F.array_intersect)
-    candidates = with_both(pairs, "prefixes").where(F.forall(overlaps, lambda both: F.size(both) > 0))
+    meet_in_every_order = F.forall(overlaps, lambda both: F.size(both) > 0)
+    candidates = with_both(pairs, "prefixes").where(meet_in_every_order)
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
     return (
         with_both(candidates.select("node", "other_node"), "size", "tokens")

@@ -22,7 +22,7 @@ from aislewise.llm.tables import read_table
 from aislewise.llm.top_k import build_trees, quantize, search_trees
 from aislewise.sources.scratch import materialize
 
-# The training mix: weights dealt to the sources in turns, for half as many words again as there are.
+# The training mix: weights dealt to the sources in turns, sharing 150% of all words.
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_epochs": 2}
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -80,7 +80,9 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     )
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Tell where each piece of each document lies in sequences of 2,048 tokens."""
     return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -144,7 +144,7 @@ def _features(segments: Sequence[bytes]) -> np.ndarray:
 
 
 def _feature_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few segments at a time: their texts' rows, their shares of those, and their features."""
+    """For a few segments at a time: their texts' rows, their shares of those, and features."""
     every = (
         (row, 1 / len(segments), segment)
         for row, segments in enumerate(_segments(texts))

@@ -180,14 +180,15 @@ def _complete(pattern: Pattern) -> None:
 def _token(tag: str, attributes: str) -> str | None:
     """The tag with the names that style it, without their numbers; None if it is hidden."""
     if not attributes:
-        return tag + FURNITURE * (tag in _FURNITURE_TAGS)
+        return tag + FURNITURE if tag in _FURNITURE_TAGS else tag
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in given or _HIDING_STYLE.search(given.get("style", "").lower()):
         return None
     classes, identity, role = (_names(given.get(name, "")) for name in ("class", "id", "role"))
     announced = tag != "main" and not _FURNITURE_WORDS.isdisjoint(classes + identity + role)
     name = "main" if "main" in role else tag
-    return " ".join([name, *(classes or identity)]) + FURNITURE * (announced or tag in _FURNITURE_TAGS)
+    token = " ".join([name, *(classes or identity)])
+    return token + FURNITURE if announced or tag in _FURNITURE_TAGS else token
 
 
 def _names(value: str) -> list[str]:

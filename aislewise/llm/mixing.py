@@ -116,8 +116,8 @@ def _plan(
 
 def _with_ranges(rows: DataFrame, seed: int) -> DataFrame:
     """Add `source`, the random `key`, and `range`, which rises with the key within a source."""
-    spark = rows.sparkSession
-    counts = collect_at_most(rows.groupBy("row.source").count(), MAX_SOURCES, "sources")
+    spark, name = rows.sparkSession, F.col("row.source").cast("string")
+    counts = collect_at_most(rows.groupBy(name).count(), MAX_SOURCES, "sources")
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_range = min(sum(count for _, count in counts) // (2 * n_partitions) + 1, ROWS_PER_RANGE)
     n_ranges = [count // per_range + 1 for _, count in counts]
@@ -128,7 +128,7 @@ def _with_ranges(rows: DataFrame, seed: int) -> DataFrame:
     # The keys are uniform, so equal ranges need no sampling.
     fraction = F.shiftrightunsigned("key", 32) * F.col("n_ranges")
     return (
-        rows.join(F.broadcast(layout), F.col("row.source").eqNullSafe(F.col("source")))
+        rows.join(F.broadcast(layout), name.eqNullSafe(F.col("source")))
         .withColumn("key", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
         .withColumn("range", F.col("first_range") + F.shiftright(fraction, 32))
         .select("row", "source", "key", "range")

@@ -1,9 +1,9 @@
 """An M-tree over integer vectors, for exact searches by inner product.
 
-The tree is that of Ciaccia, Patella and Zezula (1997), loaded in bulk. Inner products are no metric,
-so every vector gets one more component that makes all equally long: for a query with 0 there, a
-higher product is then a shorter Euclidean distance. Distances only steer and prune, with a margin
-for rounding; the ranking uses the exact products.
+The tree is that of Ciaccia, Patella and Zezula (1997), loaded in bulk. Inner products are no
+metric, so every vector gets one more component that makes all equally long: for a query with 0
+there, a higher product is then a shorter Euclidean distance. Distances only steer and prune, with a
+margin for rounding; the ranking uses the exact products.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which shard holds an n-gram: that of its first word, or for a split word, of its first two."""
+    """Which shard holds an n-gram: that of its first word or, if that is split, first two."""
 
     order: int
     n_shards: int
@@ -55,7 +55,8 @@ class BlockGrams:
         heads = columns[0][examples]
         n_parts = np.append(layout.split.n_parts, 1)[find(hashes, layout.split.hashes)]
         home = (hashes % np.uint64(layout.n_shards)).astype(np.int64)
-        shards = (home[heads] + fingerprints[columns[1][examples]] % n_parts[heads]) % layout.n_shards
+        parts = fingerprints[columns[1][examples]] % n_parts[heads]
+        shards = (home[heads] + parts) % layout.n_shards
         by_shard = np.argsort(shards.astype(np.min_scalar_type(layout.n_shards)), kind="stable")
 
         examples = examples[by_shard]
@@ -69,7 +70,7 @@ class BlockGrams:
         self.of_token[by_key] = numbers.repeat(counts)
 
     def cells(self, **beside: np.ndarray) -> dict[str, pa.Array]:
-        """Columns with a row per shard: its n-grams, the first one's number, and values `beside`."""
+        """A row per shard: its n-grams, the first one's number, and values `beside`."""
         starts = run_starts(self._shards)
         bounds = np.append(starts, len(self._shards))
         values = dict(zip(self._names, self._words)) | beside

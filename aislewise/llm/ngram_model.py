@@ -39,6 +39,7 @@ _LOOKUP_BYTES = 4 << 20
 _DIRECTIONS = {"doc_ids": pa.list_(pa.int64()), "n_tokens": pa.binary(), "of_token": pa.binary()}
 _NUMBERED = {"block": pa.int64(), "first": pa.int64()}
 _ANSWERS = pa.schema(_NUMBERED | {"counts": pa.binary(), "codes": pa.binary()} | _DIRECTIONS)
+_TRIES = "shard long, image binary, split array<long>, fan_outs array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -82,8 +83,8 @@ def train_ngram_model(
 ) -> NgramModel:
     """Learn from every `text`. `discounts` has one value for bigrams, one for trigrams, and so on.
 
-    Tokens are the words between ASCII white space, A-Z counting as a-z, and one end per text. A null
-    or empty text is its end alone, and repeated rows count each time. A model of no rows gives
+    Tokens are the words between ASCII white space, A-Z counting as a-z, and one end per text. A
+    null or empty text is its end alone, and repeated rows count each time. A model of no rows gives
     every text the probability 1. `shard_tokens` sets the size of a task, and changes no score.
     """
     if not discounts or not all(0 < discount < 1 for discount in discounts):
@@ -105,7 +106,7 @@ def train_ngram_model(
             texts.mapInArrow(partial(_count_grams, layout), f"shard long, first long, {binaries}")
             .repartition(layout.n_shards, "shard")
             .groupBy("shard")
-            .applyInArrow(build, "shard long, image binary, split array<long>, fan_outs array<long>")
+            .applyInArrow(build, _TRIES)
         )
     backoffs = quantize(discounts[0] * _split_fan_outs(tries) / split.counts)
     return NgramModel(tries.select("shard", "image"), layout, backoffs, n_tokens, n_words)
@@ -166,9 +167,8 @@ def _build_trie(layout: Layout, discounts: Sequence[float], cells: pa.Table) ->
     image = build_image(_grams(layout, cells), counts, discounts, layout.split)
     fan_outs = NgramTrie(image).fan_outs(layout.split.hashes)
     here = np.flatnonzero(fan_outs)
-    return pa.table(
-        {"shard": cells["shard"][:1], "image": [image], "split": [here], "fan_outs": [fan_outs[here]]}
-    )
+    of_split_words = {"split": [here], "fan_outs": [fan_outs[here]]}
+    return pa.table({"shard": cells["shard"][:1], "image": [image], **of_split_words})
 
 
 def _split_fan_outs(tries: DataFrame) -> np.ndarray:
@@ -224,7 +224,7 @@ class _Scorer:
             )
 
     def _answer(self, batches: Batches) -> Batches:
-        """The rows come by shard, a trie before its questions. A shard that saw nothing has none."""
+        """Rows come by shard, a trie before its questions. A shard that saw nothing has none."""
         held: dict[int, NgramTrie] = {}
         for batch in batches:
             shards = batch["shard"].to_numpy()

@@ -125,8 +125,9 @@ def judge_quality(
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words inside a window of words that occurs more than once.
     - `base_failed`: too few words, or too many of them repeated.
-    - `char_distance`, `word_distance`: from the reference of the row's language, or from the nearest
-      one if its language has none. They are null for a text without words, or without references.
+    - `char_distance`, `word_distance`: from the reference of the row's language, or from the
+      nearest one if its language has none. They are null for a text without words, or without
+      references.
 
     `references` are learned from `documents` unless given. A null text counts as empty and fails.
     A value exactly on a limit passes. Each row is judged alone and whole, however long or repeated.
@@ -154,7 +155,9 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _judged(documents: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> DataFrame:
+def _judged(
+    documents: DataFrame, references: Sequence[Reference] | None, rules: Rules
+) -> DataFrame:
     if references is None:
         references = learn_references(documents)
     text, lang = or_empty("row.text"), F.col("row.lang")
@@ -307,7 +310,7 @@ def _features(documents: DataFrame) -> DataFrame:
     def both(words: Column, rare: Column) -> Column:
         return F.concat(words, F.transform(_class_shares(text, words, rare), spelt))
 
-    texts = documents.select("lang", "text").where(text.rlike(WORD))
+    texts = documents.select(F.col("lang").cast("string"), "text").where(text.rlike(WORD))
     listed = with_once(texts, "all", _with_parts(text, both))
     return listed.select("lang", F.explode("all").alias("feature"))
 
@@ -317,7 +320,8 @@ def _medians(counts: DataFrame) -> DataFrame:
     medians = counts.groupBy("lang", kind.alias("kind")).agg(
         F.percentile(steps, 0.5, F.col("count")).alias("steps")
     )
-    return medians.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("kind", "steps"))).steps)
+    in_order = F.sort_array(F.collect_list(F.struct("kind", "steps")))
+    return medians.groupBy("lang").agg(in_order.steps)
 
 
 def _common_words(counts: DataFrame, n_words: int) -> DataFrame:

@@ -10,7 +10,14 @@ import pyarrow as pa
 import xxhash
 
 from aislewise.functions.matrices import Batches
-from aislewise.llm.arrays import bounds_of, hash_words, run_starts, scramble, spread_ranges, text_blocks
+from aislewise.llm.arrays import (
+    bounds_of,
+    hash_words,
+    run_starts,
+    scramble,
+    spread_ranges,
+    text_blocks,
+)
 
 SKETCH_FIELDS = "size long, digest binary, screen array<long>"
 SET_FIELDS = "size long, tokens array<long>, prefixes array<array<int>>"
@@ -55,7 +62,7 @@ class Shingler:
                 block,
                 size=pa.array(map(len, sets), pa.int64()),
                 digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                screen=_lists([tokens[: tokens.searchsorted(ceiling)] for tokens in sets], np.int64),
+                screen=_lists([own[: own.searchsorted(ceiling)] for own in sets], np.int64),
             )
 
     def whole_sets(self, batches: Batches) -> Batches:

@@ -26,8 +26,8 @@ class Pattern:
 
     The children of a `folded` pattern all have different tokens. Neighbours that are `repeated`
     form one group, which may come any number of times. `text` is None for a slot. `count`, `chars`
-    and `link_chars` add up what the pattern has matched, and `witnesses` are digests of a few of the
-    articles beside which it did.
+    and `link_chars` add up what the pattern has matched, and `witnesses` are digests of a few of
+    the articles beside which it did.
     """
 
     token: str

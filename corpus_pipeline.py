@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were
-given, extra ones included, with `n_chars` following the text. Nulls, empty and very long texts, ties
-and repeated rows are treated as the stage's operator documents, and no rows give no rows.
+given, extra ones included, with `n_chars` following the text. Nulls, empty and very long texts,
+ties and repeated rows are treated as the stage's operator documents, and no rows give no rows.
 """
 
 from __future__ import annotations

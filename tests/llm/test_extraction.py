@@ -23,6 +23,7 @@ PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 
 SCRAPS = """<div> </div> <p> </p> <li> <ul> </ul> <td> <table> <h1> <nav> </nav> <article> <hr> <b>
     <a/href=x> </a> <svg> <!-- --> <script> </script> < > " = &amp; &#0; &#xD800; one two""".split()
+SCRAP_PAGES = st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join)
 
 
 def wrapper_of(pages):
@@ -57,11 +58,12 @@ def test_mismatches_become_slots_options_and_repeats():
     fixed, offer, title, terms = wrapper.children
     assert [child.optional for child in wrapper.children] == [False, True, False, False]
     assert offer.token == "pre" and fixed.children[0].text and title.children[0].text is None
-    assert [(child.token, child.repeated) for child in terms.children] == [("dt", True), ("dd", True)]
+    assert [child.token for child in terms.children] == ["dt", "dd"]
+    assert all(child.repeated for child in terms.children)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(SCRAP_PAGES, min_size=1, max_size=5))
 def test_a_wrapper_matches_every_page_that_it_was_made_of(pages):
     wrapper = wrapper_of(pages)
     for page in pages:

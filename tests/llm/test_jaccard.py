@@ -22,15 +22,18 @@ def brute_force(rows, width, threshold):
     sets = []
     for _, text, *_ in rows:
         own = words(lowered(text))
-        sets.append({tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1) if own})
+        starts = range(max(len(own) - width, 0) + 1) if own else []
+        sets.append({tuple(own[at : at + width]) for at in starts})
     groups = [{place} for place in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and overlap >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - overlap):
+        union = len(sets[a]) + len(sets[b]) - overlap
+        if overlap and overlap >= Fraction(str(threshold)) * union:
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     ids = [[rows[member][0] for member in group if rows[member][0] is not None] for group in groups]
-    return in_order((row[0], len(own), min(i, default=None)) for row, own, i in zip(rows, sets, ids))
+    smallest = [min(members, default=None) for members in ids]
+    return in_order(zip((row[0] for row in rows), map(len, sets), smallest))
 
 
 def drifting_copies(rng, n_texts):
@@ -39,7 +42,8 @@ def drifting_copies(rng, n_texts):
     while len(texts) < n_texts:
         text = list(rng.choice(texts))
         at = rng.randrange(len(text) + 1)
-        text[at : at + rng.randrange(3)] = prose(rng, rng.randrange(3), vocabulary=40).upper().split()
+        inserted = prose(rng, rng.randrange(3), vocabulary=40).upper().split()
+        text[at : at + rng.randrange(3)] = inserted
         texts.append(text)
     return list(zip(rng.sample(range(5000), n_texts), map(" ".join, texts)))
 
@@ -83,7 +87,7 @@ def test_a_large_group_takes_few_comparisons_per_member(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_verified", counting)
     text = prose(random.Random(0), 120).split()
     rows = [(i, " ".join([*text[: i % 120], f"own{i}", *text[i % 120 :]])) for i in range(1500)]
-    assert near_copy_groups(frame(spark, rows)).select("component_id").distinct().collect() == [(0,)]
+    assert {row.component_id for row in near_copy_groups(frame(spark, rows)).collect()} == {0}
     assert sum(n_pairs) < 15 * len(rows)
 
 

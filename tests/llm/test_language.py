@@ -42,7 +42,8 @@ def test_feature_products_are_the_presence_kernel():
 
 
 def test_a_long_text_is_judged_by_all_of_it(spark, model):
-    rows = [(1, f"{LATIN} " * 500 + f"{GREEK} " * 2000), (2, f"{GREEK} " * 200 + f"{LATIN} " * 2000)]
+    latin, greek = f"{LATIN} ", f"{GREEK} "
+    rows = [(1, latin * 500 + greek * 2000), (2, greek * 200 + latin * 2000)]
     found = identify_languages(frame(spark, rows), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["el", "en"]
 

@@ -27,7 +27,8 @@ def base_result(doc_id, text):
     ]
     starts = [at for at, _ in hits]
     labels = ",".join(sorted({label for _, label in hits}))
-    return doc_id, len(found), len(hits), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(found), len(hits), first, last, labels
 
 
 def test_key_phrases_are_counted_at_every_place(spark, small_dir, tmp_path):

@@ -75,7 +75,7 @@ def test_the_mixed_texts_hold_the_planned_words(spark):
     found, planned = Counter(), Counter()
     for row in mixed.collect():
         found[row.doc_id] += len(words(row.text))
-        assert any(given[0] == row.doc_id and (given[1] or "").startswith(row.text) for given in ROWS)
+        assert any(own[0] == row.doc_id and (own[1] or "").startswith(row.text) for own in ROWS)
     for row in plan_mix(documents, **MIX).collect():
         planned[row.doc_id] += row.taken
     assert found == planned

@@ -91,7 +91,8 @@ def test_a_trie_is_read_in_place_from_a_mapped_file(tmp_path):
         trie = NgramTrie(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
     counts, codes = trie.look_up([np.array([5, 9, 7], np.uint64), np.array([1, 2, 1], np.uint32)])
     assert counts.tolist() == [4, 2, 0]
-    assert np.allclose(PROBABILITIES[codes[:, 0]], [[1 / 4, 2.5 / 4], [1 / 4, 0], [1, 0]], rtol=0.03)
+    expected = [[1 / 4, 2.5 / 4], [1 / 4, 0], [1, 0]]
+    assert np.allclose(PROBABILITIES[codes[:, 0]], expected, rtol=0.03)
 
 
 def test_a_block_sends_a_repeated_gram_once():

@@ -78,7 +78,8 @@ def test_the_encoder_agrees_with_the_tokenizer(name, memory, monkeypatch):
 
 def test_the_layout_covers_each_document_and_wastes_little(spark, small_dir, ids_of):
     pieces = packing_layout(spark, small_dir).collect()
-    ids = {row["doc_id"]: ids_of(row["text"]) for row in read_table(small_dir, "documents").to_pylist()}
+    documents = read_table(small_dir, "documents").to_pylist()
+    ids = {row["doc_id"]: ids_of(row["text"]) for row in documents}
     placed, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]

@@ -47,7 +47,8 @@ def test_the_sample_documents_end_in_full_sequences(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     filled = [row[1] for row in pieces.groupBy("sequence_id").sum("length").collect()]
     assert max(filled) <= 2048 and sum(filled) > 0.95 * 2048 * len(filled)
-    assert pieces.select("doc_id").distinct().count() > 0.5 * len(read_table(small_dir, "documents"))
+    n_packed = pieces.select("doc_id").distinct().count()
+    assert n_packed > 0.5 * len(read_table(small_dir, "documents"))
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

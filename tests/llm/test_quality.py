@@ -40,7 +40,8 @@ def test_the_counts_match_brute_force(spark):
     rows += [(402, "again " * 50_000), *odd_rows()]
     judged = judge_quality(with_clashes(frame(spark, rows)))
     found = judged.collect()
-    assert [tuple(row[name] for name in COUNTS) for row in found] == [base_counts(r[1]) for r in rows]
+    expected = [base_counts(row[1]) for row in rows]
+    assert [tuple(row[name] for name in COUNTS) for row in found] == expected
     assert not any(row.kept and row.base_failed for row in found)
     assert [row.base_failed for row in found if row.doc_id in (400, 401)] == [False, True]
     assert_native(judged)

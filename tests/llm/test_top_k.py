@@ -34,7 +34,7 @@ def searched(matrix, n_queries, k, page_size):
     tree = MTree.from_bytes(MTree.build(ids, matrix, page_size).to_bytes())
     search = Search(tree, ids[:n_queries], matrix[:n_queries], k)
     expected = brute_force(dict(enumerate(matrix.tolist())), range(n_queries), k)
-    assert list(zip(*search.run())) == [(query, found, score) for query, _, found, score in expected]
+    assert list(zip(*search.run())) == [(query, *found) for query, _, *found in expected]
     return search
 
 
