@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from aislewise.llm.markup import FURNITURE
 from aislewise.llm.wrappers import MIN_WITNESSES, TEXT, Pattern
@@ -22,19 +23,26 @@ _MAIN_SHARE = 0.6
 _PROSE_SHARE = 0.2
 # A slot outside paragraphs and headings is a menu if links take this share of its text.
 _MENU_SHARE = 0.8
-# What text counts for in repeated records without a heading, as comments and teasers are.
+# Comments and teasers are records: repeated boxes that all have a field of about this length or
+# less, such as a name or a date. Their text counts for this much.
+_FIELD_CHARS = 50
 _RECORD_WEIGHT = 0.1
 
 
 @dataclass(slots=True)
 class _Match:
-    """A part of a page with its pattern. `weight` is the changing text that it usually holds."""
+    """A part of a page with its pattern.
+
+    `weight` is the changing text that it usually holds, `is_marked` whether markup calls anything
+    in it the article, and `has_records` whether its weight lies mostly in records.
+    """
 
     part: Pattern
     pattern: Pattern
     children: list[_Match]
     weight: float
     is_marked: bool = False
+    has_records: bool = False
 
     def texts(self) -> Iterator[str]:
         if self.part.text:
@@ -65,6 +73,10 @@ def article_blocks(page: Pattern, wrapper: Pattern) -> list[str]:
         region = inner
     if not region:
         return []
+    # Records after the last prose are comments on the article, unless it has no other body.
+    body = list(dropwhile(lambda child: child.has_records, reversed(region.children)))[::-1]
+    if any(child.part.tag != "h1" for child in body):
+        region.children = body
     parts = [region] if any(region.headlines()) else [*headline, region]
     return [text for part in parts for text in part.texts()]
 
@@ -93,8 +105,11 @@ class _Matcher:
             return None
         weight = _total_weight(children)
         if pattern.repeated and _is_record(pattern):
-            return _Match(part, pattern, children, weight * _RECORD_WEIGHT)
-        return _Match(part, pattern, children, weight, marks or any(c.is_marked for c in children))
+            return _Match(part, pattern, children, weight * _RECORD_WEIGHT, has_records=True)
+        is_marked = marks or any(child.is_marked for child in children)
+        records = [child for child in children if child.has_records]
+        has_records = bool(records) and 2 * _total_weight(records) > weight
+        return _Match(part, pattern, children, weight, is_marked, has_records)
 
     def _match_text(self, part: Pattern, pattern: Pattern, around: str) -> _Match | None:
         is_template = (
@@ -126,7 +141,14 @@ def _total_weight(matches: list[_Match]) -> float:
 def _is_record(pattern: Pattern) -> bool:
     if len(pattern.children) < 2 or pattern.tag not in ("article", "div", "li"):
         return False
-    return _HEADINGS.isdisjoint(inner.tag for inner in pattern.walk())
+    if {child.tag for child in pattern.children} <= {TEXT, "ol", "ul"}:
+        return False
+    return any(
+        child.count >= pattern.count
+        and child.chars <= _FIELD_CHARS * child.count
+        and (child.tag not in ("h1", "h2", "h3") or child.link_chars)
+        for child in pattern.children
+    )
 
 
 def _main_child(region: _Match) -> _Match | None:

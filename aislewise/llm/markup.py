@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 from aislewise.llm.wrappers import TEXT, Pattern
 
@@ -73,6 +74,14 @@ def parse_page(html: str) -> Pattern:
     return builder.finish()
 
 
+def fold_lists(page: Pattern) -> Pattern:
+    """Fold what is plainly a list already within one page, such as paragraphs and items."""
+    for pattern in reversed(list(page.walk())):
+        if len(pattern.children) > 1 and _is_list(pattern.children):
+            pattern.fold()
+    return page
+
+
 @dataclass(slots=True)
 class _Open:
     """An element whose end has not come yet, and the pieces of its current block."""
@@ -93,9 +102,10 @@ class _Builder:
     def __init__(self) -> None:
         self._stack = [_Open("", Pattern("body"))]
         self._n_open: Counter[str] = Counter()
-        self._in_link = False
+        self._in_link = self._after_break = False
 
     def add_text(self, text: str) -> None:
+        self._after_break = self._after_break and text.isspace()
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(_shorten_reference, text))
         self._stack[-1].pieces.append(text)
@@ -108,7 +118,7 @@ class _Builder:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
-            self.add_text(" ")
+            self._break_line()
         elif tag in _VOID or tag in ("html", "head", "body") or attributes.endswith("/"):
             return
         elif tag in _UNSHOWN or self._n_open[tag] or _is_aside(tag, attributes):
@@ -129,6 +139,13 @@ class _Builder:
             self._pop()
         return page
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        if self._after_break:
+            self._stack[-1].end_block()
+        self.add_text(" ")
+        self._after_break = True
+
     def _start_block(self, tag: str, attributes: str) -> None:
         while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDS.get(tag, ()):
             self._pop()
@@ -158,13 +175,17 @@ class _Builder:
         return closed.tag
 
 
-def fold_lists(page: Pattern) -> Pattern:
-    """Fold what is plainly a list already within one page, such as paragraphs and items."""
-    for pattern in reversed(list(page.walk())):
-        listed = [child.token for child in pattern.children if child.tag not in _LAYOUT]
-        if len(set(listed)) < len(listed) or len(pattern.children) > _MAX_PLACED_SIBLINGS:
-            pattern.fold()
-    return page
+def _is_list(children: list[Pattern]) -> bool:
+    """Boxes are told apart by their place, unless there are many or neighbours are built alike."""
+    listed = [child.token for child in children if child.tag not in _LAYOUT]
+    return (
+        len(set(listed)) < len(listed)
+        or len(children) > _MAX_PLACED_SIBLINGS
+        or any(
+            one.token == other.token and len(one.children) > 1 and one.tokens == other.tokens
+            for one, other in pairwise(children)
+        )
+    )
 
 
 def _complete(pattern: Pattern) -> None:

@@ -46,6 +46,11 @@ class Pattern:
         """The element's name, without the classes that its token has too."""
         return self.token.partition(" ")[0]
 
+    @property
+    def tokens(self) -> list[str]:
+        """The stream of the children's tokens."""
+        return [child.token for child in self.children]
+
     def walk(self) -> Iterator[Pattern]:
         """This pattern and all inside it, in page order."""
         waiting = [self]
@@ -64,7 +69,7 @@ class Pattern:
         self.link_chars += other.link_chars
         self.optional |= other.optional
         self.repeated |= other.repeated
-        if _tokens(self) == _tokens(other):
+        if self.tokens == other.tokens:
             self.folded |= other.folded
             for own, theirs in zip(self.children, other.children):
                 own.align(theirs)
@@ -81,10 +86,10 @@ class Pattern:
     def match(self, page: Pattern) -> list[Pattern] | None:
         """The child that stands for each child of `page`, or None if they don't fit."""
         if not self.folded:
-            return self.children if _tokens(self) == _tokens(page) else None
+            return self.children if self.tokens == page.tokens else None
         by_token = {child.token: child for child in self.children}
         required = {child.token for child in self.children if not child.optional}
-        tokens = _tokens(page)
+        tokens = page.tokens
         return [by_token[t] for t in tokens] if required <= set(tokens) <= set(by_token) else None
 
     def to_bytes(self) -> bytes:
@@ -105,10 +110,6 @@ def _fields(pattern: Pattern) -> list:
     return [getattr(pattern, name) for name in pattern.__dataclass_fields__]
 
 
-def _tokens(pattern: Pattern) -> list[str]:
-    return [child.token for child in pattern.children]
-
-
 def _fold(children: list[Pattern]) -> list[Pattern]:
     folded: list[Pattern] = []
     places: dict[str, int] = {}

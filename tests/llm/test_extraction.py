@@ -84,11 +84,17 @@ def test_a_wrapper_matches_every_page_that_it_was_made_of(pages):
             "<div id=comments><article><p>a far longer remark</article></div></article><p>legal",
             "t\n\ns\n\ni\n\nj",
         ),
+        ("<div>one<br>line<br> <br/>next</div>", "one line\n\nnext"),
+        (
+            "<article><h1>t</h1><p>s<ul><li>i<ul><li>j</ul><li>k<ul><li>l</ul></ul><div class=z>"
+            + "<div><h4>a name</h4><p>a remark</p></div>" * 2,
+            "t\n\ns\n\ni\n\nj\n\nk\n\nl",
+        ),
         ("<div>" * 5000 + "deep<p>er", "deep\n\ner"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
         ("<p>cut <a href='", "cut"),
     ],
-    ids=range(10),
+    ids=lambda value: value[:12],
 )
 def test_one_page_alone(markup, text):
     assert main_text(markup, None) == main_text(markup, wrapper_of([markup])) == text
