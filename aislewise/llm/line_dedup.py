@@ -67,7 +67,9 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int
 
 def _with_repeats(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     rows = wrap_rows(documents).withColumn("key", document_key("row.doc_id", "row.text"))
-    return lookup_join(rows, repeated_lines(documents, min_lines, min_chars), ["key"], "left")
+    # The line numbers are far smaller than the texts, which stream past them without being sorted.
+    repeats = repeated_lines(documents, min_lines, min_chars).hint("shuffle_hash")
+    return lookup_join(rows, repeats, ["key"], "left")
 
 
 def _remainder() -> Column:
