@@ -58,7 +58,9 @@ def delete_repeated_lines(
     return unwrap_rows(rows, text=_remainder(), removed_lines=F.coalesce("lines", F.array()))
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200
+) -> DataFrame:
     """Like `delete_repeated_lines`, but adds no column and drops rows that lose their last word."""
     rows = _with_repeats(documents, min_lines, min_chars).withColumn("text", _remainder())
     left = rows.where(F.col("lines").isNull() | F.col("text").rlike(WORD))
@@ -121,7 +123,7 @@ def _fingerprints(lines: Column, min_lines: int, min_chars: int) -> Column:
 
 
 def _extensions(min_lines: int, min_chars: int) -> Column:
-    """(`run`, `lines`): hashes and numbers of each run of up to `min_lines` around a fingerprint."""
+    """(`run`, `lines`): hashes and numbers of each run of up to `min_lines` at a fingerprint."""
     context, at = F.col("context"), F.col("at")
     stretches = [
         F.when(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from string import ascii_lowercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,7 +162,7 @@ def _judged(
     if references is None:
         references = learn_references(documents)
     text, lang = or_empty("row.text"), F.col("row.lang")
-    measured = _with_parts(text, lambda *parts: _measure(text, *parts, lang, references, rules))
+    measured = _with_parts(text, lambda parts: _measure(text, parts, lang, references, rules))
     found = F.col("measured")
     too_repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
     base_failed = (found.n_words < rules.min_words) | too_repetitive
@@ -172,22 +173,32 @@ def _judged(
     )
 
 
-def _with_parts(text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """`body` of a text's words and its rare characters: all but white space and small letters."""
+class _Parts(NamedTuple):
+    """A text's words, its characters other than white space and small letters, and two counts."""
+
+    words: Column
+    rare: Column
+    n_chars: Column
+    n_blanks: Column
+
+
+def _with_parts(text: Column, body: Callable[[_Parts], Column]) -> Column:
+    """`body` of the text's parts, each computed once."""
     # A class of single ASCII characters is by far the quickest, and leaves little for the other.
     rough = F.regexp_replace(text, rf"[{ascii_lowercase} \t\n\x0B\f\r]+", "")
-    rare = F.regexp_replace(rough, _SMALL_LETTERS, "")
-    return let(words_of(text), lambda words: let(rare, lambda chars: body(words, chars)))
+
+    def with_words(words: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.concat_ws("", words))
+        rest = F.struct(F.regexp_replace(rough, _SMALL_LETTERS, ""), F.length(text), n_blanks)
+        return let(rest, lambda bound: body(_Parts(words, bound.col1, bound.col2, bound.col3)))
+
+    return let(words_of(text), with_words)
 
 
 def _measure(
-    text: Column,
-    words: Column,
-    rare: Column,
-    lang: Column,
-    references: Sequence[Reference],
-    rules: Rules,
+    text: Column, parts: _Parts, lang: Column, references: Sequence[Reference], rules: Rules
 ) -> Column:
+    words = parts.words
     every = constant([asdict(reference) for reference in references], _REFERENCES)
     own = F.filter(every, lambda reference: reference.lang.eqNullSafe(lang))
     candidates = F.when(F.size(own) > 0, own).otherwise(every)
@@ -206,13 +217,13 @@ def _measure(
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(rare, F.lit(_SYMBOL)),
+        "word_chars": parts.n_chars - parts.n_blanks,
+        "n_symbols": F.regexp_count(parts.rare, F.lit(_SYMBOL)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words, rules.repeat_window),
     }
     distances = {
-        "char_distance": let(_class_shares(text, words, rare), char_distance),
+        "char_distance": let(_class_shares(parts), char_distance),
         "word_distance": let(_tally(F.filter(words, lambda w: w.isin(common))), word_distance),
     }
     return F.struct(
@@ -221,16 +232,11 @@ def _measure(
     )
 
 
-def _class_shares(text: Column, words: Column, rare: Column) -> Column:
+def _class_shares(parts: _Parts) -> Column:
     """The character histogram of a text that isn't empty."""
-
-    def shares(length: Column, blanks: Column) -> Column:
-        rarer = [F.length(F.regexp_replace(rare, f"[^{kind}]+", "")) for kind in _RARER_CLASSES]
-        counts = [blanks, length - blanks - F.length(rare), *rarer]
-        return _with_rest(F.array(*(count / length for count in counts)))
-
-    n_blanks = F.octet_length(text) - F.octet_length(F.concat_ws("", words))
-    return let(F.length(text), lambda length: let(n_blanks, lambda blanks: shares(length, blanks)))
+    rarer = [F.length(F.regexp_replace(parts.rare, f"[^{kind}]+", "")) for kind in _RARER_CLASSES]
+    counts = [parts.n_blanks, parts.n_chars - parts.n_blanks - F.length(parts.rare), *rarer]
+    return _with_rest(F.array(*(count / parts.n_chars for count in counts)))
 
 
 def _word_distance(counts: Column, n_words: Column, reference: Column) -> Column:
@@ -279,16 +285,15 @@ def _repeated_words(words: Column, width: int) -> Column:
 
 
 def _window_hashes(words: Column, width: int) -> Column:
-    """A hash per window of `width` words, made of those of its two halves, which may overlap."""
-    if width == 1:
-        return F.transform(words, lambda word: F.xxhash64(word))
+    """A hash per window of `width` words, made of the hashes of those words."""
 
-    def of_halves(halves: Column) -> Column:
-        n_windows = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        firsts, seconds = (F.slice(halves, start, n_windows) for start in (1, 1 + width // 2))
-        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    def of_windows(hashes: Column) -> Column:
+        return F.transform(
+            places(F.size(hashes) - width + 1),
+            lambda start: F.xxhash64(*(hashes[start + step] for step in range(width))),
+        )
 
-    return let(_window_hashes(words, width - width // 2), of_halves)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), of_windows)
 
 
 def _total(values: Column) -> Column:
@@ -307,8 +312,8 @@ def _features(documents: DataFrame) -> DataFrame:
     def spelt(share: Column, kind: Column) -> Column:
         return F.format_string(" %d %d", kind, F.round(share * _SHARE_STEPS).cast("int"))
 
-    def both(words: Column, rare: Column) -> Column:
-        return F.concat(words, F.transform(_class_shares(text, words, rare), spelt))
+    def both(parts: _Parts) -> Column:
+        return F.concat(parts.words, F.transform(_class_shares(parts), spelt))
 
     texts = documents.select(F.col("lang").cast("string"), "text").where(text.rlike(WORD))
     listed = with_once(texts, "all", _with_parts(text, both))
