@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from aislewise.models import naive_bayes
 from aislewise.plans import predictions
 from aislewise.plans.audiences_sql import BROWSERS, LATER_BUYERS
 from aislewise.plans.catalog_sql import CURRENT_PRODUCTS
@@ -50,6 +51,13 @@ def test_only_training_rows_teach(spark, tmp_path, trained_before, expected):
     assert [row[-1] for row in tuples(result)] == expected
 
 
+def test_a_rare_label_keeps_the_evidence_of_a_word_that_it_shares(spark):
+    rows = [(["leche"], "Dairy", 1000.0), (["leche", "solar"], "Sun care", 1.0)]
+    model = naive_bayes.fit(spark.createDataFrame(rows, ["features", "label", "weight"]))
+    gains = {row.label: row.gain for row in model.where("feature = 'leche'").collect()}
+    assert gains.keys() == {"Dairy", "Sun care"} and gains["Sun care"] > 1
+
+
 def test_every_term_gets_a_trained_vertical(spark, data_dir):
     result = predictions.search_vertical_classifier(spark, data_dir)
     is_training = "vertical IS NOT NULL AND month(search_date) = 9"
