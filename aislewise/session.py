@@ -17,6 +17,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the call site of every column takes longer than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch or a training pass repeats more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
