@@ -32,6 +32,10 @@ from aislewise.sources.tables import StoredTable
 # A word is split once it would fill more than this share of a shard.
 _SPLIT_SHARE = 1 / 8
 
+# The split words go to every task, so there are never more than this: 50 MB. Beyond some 250
+# billion tokens that makes the fullest shards larger; every n-gram is kept all the same.
+MAX_SPLIT_WORDS = 2_000_000
+
 # A task looks up about this many bytes of first words at a time.
 _LOOKUP_BYTES = 4 << 20
 
@@ -94,7 +98,8 @@ def train_ngram_model(
         counted = texts.mapInArrow(_count_words, "word long, count long")
         words = work.keep(counted.groupBy("word").agg(F.sum("count").alias("count")))
         n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        split = _split_words(words, max(int(shard_tokens * _SPLIT_SHARE), 1))
+        part_tokens = max(int(shard_tokens * _SPLIT_SHARE), n_tokens // MAX_SPLIT_WORDS + 1)
+        split = _split_words(words, part_tokens)
         layout = Layout(len(discounts) + 1, n_tokens // shard_tokens + 1, split)
         work.drop(words)
 
@@ -145,7 +150,6 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _split_words(words: DataFrame, part_tokens: int) -> SplitWords:
-    """There are at most 1 / `_SPLIT_SHARE` of them per shard."""
     found = words.where(F.col("count") > part_tokens).toArrow().sort_by("word")
     counts = found["count"].to_numpy()
     return SplitWords(found["word"].to_numpy().view(np.uint64), counts, counts // part_tokens + 1)
