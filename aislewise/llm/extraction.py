@@ -44,7 +44,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select(_host().alias("host"), or_empty("html").alias("html")).where("host != ''")
     wrappers = hosted.mapInArrow(_align_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_PARTS))], ["host"]):
+    for keys in (["host", F.spark_partition_id() % _MERGE_PARTS], ["host"]):
         by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = by_host.mapInArrow(_align_wrappers, _WRAPPERS)
     return materialize(wrappers.where(F.col("wrapper").isNotNull()), "wrappers")
