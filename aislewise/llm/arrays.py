@@ -30,6 +30,8 @@ def text_blocks(batches: Batches, column: str = "text", limit: int = BLOCK_BYTES
         even_size = total // (total // limit + 1) + 1
         for start, end in runs(ends // even_size):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise hold on to a block's working memory, where NumPy can't reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ A document first fills whole sequences of its own, and what remains of it waits
 further sequence starts with the longest piece that waits. A subset sum over the other lengths, kept
 as the bits of one integer, then finds the multiset that fills it best (Gupta and Ho, 1999).
 
-A pool of some thousand pieces already packs almost perfectly, so every task packs its own rows:
+A pool of a thousand pieces already packs almost perfectly, so every task packs its own rows:
 nothing is shuffled, and a task holds one block of texts at a time.
 """
 
@@ -28,6 +28,9 @@ from aislewise.functions.matrices import Batches
 from aislewise.llm.arrays import bounds_of, text_blocks, to_binary
 from aislewise.llm.token_ids import Encoder
 
+# The pool is filled from this much text at a time, which is about a thousand documents.
+_POOL_BYTES = 3 << 20
+
 _ID_TYPE = np.dtype("<u4")
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
@@ -161,7 +164,7 @@ class _Packer:
     def pack(self, batches: Batches) -> Batches:
         pool = Pool(self.capacity, self.max_slack)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=_POOL_BYTES):
             ids, bounds = self._encoder().encode(block["text"])
             ended = np.insert(ids.astype(_ID_TYPE, copy=False), bounds[1:], self.end_id)
             documents = np.split(ended, bounds[1:-1] + np.arange(1, len(block)))
