@@ -62,7 +62,8 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     values = np.ascontiguousarray(values)
     row_bytes = values.nbytes // max(len(values), 1)
     offsets = pa.array(np.asarray(bounds) * row_bytes, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
