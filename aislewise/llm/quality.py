@@ -41,6 +41,9 @@ _RARER_CLASSES = (
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _SYMBOL = r"[#*$%&|<>]"
 
+# The words that prose of any subject has in common are short.
+MAX_COMMON_WORD_CHARS = 6
+
 # Class shares are rounded to so many steps, so that their medians can be read off counts.
 _SHARE_STEPS = 1000
 
@@ -96,8 +99,8 @@ def learn_references(documents: DataFrame, n_common_words: int = 20) -> list[Ref
     """One reference per value of `lang`, null included, from all texts that have a word.
 
     Class shares are medians over documents, so junk does not shift them unless it is the majority.
-    Common words are the most frequent that consist of small or caseless letters, ties going by code
-    point. An empty table gives no references.
+    Common words are the most frequent short ones that consist of small or caseless letters, ties
+    going by code point. An empty table gives no references.
     """
     with Workspace("references") as work:
         counts = work.keep(_features(documents).groupBy("lang", "feature").count())
@@ -120,7 +123,7 @@ def learn_references(documents: DataFrame, n_common_words: int = 20) -> list[Ref
 def judge_quality(
     documents: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()
 ) -> DataFrame:
-    """Add measurements and the verdict `kept` to (`text`, `lang`), replacing columns so named.
+    """Add measurements and the decision `kept` to (`text`, `lang`), replacing columns so named.
 
     - `n_words`, `word_chars`, `n_symbols`: words, their code points, and characters of `#*$%&|<>`.
     - `n_dup_lines`: lines with a word that equal an earlier line.
@@ -306,8 +309,11 @@ def _with_rest(shares: Column) -> Column:
 
 
 def _features(documents: DataFrame) -> DataFrame:
-    """Each word of each text, and each class share as " class steps", so one pass counts both."""
-    text = F.col("text")
+    """Each word of each text, and each class share as " class steps", so one pass counts both.
+
+    Words too long to be common are all counted as one, the empty word.
+    """
+    text, feature = F.col("text"), F.col("feature")
 
     def spelt(share: Column, kind: Column) -> Column:
         return F.format_string(" %d %d", kind, F.round(share * _SHARE_STEPS).cast("int"))
@@ -317,7 +323,10 @@ def _features(documents: DataFrame) -> DataFrame:
 
     texts = documents.select(F.col("lang").cast("string"), "text").where(text.rlike(WORD))
     listed = with_once(texts, "all", _with_parts(text, both))
-    return listed.select("lang", F.explode("all").alias("feature"))
+    is_apart = (F.length(feature) <= MAX_COMMON_WORD_CHARS) | feature.startswith(" ")
+    return listed.select("lang", F.explode("all").alias("feature")).withColumn(
+        "feature", F.when(is_apart, feature).otherwise("")
+    )
 
 
 def _medians(counts: DataFrame) -> DataFrame:
