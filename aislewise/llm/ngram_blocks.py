@@ -37,7 +37,7 @@ class Layout:
 class BlockGrams:
     """The distinct n-grams that begin at the tokens of some texts, ordered by shard.
 
-    `of_token` is the number of the n-gram at each token, and `counts` says how often each occurs.
+    `counts` says how often each occurs.
     """
 
     def __init__(self, texts: pa.Array, layout: Layout) -> None:
@@ -64,10 +64,15 @@ class BlockGrams:
         self._shards = shards[by_shard]
         self._words = [hashes[heads[by_shard]], *(fingerprints[c[examples]] for c in columns[1:])]
         self.counts = counts[by_shard].astype(np.int32)
-        numbers = np.empty(len(starts), np.int32)
-        numbers[by_shard] = np.arange(len(starts))
-        self.of_token = np.empty(len(keys), np.int32)
-        self.of_token[by_key] = numbers.repeat(counts)
+        self._by_key, self._key_starts, self._by_shard = by_key, starts, by_shard
+
+    def of_tokens(self) -> np.ndarray:
+        """The number of the n-gram at each token."""
+        numbers = np.empty(len(self._by_shard), np.int32)
+        numbers[self._by_shard] = np.arange(len(numbers))
+        of_token = np.empty(len(self._by_key), np.int32)
+        of_token[self._by_key] = numbers.repeat(np.diff(self._key_starts, append=len(of_token)))
+        return of_token
 
     def cells(self, **beside: np.ndarray) -> dict[str, pa.Array]:
         """A row per shard: its n-grams, the first one's number, and values `beside`."""

@@ -224,7 +224,7 @@ class _Scorer:
                 shard=[-1 - number],
                 doc_ids=[block["doc_id"].to_pylist()],
                 n_tokens=[grams.n_tokens.astype(np.int64).tobytes()],
-                of_token=[grams.of_token.tobytes()],
+                of_token=[grams.of_tokens().tobytes()],
             )
 
     def _answer(self, batches: Batches) -> Batches:

@@ -87,10 +87,10 @@ class NgramTrie:
 
     def __init__(self, image: mmap.mmap | bytes) -> None:
         heads, totals, vocabulary, *rest = _parts(image)
-        self._heads = np.frombuffer(heads, "<u8")
+        self._heads = _SortedHashes(np.frombuffer(heads, "<u8"))
         self._totals = EliasFano(totals)
-        fingerprints = EliasFano(vocabulary)
-        self._vocabulary = fingerprints[np.arange(len(fingerprints))].astype(np.uint32)
+        coded = EliasFano(vocabulary)
+        self._vocabulary = _SortedHashes(coded[np.arange(len(coded))].astype(np.uint32))
         self._levels = [_Level(*parts) for parts in batched(rest, 4)]
 
     @classmethod
@@ -108,29 +108,53 @@ class NgramTrie:
 
     def fan_outs(self, words: np.ndarray) -> np.ndarray:
         """How many different successors each word has in this shard."""
-        nodes = find(words, self._heads)
+        nodes = self._heads.find(words)
         return np.where(nodes >= 0, _gaps(self._levels[0].pointers, np.maximum(nodes, 0)), 0)
 
     def look_up(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The count of each n-gram's first word, and two codes for each of its further words.
 
         The codes are those of the context's back-off weight and of the word's own probability
-        there. Neighbouring n-grams with the same beginning share that part of the search.
+        there. Each level is searched once per distinct question and in its own order, which keeps
+        the search in the processor's cache.
         """
-        starts = run_starts(grams[0])
-        repeats = np.diff(starts, append=len(grams[0]))
-        nodes = find(grams[0][starts], self._heads)
-        counts = np.where(nodes >= 0, _gaps(self._totals, np.maximum(nodes, 0)), 0).repeat(repeats)
-        nodes = nodes.repeat(repeats)
-        codes = np.empty((len(nodes), len(self._levels), 2), np.uint8)
+        heads, of_gram = _distinct(grams[0])
+        nodes = self._heads.find(heads)
+        counts = np.zeros(len(nodes), np.int64)
+        counts[nodes >= 0] = _gaps(self._totals, nodes[nodes >= 0])
+        counts = counts[of_gram]
+        codes = np.empty((len(of_gram), len(self._levels), 2), np.uint8)
         for depth, (level, column) in enumerate(zip(self._levels, grams[1:])):
-            starts = run_starts(nodes << 32 | column)
-            repeats = np.diff(starts, append=len(nodes))
-            nodes, found = level.descend(nodes[starts], find(column[starts], self._vocabulary))
-            nodes, codes[:, depth] = nodes.repeat(repeats), found.repeat(repeats, axis=0)
+            pairs, of_gram = _distinct(nodes[of_gram] << 32 | column)
+            words = self._vocabulary.find(pairs.astype(np.uint32))
+            nodes, found = level.descend(pairs >> 32, words)
+            codes[:, depth] = found.take(of_gram, axis=0)
         return counts, codes
 
 
+class _SortedHashes:
+    """Distinct hashes in order. They are spread evenly, so their top bits tell where to look."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        n_bits = len(hashes).bit_length() + 1
+        self._shift = 8 * hashes.itemsize - n_bits
+        self._starts = bounds_of(np.bincount(self._top(hashes), minlength=1 << n_bits))
+        self._hashes = np.append(hashes, hashes.dtype.type(np.iinfo(hashes.dtype).max))
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or -1."""
+        places = self._starts[self._top(values)]
+        behind = np.flatnonzero(self._hashes[places] < values)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes[places[behind]] < values[behind]]
+        is_there = (self._hashes[places] == values) & (places < len(self._hashes) - 1)
+        return np.where(is_there, places, -1)
+
+    def _top(self, values: np.ndarray) -> np.ndarray:
+        return (values >> self._shift).astype(np.intp)
+
+
 class _Level:
     def __init__(
         self, pointers: memoryview, successors: memoryview, backoffs: memoryview, own: memoryview
@@ -162,6 +186,13 @@ def _gaps(values: EliasFano, places: np.ndarray) -> np.ndarray:
     return values[places + 1] - values[places]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_numbered`, and quicker where equal values mostly lie side by side."""
+    starts = run_starts(values)
+    distinct, places = np.unique(values[starts], return_inverse=True)
+    return distinct, places.repeat(np.diff(starts, append=len(values)))
+
+
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the place of each value among them."""
     coded = pa.array(values).dictionary_encode()
