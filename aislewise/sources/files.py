@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asked for by its full name, the class costs one call to the JVM instead of five.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

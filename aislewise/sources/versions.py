@@ -74,6 +74,7 @@ class Versions:
             write, _, partition = name.partition("/")
             if own := _OWN_FOLDERS.get(self.folder(write)):
                 own.remove(partition)
+                _OWN_FOLDERS.pop(self.folder(name), None)
 
     def _record_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
