@@ -8,10 +8,9 @@ Everything is a column expression, and judging documents needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from string import ascii_lowercase
-from typing import NamedTuple
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,21 +29,19 @@ from aislewise.llm.columns import (
 from aislewise.llm.tables import collect_at_most
 from aislewise.sources.scratch import Workspace
 
-# The classes of the character histogram after white space and small or caseless letters: capitals,
-# digits, calm punctuation and emphatic punctuation. What remains is a symbol.
-_RARER_CLASSES = (
-    r"\p{Lu}\p{Lt}",
-    r"\p{N}",
-    r".,;:'\"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}…、。，",
-    r"!?¡¿！？",
-)
-_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The classes of the character histogram are white space, these, and symbols for all the rest.
+_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_CAPITALS = r"\p{Lu}\p{Lt}"
+_DIGITS = r"\p{N}"
+_CALM_PUNCTUATION = r".,;:'\"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}…、。，"
+_EMPHATIC_PUNCTUATION = r"!?¡¿！？"
+
 _SYMBOL = r"[#*$%&|<>]"
 
 # The words that prose of any subject has in common are short.
 MAX_COMMON_WORD_CHARS = 6
 
-# Class shares are rounded to so many steps, so that their medians can be read off counts.
+# Class shares are rounded to so many steps, which bounds the state of their medians.
 _SHARE_STEPS = 1000
 
 # The references travel inside the plan, one per language.
@@ -102,11 +99,10 @@ def learn_references(documents: DataFrame, n_common_words: int = 20) -> list[Ref
     Common words are the most frequent short ones that consist of small or caseless letters, ties
     going by code point. An empty table gives no references.
     """
+    texts = documents.where(F.col("text").rlike(WORD)).select(F.col("lang").cast("string"), "text")
+    medians = collect_at_most(_median_class_shares(texts), MAX_LANGUAGES, "languages")
     with Workspace("references") as work:
-        counts = work.keep(_features(documents).groupBy("lang", "feature").count())
-        is_share = F.col("feature").startswith(" ")
-        words = counts.where(~is_share).withColumnRenamed("feature", "word")
-        medians = collect_at_most(_medians(counts.where(is_share)), MAX_LANGUAGES, "languages")
+        words = work.keep(_word_counts(texts))
         totals = dict(words.groupBy("lang").agg(F.sum("count")).collect())
         common = dict(_common_words(words, n_common_words).collect())
     return [
@@ -165,7 +161,10 @@ def _judged(
     if references is None:
         references = learn_references(documents)
     text, lang = or_empty("row.text"), F.col("row.lang")
-    measured = _with_parts(text, lambda parts: _measure(text, parts, lang, references, rules))
+    measured = let(
+        F.struct(words_of(text).alias("words"), _rare_characters(text).alias("rare")),
+        lambda parts: _measure(text, parts.words, parts.rare, lang, references, rules),
+    )
     found = F.col("measured")
     too_repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
     base_failed = (found.n_words < rules.min_words) | too_repetitive
@@ -176,32 +175,14 @@ def _judged(
     )
 
 
-class _Parts(NamedTuple):
-    """A text's words, its characters other than white space and small letters, and two counts."""
-
-    words: Column
-    rare: Column
-    n_chars: Column
-    n_blanks: Column
-
-
-def _with_parts(text: Column, body: Callable[[_Parts], Column]) -> Column:
-    """`body` of the text's parts, each computed once."""
-    # A class of single ASCII characters is by far the quickest, and leaves little for the other.
-    rough = F.regexp_replace(text, rf"[{ascii_lowercase} \t\n\x0B\f\r]+", "")
-
-    def with_words(words: Column) -> Column:
-        n_blanks = F.octet_length(text) - F.octet_length(F.concat_ws("", words))
-        rest = F.struct(F.regexp_replace(rough, _SMALL_LETTERS, ""), F.length(text), n_blanks)
-        return let(rest, lambda bound: body(_Parts(words, bound.col1, bound.col2, bound.col3)))
-
-    return let(words_of(text), with_words)
-
-
 def _measure(
-    text: Column, parts: _Parts, lang: Column, references: Sequence[Reference], rules: Rules
+    text: Column,
+    words: Column,
+    rare: Column,
+    lang: Column,
+    references: Sequence[Reference],
+    rules: Rules,
 ) -> Column:
-    words = parts.words
     every = constant([asdict(reference) for reference in references], _REFERENCES)
     own = F.filter(every, lambda reference: reference.lang.eqNullSafe(lang))
     candidates = F.when(F.size(own) > 0, own).otherwise(every)
@@ -220,13 +201,13 @@ def _measure(
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": parts.n_chars - parts.n_blanks,
-        "n_symbols": F.regexp_count(parts.rare, F.lit(_SYMBOL)),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(rare, F.lit(_SYMBOL)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words, rules.repeat_window),
     }
     distances = {
-        "char_distance": let(_class_shares(parts), char_distance),
+        "char_distance": let(_class_shares(text, rare), char_distance),
         "word_distance": let(_tally(F.filter(words, lambda w: w.isin(common))), word_distance),
     }
     return F.struct(
@@ -235,11 +216,41 @@ def _measure(
     )
 
 
-def _class_shares(parts: _Parts) -> Column:
+def _without(text: Column, members: str) -> Column:
+    return F.regexp_replace(text, f"[{members}]+", "")
+
+
+def _count(text: Column, members: str) -> Column:
+    return F.length(_without(text, f"^{members}"))
+
+
+def _rare_characters(text: Column) -> Column:
+    """All but blanks and small letters, which is little of prose."""
+    # A class that lists ASCII characters is by far the quickest, so it always goes first.
+    return _without(_without(text, f"{ascii_lowercase} "), _SMALL_LETTERS)
+
+
+def _class_shares(text: Column, rare: Column) -> Column:
     """The character histogram of a text that isn't empty."""
-    rarer = [F.length(F.regexp_replace(parts.rare, f"[^{kind}]+", "")) for kind in _RARER_CLASSES]
-    counts = [parts.n_blanks, parts.n_chars - parts.n_blanks - F.length(parts.rare), *rarer]
-    return _with_rest(F.array(*(count / parts.n_chars for count in counts)))
+    unstopped = F.replace(F.replace(rare, F.lit(".")), F.lit(","))
+
+    def shares(known: Column) -> Column:
+        counts = [
+            known.n_blanks + _count(known.rest, r"\s"),
+            known.n_chars - known.n_blanks - F.length(rare),
+            F.length(unstopped) - F.length(known.rest) + _count(known.rest, _CAPITALS),
+            _count(known.rest, _DIGITS),
+            F.length(rare) - F.length(unstopped) + _count(known.rest, _CALM_PUNCTUATION),
+            _count(known.rest, _EMPHATIC_PUNCTUATION),
+        ]
+        return F.array(*(count / known.n_chars for count in counts))
+
+    computed_once = F.struct(
+        F.length(text).alias("n_chars"),
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))).alias("n_blanks"),
+        _without(unstopped, ascii_uppercase).alias("rest"),
+    )
+    return _with_rest(let(computed_once, shares))
 
 
 def _word_distance(counts: Column, n_words: Column, reference: Column) -> Column:
@@ -308,40 +319,29 @@ def _with_rest(shares: Column) -> Column:
     return let(shares, lambda some: F.array_append(some, F.greatest(1 - _total(some), F.lit(0.0))))
 
 
-def _features(documents: DataFrame) -> DataFrame:
-    """Each word of each text, and each class share as " class steps", so one pass counts both.
-
-    Words too long to be common are all counted as one, the empty word.
-    """
-    text, feature = F.col("text"), F.col("feature")
-
-    def spelt(share: Column, kind: Column) -> Column:
-        return F.format_string(" %d %d", kind, F.round(share * _SHARE_STEPS).cast("int"))
-
-    def both(parts: _Parts) -> Column:
-        return F.concat(parts.words, F.transform(_class_shares(parts), spelt))
-
-    texts = documents.select(F.col("lang").cast("string"), "text").where(text.rlike(WORD))
-    listed = with_once(texts, "all", _with_parts(text, both))
-    is_apart = (F.length(feature) <= MAX_COMMON_WORD_CHARS) | feature.startswith(" ")
-    return listed.select("lang", F.explode("all").alias("feature")).withColumn(
-        "feature", F.when(is_apart, feature).otherwise("")
+def _median_class_shares(texts: DataFrame) -> DataFrame:
+    text = F.col("text")
+    shares = let(_rare_characters(text), lambda rare: _class_shares(text, rare))
+    return (
+        texts.select("lang", F.posexplode(shares).alias("kind", "share"))
+        .groupBy("lang", "kind")
+        .agg(F.median(F.rint(F.col("share") * _SHARE_STEPS)).alias("steps"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("kind", "steps"))).steps)
     )
 
 
-def _medians(counts: DataFrame) -> DataFrame:
-    kind, steps = (F.split("feature", " ")[place].cast("int") for place in (1, 2))
-    medians = counts.groupBy("lang", kind.alias("kind")).agg(
-        F.percentile(steps, 0.5, F.col("count")).alias("steps")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("kind", "steps")))
-    return medians.groupBy("lang").agg(in_order.steps)
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Words too long to be common are all counted as one, the empty word."""
+    word = F.when(F.length("word") <= MAX_COMMON_WORD_CHARS, F.col("word")).otherwise("")
+    words = texts.select("lang", F.explode(words_of("text")).alias("word"))
+    return words.groupBy("lang", word.alias("word")).count()
 
 
 def _common_words(counts: DataFrame, n_words: int) -> DataFrame:
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
-        counts.where(F.col("word").rlike(rf"\A{_SMALL_LETTERS}\z"))
+        counts.where(F.col("word").rlike(rf"\A[{_SMALL_LETTERS}]+\z"))
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= n_words)
         .groupBy("lang")
