@@ -4,6 +4,9 @@ The documents of each source are put in a hash-random order, and the mix takes w
 order until the source's budget is spent, starting over for a further epoch if need be. The order
 is cut into key ranges of similar size, so a large source simply has more of them: running totals
 are taken inside each range and offset by the totals of the ranges before it.
+
+Only keys and word counts are sorted. They tell at which key each source's budget ends, and the
+texts are then held against that cut where they lie, so the corpus itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -15,9 +18,9 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.llm.columns import count_words, places, unwrap_rows, wrap_rows
+from aislewise.llm.columns import WORD, count_words, places, unwrap_rows, wrap_rows
 from aislewise.llm.tables import collect_at_most
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import Workspace, materialize
 
 Source = str | None
 Weights = Mapping[Source, float] | Sequence[float]
@@ -67,14 +70,14 @@ def plan_mix(
 
     The new columns are `size` (words), `source_size`, `target` (see `share_budget`) and `taken`
     (repeats counted); they replace columns of those names. A source's `taken` adds up to its target
-    rounded to a whole word, and does not depend on the partitioning.
+    rounded to a whole word. No row's share depends on the partitioning.
 
     A null or blank text has size 0, and null is a source like any other. Every row counts, repeated
     or without an id; rows with equal id, text and source are interchangeable. No rows give no rows.
     """
     plan = _plan(wrap_rows(documents), weights, total_share, max_epochs, seed)
-    results = ("size", "source_size", "target", "taken")
-    return unwrap_rows(plan, **{name: F.col(name) for name in results})
+    results = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return unwrap_rows(plan, **results, taken=F.col("copies") * F.col("size") + F.col("part"))
 
 
 def mix_sources(
@@ -90,66 +93,121 @@ def mix_sources(
     one copy per source in which the budget ends has its text cut after the last word taken.
     """
     plan = _plan(wrap_rows(documents), weights, total_share, max_epochs, seed)
-    n_copies = F.ceil(F.try_divide("taken", "size")).cast("int")
-    copies = plan.withColumn("epoch", F.explode(places(n_copies)))
-    left, text = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row.text")
+    text, n_epochs = F.col("row.text"), F.col("copies") + (F.col("part") > 0).cast("long")
+    epochs = plan.where(text.rlike(WORD)).withColumn("epoch", F.explode(places(n_epochs)))
+    is_whole = F.col("epoch") < F.col("copies")
     return unwrap_rows(
-        copies, text=F.when(left >= F.col("size"), text).otherwise(_first_words(text, left))
+        epochs, text=F.when(is_whole, text).otherwise(_first_words(text, F.col("part")))
     )
 
 
 def _plan(
     rows: DataFrame, weights: Weights, total_share: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    ranged = _with_ranges(rows, seed).withColumn("size", count_words("row.text"))
-    totals = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    ranges = _with_budgets(materialize(totals, "mix"), weights, total_share, max_epochs)
-    in_order = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("words_before") + F.sum("size").over(in_order) - F.col("size")
-    in_last_epoch = F.least(F.greatest(F.col("rest") - before, F.lit(0)), F.col("size"))
-    return (
-        ranged.drop("source")
-        .join(ranges, "range")
-        .withColumn("taken", F.col("epochs") * F.col("size") + in_last_epoch)
+    """Add the whole `copies` that the mix takes of each row, and the words of a further `part`."""
+    keyed = rows.select(
+        "row",
+        F.col("row.source").cast("string").alias("source"),
+        _random_key(F.lit(seed), F.col("row.doc_id"), F.col("row.text")).alias("key"),
+        count_words("row.text").alias("size"),
     )
-
-
-def _with_ranges(rows: DataFrame, seed: int) -> DataFrame:
-    """Add `source`, the random `key`, and `range`, which rises with the key within a source."""
-    spark, name = rows.sparkSession, F.col("row.source").cast("string")
-    counts = collect_at_most(rows.groupBy(name).count(), MAX_SOURCES, "sources")
+    with Workspace("mix") as work:
+        sizes = work.keep(
+            keyed.groupBy("source", "key").agg(
+                F.sum("size").alias("size"), F.count("*").alias("n_rows")
+            )
+        )
+        cuts = work.result(_with_cuts(_budgets(sizes, weights, total_share, max_epochs), sizes))
+    placed = _join_sources(keyed, cuts)
+    on_cut = F.col("key").eqNullSafe(F.col("cut"))
+    plan = _with_shares(placed, F.col("key") < F.col("cut"), F.when(on_cut, F.col("words_left")))
+    if cuts.where("is_shared").isEmpty():
+        return plan
+    is_tied = on_cut & F.col("is_shared")
+    return plan.where(~is_tied).unionByName(_plan_ties(placed.where(is_tied)))
+
+
+def _plan_ties(rows: DataFrame) -> DataFrame:
+    """Share `words_left` among rows with the cut's key. New keys spread them, however many."""
+    keyed = materialize(rows.withColumn("key", _random_key(F.monotonically_increasing_id())), "mix")
+    left, size = F.col("words_left") - F.col("words_before"), F.col("size")
+    part = F.when(left.between(0, size - 1), left)
+    return _with_shares(_with_words_before(keyed), left >= size, part).drop("words_before")
+
+
+def _with_shares(rows: DataFrame, in_last_epoch: Column, part: Column) -> DataFrame:
+    copies = F.col("epochs") + F.when(in_last_epoch, 1).otherwise(0)
+    return rows.withColumns({"copies": copies, "part": F.coalesce(part, F.lit(0))})
+
+
+def _random_key(*values: Column) -> Column:
+    """A hash of 63 bits. Being never negative, it sorts as the ranges do."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 1)
+
+
+def _budgets(
+    sizes: DataFrame, weights: Weights, total_share: float, max_epochs: float
+) -> DataFrame:
+    """Per source, its key ranges and its budget as whole `epochs` and a `rest` of words."""
+    spark = sizes.sparkSession
+    totals = sizes.groupBy("source").agg(F.sum("size"), F.sum("n_rows"))
+    sources = collect_at_most(totals, MAX_SOURCES, "sources")
+    words = {name: size for name, size, _ in sources}
+    targets = share_budget(words, weights, total_share, max_epochs)
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_range = min(sum(count for _, count in counts) // (2 * n_partitions) + 1, ROWS_PER_RANGE)
-    n_ranges = [count // per_range + 1 for _, count in counts]
-    layout = spark.createDataFrame(
-        list(zip((source for source, _ in counts), accumulate(n_ranges, initial=0), n_ranges)),
-        "source string, first_range long, n_ranges long",
-    )
-    # The keys are uniform, so equal ranges need no sampling.
-    fraction = F.shiftrightunsigned("key", 32) * F.col("n_ranges")
-    return (
-        rows.join(F.broadcast(layout), name.eqNullSafe(F.col("source")))
-        .withColumn("key", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
-        .withColumn("range", F.col("first_range") + F.shiftright(fraction, 32))
-        .select("row", "source", "key", "range")
+    per_range = min(sum(n for _, _, n in sources) // (2 * n_partitions) + 1, ROWS_PER_RANGE)
+    n_ranges = [n // per_range + 1 for _, _, n in sources]
+    ranges = zip(accumulate(n_ranges, initial=0), n_ranges)
+    return spark.createDataFrame(
+        [
+            (name, size, float(targets[name]), *divmod(round(targets[name]), max(size, 1)), *own)
+            for (name, size), own in zip(words.items(), ranges)
+        ],
+        "source string, source_size long, target double, epochs long, rest long, "
+        "first_range long, n_ranges long",
     )
 
 
-def _with_budgets(
-    totals: DataFrame, weights: Weights, total_share: float, max_epochs: float
-) -> DataFrame:
-    """Per range, the source's words before it and its budget as whole `epochs` and a `rest`."""
-    sizes = dict(totals.groupBy("source").agg(F.sum("words")).collect())
-    budgets = totals.sparkSession.createDataFrame(
-        [
-            (name, sizes[name], float(target), *divmod(round(target), max(sizes[name], 1)))
-            for name, target in share_budget(sizes, weights, total_share, max_epochs).items()
-        ],
-        "name string, source_size long, target double, epochs long, rest long",
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    named = F.broadcast(sources.withColumnRenamed("source", "name"))
+    return rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+
+
+def _with_cuts(budgets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the `cut`: the key in which the last epoch ends, with `words_left` for its rows.
+
+    It `is_shared` if several rows have that key. A source without words has no cut.
+    """
+    left = F.col("rest") - F.col("words_before")
+    cuts = (
+        _with_words_before(_join_sources(sizes, budgets))
+        .where(left.between(0, F.col("size") - 1))
+        .select(
+            "first_range",
+            F.col("key").alias("cut"),
+            left.alias("words_left"),
+            (F.col("n_rows") > 1).alias("is_shared"),
+        )
     )
-    in_order = Window.partitionBy("source").orderBy("range")
-    return totals.withColumn("words_before", F.sum("words").over(in_order) - F.col("words")).join(
-        F.broadcast(budgets), F.col("source").eqNullSafe(F.col("name"))
+    return budgets.join(F.broadcast(cuts), "first_range", "left")
+
+
+def _with_words_before(rows: DataFrame) -> DataFrame:
+    """Add the sum of `size` over the source's rows that have a smaller key."""
+
+    def sum_before(group: str, order: str) -> Column:
+        so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("size").over(so_far) - F.col("size")
+
+    # The keys are uniform, so equal ranges need no sampling.
+    fraction = F.shiftright("key", 31) * F.col("n_ranges")
+    ranged = rows.withColumn("range", F.col("first_range") + F.shiftright(fraction, 32))
+    totals = ranged.groupBy("first_range", "range").agg(F.sum("size").alias("size"))
+    offsets = totals.select("range", sum_before("first_range", "range").alias("offset"))
+    return (
+        ranged.join(offsets, "range")
+        .withColumn("words_before", F.col("offset") + sum_before("range", "key"))
+        .drop("range", "offset")
     )
 
 

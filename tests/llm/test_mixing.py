@@ -81,6 +81,21 @@ def test_the_mixed_texts_hold_the_planned_words(spark):
     assert found == planned
 
 
+def test_texts_are_mixed_without_being_shuffled(spark):
+    mixed = mix_sources(frame(spark, ROWS[-100:]), **MIX)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan
+
+
+def test_a_budget_can_end_among_many_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 10)
+    rows = [(1, "a b c d", "en", None)] * 101 + [(2, "e f", "en", "one"), (3, " ", "en", "blank")]
+    weights = {None: 404, "one": 2, "blank": 1}
+    mixed = mix_sources(frame(spark, rows), weights, total_share=1.5, max_epochs=2)
+    texts = Counter(row.text for row in mixed.collect())
+    assert texts == {"a b c d": 151, "a b": 1, "e f": 1, "e": 1}
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(frame(spark, []), **MIX).count() == 0
 
