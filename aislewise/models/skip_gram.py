@@ -30,7 +30,7 @@ from aislewise.sources.scratch import materialize
 
 # A block holds about this many pairs and parts, and so needs at most as many vectors.
 ROWS_PER_BLOCK = 150_000
-MIN_BLOCKS = 4
+MIN_BLOCKS = 8
 
 # The model is written out this often, which bounds the work that a lost executor undoes.
 PASSES_PER_JOB = 5
@@ -220,16 +220,18 @@ def _train_block(rate: float, seed: int, work: pa.Table, model: pa.Table) -> pa.
         return sum_rows(words[chosen], values, len(distinct_words))
 
     for step in np.array_split(rng.permutation(pairs), STEPS_PER_PASS):
-        centres = per_word(parts, vectors[rows[parts]] * shares[parts, None])[words[step]]
+        centres = per_word(parts, vectors[rows[parts]] * shares[parts, None])
         contexts = rows[step]
         negatives = rows[rng.choice(pairs, NEGATIVES_PER_STEP, p=popularity / popularity.sum())]
+        own, near, far = centres[words[step]], vectors[contexts], vectors[negatives]
 
-        pull = weights[step, None] * _sigmoid(-np.vecdot(centres, vectors[contexts]))[:, None]
-        push = weights[step, None] * _sigmoid(centres @ vectors[negatives].T)
+        pull = weights[step, None] * _sigmoid(-np.vecdot(own, near))[:, None]
+        # A word's pairs all meet the same negatives, so it is pushed once, by their joint weight.
+        push = per_word(step, weights[step, None]) * _sigmoid(centres @ far.T)
         push *= NEGATIVES_PER_PAIR / NEGATIVES_PER_STEP
-        for_centres = pull * vectors[contexts] - push @ vectors[negatives]
-        move(np.append(contexts, negatives), np.vstack([pull * centres, -push.T @ centres]))
-        move(rows[parts], per_word(step, for_centres)[words[parts]])
+        for_centres = per_word(step, pull * near) - push @ far
+        move(np.append(contexts, negatives), np.vstack([pull * own, -push.T @ centres]))
+        move(rows[parts], for_centres[words[parts]])
     return (
         model.select(["block", "id"])
         .append_column("vector", to_vectors(start))
