@@ -123,7 +123,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the runs of lines that came before."""
+    """Give every document's text without the runs, boilerplate and whole texts that came before."""
     texts = delete_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return texts.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 

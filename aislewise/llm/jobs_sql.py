@@ -48,17 +48,34 @@ DEDUPLICATED_TEXTS = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), worded AS (
+    SELECT * FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), ahead AS (
     SELECT doc_id, line_no, list(line) OVER three AS texts, list(line_no) OVER three AS numbers
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    FROM worded
     WINDOW three AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later_runs AS (
     SELECT doc_id, numbers[1:n] AS numbers
     FROM ahead JOIN range(1, 4) lengths(n) ON n <= len(texts)
     WHERE n = 3 OR length(array_to_string(texts[1:n], '')) >= 200
     QUALIFY row_number() OVER (PARTITION BY texts[1:n] ORDER BY doc_id, line_no) > 1
+), originals AS (
+    SELECT doc_id, min(doc_id) OVER (PARTITION BY content) AS original
+    FROM (SELECT doc_id, list(line ORDER BY line_no) AS content FROM worded GROUP BY doc_id)
+), boilerplate AS (
+    SELECT line, count(DISTINCT original) AS n FROM worded JOIN originals USING (doc_id)
+    GROUP BY line
+    HAVING n >= 5 AND len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 3
+        OR n >= 100 AND 100 * n >= (SELECT count(DISTINCT original) FROM originals)
+), later_boilerplate AS (
+    SELECT doc_id, line_no FROM worded JOIN boilerplate USING (line)
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, line_no) > 1
 ), removed AS (
-    SELECT DISTINCT doc_id, unnest(numbers) AS line_no, true AS is_removed FROM later_runs
+    SELECT doc_id, unnest(numbers) AS line_no, true AS is_removed FROM later_runs
+    UNION
+    SELECT doc_id, line_no, true FROM later_boilerplate
+    UNION
+    SELECT doc_id, line_no, true FROM worded JOIN originals USING (doc_id) WHERE doc_id > original
 )
 SELECT doc_id,
     CASE WHEN count(line) > 0 THEN coalesce(

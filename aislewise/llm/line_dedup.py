@@ -5,6 +5,9 @@ Wilkerson and Aiken, 2003). Two copies of a run that fills a window therefore sh
 the same place. Positions whose fingerprint occurs elsewhere too are extended to both sides, and
 each extension is compared with the earliest of its kind. Longer runs are the union of overlapping
 extensions, so no pairs of positions are formed and a line shared by millions costs one row each.
+
+Boilerplate and copies of short texts fill no window. They are found by counting, over all
+documents, the different texts that each line stands in, and by grouping whole texts.
 """
 
 from __future__ import annotations
@@ -16,36 +19,50 @@ from aislewise.llm.columns import WORD, document_key, let, places, unwrap_rows,
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import Workspace
 
+# A line that stands in this many different texts is boilerplate.
+MIN_TEXTS = 5
+
+# Lines of a word or two also recur by chance, and the more often the larger the corpus is. They are
+# boilerplate only if they stand in this many different texts, and in this percentage of all.
+BRIEF_MIN_TEXTS = 100
+BRIEF_MIN_PERCENT = 1
+
+_THREE_WORDS = r"^\s*+\S++\s++\S++\s++\S"
 
-def repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+
+def repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, min_texts: int = MIN_TEXTS
+) -> DataFrame:
     """(`key`, `lines`): the numbers, from 0, of the lines that a document repeats.
 
-    A line is repeated if it lies in a run of at least `min_lines` lines, or of at least `min_chars`
-    characters, that also starts at an earlier place: in a document with a smaller `document_key`,
-    or further up in the same one. Lines end at line feeds and must be equal exactly. Lines without
-    a word are passed over: they neither count nor break a run.
+    A line is repeated if it lies in one of these, and the same also starts at an earlier place: in
+    a document with a smaller `document_key`, or further up in the same one.
+
+    - A run of at least `min_lines` lines, or of at least `min_chars` characters.
+    - A line that stands in at least `min_texts` different texts. One of a word or two must also
+      reach `BRIEF_MIN_TEXTS` and `BRIEF_MIN_PERCENT`.
+    - A whole text of any length, which is compared with whole texts.
+
+    Lines end at line feeds and must be equal exactly. Lines without a word are passed over: they
+    neither count, nor break a run, nor make two texts different.
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    found = let(_lines(F.col("text")), lambda lines: _fingerprints(lines, min_lines, min_chars))
     with Workspace("lines") as work:
-        positions = work.keep(documents.select(document_key().alias("key"), F.inline(found)))
-        shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-        matches = lookup_join(positions, shared, ["fingerprint"])
-        runs = work.keep(matches.select("key", F.inline(_extensions(min_lines, min_chars))))
-        place = F.struct("key", F.col("lines")[0].alias("line"))
-        earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"))
+        texts = documents.select(document_key().alias("key"), _lines(F.col("text")).alias("lines"))
+        texts = work.keep(texts).where(F.size("lines") > 0)
+        texts = texts.withColumn("content", F.xxhash64("lines.hash"))
         return work.result(
-            lookup_join(runs, earliest, ["run"])
-            .where(place > F.col("earliest"))
-            .select("key", F.explode("lines").alias("line"))
+            _later_runs(texts, min_lines, min_chars, work)
+            .union(_later_boilerplate(texts, min_texts, work))
+            .union(_later_short_texts(texts, min_lines, min_chars))
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
 
 
 def delete_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 200
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, min_texts: int = MIN_TEXTS
 ) -> DataFrame:
     """Every row of (`doc_id`, `text`) with its `repeated_lines` deleted from `text`.
 
@@ -54,26 +71,62 @@ def delete_repeated_lines(
     without an id come last, and rows with the same id and text all get the same result. Texts of
     any length are read whole, and no rows give no rows.
     """
-    rows = _with_repeats(documents, min_lines, min_chars)
+    rows = _with_repeats(documents, min_lines, min_chars, min_texts)
     return unwrap_rows(rows, text=_remainder(), removed_lines=F.coalesce("lines", F.array()))
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 200
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 200, min_texts: int = MIN_TEXTS
 ) -> DataFrame:
     """Like `delete_repeated_lines`, but adds no column and drops rows that lose their last word."""
-    rows = _with_repeats(documents, min_lines, min_chars).withColumn("text", _remainder())
+    rows = _with_repeats(documents, min_lines, min_chars, min_texts)
+    rows = rows.withColumn("text", _remainder())
     left = rows.where(F.col("lines").isNull() | F.col("text").rlike(WORD))
     return unwrap_rows(left, text=F.col("text"))
 
 
-def _with_repeats(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _with_repeats(documents: DataFrame, min_lines: int, min_chars: int, min_texts: int) -> DataFrame:
     rows = wrap_rows(documents).withColumn("key", document_key("row.doc_id", "row.text"))
     # The line numbers are far smaller than the texts, which stream past them without being sorted.
-    repeats = repeated_lines(documents, min_lines, min_chars).hint("shuffle_hash")
+    repeats = repeated_lines(documents, min_lines, min_chars, min_texts).hint("shuffle_hash")
     return lookup_join(rows, repeats, ["key"], "left")
 
 
+def _later_runs(texts: DataFrame, min_lines: int, min_chars: int, work: Workspace) -> DataFrame:
+    """(`key`, `line`) for the lines of each run but the earliest of its kind."""
+    found = _fingerprints(F.col("lines"), min_lines, min_chars)
+    positions = work.keep(texts.select("key", F.inline(found)))
+    shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
+    matches = lookup_join(positions, shared, ["fingerprint"])
+    runs = work.keep(matches.select("key", F.inline(_extensions(min_lines, min_chars))))
+    place = F.struct("key", F.col("lines")[0].alias("line"))
+    earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"))
+    later = lookup_join(runs, earliest, ["run"]).where(place > F.col("earliest"))
+    return later.select("key", F.explode("lines").alias("line"))
+
+
+def _later_boilerplate(texts: DataFrame, min_texts: int, work: Workspace) -> DataFrame:
+    """(`key`, `line`) for all but the earliest copy of each line that many texts share."""
+    lines = texts.select("key", "content", F.inline("lines")).withColumnRenamed("number", "line")
+    place, n_texts = F.struct("key", "line"), F.col("n_texts")
+    counted = lines.groupBy("hash", "is_brief").agg(
+        F.count_distinct("content").alias("n_texts"), F.min(place).alias("earliest")
+    )
+    n_all = texts.select("content").distinct().count()
+    beyond_chance = (n_texts >= BRIEF_MIN_TEXTS) & (100 * n_texts >= BRIEF_MIN_PERCENT * n_all)
+    common = counted.where((n_texts >= min_texts) & (~F.col("is_brief") | beyond_chance))
+    copies = lookup_join(lines, work.keep(common.select("hash", "earliest")), ["hash"])
+    return copies.where(place > F.col("earliest")).select("key", "line")
+
+
+def _later_short_texts(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """(`key`, `line`) for the lines of later copies of the texts that are too short to be a run."""
+    short = texts.where(~_is_run(F.col("lines"), min_lines, min_chars))
+    earliest = short.groupBy("content").agg(F.min("key").alias("earliest"))
+    later = lookup_join(short, earliest, ["content"]).where(F.col("key") > F.col("earliest"))
+    return later.select("key", F.explode("lines.number").alias("line"))
+
+
 def _remainder() -> Column:
     """The row's text without the lines whose numbers are in `lines`."""
 
@@ -86,10 +139,11 @@ def _remainder() -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """(`hash`, `chars`, `number`) of each line that has a word."""
+    """(`hash`, `chars`, `is_brief`, `number`) of each line that has a word."""
 
     def describe(line: Column, number: Column) -> Column:
-        fields = F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+        is_brief = (~line.rlike(_THREE_WORDS)).alias("is_brief")
+        fields = F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), is_brief
         return F.when(line.rlike(WORD), F.struct(*fields, number.alias("number")))
 
     return F.array_compact(F.transform(F.split(text, "\n"), describe))

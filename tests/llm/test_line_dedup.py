@@ -1,6 +1,7 @@
 """Winnowing deletes just the lines that looking at every run would delete."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,8 +12,17 @@ from tests.llm.corpora import assert_native, corpus_sql, frame, odd_rows, with_c
 from tests.support import assert_same_table, in_order, tuples
 
 
+def boilerplate(rows):
+    texts = {tuple(filter(words, text.split("\n"))) for _, text in rows} - {()}
+    counts = Counter(line for text in texts for line in set(text))
+    beyond_chance = max(100, len(texts) / 100)
+    return {
+        line for line, n in counts.items() if n >= (5 if len(words(line)) > 2 else beyond_chance)
+    }
+
+
 def brute_force(rows, min_lines, min_chars):
-    seen, results = set(), []
+    seen, seen_texts, common, results = set(), set(), boilerplate(rows), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         numbers, removed = [at for at, line in enumerate(lines) if words(line)], set()
@@ -21,7 +31,12 @@ def brute_force(rows, min_lines, min_chars):
                 run = tuple(lines[at] for at in numbers[start:end])
                 if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
                     removed.update(numbers[start:end])
+                if run in seen and len(run) == 1 and run[0] in common:
+                    removed.add(numbers[start])
                 seen.add(run)
+        if (whole := tuple(lines[at] for at in numbers)) in seen_texts:
+            removed.update(numbers)
+        seen_texts.add(whole)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
         results.append((doc_id, kept, sorted(removed)))
     return in_order(results)
@@ -51,6 +66,30 @@ def test_the_first_copy_stays_and_emptied_ones_go(spark):
     assert tuples(kept) == [(None, "mine"), (4, run), (4, run), (9, "\nend")]
 
 
+def removals(spark, rows):
+    found = delete_repeated_lines(frame(spark, rows[::-1])).collect()
+    return {row.doc_id: row.removed_lines for row in found if row.removed_lines}
+
+
+def test_a_short_line_of_many_texts_stays_only_at_its_first_place(spark):
+    rows = [(0, "Tell a friend\nstory 0\nTell a friend\nOh yes")]
+    rows += [(i, f"story {i}\nTell a friend\nOh yes") for i in range(1, 5)]
+    assert removals(spark, rows) == {0: [2], 1: [1], 2: [1], 3: [1], 4: [1]}
+
+
+def test_copies_of_a_short_text_go_and_count_as_one_text(spark):
+    rows = [(i, "see you soon\nbye") for i in range(6)]
+    rows += [(6, "see you soon\n\nbye"), (7, "see you soon"), (8, "bye"), (9, "bye")]
+    rows += [(10, " "), (11, " ")]
+    assert removals(spark, rows) == {i: [0, 1] for i in range(1, 6)} | {6: [0, 2], 9: [0]}
+
+
+def test_a_word_or_two_go_only_if_a_share_of_all_texts_has_them(spark):
+    endings = ["Read more"] * 110 + ["Yes."] * 109 + [""] * 10_781
+    rows = [(i, f"story {i}\n{ending}") for i, ending in enumerate(endings)]
+    assert removals(spark, rows) == {i: [1] for i in range(1, 110)}
+
+
 def test_no_rows_give_no_rows(spark):
     assert delete_repeated_lines(frame(spark, [])).collect() == []
 
