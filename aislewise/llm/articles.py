@@ -10,8 +10,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import dropwhile
 
-from aislewise.llm.markup import FURNITURE
-from aislewise.llm.wrappers import MIN_WITNESSES, TEXT, Pattern
+from aislewise.llm.markup import fold_lists
+from aislewise.llm.wrappers import FURNITURE, MIN_WITNESSES, TEXT, Pattern
 
 # Elements that can hold an article, as opposed to being a part of one.
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -94,7 +94,9 @@ class _Matcher:
             return self._match_text(part, pattern, around)
         tag, patterns = part.tag, pattern.match(part)
         if patterns is None:
-            raise Mismatch
+            if not self.wrapper.abridged:
+                raise Mismatch
+            patterns = _completed(pattern, part)
         pairs = zip(part.children, patterns)
         if part.token.endswith(FURNITURE) and not self._wraps_article(part):
             pairs = (pair for pair in pairs if in_article and pair[0].tag == "h1")
@@ -103,6 +105,11 @@ class _Matcher:
         children = [child for child in found if child]
         if not children:
             return None
+        for child in children:
+            # Weights add up over pages, so an article in a rare box would lose to any common one.
+            is_rare = child.pattern.count < MIN_WITNESSES <= pattern.count
+            if is_rare and child.part.tag in _CONTAINERS and 2 * child.part.chars > self.page.chars:
+                child.weight *= pattern.count / child.pattern.count
         weight = _total_weight(children)
         if pattern.repeated and _is_record(pattern):
             return _Match(part, pattern, children, weight * _RECORD_WEIGHT, has_records=True)
@@ -133,6 +140,18 @@ class _Matcher:
         return "main" in tags or {"h1", "article"} <= tags or is_most and {"h1", "p"} <= tags
 
 
+def _completed(pattern: Pattern, part: Pattern) -> list[Pattern]:
+    """A pattern for each child of `part`: that of its name, that of its tag, or else its own."""
+    folded = pattern if pattern.folded else pattern.copy().fold()
+    known = {child.token: child for child in folded.children}
+    strangers = [fold_lists(child.copy()) for child in part.children if child.token not in known]
+    own = Pattern(part.token, strangers).fold().children
+    # A wildcard stands for one box, so of several that fit it only the largest is taken for it.
+    for child in sorted(own, key=lambda child: -child.chars):
+        known[child.token] = known.pop(child.wildcard, child)
+    return [known[token] for token in part.tokens]
+
+
 def _total_weight(matches: list[_Match]) -> float:
     """A pattern's weight covers all that it matches, so it counts once."""
     return sum({id(match.pattern): match.weight for match in matches}.values())

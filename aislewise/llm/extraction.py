@@ -24,7 +24,7 @@ from aislewise.llm.wrappers import Pattern
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.scratch import materialize
 
-# A host whose wrapper outgrows this many tokens has no common template, and gets no wrapper.
+# A wrapper that outgrows this many tokens forgets its rarest parts, and keeps its template.
 MAX_WRAPPER_TOKENS = 4_000
 
 # Wrappers up to this size in all are broadcast; more are joined by a shuffle.
@@ -47,7 +47,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     for keys in (["host", F.spark_partition_id() % _MERGE_PARTS], ["host"]):
         by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = by_host.mapInArrow(_align_wrappers, _WRAPPERS)
-    return materialize(wrappers.where(F.col("wrapper").isNotNull()), "wrappers")
+    return materialize(wrappers, "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     `text` is the article with its headline: blocks in page order, joined by blank lines, with
     references decoded and white space made single. `wrappers` are learned from `pages` unless
     given. A page that has no wrapper, or does not fit it, is read with one inferred from itself
-    alone.
+    alone. Under an abridged wrapper, only the parts that the wrapper lacks are read that way.
 
     Null or empty markup gives an empty text, and broken or very long markup is read to its end. Of
     equally good regions the first wins. Repeated rows, null ids and null addresses get their rows,
@@ -103,20 +103,17 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), authority, 1))
 
 
-def _aligned(patterns: Iterable[Pattern | None]) -> bytes | None:
-    """One wrapper for all `patterns`, or None if one of them is None or it grows too large."""
+def _aligned(patterns: Iterable[Pattern]) -> bytes:
+    """One wrapper for all `patterns`, whose size does not grow with their number."""
     wrapper = None
     for some in batched(patterns, _ROWS_AT_ONCE):
         for pattern in some:
-            if pattern is None:
-                return None
             wrapper = wrapper.align(pattern) if wrapper else pattern
-        if sum(1 for _ in wrapper.walk()) > MAX_WRAPPER_TOKENS:
-            return None
+        wrapper.abridge(MAX_WRAPPER_TOKENS)
     return wrapper.to_bytes()
 
 
-def _by_host(patterns: Iterator[tuple[str, Pattern | None]]) -> Batches:
+def _by_host(patterns: Iterator[tuple[str, Pattern]]) -> Batches:
     groups = groupby(patterns, key=itemgetter(0))
     wrappers = ((host, _aligned(map(itemgetter(1), own))) for host, own in groups)
     for some in batched(wrappers, _ROWS_AT_ONCE):
@@ -135,7 +132,7 @@ def _align_pages(batches: Batches) -> Batches:
 
 def _align_wrappers(batches: Batches) -> Batches:
     return _by_host(
-        (host, data and Pattern.from_bytes(data))
+        (host, Pattern.from_bytes(data))
         for batch in batches
         for host, data in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist())
     )

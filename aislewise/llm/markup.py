@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from html import unescape
 from itertools import pairwise
 
-from aislewise.llm.wrappers import TEXT, Pattern
+from aislewise.llm.wrappers import FURNITURE, TEXT, Pattern
 
 # Elements that begin and end a block of text. All others run on inside a block.
 _BLOCKS = frozenset(
@@ -39,8 +39,6 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
-# The last word in the token of such an element.
-FURNITURE = " #furniture"
 
 # Elements nested deeper than this give their text to the element around them.
 MAX_DEPTH = 120

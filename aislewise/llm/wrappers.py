@@ -5,20 +5,30 @@ generalizes it (Crescenzi, Mecca and Merialdo, 2001): texts that differ become s
 come a different number of times become repeated groups, and tokens that one side lacks become
 optional. The token streams are balanced, so an expression is a tree and is aligned level by level.
 Two expressions align just as two pages do, so tasks can learn apart and merge what they found.
+
+Every token that is new makes an expression larger. Boxes whose names change from page to page are
+therefore merged under their tag, and an expression that is still too large forgets its rarest
+parts, which each page can supply for itself when it is read.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 TEXT = "#text"
+# The last word in the token of an element that announces something other than the article.
+FURNITURE = " #furniture"
 
 # A text is part of the template once it has stood unchanged beside this many different articles.
 MIN_WITNESSES = 3
 
+# A box has no fixed name once it has come under this many rare ones.
+_MIN_NAMES = 16
+
 
 @dataclass(slots=True)
 class Pattern:
@@ -27,7 +37,7 @@ class Pattern:
     The children of a `folded` pattern all have different tokens. Neighbours that are `repeated`
     form one group, which may come any number of times. `text` is None for a slot. `count`, `chars`
     and `link_chars` add up what the pattern has matched, and `witnesses` are digests of a few of
-    the articles beside which it did.
+    the articles beside which it did. An `abridged` wrapper lacks some tokens of its own pages.
     """
 
     token: str
@@ -40,12 +50,18 @@ class Pattern:
     optional: bool = False
     repeated: bool = False
     folded: bool = False
+    abridged: bool = False
 
     @property
     def tag(self) -> str:
         """The element's name, without the classes that its token has too."""
         return self.token.partition(" ")[0]
 
+    @property
+    def wildcard(self) -> str:
+        """The token that stands for this element under any name."""
+        return f"{self.tag} *{FURNITURE if self.token.endswith(FURNITURE) else ''}"
+
     @property
     def tokens(self) -> list[str]:
         """The stream of the children's tokens."""
@@ -58,6 +74,10 @@ class Pattern:
             yield (pattern := waiting.pop())
             waiting += reversed(pattern.children)
 
+    def copy(self) -> Pattern:
+        """An equal pattern that can be aligned and folded without changing this one."""
+        return replace(self, children=[child.copy() for child in self.children])
+
     def align(self, other: Pattern) -> Pattern:
         """Generalize this pattern to match what `other` matches too, using up `other`."""
         if self.text != other.text:
@@ -69,6 +89,7 @@ class Pattern:
         self.link_chars += other.link_chars
         self.optional |= other.optional
         self.repeated |= other.repeated
+        self.abridged |= other.abridged
         if self.tokens == other.tokens:
             self.folded |= other.folded
             for own, theirs in zip(self.children, other.children):
@@ -83,6 +104,24 @@ class Pattern:
             self.children, self.folded = _fold(self.children), True
         return self
 
+    def abridge(self, max_tokens: int) -> Pattern:
+        """Merge changing names, then forget optional parts, rarest first, down to `max_tokens`.
+
+        What comes on half of the pages may be template and always stays, however large it is. That
+        is at most twice the tokens of an average page.
+        """
+        for pattern in self.walk():
+            if pattern.folded:
+                self.abridged |= _merge_names(pattern)
+        least = 1
+        while 2 * least < self.count and sum(1 for _ in self.walk()) > max_tokens:
+            least = min(2 * least, (self.count + 1) // 2)
+            for pattern in self.walk():
+                kept = [c for c in pattern.children if not c.optional or c.count >= least]
+                self.abridged |= len(kept) < len(pattern.children)
+                pattern.children = kept
+        return self
+
     def match(self, page: Pattern) -> list[Pattern] | None:
         """The child that stands for each child of `page`, or None if they don't fit."""
         if not self.folded:
@@ -125,6 +164,24 @@ def _fold(children: list[Pattern]) -> list[Pattern]:
     return folded
 
 
+def _merge_names(parent: Pattern) -> bool:
+    """Merge rare children of one tag that together come about once per parent; say if any did."""
+    groups: dict[str, list[Pattern]] = defaultdict(list)
+    for child in parent.children:
+        if child.optional and child.count < MIN_WITNESSES or child.token == child.wildcard:
+            groups[child.wildcard].append(child)
+    merged: set[int] = set()
+    for wildcard, group in groups.items():
+        varies = len(group) >= _MIN_NAMES or any(child.token == wildcard for child in group)
+        if varies and round(sum(child.count for child in group) / parent.count) == 1:
+            group[0].token = wildcard
+            for child in group[1:]:
+                group[0].align(child)
+                merged.add(id(child))
+    parent.children = [child for child in parent.children if id(child) not in merged]
+    return bool(merged)
+
+
 def _resolve_mismatches(own: list[Pattern], theirs: list[Pattern]) -> list[Pattern]:
     """Merge two folded streams. Tokens that come in conflicting order end up in one group."""
     places = {child.token: place for place, child in enumerate(own)}

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import reduce
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from aislewise.llm import extraction
 from aislewise.llm.articles import article_blocks
-from aislewise.llm.extraction import extract_main_text, main_text, page_wrapper
+from aislewise.llm.extraction import extract_main_text, learn_wrappers, main_text, page_wrapper
 from aislewise.llm.jobs import page_texts
 from aislewise.llm.markup import parse_page
 from aislewise.llm.wrappers import Pattern
@@ -115,6 +116,60 @@ def test_templates_without_telling_names_and_odd_rows(spark, monkeypatch, broadc
     assert tuples(found) == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def new_name(rng):
+    return "".join(rng.choices(ascii_lowercase, k=12))
+
+
+def named_boxes(rng, n_boxes):
+    return "".join(f"<div id={new_name(rng)}>x</div>" for _ in range(n_boxes))
+
+
+@pytest.mark.parametrize("n_tasks", [1, 7])
+@pytest.mark.parametrize("growth", ["rare boxes", "renamed article", "large template"])
+def test_texts_are_the_same_below_and_above_the_bound(spark, growth, n_tasks):
+    rng = random.Random(8)
+    rows, template = [], f"<div class=t>{named_boxes(rng, 2100)}</div>"
+    for i in range(40 if growth == "large template" else 700):
+        page, text = opaque_page(rng, 1 + i % 7)
+        if growth == "rare boxes":
+            page += named_boxes(rng, 5)
+        if growth == "renamed article":
+            page = page.replace("class=c", f"class={new_name(rng)}")
+        rows += [(i, "//small.example", page, text)] * (i < 40)
+        rows += [(i, "//large.example", page + template * (growth == "large template"), text)]
+    small, large = ([row[2] for row in rows if size in row[1]] for size in ("small", "large"))
+    below, above = (len(list(wrapper_of(own).walk())) for own in (small, large))
+    assert below < extraction.MAX_WRAPPER_TOKENS < above
+
+    pages = frame(spark, rows, PAGES).repartition(n_tasks)
+    wrappers = learn_wrappers(pages)
+    found = extract_main_text(pages, wrappers)
+    assert tuples(found) == in_order((page_id, url, text) for page_id, url, _, text in rows)
+    bound = max(extraction.MAX_WRAPPER_TOKENS, 2 * len(list(parse_page(large[0]).walk())))
+    for row in wrappers.collect():
+        assert len(list(Pattern.from_bytes(row.wrapper).walk())) <= bound
+
+
+def test_forgotten_parts_of_an_article_are_still_read():
+    rng = random.Random(9)
+    pages = [opaque_page(rng, 12) for _ in range(200)]
+    pages[0] = pages[0][0].replace("<p>", "<p class=lead>", 1), pages[0][1]
+    pages[1] = pages[1][0].replace("class=c", "class=special"), pages[1][1]
+    whole = wrapper_of(page for page, _ in pages)
+    abridged = whole.copy().abridge(0)
+    assert not {"p lead", "div special"} & {part.token for part in abridged.walk()}
+    for page, text in pages:
+        assert text in main_text(page, abridged) == main_text(page, whole)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(SCRAP_PAGES, min_size=3, max_size=8))
+def test_an_abridged_wrapper_matches_every_page_that_it_was_made_of(pages):
+    wrapper = wrapper_of(pages[1:]).abridge(0).align(page_wrapper(pages[0]))
+    for page in pages:
+        assert all(block.strip() for block in article_blocks(parse_page(page), wrapper))
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
