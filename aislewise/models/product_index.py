@@ -13,6 +13,7 @@ never leaves its country. It consists of four tables:
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,9 @@ CROWDING = 3
 # Up to this many probed cells are named in the scan's filter. More are joined to the listings.
 MAX_FILTERED_CELLS = 2_000
 
+# Unless told otherwise, a lookup searches log2 of the number of cells, and at least this many.
+MIN_PROBES = 6
+
 # Near copies lie in the same cell or just across a border, so linking them needs fewer.
 N_LINK_PROBES = 3
 
@@ -49,11 +53,16 @@ _COPY_KEY = ("cell", "vector_hash")
 class IndexSettings:
     """Cells per square root of a catalog's size, and the cells that a lookup searches.
 
+    With `n_probes` at 0, the cells searched follow the number of cells, also as the index grows.
     `index_tuning_report` shows what other values would find and cost.
     """
 
     density: float = 1.0
-    n_probes: int = 6
+    n_probes: int = 0
+
+    def probes_among(self, n_cells: int) -> int:
+        """How many of a catalog's `n_cells` a lookup searches."""
+        return self.n_probes or max(MIN_PROBES, int(math.log2(n_cells or 1)))
 
 
 def embed_products(versions: DataFrame, model: WordModel) -> DataFrame:
@@ -179,8 +188,9 @@ class ProductIndex:
         Queries have a `country_id` and a `vector`, and are unique in their other columns, which
         are returned. A vector of zeros finds nothing. `n_probes` overrides the index's setting.
         """
-        routed = self._router().with_cells(queries, n_probes or self.settings.n_probes, k)
-        routed = materialize(routed, "queries")
+        router = self._router()
+        n_probes = n_probes or self.settings.probes_among(router.most_in_a_country)
+        routed = materialize(router.with_cells(queries, n_probes, k), "queries")
         within_reach = self._entries_in(routed.select(F.explode("cells").alias("cell")).distinct())
         candidates = _first_copies(within_reach, k).select("product_id", "vector", "cell")
         at_most = F.least("n_products", k * F.col("n_vectors")).alias("count")

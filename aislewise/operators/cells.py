@@ -36,6 +36,11 @@ class Centres:
     def __init__(self, table: DataFrame) -> None:
         self.table = table.select(*CENTRE_COLUMNS)
 
+    @cached_property
+    def most_in_a_country(self) -> int:
+        """The number of cells of the country that has the most."""
+        return self.table.groupBy("country_id").count().agg(F.max("count")).first()[0] or 0
+
     def with_cell(self, rows: DataFrame) -> DataFrame:
         """Add the `cell` of each row's country that is nearest to its vector; null for zeros."""
         return self.with_cells(rows, 1).withColumn("cell", F.get("cells", 0)).drop("cells")

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter, defaultdict
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -134,7 +135,9 @@ class TestStoredIndex:
         (recommended,) = [row for row in rows if row.is_recommended]
         assert recommended.pair_share == min(row.pair_share for row in rows if row.recall >= 0.95)
 
-        (in_use,) = [r for r in rows if IndexSettings(r.density, r.n_probes) == IndexSettings()]
+        usual = IndexSettings()
+        as_dense = [row for row in rows if row.density == usual.density]
+        (in_use,) = [row for row in as_dense if row.n_probes == usual.probes_among(row.n_cells)]
         placed = product_cells(spark, data_dir, store_dir=store_dir).collect()
         sizes = Counter(row.cell for row in placed)
         assert (in_use.n_cells, in_use.n_products) == (len(sizes), sizes.total())
@@ -332,6 +335,17 @@ class TestGrowth:
         monkeypatch.setattr("aislewise.models.product_index.MAX_FILTERED_CELLS", 1)
         assert tuples(fresh.similar(3, wanted).drop("cosine")) == filtered
 
+    def test_more_cells_get_more_probes(self, spark, model, tmp_path, monkeypatch):
+        products = self.products(spark, 0, 3000)
+        ProductIndex.build(str(tmp_path), products, model, IndexSettings(density=7.0))
+        stored = ProductIndex.open(str(tmp_path), model)
+        assert 256 <= stored.cells().count() < 512
+        read = Mock(wraps=stored._entries_in)
+        monkeypatch.setattr(stored, "_entries_in", read)
+        query = spark.createDataFrame([(1, "abc eda")], "country_id long, term string")
+        stored.search_texts(query, "term", 1)
+        assert read.call_args.args[0].count() == 8
+
     def test_the_settings_are_applied_and_stored(self, spark, model, tmp_path):
         chosen = IndexSettings(density=4.0, n_probes=2)
         ProductIndex.build(str(tmp_path), self.products(spark, 0, 900), model, chosen)
