@@ -24,6 +24,9 @@ from aislewise.sources.scratch import Workspace
 # A task merges about this many edges at a time.
 EDGES_AT_ONCE = 1_000_000
 
+# However few the edges are, they are dealt over this many tasks.
+MIN_TASKS = 4
+
 
 def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """(`node`, `root`) for every linked node that is not the smallest of its component.
@@ -33,9 +36,7 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     with Workspace("edges") as work:
         given = work.keep(links.toDF("node", "root"))
         # The fuller a task is, the more it merges by itself.
-        n_tasks = given.count() // edges_at_once + 1
-        if n_tasks == 1:
-            return work.result(_merged(given.coalesce(1), edges_at_once))
+        n_tasks = max(MIN_TASKS, given.count() // edges_at_once + 1)
         edges = work.keep(_merged(given.repartition(n_tasks, "root"), edges_at_once).distinct())
         work.drop(given)
         while not _are_stars(edges):

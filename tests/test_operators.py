@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.operators import components
 from aislewise.operators.components import connected_components
 from aislewise.operators.containment import unmet_terms
 from aislewise.operators.joins import asof_join, lookup_join, without_keys
@@ -129,6 +130,20 @@ def test_components_cover_long_chains_hubs_and_cycles(spark):
     assert found == in_order((n, min(group)) for group in groups for n in group if n != min(group))
 
 
+def test_a_small_graph_is_merged_by_several_tasks_too(spark, monkeypatch):
+    merged, n_tasks = components._merged, []
+
+    def counting(edges, edges_at_once):
+        n_tasks.append(edges.select(F.spark_partition_id()).distinct().count())
+        return merged(edges, edges_at_once)
+
+    monkeypatch.setattr(components, "_merged", counting)
+    chain = spark.range(200).selectExpr("id", "id + 1 AS next")
+    assert tuples(connected_components(chain)) == in_order((n, 0) for n in range(1, 201))
+    assert n_tasks[0] > 1 and len(n_tasks) > 1
+    assert connected_components(chain.limit(0)).collect() == []
+
+
 @cache
 def edits(left, right):
     if not left or not right:
