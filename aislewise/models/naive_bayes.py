@@ -7,6 +7,11 @@ with the vocabulary and is never gathered in one place, unlike MLlib's dense mat
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +22,12 @@ from aislewise.sources.scratch import materialize
 # How many times more a label's own rate weighs than the overall rate.
 OWN_RATE_WEIGHT = 9.0
 
+# Texts are scored in blocks of about this many features: some 40,000 product names.
+FEATURES_PER_BLOCK = 200_000
+
+# A task adds up the scores of this many pairs of a feature and a label at a time.
+_GAINS_AT_ONCE = 1 << 18
+
 # The feature that every text has. It speaks for the commonest label alone.
 _ANY_TEXT = ""
 
@@ -70,24 +81,64 @@ def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest `label` of each distinct `text`, given its `features`.
 
     A text with no known feature gets the commonest label. An empty model gives no rows.
+
+    A common word comes to be seen with every label, so its gains are not sent to each text. Texts
+    are dealt into blocks, and a block is joined with the model's row of each of its features once.
+    Only the list of labels is broadcast.
     """
-    # With one model row per feature, a word like 'de' fans out to its labels only after the join.
-    by_feature = model.groupBy("feature").agg(
-        F.collect_list(F.struct("label", "prior", "gain")).alias("labels")
-    )
-    features = texts.select("text", F.explode("features").alias("feature"))
-    evidence = lookup_join(features, by_feature, ["feature"]).select(
-        "text", "feature", F.inline("labels")
+    spark = texts.sparkSession
+    labels = model.groupBy("label", "prior").agg(
+        F.bool_or(F.col("feature") == _ANY_TEXT).alias("is_commonest")
     )
-    # This one row is added to every text directly, as a join would bring them all to one key.
-    if commonest := model.where(F.col("feature") == _ANY_TEXT).first():
-        constants = {name: F.lit(value) for name, value in commonest.asDict().items()}
-        evidence = evidence.unionByName(texts.select("text").withColumns(constants))
+    labels = labels.toArrow().sort_by("label")
+    schema = texts.select("text").crossJoin(model.select("label")).schema.toNullable()
+    if not len(labels):
+        return spark.createDataFrame([], schema)
+    numbers = pa.table({"label": labels["label"], "number": np.arange(len(labels), dtype=np.int32)})
     # Whole millionths add up to the same in any order, so that ties are broken alike every time.
-    cost = -(F.col("prior") + F.sum((F.col("gain") * 1e6).cast("long")) / 1e6)
-    return (
-        evidence.groupBy("text", "label", "prior")
-        .agg(cost.alias("cost"))
-        .groupBy("text")
-        .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))
+    gain = F.struct("number", (F.col("gain") * 1e6).cast("long").alias("millionths"))
+    by_feature = (
+        model.join(F.broadcast(spark.createDataFrame(numbers)), "label")
+        .groupBy("feature")
+        .agg(F.collect_list(gain).alias("gains"))
     )
+
+    texts = materialize(texts.select("text", "features"), "texts")
+    n_features = texts.agg(F.sum(F.greatest(F.size("features"), F.lit(1)))).first()[0] or 0
+    n_tasks = spark.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_features / FEATURES_PER_BLOCK), n_tasks)
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)).cast("int"))
+    wanted = texts.select("block", F.explode("features").alias("feature")).distinct()
+    evidence = lookup_join(wanted, by_feature, ["feature"])
+
+    def in_blocks(rows: DataFrame):
+        # Blocks are few bytes but much work, so adaptive execution must not put them together.
+        return rows.toDF(*rows.columns).repartition(n_blocks, "block").groupBy("block")
+
+    shared = spark.sparkContext.broadcast(labels)
+    blocks = in_blocks(texts).cogroup(in_blocks(evidence))
+    return blocks.applyInArrow(lambda some, known: _likeliest(some, known, shared.value), schema)
+
+
+def _likeliest(texts: pa.Table, evidence: pa.Table, labels: pa.Table) -> pa.Table:
+    """Per text, the first of the best labels, among the commonest and those of its features."""
+    features, gains = texts["features"].combine_chunks(), evidence["gains"].combine_chunks()
+    rows = pc.index_in(features.flatten(), evidence["feature"].combine_chunks())
+    lengths = features.value_lengths().fill_null(0).to_numpy()
+    owners, bounds = np.repeat(np.arange(len(texts)), lengths), np.append(0, np.cumsum(lengths))
+    priors, is_commonest = labels["prior"].to_numpy(), labels["is_commonest"].to_numpy()
+    strips = np.cumsum(lengths + 1) * len(labels) // _GAINS_AT_ONCE
+    firsts = np.flatnonzero(np.diff(strips, prepend=-1))
+    best = np.empty(len(texts), dtype=np.int64)
+    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
+        strip, shape = slice(bounds[first], bounds[end]), (end - first, len(labels))
+        found = gains.take(rows[strip])
+        numbers, millionths = (field.to_numpy() for field in found.flatten().flatten())
+        starts = (owners[strip] - first) * len(labels)
+        places = np.repeat(starts, found.value_lengths().fill_null(0)) + numbers
+        is_candidate = np.tile(is_commonest, end - first)
+        is_candidate[places] = True
+        sums = np.bincount(places, millionths, len(is_candidate)).reshape(shape)
+        scores = np.where(is_candidate.reshape(shape), priors + sums / 1e6, -np.inf)
+        best[first:end] = scores.argmax(axis=1)
+    return pa.table({"text": texts["text"], "label": labels["label"].take(best)})

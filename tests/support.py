@@ -127,6 +127,23 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(frame) -> list[tuple[list[str], int]]:
+    """Run a DataFrame, and tell the columns and the number of rows of each of its shuffles."""
+    frame.collect()
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), n_rows))
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
 def scanned_rows(frame, folder: str) -> list[int]:
     """Run a plan that isn't adaptive, and tell how many rows each of its scans of a folder read."""
     frame.collect()

@@ -1,5 +1,6 @@
 """Classifiers and the purchase forecast, measured on rows that they were not trained on."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import numpy as np
@@ -13,7 +14,16 @@ from aislewise.plans.catalog_sql import CURRENT_PRODUCTS
 from aislewise.plans.loads import DAY_COLUMNS
 from aislewise.plans.terms_sql import LOGGED_TERMS
 from aislewise.sources.inputs import SCHEMAS
-from tests.support import assert_matches_sql, deliver, read_table, sql_rows, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    deliver,
+    final_plan,
+    read_table,
+    shuffles,
+    sql_rows,
+    tuples,
+    write_tables,
+)
 
 
 def test_every_named_product_gets_a_trained_category(spark, data_dir):
@@ -51,6 +61,30 @@ def test_only_training_rows_teach(spark, tmp_path, trained_before, expected):
     assert [row[-1] for row in tuples(result)] == expected
 
 
+def test_a_word_of_every_label_travels_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "FEATURES_PER_BLOCK", 500, raising=False)
+    rows = [(["de", f"w{n % 70}", f"v{n % 9}"], f"L{n % 60:02}", 1.0 + n % 4) for n in range(240)]
+    model = naive_bayes.fit(spark.createDataFrame(rows, ["features", "label", "weight"]))
+    texts = {f"t{n}": ["de", f"w{n % 83}", f"v{n % 11}"] for n in range(2000)}
+    texts |= {"new": ["new"], "empty": [], "null": None, "twice": ["w1", None, "w2", "w2"]}
+    frame = spark.createDataFrame(list(texts.items()), "text string, features array<string>")
+    predicted = naive_bayes.predict(frame, model)
+
+    by_feature = defaultdict(list)
+    for row in model.collect():
+        by_feature[row.feature].append(row)
+
+    def likeliest(features):
+        gains = Counter()
+        for row in (row for feature in ["", *(features or [])] for row in by_feature[feature]):
+            gains[row.label, row.prior] += int(row.gain * 1e6)
+        return min((-(prior + gain / 1e6), label) for (label, prior), gain in gains.items())[1]
+
+    assert tuples(predicted) == sorted((text, likeliest(own)) for text, own in texts.items())
+    assert max(n_rows for _, n_rows in shuffles(predicted)) < 4 * len(texts)
+    assert "inline" not in final_plan(predicted)
+
+
 def test_a_rare_label_keeps_the_evidence_of_a_word_that_it_shares(spark):
     rows = [(["leche"], "Dairy", 1000.0), (["leche", "solar"], "Sun care", 1.0)]
     model = naive_bayes.fit(spark.createDataFrame(rows, ["features", "label", "weight"]))
