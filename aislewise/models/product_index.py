@@ -24,7 +24,7 @@ from aislewise.functions.rules import product_number
 from aislewise.functions.vectors import is_nonzero
 from aislewise.models.word_model import WordModel
 from aislewise.operators.catalog import VERSION_COLUMNS, current_versions, with_clean_name
-from aislewise.operators.cells import CENTRE_COLUMNS, Centres, fit_centres
+from aislewise.operators.cells import CENTRE_COLUMNS, GROUP_PRODUCTS, Centres, fit_centres
 from aislewise.operators.joins import lookup_join, measured_lookup, without_keys
 from aislewise.operators.neighbours import links_in_cells, nearest_in_cells
 from aislewise.operators.ordering import top_k
@@ -38,6 +38,9 @@ CROWDING = 3
 # Up to this many probed cells are named in the scan's filter. More are joined to the listings.
 MAX_FILTERED_CELLS = 2_000
 
+# A search thins out this many of the largest sets of copies. The rest are searched as they are.
+MAX_THINNED_SETS = 100_000
+
 # Unless told otherwise, a lookup searches log2 of the number of cells, and at least this many.
 MIN_PROBES = 6
 
@@ -48,6 +51,9 @@ N_LINK_PROBES = 3
 # perhaps with the words in another order or beside words that the model can't place.
 _COPY_KEY = ("cell", "vector_hash")
 
+# The same columns as they name the one lookup that copies share.
+LOOKUP_KEY = ("own_cell", "vector_hash")
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -85,6 +91,15 @@ def _first_copies(products: DataFrame, k: int) -> DataFrame:
     return top_k(products, _COPY_KEY, ["product_id"], k).drop("rank_no")
 
 
+def _surplus_copies(products: DataFrame, k: int) -> DataFrame:
+    """The largest sets of copies, with the `last_id` of their first `k` and the `n_surplus`."""
+    ids = products.select(*_COPY_KEY, "product_id")
+    sizes = ids.groupBy(*_COPY_KEY).agg((F.count("*") - k).alias("n_surplus"))
+    last = _first_copies(ids, k).groupBy(*_COPY_KEY).agg(F.max("product_id").alias("last_id"))
+    sets = sizes.where("n_surplus > 0").join(last, list(_COPY_KEY))
+    return measured_lookup(sets.orderBy(F.desc("n_surplus"), *_COPY_KEY).limit(MAX_THINNED_SETS))
+
+
 def _cell_sizes(products: DataFrame) -> DataFrame:
     return products.groupBy("country_id", "cell").agg(
         F.count("*").alias("n_products"), F.count_distinct("vector_hash").alias("n_vectors")
@@ -190,12 +205,20 @@ class ProductIndex:
         """
         router = self._router()
         n_probes = n_probes or self.settings.probes_among(router.most_in_a_country)
-        routed = materialize(router.with_cells(queries, n_probes, k), "queries")
+        routed = materialize(router.with_cells_and_groups(queries, n_probes, k), "queries")
         within_reach = self._entries_in(routed.select(F.explode("cells").alias("cell")).distinct())
-        candidates = _first_copies(within_reach, k).select("product_id", "vector", "cell")
-        at_most = F.least("n_products", k * F.col("n_vectors")).alias("count")
-        sizes = self.cells().select("cell", at_most)
-        found = nearest_in_cells(routed, candidates, k, item_counts=sizes).drop("rank_no")
+        # Copies are thinned out by their ids, so that a vector is shuffled only to be searched.
+        surplus = _surplus_copies(within_reach, k)
+        candidates = (
+            lookup_join(within_reach, surplus, _COPY_KEY, "left")
+            .where("last_id IS NULL OR product_id <= last_id")
+            .select("product_id", "vector", "cell")
+        )
+        stored = self.cells().select("cell", "n_products")
+        sizes = router.with_group(stored.union(surplus.select("cell", -F.col("n_surplus"))))
+        sizes = sizes.groupBy("cell_group").agg(F.sum("n_products").alias("count"))
+        found = nearest_in_cells(routed, router.with_group(candidates), k, GROUP_PRODUCTS, sizes)
+        found = found.drop("rank_no")
         return top_k(found, queries.drop("vector").columns, [F.desc("cosine"), "product_id"], k)
 
     def search_texts(
@@ -211,16 +234,26 @@ class ProductIndex:
 
         `wanted` narrows the lookup to some (`country_id`, `product_id`). Copies share one lookup.
         """
-        products = self.entries()
-        if wanted is not None:
-            products = products.join(wanted, list(PRODUCT_KEY), "left_semi")
-        queries = _first_copies(products, 1).select(
-            "country_id", F.col("cell").alias("own_cell"), "vector_hash", "vector"
-        )
-        renames = {"own_cell": "cell", "product_id": "similar_id"}
-        found = self.search(queries, k, n_probes).withColumnsRenamed(renames)
-        copies = products.select(*_COPY_KEY, "product_id")
-        return lookup_join(copies, found, _COPY_KEY).drop(*_COPY_KEY)
+        copies = self.copies(wanted)
+        queries = self.shared_queries(None if wanted is None else copies)
+        found = self.search(queries, k, n_probes).withColumnRenamed("product_id", "similar_id")
+        return lookup_join(copies.drop("country_id"), found, LOOKUP_KEY).drop(*LOOKUP_KEY)
+
+    def copies(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The `LOOKUP_KEY` of every product, or of the `wanted` (`country_id`, `product_id`)."""
+        products = self.entries().withColumnRenamed("cell", "own_cell")
+        keys = products.select(*PRODUCT_KEY, *LOOKUP_KEY)
+        return keys if wanted is None else keys.join(wanted, list(PRODUCT_KEY), "left_semi")
+
+    def shared_queries(self, copies: DataFrame | None = None) -> DataFrame:
+        """One query for `search` per `LOOKUP_KEY` of the index, or of some of its `copies`."""
+        if copies is None:
+            firsts = _first_copies(self.entries(), 1)
+        else:
+            keys = materialize(copies.select(*LOOKUP_KEY).toDF(*_COPY_KEY).distinct(), "keys")
+            firsts = _first_copies(self._entries_in(keys.select("cell").distinct()), 1)
+            firsts = firsts.join(keys, list(_COPY_KEY))
+        return firsts.selectExpr("country_id", "cell AS own_cell", "vector_hash", "vector")
 
     def links(self, min_cosine: float) -> DataFrame:
         """Edges between product ids that connect copies, and products that reach `min_cosine`."""

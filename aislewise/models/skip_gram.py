@@ -72,6 +72,7 @@ def train_skip_gram(
     n_blocks = max(MIN_BLOCKS, math.ceil(n_rows / ROWS_PER_BLOCK))
     work = materialize(_blocks(pairs, parts, n_blocks), "blocks")
     model = work.select("block", "id").distinct().withColumn("vector", _starting_vector(settings))
+    model = model.withColumn("is_first", F.lit(True))
     for number in range(settings.passes):
         if number and number % PASSES_PER_JOB == 0:
             model = materialize(model, "vectors")
@@ -167,7 +168,7 @@ def _one_pass(
     # Blocks are few rows but much work, so adaptive execution must not put them together.
     n_tasks = min(n_blocks, int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     moves = (
-        work.unionByName(model.select("block", "id", "vector"), allowMissingColumns=True)
+        work.unionByName(model, allowMissingColumns=True)
         .repartitionById(n_tasks, "block")
         .groupBy("block")
         .applyInArrow(train, f"{_COPY}, move array<float>, evidence float")
@@ -232,9 +233,11 @@ def _train_block(rate: float, seed: int, work: pa.Table, model: pa.Table) -> pa.
         for_centres = per_word(step, pull * near) - push @ far
         move(np.append(contexts, negatives), np.vstack([pull * own, -push.T @ centres]))
         move(rows[parts], for_centres[words[parts]])
+    # All copies of a vector started alike, so only the first reports from where it moved.
+    reported = pa.array(np.arange(len(model)), mask=~model["is_first"].to_numpy())
     return (
         model.select(["block", "id"])
-        .append_column("vector", to_vectors(start))
+        .append_column("vector", to_vectors(start).take(reported))
         .append_column("move", to_vectors(vectors - start))
         .append_column("evidence", pa.array(np.sqrt(squares)))
     )

@@ -27,6 +27,9 @@ from aislewise.sources.scratch import materialize
 # Up to this many centres are broadcast: 52 MB at 100 dimensions. More are met in tiles.
 MAX_BROADCAST_CENTRES = 65_536
 
+# Neighbouring cells are searched together, up to this many products: 52 MB at 100 dimensions.
+GROUP_PRODUCTS = 65_536
+
 CENTRE_COLUMNS = ("country_id", "cell", "n_products", "vector")
 
 
@@ -54,13 +57,48 @@ class Centres:
             return self._with_cells_by_tiles(rows, n_cells, min_products)
 
         def route(batches: Batches) -> Batches:
+            router = _Router(shared.value)
             for batch in batches:
-                cells = _route(batch, shared.value, n_cells, min_products)
-                yield batch.append_column("cells", cells)
+                yield batch.append_column("cells", router.route(batch, n_cells, min_products))
 
         schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
         return rows.mapInArrow(route, schema)
 
+    def with_cells_and_groups(self, rows: DataFrame, n_cells: int, min_products: int) -> DataFrame:
+        """Add what `with_cells` does, and the `cell_groups` of those cells."""
+        if (shared := self._shared_groups) is None:
+            routed = self.with_cells(rows, n_cells, min_products)
+            return routed.withColumn("cell_groups", F.col("cells"))
+
+        def route(batches: Batches) -> Batches:
+            router, centres = _Router(shared.value), shared.value
+            for batch in batches:
+                cells = router.route(batch, n_cells, min_products)
+                places = np.searchsorted(centres["cell"].to_numpy(), cells.values.to_numpy())
+                groups = centres["cell_group"].to_numpy()[places]
+                groups = pa.ListArray.from_arrays(cells.offsets, groups)
+                yield batch.append_column("cells", cells).append_column("cell_groups", groups)
+
+        added = StructType.fromDDL("cells array<long>, cell_groups array<long>")
+        return rows.mapInArrow(route, StructType([*rows.schema, *added]))
+
+    def with_group(self, rows: DataFrame) -> DataFrame:
+        """Add the `cell_group` of each row's `cell`. Cells too many to broadcast stand alone."""
+        if (shared := self._shared_groups) is None:
+            return rows.withColumn("cell_group", F.col("cell"))
+        groups = rows.sparkSession.createDataFrame(shared.value.select(["cell", "cell_group"]))
+        return rows.join(F.broadcast(groups), "cell")
+
+    @cached_property
+    def _shared_groups(self) -> Broadcast | None:
+        if self._shared is None:
+            return None
+        centres, context = self._shared.value, self.table.sparkSession.sparkContext
+        # A small catalog gets smaller groups, so that every core has one.
+        per_core = centres["n_products"].to_numpy().sum() / context.defaultParallelism
+        groups = _group_cells(centres, min(GROUP_PRODUCTS, per_core))
+        return context.broadcast(centres.append_column("cell_group", pa.array(groups)))
+
     @cached_property
     def _shared(self) -> Broadcast | None:
         first = self.table.limit(MAX_BROADCAST_CENTRES + 1).toArrow()
@@ -123,19 +161,60 @@ def fit_centres(
     return Centres(moved.withColumnRenamed("n", "n_products").join(homes, "cell"))
 
 
-def _route(rows: pa.RecordBatch, centres: pa.Table, n_cells: int, min_products: int) -> pa.Array:
-    vectors, countries = to_matrix(rows["vector"]), rows["country_id"].to_numpy()
+def _group_cells(centres: pa.Table, most: float) -> np.ndarray:
+    """A group for each cell: a country's cells are halved until they hold `most` products."""
     homes, sizes = centres["country_id"].to_numpy(), centres["n_products"].to_numpy()
-    chosen = np.full((len(rows), max(n_cells, min_products)), -1)
-    for country in np.intersect1d(countries, homes):
-        own = np.flatnonzero(homes == country)
-        members = np.flatnonzero((countries == country) & vectors.any(axis=1))
-        width = min(chosen.shape[1], len(own))
-        directions = unit_rows(to_matrix(centres["vector"].take(own)))
-        for first, scores in score_strips(vectors[members], directions):
-            near = own[lowest_columns(-scores, width)]
-            n_before = np.cumsum(sizes[near], axis=1) - sizes[near]
-            is_wanted = (np.arange(width) < n_cells) | (n_before < min_products)
-            chosen[members[first : first + len(near)], :width] = np.where(is_wanted, near, -1)
-    bounds = np.append(0, np.cumsum((chosen >= 0).sum(axis=1))).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, centres["cell"].to_numpy()[chosen[chosen >= 0]])
+    directions = unit_rows(to_matrix(centres["vector"]))
+    groups = np.empty(len(centres), dtype=np.int64)
+    waiting = [np.flatnonzero(homes == country) for country in np.unique(homes)]
+    while waiting:
+        cells = waiting.pop()
+        if len(cells) == 1 or sizes[cells].sum() <= most:
+            groups[cells] = cells[0]
+        else:
+            is_beyond = _far_side(directions[cells])
+            waiting += [cells[is_beyond], cells[~is_beyond]]
+    return groups
+
+
+def _far_side(points: np.ndarray, n_steps: int = 8) -> np.ndarray:
+    """Part points by 2-means, starting across their widest spread; each side gets at least one."""
+    points = points - points.mean(axis=0)
+    axis = points[:1]
+    for _ in range(n_steps):
+        axis = unit_rows(axis @ points.T @ points)
+    sides, proposed = np.arange(len(points)) % 2 == 1, points @ axis[0] > 0
+    for _ in range(n_steps):
+        if proposed.all() or not proposed.any():
+            break
+        sides = proposed
+        far, near = points[sides].mean(axis=0), points[~sides].mean(axis=0)
+        proposed = points @ (far - near) > (far @ far - near @ near) / 2
+    return sides
+
+
+class _Router:
+    """Broadcast centres, made ready once for all batches of a task."""
+
+    def __init__(self, centres: pa.Table) -> None:
+        self.cells, self.sizes = centres["cell"].to_numpy(), centres["n_products"].to_numpy()
+        homes, self.countries = centres["country_id"].to_numpy(), {}
+        for country in np.unique(homes):
+            own = np.flatnonzero(homes == country)
+            self.countries[country] = own, unit_rows(to_matrix(centres["vector"].take(own)))
+
+    def route(self, rows: pa.RecordBatch, n_cells: int, min_products: int) -> pa.ListArray:
+        vectors = to_matrix(rows["vector"])
+        countries, is_directed = rows["country_id"].to_numpy(), vectors.any(axis=1)
+        chosen = np.full((len(rows), max(n_cells, min_products)), -1)
+        for country in np.intersect1d(countries, list(self.countries)):
+            own, directions = self.countries[country]
+            members = np.flatnonzero((countries == country) & is_directed)
+            width = min(chosen.shape[1], len(own))
+            for first, scores in score_strips(vectors[members], directions):
+                near = own[lowest_columns(np.negative(scores, out=scores), width)]
+                n_before = np.cumsum(self.sizes[near], axis=1) - self.sizes[near]
+                is_wanted = (np.arange(width) < n_cells) | (n_before < min_products)
+                chosen[members[first : first + len(near)], :width] = np.where(is_wanted, near, -1)
+        bounds = np.append(0, np.cumsum((chosen >= 0).sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, self.cells[chosen[chosen >= 0]])

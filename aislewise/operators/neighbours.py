@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -31,11 +32,15 @@ from aislewise.sources.scratch import materialize
 # A side is sent to every executor only if its vectors take no more than this.
 MAX_BROADCAST_BYTES = 64 << 20
 
-# A tile holds about this many queries and as many items: 13 MB each at 100 dimensions.
+# A tile holds about this many items: 13 MB at 100 dimensions.
 TILE_ROWS = 16_384
 
+# A search streams up to this many times as many queries past them, this many at a time.
+QUERIES_PER_ITEM = 4
+QUERIES_AT_ONCE = 4_096
+
 _COSINE_STEPS = 1_000_000
-_TILE = ["cell", "_row", "_column"]
+_TILE = ["cell_group", "_row", "_column"]
 
 
 def nearest(
@@ -76,10 +81,23 @@ def nearest_in_cells(
 ) -> DataFrame:
     """The `k` best items of each query among those whose `cell` is one of the query's `cells`.
 
-    `item_counts` gives a rough `count` for every `cell`, which spares counting the items.
+    Items may have a `cell_group`, and queries then name the `cell_groups` of their cells. A query
+    travels to each group once, however many cells it searches there, and `k` items come back.
+    `item_counts` gives a rough `count` per `cell_group`, or else `cell`, to spare counting them.
     """
-    found = _tiles(queries, items, tile_rows, item_counts).applyInArrow(
-        _per_tile(partial(_best, k)), _match_schema(queries, items)
+    if "cell_group" not in items.columns:
+        queries = queries.withColumn("cell_groups", F.col("cells"))
+        items = items.withColumn("cell_group", F.col("cell"))
+    schema = _match_schema(queries.drop("cell_groups"), items.drop("cell_group"))
+    *query, item, _, _ = schema.names
+    visits = queries.withColumn("cell_group", F.explode(F.array_distinct("cell_groups")))
+    shape = (QUERIES_PER_ITEM * tile_rows, tile_rows)
+    visits, items = _tiles(visits.drop("cell_groups"), items, shape, item_counts)
+    found = (
+        visits.unionByName(items, allowMissingColumns=True)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, F.asc_nulls_last("cell"))
+        .mapInArrow(partial(_search_tiles, k, query, item), schema)
     )
     return _overall_best(found, k)
 
@@ -92,34 +110,40 @@ def links_in_cells(
     Both sides have one numeric id. A tile reports a spanning star of each connected set rather than
     its pairs, so the output stays linear even among thousands of near copies.
     """
-    return _tiles(queries, items, tile_rows, None).applyInArrow(
+    visits = queries.withColumn("cell_group", F.explode("cells")).drop("cells")
+    items = items.withColumnRenamed("cell", "cell_group")
+    visits, items = _tiles(visits, items, (tile_rows, tile_rows), None)
+    tiles = visits.groupBy(*_TILE).cogroup(items.groupBy(*_TILE))
+    return tiles.applyInArrow(
         _per_tile(partial(_spanning_links, min_cosine)), "node long, root long"
     )
 
 
-def _tiles(queries: DataFrame, items: DataFrame, tile_rows: int, item_counts: DataFrame | None):
-    """Group both sides into a grid of tiles per cell; a crowded cell gets a larger grid.
+def _tiles(
+    visits: DataFrame, items: DataFrame, shape: tuple[int, int], item_counts: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides into a grid of tiles per `cell_group`; a crowded one gets a larger grid.
 
     A side that has to be counted is read twice, the first time without its vectors.
     """
-    probes = queries.withColumn("cell", F.explode("cells")).drop("cells")
     if item_counts is None:
-        item_counts = items.groupBy("cell").count()
-    n_parts = F.ceil(F.col("count") / tile_rows)
-    heights = probes.groupBy("cell").count().select("cell", n_parts.alias("_n_row"))
-    widths = item_counts.select("cell", n_parts.alias("_n_column"))
-    grid = measured_lookup(heights.join(widths, "cell"))
-
-    def dealt(rows: DataFrame, own: str, other: str):
+        item_counts = items.groupBy("cell_group").count()
+    n_rows, n_columns = (F.ceil(F.col("count") / most) for most in shape)
+    heights = visits.groupBy("cell_group").count().select("cell_group", n_rows.alias("_n_row"))
+    widths = item_counts.withColumnRenamed("cell", "cell_group")
+    widths = widths.select("cell_group", n_columns.alias("_n_column"))
+    grid = measured_lookup(heights.join(widths, "cell_group"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         identity = [name for name in rows.columns if name != "vector"]
-        placed = lookup_join(rows, grid, ["cell"]).select(
+        placed = lookup_join(rows, grid, ["cell_group"]).select(
             *rows.columns,
             F.pmod(F.xxhash64(*identity), f"_n{own}").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)).alias(other),
         )
-        return placed.toDF(*placed.columns).groupBy(*_TILE)
+        return placed.toDF(*placed.columns)
 
-    return dealt(probes, "_row", "_column").cogroup(dealt(items, "_column", "_row"))
+    return dealt(visits, "_row", "_column"), dealt(items, "_column", "_row")
 
 
 def _match_schema(queries: DataFrame, items: DataFrame) -> StructType:
@@ -161,20 +185,78 @@ def _best(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
     chosen = np.empty((len(queries), k), dtype=np.int64)
     cosines = np.empty((len(queries), k))
     for first, scores in _cosines(queries, items):
-        places = np.rint(scores * -_COSINE_STEPS)
-        places += np.arange(len(items)) / len(items)
         strip = slice(first, first + len(scores))
-        chosen[strip] = lowest_columns(places, k)
+        chosen[strip] = _best_columns(scores, np.arange(len(items)) / len(items), k)
         cosines[strip] = np.take_along_axis(scores, chosen[strip], axis=1)
+    return _matches(queries.drop_columns("vector"), items.select([item]), chosen, cosines)
+
+
+def _best_columns(cosines: np.ndarray, tie_order: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the columns of its `k` best cosines; `tie_order` runs from 0 to below 1."""
+    places = cosines * -_COSINE_STEPS
+    np.rint(places, out=places)
+    places += tie_order
+    return lowest_columns(places, k)
+
+
+def _matches(
+    queries: pa.Table, items: pa.Table, chosen: np.ndarray, cosines: np.ndarray
+) -> pa.Table:
+    """A row for each query and each of its `chosen` rows of `items`, where -1 stands for none."""
+    rows, ranks = np.nonzero(chosen >= 0)
     return (
-        queries.drop_columns("vector")
-        .take(np.repeat(np.arange(len(queries)), k))
-        .append_column(item, items[item].take(chosen.ravel()))
-        .append_column("cosine", pa.array(cosines.ravel()))
-        .append_column("rank_no", pa.array(np.tile(np.arange(k, dtype=np.int32) + 1, len(queries))))
+        queries.take(rows)
+        .append_column(items.column_names[0], items[0].take(chosen[rows, ranks]))
+        .append_column("cosine", pa.array(cosines[rows, ranks]))
+        .append_column("rank_no", pa.array(ranks + 1, pa.int32()))
     )
 
 
+def _search_tiles(k: int, query: list[str], item: str, batches: Batches) -> Batches:
+    """Search sorted tiles, in each of which the items come cell by cell before all queries."""
+    tile, names, cells = None, [], []
+    for batch in batches:
+        is_item = batch["cell"].is_valid().to_numpy(zero_copy_only=False)
+        keys = np.column_stack([*(batch[key].fill_null(0) for key in [*_TILE, "cell"]), is_item])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise(np.unique([0, *changes, len(batch)])):
+            if tile != (own := keys[start, : len(_TILE)].tolist()):
+                tile, names, cells = own, [], []
+            rows = pa.table(batch[start:end])
+            if is_item[start]:
+                # Unlike a slice, a copy lets go of the batch.
+                names.append(rows.select([item]).take(np.arange(len(rows))))
+                cells.append((rows["cell"][0].as_py(), unit_rows(to_matrix(rows["vector"]))))
+                continue
+            for first in range(0, len(rows) if cells else 0, QUERIES_AT_ONCE):
+                some, items = rows.slice(first, QUERIES_AT_ONCE), pa.concat_tables(names)
+                best = _best_in_cells(k, some, cells, pc.rank(items[0]).to_numpy())
+                yield from _matches(some.select(query), items, *best).to_batches()
+
+
+def _best_in_cells(
+    k: int, queries: pa.Table, cells: list[tuple[int, np.ndarray]], item_ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and cosines of each query's best items in its own of (cell, unit vectors)."""
+    vectors, wanted = unit_rows(to_matrix(queries["vector"])), queries["cells"].combine_chunks()
+    owners = np.repeat(np.arange(len(queries)), wanted.value_lengths())
+    wanted, tie_order = wanted.flatten().to_numpy(), item_ranks / (len(item_ranks) + 1)
+    k = min(k, len(item_ranks))
+    chosen, cosines = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    end = 0
+    for cell, items in cells:
+        start, end, asking = end, end + len(items), owners[wanted == cell]
+        for first, scores in score_strips(vectors[asking], items):
+            rows = asking[first : first + len(scores)]
+            columns = _best_columns(scores, tie_order[start:end], min(k, len(items)))
+            places = np.hstack([chosen[rows], start + columns])
+            values = np.hstack([cosines[rows], np.take_along_axis(scores, columns, axis=1)])
+            kept = _best_columns(values, tie_order[places], k)
+            chosen[rows] = np.take_along_axis(places, kept, axis=1)
+            cosines[rows] = np.take_along_axis(values, kept, axis=1)
+    return chosen, cosines
+
+
 def _running_best(k: int, queries: pa.Table, batches: Batches) -> Batches:
     """Each query's best items among all of a task's, so that a task sends on `k` rows per query."""
     best = None

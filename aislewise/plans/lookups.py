@@ -13,6 +13,7 @@ from aislewise.domain import HOME_COUNTRY_ID
 from aislewise.functions.rules import product_number
 from aislewise.functions.text import clean_text
 from aislewise.functions.vectors import is_nonzero
+from aislewise.models.product_index import LOOKUP_KEY
 from aislewise.models.skip_gram import TrainingSettings
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.terms import search_texts
@@ -63,39 +64,48 @@ def answer_requests(requests: DataFrame, catalog: Catalog, k: int) -> DataFrame:
     request without a direction, such as an unknown id, has no vector and finds nothing.
     """
     requests = materialize(requests.select(*_REQUEST).dropna().distinct(), "requests")
-    placed = materialize(_with_vectors(requests, catalog).where(is_nonzero("vector")), "requests")
-    is_word = F.col("kind") == "word"
-    words = placed.where(is_word).withColumnRenamed("request", "word")
-    near_words = nearest_words(words, catalog.model, k).selectExpr(
-        "'word' AS kind", "word AS request", "similar_word AS item", "cosine"
+    words, ids, texts = (requests.where(F.col("kind") == kind) for kind in ("word", "id", "text"))
+    request, model, index = F.col("request"), catalog.model, catalog.index()
+
+    words = model.word_vectors(words.select(request.alias("word"))).where(is_nonzero("vector"))
+    words = materialize(words.select("word", "vector"), "requests")
+    near_words = _as_lists(nearest_words(words, model, k), ["word"], "similar_word")
+    of_words = words.join(near_words, "word", "left").selectExpr(
+        "'word' AS kind", "word AS request", "vector", "near"
     )
-    near_products = catalog.index().search(catalog.as_queries(placed.where(~is_word)), k)
-    near_products = near_products.select(*_REQUEST, F.col("product_id").cast("string"), "cosine")
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("cosine"), "item", "cosine")))
-    answers = near_words.union(near_products).groupBy(*_REQUEST).agg(best_first.alias("near"))
-    return (
-        requests.join(placed, _REQUEST, "left")
-        .join(answers, _REQUEST, "left")
-        .select(
-            *_REQUEST,
-            "vector",
-            F.coalesce("near.item", F.array()).alias("found"),
-            F.coalesce("near.cosine", F.array()).alias("cosines"),
-        )
+
+    # Ids and texts meet their answers before their vectors, and copies share one lookup.
+    ids = ids.withColumn("product_id", product_number(request))
+    ids = lookup_join(ids, index.copies().drop("country_id"), ["product_id"], "left")
+    ids = materialize(ids, "requests")
+    texts = materialize(texts.withColumn("clean_text", clean_text(request)), "requests")
+    by_text = catalog.as_queries(model.embed(texts.select("clean_text").distinct(), "clean_text"))
+    queries = index.shared_queries(ids.dropna()).unionByName(
+        by_text.drop("n_used"), allowMissingColumns=True
+    )
+    answers = _as_lists(index.search(queries, k), queries.drop("vector").columns, "product_id")
+    answers = materialize(answers, "answers")
+    ids = lookup_join(ids, answers.select(*LOOKUP_KEY, "near"), LOOKUP_KEY, "left")
+    texts = lookup_join(texts, answers.select("clean_text", "near"), ["clean_text"], "left")
+    answered = [
+        requests.where(~F.col("kind").isin("id", "text")).join(of_words, _REQUEST, "left"),
+        lookup_join(ids, index.entries().select("product_id", "vector"), ["product_id"], "left"),
+        model.embed(texts, "clean_text"),
+    ]
+    rows = reduce(DataFrame.union, (some.select(*_REQUEST, "vector", "near") for some in answered))
+    return rows.select(
+        *_REQUEST,
+        F.when(is_nonzero("vector"), F.col("vector")).alias("vector"),
+        F.coalesce("near.item", F.array()).alias("found"),
+        F.coalesce("near.cosine", F.array()).alias("cosines"),
     )
 
 
-def _with_vectors(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    words, ids, texts = (requests.where(F.col("kind") == kind) for kind in ("word", "id", "text"))
-    request, model = F.col("request"), catalog.model
-    of_words = model.word_vectors(words.select(request.alias("word")))
-    numbered = ids.withColumn("product_id", product_number(request))
-    placed = [
-        of_words.selectExpr("'word' AS kind", "word AS request", "vector"),
-        lookup_join(numbered, catalog.index().entries(), ["product_id"]),
-        model.embed(texts.withColumn("clean_text", clean_text(request)), "clean_text"),
-    ]
-    return reduce(DataFrame.union, (some.select(*_REQUEST, "vector") for some in placed))
+def _as_lists(found: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Per query, `near`: each `item` that it found, as text, with its `cosine`; best first."""
+    pair = F.struct(F.col(item).cast("string").alias("item"), "cosine").alias("pair")
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("cosine"), pair)))
+    return found.groupBy(*keys).agg(best_first["pair"].alias("near"))
 
 
 def _all_requests(inputs: Inputs, country_id: int) -> DataFrame:
