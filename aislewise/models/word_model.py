@@ -33,8 +33,11 @@ from aislewise.sources.scratch import materialize
 # A model is sent to every executor only if it takes no more than this there.
 MAX_BROADCAST_BYTES = 256 << 20
 
-# A task holds the vectors of this many words at a time: 40 MB at 100 dimensions.
-WORDS_AT_ONCE = 50_000
+# A task holds the vectors of this many words at a time: 3 MB at 100 dimensions.
+WORDS_AT_ONCE = 4_096
+
+# A task remembers this much of the words that it has composed, and as much of their pieces.
+MEMORY_BYTES = 16 << 20
 
 # The most that one piece of one word adds to a broadcast model: a string, a list and their entry.
 _BYTES_PER_PIECE = 200
@@ -176,8 +179,9 @@ class _Lexicon:
 
     def __init__(self, stored: np.ndarray, row_of: dict[str, int], holders: dict[str, list[int]]):
         self.stored, self.row_of, self.holders = stored, row_of, holders
-        self._piece_vector = lru_cache(maxsize=1 << 16)(self._mean_of_holders)
-        self._composed = lru_cache(maxsize=1 << 16)(self._mean_of_pieces)
+        n_remembered = MEMORY_BYTES // (8 * stored.shape[1] + _BYTES_PER_PIECE)
+        self._piece_vector = lru_cache(n_remembered)(self._mean_of_holders)
+        self._composed = lru_cache(n_remembered)(self._mean_of_pieces)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word: the number of pieces that it had to be composed of, and its vector."""
@@ -196,6 +200,8 @@ class _Lexicon:
 
     def _mean_of_holders(self, piece: str) -> np.ndarray:
         rows = self.holders[piece]
+        if len(rows) == 1:
+            return self.stored[rows[0]].astype(np.float64)
         return self.stored[rows].sum(axis=0, dtype=np.float64) / len(rows)
 
 

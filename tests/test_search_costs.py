@@ -1,11 +1,15 @@
 """What building and searching the index moves between tasks, and what a task holds."""
 
 import itertools
+import tracemalloc
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from aislewise.models import word_model
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.word_model import WordModel
 from tests import support
@@ -65,3 +69,23 @@ def test_a_query_finds_the_best_of_just_its_own_cells(
     with support.settings(stored.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         found = support.tuples(stored.search(queries, 5, n_probes=2).select("term", "product_id"))
     assert sorted(found) == sorted(expected)
+
+
+def peak_megabytes(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_embedding_many_unknown_words_takes_little_memory():
+    shared = Mock(value=(np.ones((1, 100), np.float32), {"abc": 0}, {"<ab": [0]}))
+    texts = [[f"ab{n}{letter}" for letter in "wxyz"] for n in range(10_000)]
+    batches = [pa.record_batch({"_words": texts})]
+
+    def embed():
+        assert sum(map(len, word_model._embed_batches(shared, batches))) == len(texts)
+
+    assert peak_megabytes(embed) < 45
