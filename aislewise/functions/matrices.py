@@ -9,8 +9,11 @@ import pyarrow as pa
 
 Batches = Iterable[pa.RecordBatch]
 
-# The most pairs that a task scores at once: 8 MB of doubles.
-PAIRS_AT_ONCE = 1 << 20
+# The pairs that a task scores at once: 2 MB of doubles.
+PAIRS_AT_ONCE = 1 << 18
+
+# With fewer queries at once, a product would spend its time on fetching the items.
+_MIN_STRIP_ROWS = 16
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -45,7 +48,7 @@ def sum_rows(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarra
 
 def score_strips(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Inner products of queries and items, a few queries at a time, with the first one's row."""
-    height = max(PAIRS_AT_ONCE // max(len(items), 1), 1)
+    height = max(PAIRS_AT_ONCE // max(len(items), 1), _MIN_STRIP_ROWS)
     for first in range(0, len(queries), height):
         yield first, queries[first : first + height] @ items.T
 

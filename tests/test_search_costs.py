@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aislewise.functions.matrices import to_vectors
 from aislewise.models import word_model
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.word_model import WordModel
+from aislewise.operators import neighbours
 from tests import support
 
 # Made-up words with random vectors; the product names are pairs of them, some listed many times.
@@ -89,3 +91,9 @@ def test_embedding_many_unknown_words_takes_little_memory():
         assert sum(map(len, word_model._embed_batches(shared, batches))) == len(texts)
 
     assert peak_megabytes(embed) < 45
+
+
+def test_scoring_many_pairs_takes_little_memory():
+    vectors = to_vectors(np.random.default_rng(1).normal(size=(3000, 4)))
+    sides = [pa.table({name: np.arange(3000), "vector": vectors}) for name in ("query", "item")]
+    assert peak_megabytes(lambda: neighbours._best(10, *sides)) < 12
