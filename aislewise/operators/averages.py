@@ -20,13 +20,14 @@ def mean_vectors(rows: DataFrame, key: str, scaled: bool = False) -> DataFrame:
     them make generated code that is too large for the JVM to compile.
     """
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, n long, vector array<double>"
-    return (
-        rows.select(key, F.lit(1).alias("n"), "vector")
-        .mapInArrow(partial(map, partial(_sums, scaled=scaled)), schema)
-        .repartition(key)
-        .sortWithinPartitions(key)
-        .mapInArrow(_means_of_sorted, schema)
-    )
+    counted = rows.select(key, F.lit(1).alias("n"), "vector")
+    return means_of_sums(counted.mapInArrow(partial(map, partial(_sums, scaled=scaled)), schema))
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """`mean_vectors` from rows of a key, a number of rows `n` and the sum of their `vector`."""
+    key = sums.columns[0]
+    return sums.repartition(key).sortWithinPartitions(key).mapInArrow(_means_of_sorted, sums.schema)
 
 
 def _sums(batch: pa.RecordBatch, scaled: bool = False) -> pa.RecordBatch:

@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from aislewise.functions.matrices import Batches, lowest_columns, score_strips, to_matrix, unit_rows
+from aislewise.functions.matrices import (
+    Batches,
+    lowest_columns,
+    score_strips,
+    sum_rows,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+)
 from aislewise.functions.vectors import is_nonzero
-from aislewise.operators.averages import mean_vectors
+from aislewise.operators.averages import mean_vectors, means_of_sums
 from aislewise.operators.joins import lookup_join, measured_lookup
 from aislewise.operators.neighbours import nearest_in_cells
 from aislewise.operators.rows import hashed_fraction
@@ -89,6 +97,19 @@ class Centres:
         groups = rows.sparkSession.createDataFrame(shared.value.select(["cell", "cell_group"]))
         return rows.join(F.broadcast(groups), "cell")
 
+    def cell_means(self, rows: DataFrame) -> DataFrame:
+        """Per `cell`: the number `n` of rows that are nearest to it, and their mean `vector`.
+
+        One Python worker places and sums a task's rows, and sends on one row per cell.
+        """
+        if (shared := self._shared) is None:
+            return mean_vectors(self.with_cell(rows), "cell")
+
+        def add_up(batches: Batches) -> Batches:
+            return _Router(shared.value).sums(batches)
+
+        return means_of_sums(rows.mapInArrow(add_up, "cell long, n long, vector array<double>"))
+
     @cached_property
     def _shared_groups(self) -> Broadcast | None:
         if self._shared is None:
@@ -156,7 +177,7 @@ def fit_centres(
         .where(is_seed)
         .withColumns({"cell": cell, "n_products": F.lit(1)})
     )
-    moved = mean_vectors(seeds.with_cell(products.select("country_id", "vector")), "cell")
+    moved = seeds.cell_means(products.select("country_id", "vector"))
     homes = seeds.table.select("cell", "country_id")
     return Centres(moved.withColumnRenamed("n", "n_products").join(homes, "cell"))
 
@@ -218,3 +239,18 @@ class _Router:
                 chosen[members[first : first + len(near)], :width] = np.where(is_wanted, near, -1)
         bounds = np.append(0, np.cumsum((chosen >= 0).sum(axis=1))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, self.cells[chosen[chosen >= 0]])
+
+    def sums(self, batches: Batches) -> Batches:
+        counts, sums = np.zeros(len(self.cells), dtype=np.int64), None
+        for batch in batches:
+            cells = self.route(batch, 1, 1)
+            vectors = to_matrix(batch["vector"])[cells.value_lengths().to_numpy() > 0]
+            places = np.searchsorted(self.cells, cells.values.to_numpy())
+            reached, groups, sizes = np.unique(places, return_inverse=True, return_counts=True)
+            if sums is None:
+                sums = np.zeros((len(self.cells), vectors.shape[1]))
+            counts[reached] += sizes
+            sums[reached] += sum_rows(groups, vectors, len(reached))
+        if len(used := np.flatnonzero(counts)):
+            columns = [self.cells[used], counts[used], to_vectors(sums[used])]
+            yield pa.record_batch(columns, ["cell", "n", "vector"])

@@ -144,6 +144,18 @@ def shuffles(frame) -> list[tuple[list[str], int]]:
     return found
 
 
+def most_python_steps(frame) -> int:
+    """Run a DataFrame, and tell how many Python workers one of its tasks needs at most."""
+    chain, most = [], 0
+    for line in final_plan(frame).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        chain = [step for step in chain if step[0] < depth]
+        so_far = chain[-1][1] if chain and "Exchange" not in line else 0
+        chain.append((depth, so_far + ("InArrow" in line)))
+        most = max(most, chain[-1][1])
+    return most
+
+
 def scanned_rows(frame, folder: str) -> list[int]:
     """Run a plan that isn't adaptive, and tell how many rows each of its scans of a folder read."""
     frame.collect()

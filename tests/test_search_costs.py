@@ -13,7 +13,7 @@ from aislewise.functions.matrices import to_vectors
 from aislewise.models import word_model
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.word_model import WordModel
-from aislewise.operators import neighbours
+from aislewise.operators import cells, neighbours
 from tests import support
 
 # Made-up words with random vectors; the product names are pairs of them, some listed many times.
@@ -97,3 +97,9 @@ def test_scoring_many_pairs_takes_little_memory():
     vectors = to_vectors(np.random.default_rng(1).normal(size=(3000, 4)))
     sides = [pa.table({name: np.arange(3000), "vector": vectors}) for name in ("query", "item")]
     assert peak_megabytes(lambda: neighbours._best(10, *sides)) < 12
+
+
+def test_fitting_centres_needs_one_python_worker_per_task(stored):
+    centres = cells.fit_centres(stored.entries().drop("cell"))
+    assert support.most_python_steps(centres.table) == 1
+    assert sum(row.n_products for row in centres.table.collect()) == len(NAMES)
