@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterable[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
 
 # The pairs that a task scores at once: 2 MB of doubles.
 PAIRS_AT_ONCE = 1 << 18

@@ -20,11 +20,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.domain import PRODUCT_KEY
+from aislewise.functions.matrices import Step
 from aislewise.functions.rules import product_number
 from aislewise.functions.vectors import is_nonzero
-from aislewise.models.word_model import WordModel
+from aislewise.models.word_model import WordModel, sorted_words
 from aislewise.operators.catalog import VERSION_COLUMNS, current_versions, with_clean_name
-from aislewise.operators.cells import CENTRE_COLUMNS, GROUP_PRODUCTS, Centres, fit_centres
+from aislewise.operators.cells import (
+    CENTRE_COLUMNS,
+    GROUP_PRODUCTS,
+    Centres,
+    fit_centres,
+    with_vectors,
+)
 from aislewise.operators.joins import lookup_join, measured_lookup, without_keys
 from aislewise.operators.neighbours import links_in_cells, nearest_in_cells
 from aislewise.operators.ordering import top_k
@@ -73,11 +80,18 @@ class IndexSettings:
 
 def embed_products(versions: DataFrame, model: WordModel) -> DataFrame:
     """Add `clean_text`, `vector`, and the `reason` why a product can't be indexed, if any."""
-    embedded = model.embed(with_clean_name(versions), "clean_text").drop("n_used")
+    return _with_reason(model.embed(with_clean_name(versions), "clean_text").drop("n_used"))
+
+
+def _with_reason(embedded: DataFrame) -> DataFrame:
     reason = F.when(is_nonzero("vector"), None).otherwise("zero_vector")
     return embedded.withColumn("reason", reason)
 
 
+def _with_hash(embedded: DataFrame) -> DataFrame:
+    return embedded.withColumn("vector_hash", F.xxhash64("vector"))
+
+
 def indexable(embedded: DataFrame) -> DataFrame:
     """The products of `embed_products` whose vector has a direction."""
     return embedded.where(F.col("reason").isNull()).drop("reason")
@@ -184,16 +198,11 @@ class ProductIndex:
         unusable = products.where(product_number(F.col("product_id")).isNull()).distinct()
         self._unusable.upsert(unusable.withColumn("reason", F.lit("unusable_id")))
         with scratch_scope():
-            embedded = embed_products(self._newer_versions(products), self.model)
-            hashed = embedded.withColumn("vector_hash", F.xxhash64("vector"))
-            changed = materialize(hashed, "embedded-products")
-            if self._listings.exists():
-                placed, centres = self._place_and_split(changed)
+            versions = self._newer_versions(products)
+            if not self._listings.exists() and (embed := self.model.embedding_step()):
+                self._store_by_names(versions, embed)
             else:
-                fitted = fit_centres(indexable(changed), self.settings.density)
-                placed, centres = fitted.with_cell(changed), fitted.table
-            self._centres.replace(centres.hint("rebalance"))
-            self._listings.upsert(placed)
+                self._store_by_vectors(versions)
         self._routing = None
         self.cells()
 
@@ -287,6 +296,36 @@ class ProductIndex:
         compared = versions.join(stored, list(PRODUCT_KEY), "left")
         return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
+    def _store_by_names(self, versions: DataFrame, embed: Step) -> None:
+        """Fill a new index, writing each vector once and shuffling none.
+
+        A vector takes many times the room of its name, so every step works it out again instead.
+        """
+
+        def worded(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_words", sorted_words("clean_text"))
+
+        def embedded(rows: DataFrame) -> DataFrame:
+            return _with_reason(with_vectors(worded(rows), embed).drop("_words"))
+
+        names = with_clean_name(versions)
+        judged = worded(materialize(embedded(names).drop("vector"), "product-names"))
+        fitted = fit_centres(indexable(judged), self.settings.density, embed=embed)
+        placed = fitted.with_cell(judged, embed).select(*names.columns, "cell")
+        self._centres.replace(fitted.table.hint("rebalance"))
+        columns = [*names.columns, "vector", "reason", "vector_hash", "cell"]
+        self._listings.replace_completed(placed, lambda rows: _with_hash(embedded(rows))[columns])
+
+    def _store_by_vectors(self, versions: DataFrame) -> None:
+        changed = materialize(_with_hash(embed_products(versions, self.model)), "embedded-products")
+        if self._listings.exists():
+            placed, centres = self._place_and_split(changed)
+        else:
+            fitted = fit_centres(indexable(changed), self.settings.density)
+            placed, centres = fitted.with_cell(changed), fitted.table
+        self._centres.replace(centres.hint("rebalance"))
+        self._listings.upsert(placed)
+
     def _place_and_split(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The listings to write, with their cells, and all centres old and new.
 

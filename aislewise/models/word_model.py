@@ -18,11 +18,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.functions.matrices import Batches, sum_rows, to_matrix, to_vectors, unit_rows
+from aislewise.functions.matrices import Batches, Step, sum_rows, to_matrix, to_vectors, unit_rows
 from aislewise.functions.text import PIECE_LENGTHS, pieces_of, words_of
 from aislewise.functions.vectors import is_nonzero, zeros
 from aislewise.operators.averages import mean_vectors
@@ -43,6 +43,11 @@ MEMORY_BYTES = 16 << 20
 _BYTES_PER_PIECE = 200
 
 
+def sorted_words(text: str) -> Column:
+    """A clean text's words, sorted: summed so, their order can't change a bit of its vector."""
+    return F.sort_array(words_of(text))
+
+
 class WordModel:
     """A table of `word` and `vector` in which words are unique and vectors equally long.
 
@@ -99,9 +104,15 @@ class WordModel:
         if not self._fits:
             return self._embed_by_joins(materialize(rows, "texts"), text)
         schema = StructType([*rows.schema, *StructType.fromDDL("n_used int, vector array<double>")])
-        # Summing words in sorted order makes a vector independent of word order to the last bit.
-        worded = spread(rows).withColumn("_words", F.sort_array(words_of(text)))
-        return worded.mapInArrow(partial(_embed_batches, self._shared), schema)
+        worded = spread(rows).withColumn("_words", sorted_words(text))
+        return worded.mapInArrow(partial(_embed_batches, self._shared, "_words"), schema)
+
+    def embedding_step(self) -> Step | None:
+        """A step that adds the `vector` of `embed` to batches whose `_words` are `sorted_words`.
+
+        A model that is too large to broadcast has none.
+        """
+        return partial(_embed_batches, self._shared, "n_used") if self._fits else None
 
     @property
     def _fits(self) -> bool:
@@ -213,7 +224,7 @@ def _compose_batches(model: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _embed_batches(model: Broadcast, batches: Batches) -> Batches:
+def _embed_batches(model: Broadcast, left_out: str, batches: Batches) -> Batches:
     lexicon = _Lexicon(*model.value)
     for batch in _with_few_words(batches):
         words = batch["_words"].flatten().dictionary_encode()
@@ -224,7 +235,7 @@ def _embed_batches(model: Broadcast, batches: Batches) -> Batches:
         yield (
             batch.append_column("n_used", pa.array(n_used, pa.int32()))
             .append_column("vector", to_vectors(means))
-            .drop_columns("_words")
+            .drop_columns(left_out)
         )
 
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from aislewise.functions.matrices import (
     Batches,
+    Step,
     lowest_columns,
     score_strips,
     sum_rows,
@@ -42,7 +43,11 @@ CENTRE_COLUMNS = ("country_id", "cell", "n_products", "vector")
 
 
 class Centres:
-    """A table of `CENTRE_COLUMNS`, by which rows with a `country_id` and `vector` find cells."""
+    """A table of `CENTRE_COLUMNS`, by which rows with a `country_id` and `vector` find cells.
+
+    Where a method takes a step to `embed` batches, rows may have `_words` in place of a `vector`.
+    Their vectors then never leave the task.
+    """
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table.select(*CENTRE_COLUMNS)
@@ -52,22 +57,28 @@ class Centres:
         """The number of cells of the country that has the most."""
         return self.table.groupBy("country_id").count().agg(F.max("count")).first()[0] or 0
 
-    def with_cell(self, rows: DataFrame) -> DataFrame:
+    def with_cell(self, rows: DataFrame, embed: Step | None = None) -> DataFrame:
         """Add the `cell` of each row's country that is nearest to its vector; null for zeros."""
-        return self.with_cells(rows, 1).withColumn("cell", F.get("cells", 0)).drop("cells")
+        routed = self.with_cells(rows, 1, embed=embed)
+        return routed.withColumn("cell", F.get("cells", 0)).drop("cells")
 
-    def with_cells(self, rows: DataFrame, n_cells: int, min_products: int = 1) -> DataFrame:
+    def with_cells(
+        self, rows: DataFrame, n_cells: int, min_products: int = 1, embed: Step | None = None
+    ) -> DataFrame:
         """Add `cells`: the `n_cells` nearest cells of each row's country, nearest first.
 
         Further cells follow for as long as those before them hold fewer than `min_products`.
         """
         if (shared := self._shared) is None:
-            return self._with_cells_by_tiles(rows, n_cells, min_products)
+            routed = self._with_cells_by_tiles(with_vectors(rows, embed), n_cells, min_products)
+            return routed.select(*rows.columns, "cells")
+        columns = rows.columns
 
         def route(batches: Batches) -> Batches:
             router = _Router(shared.value)
-            for batch in batches:
-                yield batch.append_column("cells", router.route(batch, n_cells, min_products))
+            for batch in embed(batches) if embed else batches:
+                cells = router.route(batch, n_cells, min_products)
+                yield batch.select(columns).append_column("cells", cells)
 
         schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
         return rows.mapInArrow(route, schema)
@@ -97,16 +108,16 @@ class Centres:
         groups = rows.sparkSession.createDataFrame(shared.value.select(["cell", "cell_group"]))
         return rows.join(F.broadcast(groups), "cell")
 
-    def cell_means(self, rows: DataFrame) -> DataFrame:
+    def cell_means(self, rows: DataFrame, embed: Step | None = None) -> DataFrame:
         """Per `cell`: the number `n` of rows that are nearest to it, and their mean `vector`.
 
         One Python worker places and sums a task's rows, and sends on one row per cell.
         """
         if (shared := self._shared) is None:
-            return mean_vectors(self.with_cell(rows), "cell")
+            return mean_vectors(self.with_cell(with_vectors(rows, embed)), "cell")
 
         def add_up(batches: Batches) -> Batches:
-            return _Router(shared.value).sums(batches)
+            return _Router(shared.value).sums(embed(batches) if embed else batches)
 
         return means_of_sums(rows.mapInArrow(add_up, "cell long, n long, vector array<double>"))
 
@@ -151,8 +162,20 @@ class Centres:
         return routed.select(*rows.columns, F.coalesce("cells", F.array()).alias("cells"))
 
 
+def with_vectors(rows: DataFrame, embed: Step | None) -> DataFrame:
+    """The rows with the `vector` that `embed` adds to their batches, or else as they are."""
+    if embed is None:
+        return rows
+    schema = StructType(list(rows.schema)).add("vector", ArrayType(DoubleType()))
+    return rows.mapInArrow(embed, schema)
+
+
 def fit_centres(
-    products: DataFrame, density: float = 1.0, catalog: DataFrame | None = None, generation: int = 0
+    products: DataFrame,
+    density: float = 1.0,
+    catalog: DataFrame | None = None,
+    generation: int = 0,
+    embed: Step | None = None,
 ) -> Centres:
     """Centres that divide `products` into cells of about `sqrt(n) / density`.
 
@@ -160,7 +183,7 @@ def fit_centres(
     `products` has `country_id`, `product_id` and a non-zero `vector`, and is read three times.
     Products picked by a hash of their id seed the cells, and each centre then moves to the mean of
     its cell. Further moves would add little: a lookup tries several cells anyway. Each `generation`
-    picks other seeds and gives its cells other numbers.
+    picks other seeds and gives its cells other numbers. For `embed`, see `Centres`.
     """
     countries = products.groupBy("country_id").agg(
         F.min("product_id").alias("first_id"), F.count("*").alias("count")
@@ -172,12 +195,9 @@ def fit_centres(
     # The first product is a seed in any case, so that every country has one.
     is_seed = (lot < density / F.sqrt("count")) | (F.col("product_id") == F.col("first_id"))
     cell = F.xxhash64("country_id", "product_id", F.lit(generation))
-    seeds = Centres(
-        lookup_join(products, measured_lookup(countries), ["country_id"])
-        .where(is_seed)
-        .withColumns({"cell": cell, "n_products": F.lit(1)})
-    )
-    moved = seeds.cell_means(products.select("country_id", "vector"))
+    picked = lookup_join(products, measured_lookup(countries), ["country_id"]).where(is_seed)
+    seeds = Centres(with_vectors(picked, embed).withColumns({"cell": cell, "n_products": F.lit(1)}))
+    moved = seeds.cell_means(products.select("country_id", "_words" if embed else "vector"), embed)
     homes = seeds.table.select("cell", "country_id")
     return Centres(moved.withColumnRenamed("n", "n_products").join(homes, "cell"))
 

@@ -200,9 +200,21 @@ class ClusteredTable(KeyedTable):
         super().__init__(spark, path, keys)
         self.column = column
 
+    def replace_completed(
+        self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the table, letting `complete` add wide columns once the rows are in order."""
+        whole = complete(self._in_order(rows))
+        self._publish(self._write_in_order(whole), whole, {})
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.keys)
+
     def _write(self, rows: DataFrame) -> list[str]:
+        return self._write_in_order(self._in_order(rows))
+
+    def _write_in_order(self, ordered: DataFrame) -> list[str]:
         name = self._versions.new_name()
-        ordered = rows.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.keys)
         writer = ordered.write.option("parquet.block.size", CLUSTERED_GROUP_BYTES)
         writer.parquet(self._versions.folder(name))
         return [name]

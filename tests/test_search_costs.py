@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislewise.functions.matrices import to_vectors
 from aislewise.models import word_model
@@ -88,7 +89,7 @@ def test_embedding_many_unknown_words_takes_little_memory():
     batches = [pa.record_batch({"_words": texts})]
 
     def embed():
-        assert sum(map(len, word_model._embed_batches(shared, batches))) == len(texts)
+        assert sum(map(len, word_model._embed_batches(shared, "_words", batches))) == len(texts)
 
     assert peak_megabytes(embed) < 45
 
@@ -103,3 +104,30 @@ def test_fitting_centres_needs_one_python_worker_per_task(stored):
     centres = cells.fit_centres(stored.entries().drop("cell"))
     assert support.most_python_steps(centres.table) == 1
     assert sum(row.n_products for row in centres.table.collect()) == len(NAMES)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during a test, each as its columns and its shuffles."""
+    parquet, seen = DataFrameWriter.parquet, []
+
+    def write(writer, path):
+        seen.append((writer._df.columns, support.shuffles(writer._df)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return seen
+
+
+def test_a_new_index_writes_each_vector_once_and_shuffles_none(products, model, tmp_path, written):
+    ProductIndex.build(str(tmp_path), products, model)
+    wide = {"product_id", "vector"}
+    assert sum(wide <= set(columns) for columns, _ in written) == 1
+    assert not any(wide <= set(columns) for _, moved in written for columns, _ in moved)
+
+
+def test_an_index_built_by_vectors_is_the_same(stored, products, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "embedding_step", lambda: None)
+    other = ProductIndex.build(str(tmp_path), products, model)
+    assert other.listings().schema == stored.listings().schema
+    assert sorted(other.listings().collect()) == sorted(stored.listings().collect())
