@@ -56,7 +56,8 @@ def similar_words(
     model = load_model(inputs, model_dir)
     extra = spark.range(1).select(F.explode(F.lit(list(also)).cast("array<string>")))
     words = searched_words(inputs).union(extra).distinct()
-    return nearest_words(model.embed(words, "word"), model, k)
+    # Embedding and searching in one stage would keep two Python workers per core.
+    return nearest_words(materialize(model.embed(words, "word"), "probes"), model, k)
 
 
 def nearest_words(words: DataFrame, model: WordModel, k: int) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
-from aislewise.plans import catalog, demand, loads, orders, study, terms
-from tests.support import final_plan, settings
+from aislewise.plans import catalog, demand, loads, orders, study, terms, words
+from tests.support import final_plan, most_python_steps, settings, write_tables
 
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -86,3 +86,11 @@ def test_a_few_aggregated_rows_are_still_spread_over_the_tasks(spark):
     words = spark.range(1000).select((F.col("id") % 100).alias("word")).distinct()
     tasks = spread(words).select(F.spark_partition_id()).collect()
     assert len(set(tasks)) >= 8
+
+
+def test_related_words_need_one_python_worker_per_task(spark, tmp_path):
+    vectors = [{"word": "aceite", "vector": [1.0, 0.0]}, {"word": "oliva", "vector": [1.0, 1.0]}]
+    folder = write_tables(tmp_path, word_vectors=vectors, menu_searches=[], nested_searches=[])
+    related = words.similar_words(spark, folder)
+    assert [row[:3] for row in related.collect()] == [("aceite", 1, "oliva")]
+    assert most_python_steps(related) == 1
