@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+import string
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from aislewise.llm.arrays import bounds_of, runs
 
-# An encoder remembers the ids of words until they take this much memory.
-MEMORY_BYTES = 64 << 20
+# An encoder remembers the ids of words until they take this much memory, and so for their letters.
+MEMORY_BYTES = 32 << 20
 
 # The tokenizer needs a hundred times the memory of its input, so it gets this much at a time.
 _CALL_BYTES = 1 << 16
@@ -21,20 +25,58 @@ _CALL_BYTES = 1 << 16
 # Made-up text with every kind of ASCII white space, to see whether a tokenizer minds any of it.
 _PROBE = " It's  one\ttwo,\n\n3 4\r\nnew york\x0b. .\x0cé ́ "
 
+# A *plain* word is a run of these letters, perhaps followed by ASCII punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+# These steps hand a plain word's letters to the model in one piece, in lower case.
+_LETTER_RUN_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+
+# The model alone gets this many runs of letters in one text.
+_RUNS_AT_ONCE = 256
+
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word is then encoded only once, which is many times faster.
+    word is then encoded only once, which is many times faster. Preparing a word costs more than
+    merging its characters, so the letters of plain words go straight to the model where they can.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = self._each(self._words)
+        self._words = _Memory(self._new_words)
+        self._runs = None
+        if _RunEncoder.suits(json.loads(definition), self._tokenizer):
+            self._runs = _Memory(_RunEncoder(self._tokenizer).encode)
         whole, by_word = (self._each(pa.array(some)).values for some in ([_PROBE], _PROBE.split()))
         self.works_by_word = whole.equals(by_word)
 
@@ -46,22 +88,20 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
+        ids = self._words.recall(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words, from memory where they are there."""
-        # Hashing the block's words and streaming the memory past them is the cheaper way round.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        is_new = places < 0
-        new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._each(new_words)])
-        if self._words.nbytes + new_words.nbytes + ids.nbytes <= MEMORY_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+    def _new_words(self, words: pa.Array) -> pa.LargeListArray:
+        if self._runs is None:
+            return self._each(words)
+        heads, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.utf8_ltrim(heads, _LETTERS), "")
+        heads = pc.utf8_lower(pc.if_else(is_plain, heads, "")).dictionary_encode()
+        tails = pc.if_else(is_plain, tails, words).dictionary_encode()
+        parts = [self._runs.recall(heads.dictionary), self._each(tails.dictionary)]
+        places = np.column_stack([heads.indices, tails.indices]) + [0, len(parts[0])]
+        ids = pa.concat_arrays(parts).take(places.ravel())
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
 
     def _each(self, texts: pa.Array) -> pa.LargeListArray:
         calls = runs(np.cumsum(pc.binary_length(texts).to_numpy()) // _CALL_BYTES)
@@ -73,3 +113,74 @@ class Encoder:
         ids = [encoding.ids for encoding in encodings]
         values = np.fromiter(chain.from_iterable(ids), np.uint32)
         return pa.LargeListArray.from_arrays(bounds_of(list(map(len, ids))), values)
+
+
+class _Memory:
+    """The ids of the words met so far, in parts that are never copied as more are added."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]) -> None:
+        self._encode = encode
+        self._words = [pa.array([], pa.large_string())]
+        self._ids = [pa.array([], pa.large_list(pa.uint32()))]
+        self._n_bytes = 0
+
+    def recall(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, from memory where they are there."""
+        # Hashing the block's words and streaming the memory past them is the cheaper way round.
+        asked = pc.index_in(pa.chunked_array(self._words), words)
+        known = pa.chunked_array(self._ids).filter(asked.is_valid())
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.arange(len(known))
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        places[is_new] = len(known) + np.arange(len(new_words))
+        new_ids = self._encode(new_words) if len(new_words) else self._ids[0]
+        n_bytes = self._n_bytes + new_words.nbytes + new_ids.nbytes
+        if len(new_words) and n_bytes <= MEMORY_BYTES:
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+            self._n_bytes = n_bytes
+        return pa.concat_arrays([*known.chunks, new_ids]).take(places)
+
+
+class _RunEncoder:
+    """Encodes runs of `_LETTERS` by a tokenizer's model alone, which marks each one's last id."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._spellings = _spellings(tokenizer)
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        vocabulary, mark = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._is_last[[at for token, at in vocabulary.items() if token.endswith(mark)]] = True
+
+    @staticmethod
+    def suits(settings: dict, tokenizer: Tokenizer) -> bool:
+        """Whether that gives just the ids of the whole tokenizer."""
+        model, added = settings["model"], settings.get("added_tokens") or []
+        return (
+            all(settings.get(name) == steps for name, steps in _LETTER_RUN_STEPS.items())
+            and model.get("end_of_word_suffix") == "</w>"
+            and not any(map(model.get, ["dropout", "ignore_merges", "continuing_subword_prefix"]))
+            # A token with a letter after its punctuation can't stand within a plain word.
+            and all(re.search(r"[<|\[][A-Za-z]", token["content"]) for token in added)
+            and all(f"{own[-1]}</w>" in model["vocab"] for own in _spellings(tokenizer).values())
+        )
+
+    def encode(self, letters: pa.Array) -> pa.LargeListArray:
+        listed = letters.to_pylist()
+        texts = (
+            " ".join(listed[first : first + _RUNS_AT_ONCE]).translate(self._spellings)
+            for first in range(0, len(listed), _RUNS_AT_ONCE)
+        )
+        ids = (self._bare.encode_batch_fast([text])[0].ids for text in texts)
+        values = np.fromiter(chain.from_iterable(ids), np.uint32)
+        ends = np.append(0, np.flatnonzero(self._is_last[values]) + 1)
+        is_filled = pc.binary_length(letters).to_numpy() > 0
+        return pa.LargeListArray.from_arrays(ends[bounds_of(is_filled)], values)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """Each of `_LETTERS` as it reaches the tokenizer's model."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}

@@ -2,10 +2,12 @@
 
 import os
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,23 @@ def test_the_encoder_agrees_with_the_tokenizer(name, memory, monkeypatch):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_plain_words_skip_the_preparation_and_get_the_same_ids(ids_of, monkeypatch):
+    # Made-up words: letters of every kind up to Latin Extended, with and without punctuation.
+    rng, encoder = random.Random(1), Encoder(vocabulary().read_text())
+    marks = ["", "", *string.punctuation, "...", "'s", "<|endoftext|>"]
+    for last in (0x7F, 0x100, 0x250):
+        letters = [letter for letter in map(chr, range(last)) if letter.isalpha()]
+        stems = ["".join(rng.choices(letters, k=rng.randrange(9))) for _ in range(3000)]
+        words = [stem + rng.choice(marks) for stem in [*letters, *stems]]
+        ids, bounds = encoder.encode(pa.array(words))
+        assert [[*own, 1] for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, words))
+
+    monkeypatch.setattr(encoder, "_call", whole_way := Mock(wraps=encoder._call))
+    encoder.encode(pa.array(["Größere Ñandúes, größere ñandúes. R2D2"]))
+    prepared = {word for call in whole_way.call_args_list for word in call.args[0]}
+    assert prepared == {"", ",", ".", "R2D2"}
+
+
 def test_the_layout_covers_each_document_and_wastes_little(spark, small_dir, ids_of):
     pieces = packing_layout(spark, small_dir).collect()
     documents = read_table(small_dir, "documents").to_pylist()
