@@ -35,6 +35,7 @@ from aislewise.operators.cells import (
 from aislewise.operators.joins import lookup_join, measured_lookup, without_keys
 from aislewise.operators.neighbours import links_in_cells, nearest_in_cells
 from aislewise.operators.ordering import top_k
+from aislewise.operators.rows import spread
 from aislewise.sources.inputs import SCHEMAS
 from aislewise.sources.scratch import materialize, scratch_scope
 from aislewise.sources.tables import ClusteredTable, KeyedTable, StoredFolder, StoredTable
@@ -212,28 +213,15 @@ class ProductIndex:
         Queries have a `country_id` and a `vector`, and are unique in their other columns, which
         are returned. A vector of zeros finds nothing. `n_probes` overrides the index's setting.
         """
-        router = self._router()
-        n_probes = n_probes or self.settings.probes_among(router.most_in_a_country)
-        routed = materialize(router.with_cells_and_groups(queries, n_probes, k), "queries")
-        within_reach = self._entries_in(routed.select(F.explode("cells").alias("cell")).distinct())
-        # Copies are thinned out by their ids, so that a vector is shuffled only to be searched.
-        surplus = _surplus_copies(within_reach, k)
-        candidates = (
-            lookup_join(within_reach, surplus, _COPY_KEY, "left")
-            .where("last_id IS NULL OR product_id <= last_id")
-            .select("product_id", "vector", "cell")
-        )
-        stored = self.cells().select("cell", "n_products")
-        sizes = router.with_group(stored.union(surplus.select("cell", -F.col("n_surplus"))))
-        sizes = sizes.groupBy("cell_group").agg(F.sum("n_products").alias("count"))
-        found = nearest_in_cells(routed, router.with_group(candidates), k, GROUP_PRODUCTS, sizes)
-        found = found.drop("rank_no")
-        return top_k(found, queries.drop("vector").columns, [F.desc("cosine"), "product_id"], k)
+        return self._search(queries, k, n_probes)
 
     def search_texts(
         self, queries: DataFrame, text: str, k: int, n_probes: int | None = None
     ) -> DataFrame:
         """`search` for queries that have a clean text column in place of a vector."""
+        if embed := self.model.embedding_step():
+            worded = spread(queries).withColumn("_words", sorted_words(text))
+            return self._search(worded, k, n_probes, embed)
         return self.search(self.model.embed(queries, text).drop("n_used"), k, n_probes)
 
     def similar(
@@ -277,6 +265,36 @@ class ProductIndex:
         equal = lookup_join(self.entries(), roots, _COPY_KEY).select("product_id", "root")
         return near.union(equal.where(F.col("product_id") != F.col("root")))
 
+    def _search(
+        self, queries: DataFrame, k: int, n_probes: int | None, embed: Step | None = None
+    ) -> DataFrame:
+        """With `embed`, queries have `_words`, and one Python worker embeds and routes them."""
+        router = self._router()
+        n_probes = n_probes or self.settings.probes_among(router.most_in_a_country)
+        routed = materialize(router.with_cells_and_groups(queries, n_probes, k, embed), "queries")
+        within_reach = self._entries_in(routed.select(F.explode("cells").alias("cell")).distinct())
+        # Copies are thinned out by their ids, so that a vector is shuffled only to be searched.
+        surplus = _surplus_copies(within_reach, k)
+        candidates = (
+            lookup_join(within_reach, surplus, _COPY_KEY, "left")
+            .where("last_id IS NULL OR product_id <= last_id")
+            .select("product_id", "vector", "cell")
+        )
+        stored = self.cells().select("cell", "n_products")
+        sizes = router.with_group(stored.union(surplus.select("cell", -F.col("n_surplus"))))
+        sizes = sizes.groupBy("cell_group").agg(F.sum("n_products").alias("count"))
+        visits = routed.select(F.explode(F.array_distinct("cell_groups")).alias("cell_group"))
+        found = nearest_in_cells(
+            with_vectors(routed, embed).drop("_words"),
+            router.with_group(candidates),
+            k,
+            GROUP_PRODUCTS,
+            item_counts=sizes,
+            query_counts=visits.groupBy("cell_group").count(),
+        )
+        asked = queries.drop("vector", "_words").columns
+        return top_k(found.drop("rank_no"), asked, [F.desc("cosine"), "product_id"], k)
+
     def _router(self) -> Centres:
         self._routing = self._routing or Centres(self.cells())
         return self._routing

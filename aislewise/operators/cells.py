@@ -83,20 +83,24 @@ class Centres:
         schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
         return rows.mapInArrow(route, schema)
 
-    def with_cells_and_groups(self, rows: DataFrame, n_cells: int, min_products: int) -> DataFrame:
+    def with_cells_and_groups(
+        self, rows: DataFrame, n_cells: int, min_products: int, embed: Step | None = None
+    ) -> DataFrame:
         """Add what `with_cells` does, and the `cell_groups` of those cells."""
         if (shared := self._shared_groups) is None:
-            routed = self.with_cells(rows, n_cells, min_products)
+            routed = self.with_cells(rows, n_cells, min_products, embed)
             return routed.withColumn("cell_groups", F.col("cells"))
+        columns = rows.columns
 
         def route(batches: Batches) -> Batches:
             router, centres = _Router(shared.value), shared.value
-            for batch in batches:
+            for batch in embed(batches) if embed else batches:
                 cells = router.route(batch, n_cells, min_products)
                 places = np.searchsorted(centres["cell"].to_numpy(), cells.values.to_numpy())
                 groups = centres["cell_group"].to_numpy()[places]
                 groups = pa.ListArray.from_arrays(cells.offsets, groups)
-                yield batch.append_column("cells", cells).append_column("cell_groups", groups)
+                routed = batch.select(columns).append_column("cells", cells)
+                yield routed.append_column("cell_groups", groups)
 
         added = StructType.fromDDL("cells array<long>, cell_groups array<long>")
         return rows.mapInArrow(route, StructType([*rows.schema, *added]))

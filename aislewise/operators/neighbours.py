@@ -78,12 +78,14 @@ def nearest_in_cells(
     k: int,
     tile_rows: int = TILE_ROWS,
     item_counts: DataFrame | None = None,
+    query_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The `k` best items of each query among those whose `cell` is one of the query's `cells`.
 
     Items may have a `cell_group`, and queries then name the `cell_groups` of their cells. A query
     travels to each group once, however many cells it searches there, and `k` items come back.
     `item_counts` gives a rough `count` per `cell_group`, or else `cell`, to spare counting them.
+    `query_counts` does the same for the queries of each `cell_group`.
     """
     if "cell_group" not in items.columns:
         queries = queries.withColumn("cell_groups", F.col("cells"))
@@ -92,7 +94,7 @@ def nearest_in_cells(
     *query, item, _, _ = schema.names
     visits = queries.withColumn("cell_group", F.explode(F.array_distinct("cell_groups")))
     shape = (QUERIES_PER_ITEM * tile_rows, tile_rows)
-    visits, items = _tiles(visits.drop("cell_groups"), items, shape, item_counts)
+    visits, items = _tiles(visits.drop("cell_groups"), items, shape, item_counts, query_counts)
     found = (
         visits.unionByName(items, allowMissingColumns=True)
         .repartition(*_TILE)
@@ -112,7 +114,7 @@ def links_in_cells(
     """
     visits = queries.withColumn("cell_group", F.explode("cells")).drop("cells")
     items = items.withColumnRenamed("cell", "cell_group")
-    visits, items = _tiles(visits, items, (tile_rows, tile_rows), None)
+    visits, items = _tiles(visits, items, (tile_rows, tile_rows))
     tiles = visits.groupBy(*_TILE).cogroup(items.groupBy(*_TILE))
     return tiles.applyInArrow(
         _per_tile(partial(_spanning_links, min_cosine)), "node long, root long"
@@ -120,7 +122,11 @@ def links_in_cells(
 
 
 def _tiles(
-    visits: DataFrame, items: DataFrame, shape: tuple[int, int], item_counts: DataFrame | None
+    visits: DataFrame,
+    items: DataFrame,
+    shape: tuple[int, int],
+    item_counts: DataFrame | None = None,
+    visit_counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Deal both sides into a grid of tiles per `cell_group`; a crowded one gets a larger grid.
 
@@ -128,8 +134,10 @@ def _tiles(
     """
     if item_counts is None:
         item_counts = items.groupBy("cell_group").count()
+    if visit_counts is None:
+        visit_counts = visits.groupBy("cell_group").count()
     n_rows, n_columns = (F.ceil(F.col("count") / most) for most in shape)
-    heights = visits.groupBy("cell_group").count().select("cell_group", n_rows.alias("_n_row"))
+    heights = visit_counts.select("cell_group", n_rows.alias("_n_row"))
     widths = item_counts.withColumnRenamed("cell", "cell_group")
     widths = widths.select("cell_group", n_columns.alias("_n_column"))
     grid = measured_lookup(heights.join(widths, "cell_group"))

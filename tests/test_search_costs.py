@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aislewise.functions.matrices import to_vectors
-from aislewise.models import word_model
+from aislewise.models import product_index, word_model
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.word_model import WordModel
 from aislewise.operators import cells, neighbours
@@ -131,3 +131,12 @@ def test_an_index_built_by_vectors_is_the_same(stored, products, model, tmp_path
     other = ProductIndex.build(str(tmp_path), products, model)
     assert other.listings().schema == stored.listings().schema
     assert sorted(other.listings().collect()) == sorted(stored.listings().collect())
+
+
+def test_texts_are_embedded_and_routed_by_one_python_worker(stored, terms, monkeypatch):
+    by_vectors = stored.search(stored.model.embed(terms, "term").drop("n_used"), 1)
+    monkeypatch.setattr(product_index, "materialize", kept := Mock(wraps=product_index.materialize))
+    found = stored.search_texts(terms, "term", 1)
+    for rows in [found, *(call.args[0] for call in kept.call_args_list)]:
+        assert support.most_python_steps(rows) == 1
+    support.assert_same_table(found.toArrow(), by_vectors.toArrow())
