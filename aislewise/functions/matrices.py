@@ -16,6 +16,9 @@ PAIRS_AT_ONCE = 1 << 18
 # With fewer queries at once, a product would spend its time on fetching the items.
 _MIN_STRIP_ROWS = 16
 
+# Rows are summed this many at a time, since every value needs eight bytes to say where it goes.
+_SUMMED_AT_ONCE = 1_024
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A column of equally long vectors as a new matrix with one row each."""
@@ -40,10 +43,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def sum_rows(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the rows of each group, added in the order in which they come."""
     width = matrix.shape[1]
-    places = (groups.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
     sums = np.zeros(n_groups * width, dtype=matrix.dtype)
-    # NumPy scatters into a flat array several times faster than into rows.
-    np.add.at(sums, places, matrix.ravel())
+    for first in range(0, len(matrix), _SUMMED_AT_ONCE):
+        rows = slice(first, first + _SUMMED_AT_ONCE)
+        places = (groups[rows].astype(np.int64)[:, None] * width + np.arange(width)).ravel()
+        # NumPy scatters into a flat array several times faster than into rows.
+        np.add.at(sums, places, matrix[rows].ravel())
     return sums.reshape(n_groups, width)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from aislewise.functions.matrices import to_vectors
+from aislewise.functions.matrices import sum_rows, to_vectors
 from aislewise.models import product_index, word_model
 from aislewise.models.product_index import ProductIndex
 from aislewise.models.word_model import WordModel
@@ -140,3 +140,9 @@ def test_texts_are_embedded_and_routed_by_one_python_worker(stored, terms, monke
     for rows in [found, *(call.args[0] for call in kept.call_args_list)]:
         assert support.most_python_steps(rows) == 1
     support.assert_same_table(found.toArrow(), by_vectors.toArrow())
+
+
+def test_summing_gradients_takes_no_memory_by_the_row():
+    groups, gradients = np.arange(50_001) % 3, np.ones((50_001, 100), np.float32)
+    assert peak_megabytes(lambda: sum_rows(groups, gradients, 3)) < 4
+    assert (sum_rows(groups, gradients, 3) == 16_667).all()
