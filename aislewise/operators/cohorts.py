deleted_accounts_purge: stop shuffling data that is already known

Symptom: The purge shuffled more than eight times the bytes of its input.
Evidence: Searches were joined to sessions and shop snapshots once for each of the three tables, the deleted accounts were worked out six times, and every lookup join shuffled an 8-byte hash beside the keys it was made from.
Fix: Store a missing search log first and build the other two tables from it, work out the deleted ids once for all counts and rewrites without broadcasting them, and let these lookup joins recompute their hash after the shuffle, which still splits hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 1213 s, shuffle 6.72 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 377 MB; at 6 GB of input CPU 5028 -> 4317 s, shuffle 42.96 -> 28.52 GB, spill 0.21 -> 0.22 GB, read 12.23 -> 9.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 940 -> 941 MB; with hot keys, at 1 GB of input CPU 1193 -> 1109 s, shuffle 6.33 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -52,7 +52,8 @@ def browsers(base: DataFrame) -> DataFrame:
 
 def made_by(searches: DataFrame, users: DataFrame) -> DataFrame:
     """The searches whose `user_id` is among the distinct `users`."""
-    return lookup_join(searches, users, ["user_id"], "left_semi").select(*searches.columns)
+    theirs = lookup_join(searches, users, ["user_id"], "left_semi", send_hash=False)
+    return theirs.select(*searches.columns)
 
 
 def searches_of(
@@ -60,9 +61,13 @@ def searches_of(
     tables: Tables,
     period: Period,
     platforms: Mapping[str, str] = PLATFORM_BY_EXPORT,
+    log: DataFrame | None = None,
 ) -> DataFrame:
-    """User, country, vertical and text of every search that `users` made, in any vertical."""
-    searches = made_by(search_log(tables, period), users)
+    """User, country, vertical and text of every search that `users` made, in any vertical.
+
+    `log` is the period's search log, if the caller has already stored it from the same `tables`.
+    """
+    searches = made_by(search_log(tables, period) if log is None else log, users)
     countries = session_countries(tables["web_sessions"], period, platforms)
     return with_country(searches, countries).select("user_id", "country", "vertical", "search_text")
 

@@ -56,13 +56,13 @@ def browsing_stops(funnel: DataFrame, period: Period) -> DataFrame:
 def with_searched(funnel: DataFrame, stops: DataFrame) -> DataFrame:
     """Add the flag `searched`: whether the row's stop is among the distinct `stops`."""
     marked = stops.withColumn("searched", F.lit(1))
-    return lookup_join(funnel, marked, STOP_KEY, "left").fillna(0, ["searched"])
+    return lookup_join(funnel, marked, STOP_KEY, "left", send_hash=False).fillna(0, ["searched"])
 
 
-def browsing_behaviour(tables: Tables, period: Period) -> DataFrame:
+def browsing_behaviour(tables: Tables, period: Period, log: DataFrame | None = None) -> DataFrame:
     """The steps that each user reached per country and vertical, in whatever order."""
     rows = browsing_rows(tables["funnel_sessions"], period)
-    flagged = with_searched(rows, searched_stops(tables, period))
+    flagged = with_searched(rows, searched_stops(tables, period, log))
     return flagged.groupBy(*BASE_KEY).agg(*maxima(BEHAVIOUR_FLAGS))
 
 
@@ -76,11 +76,12 @@ def with_segments(behaviour: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def user_base(tables: Tables, period: Period) -> DataFrame:
+def user_base(tables: Tables, period: Period, log: DataFrame | None = None) -> DataFrame:
     """Behaviour flags, order flags and segment per grocery browser, country and vertical.
 
     Searches are reduced to distinct stops and orders to one row per user before any join, so no
-    join multiplies rows, and a busy account shrinks to a few rows inside each task.
+    join multiplies rows, and a busy account shrinks to a few rows inside each task. `log` is the
+    period's search log, if the caller has already stored it from the same `tables`.
     """
     segments = user_segments(tables["customer_orders"], period)
-    return with_segments(browsing_behaviour(tables, period), segments)
+    return with_segments(browsing_behaviour(tables, period, log), segments)

@@ -22,7 +22,11 @@ def measured_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    send_hash: bool = True,
 ) -> DataFrame:
     """Equi-join rows with hot keys to a lookup that has few rows per key; null keys never match.
 
@@ -30,11 +34,21 @@ def lookup_join(
     with no aggregation before or after it. Spark shares it whenever the keys allow, and the hot key
     then stays in one task. Joining on the keys' hash as well changes no result, but gives the join
     shuffles of its own, so hot partitions are split.
+
+    The hash adds eight bytes that don't compress to every shuffled row. Without `send_hash` it is
+    worked out again after the shuffle instead. That is for inner and left joins, since the keys of
+    the result are then those of `rows`.
     """
     for key in keys:
         if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
             raise TypeError(f"the join key {key} has another type in the lookup")
     key_hash = F.xxhash64(*keys)
+    if not send_hash:
+        others = {key: f"_other_{key}" for key in keys}
+        same_hash = key_hash == F.xxhash64(*others.values())
+        same_key = [F.col(key) == F.col(other) for key, other in others.items()]
+        joined = rows.join(lookup.withColumnsRenamed(others), [same_hash, *same_key], how)
+        return joined.select(*keys, *joined.drop(*keys, *others.values()).columns)
     hashed_rows = rows.withColumn("_key_hash", key_hash)
     hashed_lookup = lookup.withColumn("_key_hash", key_hash)
     return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")

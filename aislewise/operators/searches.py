@@ -79,11 +79,15 @@ def search_log(tables: Tables, period: Period) -> DataFrame:
     return menu_branch(tables, period).unionByName(nested_branch(tables, period))
 
 
-def searches_by_stop(tables: Tables, period: Period) -> DataFrame:
+def searches_by_stop(tables: Tables, period: Period, log: DataFrame | None = None) -> DataFrame:
     """The stops and texts that occur in `search_log`, for questions that repeats can't change.
 
     Sessions and snapshots are made distinct first, so their copies never multiply the searches.
+    A caller that has stored the period's `search_log` passes it as `log`, which saves the joins.
     """
+    if log is not None:
+        return log.drop("user_id").withColumnRenamed("search_date", "session_date")
+
     verticals = shop_verticals(tables["partner_snapshots"]).where(period.covers("search_date"))
     menu = menu_searches_in(tables["menu_searches"], period)
     menu = lookup_join(menu, verticals.distinct(), SHOP_DAY, "left")
@@ -105,9 +109,9 @@ def searches_by_user(tables: Tables, period: Period) -> DataFrame:
     return menu.select("user_id", "search_text").union(nested.select("user_id", "search_text"))
 
 
-def searched_stops(tables: Tables, period: Period) -> DataFrame:
+def searched_stops(tables: Tables, period: Period, log: DataFrame | None = None) -> DataFrame:
     """Each stop in which something was searched, once."""
-    return searches_by_stop(tables, period).select(*STOP_KEY).distinct()
+    return searches_by_stop(tables, period, log).select(*STOP_KEY).distinct()
 
 
 def session_countries(
@@ -125,4 +129,4 @@ def session_countries(
 def with_country(searches: DataFrame, countries: DataFrame) -> DataFrame:
     """Add to logged searches the country of their `session_countries` row, or null."""
     by_search_day = countries.withColumnRenamed("session_date", "search_date")
-    return lookup_join(searches, by_search_day, SEARCH_SESSION, "left")
+    return lookup_join(searches, by_search_day, SEARCH_SESSION, "left", send_hash=False)

@@ -43,6 +43,11 @@ class Study:
         self.period = period
         self._store_dir = store_dir
         self._is_lasting = bool(store_dir)
+        self._log: DataFrame | None = None
+
+    def use_log(self, log: DataFrame) -> None:
+        """Take the searches from `log`, a stored `search_log` of the study's tables and period."""
+        self._log = log
 
     def path(self, name: str) -> str:
         """Where the study keeps the table or model `name`."""
@@ -73,7 +78,7 @@ class Study:
         """Every search that the cohort made."""
         if self._is_current("cohort_searches"):
             return self.table("cohort_searches").read()
-        return searches_of(self.cohort(), self.tables, self.period)
+        return searches_of(self.cohort(), self.tables, self.period, log=self._log)
 
     def build_base(self) -> DataFrame:
         """Store the user base anew. Tables built from an earlier one become stale.
@@ -90,7 +95,8 @@ class Study:
     def build_cohort_searches(self) -> DataFrame:
         """Store the cohort's searches anew, taking the cohort from the stored user base."""
         cohort = engaged_users(self.stored_base())
-        return self._store("cohort_searches", searches_of(cohort, self.tables, self.period))
+        searches = searches_of(cohort, self.tables, self.period, PLATFORM_BY_EXPORT, self._log)
+        return self._store("cohort_searches", searches)
 
     def complete(self) -> None:
         """Build whichever of the three tables is missing or stale."""
@@ -101,7 +107,7 @@ class Study:
 
     @cached_property
     def _derived_base(self) -> DataFrame:
-        return user_base(self.tables, self.period)
+        return user_base(self.tables, self.period, self._log)
 
     def _has_base(self) -> bool:
         return self._store_dir is not None and self.base_table().exists()

@@ -93,36 +93,40 @@ def deleted_accounts_purge(
     inputs, store_dir = Inputs(spark, data_dir), store_folder(spark, store_dir)
     study, log = Study(inputs, period, store_dir), search_log_table(spark, store_dir, period)
     deleted = deleted_accounts(inputs["app_users"])
+    if not log.exists():
+        # Only a new log can stand in for the sources: an older one may be stale or purged.
+        study.use_log(log.replace(search_log(inputs, period)))
     if not study.table("cohort_searches").exists():
         study.build_cohort_searches()
-    if not log.exists():
-        log.replace(search_log(inputs, period))
 
     base, searches = study.base_table(), study.table("cohort_searches")
     tables = {"user_base": base, "cohort_searches": searches, "search_log": log}
     reports = []
-    for name, table in tables.items():
-        before = materialize(_counts_before(table.read(), deleted), "purge")
-        kept = lookup_join(table.read(), deleted, ["user_id"], "left_anti")
-        # Searches that were drawn from the base stay so, since both lose the same users.
-        was_current = table.notes.get("base_version") == base.version - 1
-        follows_base = {"base_version": base.version} if was_current else {}
-        after = table.replace(kept.select(*table.read().columns), **table.notes | follows_base)
-        table.expire()
-        reports.append(_purge_report(name, before, after))
+    with Workspace("purge") as work:
+        # The ids grow with the accounts, so their small files must not lead Spark to broadcast.
+        deleted = work.keep(deleted).hint("shuffle_merge")
+        for name, table in tables.items():
+            before = materialize(_counts_before(table.read(), deleted), "purge")
+            kept = lookup_join(table.read(), deleted, ["user_id"], "left_anti", send_hash=False)
+            # Searches that were drawn from the base stay so, since both lose the same users.
+            was_current = table.notes.get("base_version") == base.version - 1
+            follows_base = {"base_version": base.version} if was_current else {}
+            after = table.replace(kept.select(*table.read().columns), **table.notes | follows_base)
+            table.expire()
+            reports.append(_purge_report(name, before, after))
     if left := [folder for table in tables.values() for folder in table.superseded_folders()]:
         warnings.warn(f"remove these folders of earlier runs to finish: {left}", stacklevel=2)
     return materialize(reduce(DataFrame.union, reports), "purge")
 
 
 def _counts_before(rows: DataFrame, deleted: DataFrame) -> DataFrame:
-    marked = deleted.withColumn("is_deleted", F.lit(True))
+    marked = deleted.withColumn("deleted_id", F.col("user_id"))
     return (
-        rows.groupBy("vertical", "user_id")
+        rows.join(marked, "user_id", "left")
+        .groupBy("vertical", "deleted_id")
         .count()
-        .join(marked, "user_id", "left")
         .groupBy("vertical")
-        .agg(F.sum("count").alias("n_before"), F.count("is_deleted").alias("n_users_removed"))
+        .agg(F.sum("count").alias("n_before"), F.count("deleted_id").alias("n_users_removed"))
     )
 
 

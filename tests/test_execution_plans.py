@@ -9,7 +9,7 @@ from aislewise.operators.joins import lookup_join
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
 from aislewise.plans import catalog, demand, loads, orders, study, terms, words
-from tests.support import final_plan, most_python_steps, settings, write_tables
+from tests.support import final_plan, most_python_steps, settings, shuffles, write_tables
 
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -76,6 +76,16 @@ def test_the_hot_key_of_a_lookup_join_is_split(spark, how):
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"], how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_without_shuffling_the_hash(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(90_000, numPartitions=8).select(key, "id")
+    with settings(spark, LARGE_TABLES):
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], how, send_hash=False)
+        assert "skew=true" in final_plan(joined)
+        assert (["key", "id"], 90_000) in shuffles(joined)
+
+
 def test_a_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("key", F.col("id") % 2)
     plan = final_plan(top_k(rows, ["key"], ["id"], 3))

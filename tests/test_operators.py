@@ -33,6 +33,17 @@ def test_a_lookup_join_gives_what_a_plain_join_gives(spark, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_is_the_same_whether_or_not_it_sends_the_hash(spark, how):
+    keys = [(1, "a"), (1, "a"), (1, None), (None, "a"), (None, None), (2, ""), (3, "b")]
+    numbered = [(n, *key) for n, key in enumerate(keys)]
+    rows = spark.createDataFrame(numbered, "n int, x int, y string")
+    lookup = rows.where("n < 6").withColumnRenamed("n", "value")
+    sent, unsent = (lookup_join(rows, lookup, ["x", "y"], how, send) for send in (True, False))
+    assert unsent.columns == sent.columns
+    assert tuples(unsent) == tuples(sent)
+
+
 def test_a_lookup_join_refuses_keys_that_would_hash_apart(spark):
     with pytest.raises(TypeError, match="id"):
         lookup_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])

@@ -1,15 +1,19 @@
 """A purge leaves no trace of deleted accounts, however often it is run or stopped."""
 
+from datetime import datetime
+
 import duckdb
 import pytest
 
+from aislewise.operators.searches import search_log
 from aislewise.period import STUDY_PERIOD
 from aislewise.plans.loads import search_log_table
 from aislewise.plans.study import Study
 from aislewise.plans.upkeep import deleted_accounts_purge
-from aislewise.plans.upkeep_sql import DELETED_IDS, PURGED_TABLES
+from aislewise.plans.upkeep_sql import DELETED_IDS, PURGE_COUNTS, PURGED_TABLES
 from aislewise.sources.inputs import Inputs
-from tests.support import assert_matches_sql, run_sql, stopping_at, write_tables
+from aislewise.sources.tables import StoredTable
+from tests.support import assert_matches_sql, run_sql, stopping_at, tuples, write_tables
 
 
 def test_no_file_keeps_a_deleted_account_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
@@ -41,3 +45,36 @@ def test_versions_that_another_run_left_are_named(spark, tmp_path):
     with pytest.warns(UserWarning, match="write=wearlier"):
         deleted_accounts_purge(spark, write_tables(tmp_path), store_dir=str(tmp_path / "store"))
     assert earlier.exists()
+
+
+def test_searches_and_accounts_are_not_derived_again_per_table(spark, awkward_dir, monkeypatch):
+    replace, sources = StoredTable.replace, []
+
+    def note_sources(table, rows, **notes):
+        sources.append(" ".join(rows.inputFiles()))
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(StoredTable, "replace", note_sources)
+    assert_matches_sql(deleted_accounts_purge(spark, awkward_dir), awkward_dir, PURGE_COUNTS)
+    for name in ("menu_searches", "nested_searches", "partner_snapshots"):
+        assert sum(f"{name}.parquet" in read for read in sources) == 1
+    assert not any("app_users.parquet" in read for read in sources)
+
+
+def test_missing_tables_are_not_built_from_a_stale_log(spark, awkward_dir, tmp_path):
+    stale = search_log(Inputs(spark, awkward_dir), STUDY_PERIOD).limit(0)
+    search_log_table(spark, str(tmp_path), STUDY_PERIOD).replace(stale)
+    report = deleted_accounts_purge(spark, awkward_dir, store_dir=str(tmp_path))
+    others = f"FROM ({PURGE_COUNTS}) WHERE output_name != 'search_log'"
+    assert_matches_sql(report, awkward_dir, others)
+
+
+def test_repeats_and_nulls_are_counted_and_only_exact_ids_removed(spark, tmp_path):
+    flags = [(7, True), (7, True), (7, None), (8, True), (8, False), (9, None), (None, True)]
+    users = ["7", "7", "07", "8", "9", "", None, None]
+    folder = write_tables(
+        tmp_path,
+        app_users=[{"user_id": user, "is_deleted": flag} for user, flag in flags],
+        menu_searches=[{"search_ts": datetime(2022, 9, 5), "user_id": user} for user in users],
+    )
+    assert tuples(deleted_accounts_purge(spark, folder)) == [("search_log", None, 8, 6, 1)]
