cohort_unmet_demand: shuffle only the words that can meet a term

Symptom: The report shuffled about eleven times the bytes of its input, and a product name cost the square of its length.
Evidence: Two shuffles carried the whole word list of a name once per word (166 and 283 MB), and the search logs were joined separately for the user base and for the cohort's searches.
Fix: Number names and words, send a name to a term's rarest word with only the searched words that are more common than it, and join the search log once for both readers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1557 -> 1348 s, shuffle 7.54 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.42 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 386 -> 336 MB; at 6 GB of input CPU 5887 -> 4509 s, shuffle 67.65 -> 26.56 GB, spill 0.00 -> 0.22 GB, read 8.44 -> 8.46 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 672 -> 941 MB; with hot keys, at 1 GB of input CPU 1487 -> 1254 s, shuffle 7.19 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.32 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,6 +12,8 @@ from aislewise.sources.scratch import materialize
 # The names that hold one word are split into shards of about this size.
 NAMES_PER_SHARD = 4096
 
+_WORD_KEY = ("country_id", "word")
+
 
 def unmet_terms(
     terms: DataFrame, products: DataFrame, names_per_shard: int = NAMES_PER_SHARD
@@ -20,45 +22,74 @@ def unmet_terms(
 
     A name that meets a term holds the term's rarest word, so only those names are looked at, and
     only until the first that fits. Terms of one word, and those with a word that is in no name, are
-    settled by the word counts alone.
+    settled by the word counts alone. Names and words are numbered, and shuffled as numbers.
     """
     word_set = F.sort_array(F.array_distinct(words_of("clean_text"))).alias("name_words")
-    names = materialize(products.select("country_id", word_set).distinct(), "name-words")
-    postings = names.withColumn("word", F.explode("name_words"))
-    usage = postings.groupBy("country_id", "word").agg(F.count("*").alias("n_names"))
+    names = _numbered(products.select("country_id", word_set).distinct(), "name_id", "name-words")
+    postings = names.select("country_id", "name_id", F.explode("name_words").alias("word"))
+    counted = postings.groupBy(*_WORD_KEY).agg(F.count("*").alias("n_names"))
+    usage = _numbered(counted, "word_id", "word-usage")
 
     term_words = F.array_distinct(words_of("term"))
     by_word = terms.select("country_id", "term", F.explode(term_words).alias("word"))
+    rarity = F.struct(F.zeroifnull("n_names").alias("n_names"), F.col("word_id").alias("anchor"))
     anchored = materialize(
-        lookup_join(by_word, usage, ["country_id", "word"], "left")
+        lookup_join(by_word, usage, _WORD_KEY, "left", send_hash=False)
         .groupBy("country_id", "term")
-        .agg(F.min(F.struct(F.zeroifnull("n_names").alias("n_names"), "word")).alias("rarest"))
-        .select("country_id", "term", "rarest.*"),
+        .agg(F.min(rarity).alias("rarest"), F.collect_set("word_id").alias("term_words"))
+        .select("country_id", "term", "rarest.*", "term_words"),
         "anchored-terms",
     )
     impossible = anchored.where(F.col("n_names") == 0)
-    open_terms = anchored.where((F.col("n_names") > 0) & (F.size(term_words) > 1))
+    open_terms = anchored.where((F.col("n_names") > 0) & (F.size("term_words") > 1))
 
     n_shards = F.ceil(F.col("n_names") / names_per_shard)
-    anchors = open_terms.select("country_id", "word", "n_names").distinct()
-    shards = lookup_join(postings, anchors, ["country_id", "word"]).select(
-        F.col("country_id").alias("name_country_id"),
-        F.col("word").alias("name_word"),
-        F.pmod(F.xxhash64("name_words"), n_shards).alias("name_shard"),
-        "name_words",
+    shards = _names_by_anchor(postings, usage, open_terms).select(
+        F.col("word_id").alias("name_word"),
+        F.pmod(F.xxhash64("name_id"), n_shards).alias("name_shard"),
+        "commoner_words",
     )
     probes = open_terms.select(
         "*",
-        term_words.alias("term_words"),
+        F.array_remove("term_words", F.col("anchor")).alias("other_words"),
         F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"),
     )
     fits = [
-        F.col("country_id") == F.col("name_country_id"),
-        F.col("word") == F.col("name_word"),
+        F.col("anchor") == F.col("name_word"),
         F.col("shard") == F.col("name_shard"),
-        F.forall("term_words", lambda word: F.array_contains("name_words", word)),
+        F.forall("other_words", lambda word: F.array_contains("commoner_words", word)),
     ]
     # Spark's size estimate ignores the explosion into words, so it must not choose to broadcast.
     met = probes.join(shards.hint("shuffle_merge"), fits, "left_semi")
     missed = open_terms.join(met, ["country_id", "term"], "left_anti")
     return impossible.unionByName(missed).select("country_id", "term")
+
+
+def _numbered(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Give each row a number of its own. The rows are stored, so all readers see the same ones."""
+    return materialize(rows.withColumn(column, F.monotonically_increasing_id()), purpose)
+
+
+def _names_by_anchor(postings: DataFrame, usage: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of each term's `anchor`, with the `commoner_words` of their name.
+
+    The anchor is a term's rarest word, so rarer words of a name can't help to meet the term. Nor
+    can words that are in no term. Both are left out, since a name is sent once per anchor in it.
+    """
+    searched = (
+        terms.select("anchor", F.explode("term_words").alias("word_id"))
+        .groupBy("word_id")
+        .agg(F.bool_or(F.col("word_id") == F.col("anchor")).alias("is_anchor"))
+        .join(usage, "word_id")
+    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_names", "word_id", "is_anchor")))
+    commoner_words = F.slice("word_ids", F.col("place") + 2, F.size("word_ids"))
+    return (
+        lookup_join(postings, searched, _WORD_KEY, send_hash=False)
+        .groupBy("name_id")
+        .agg(rarest_first.alias("words"))
+        .withColumn("word_ids", F.col("words.word_id"))
+        .select("name_id", "word_ids", F.posexplode("words").alias("place", "word"))
+        .where(F.col("word.is_anchor") & (F.col("place") + 1 < F.size("word_ids")))
+        .select("name_id", "word.word_id", "word.n_names", commoner_words.alias("commoner_words"))
+    )

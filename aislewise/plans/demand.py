@@ -100,12 +100,13 @@ def cohort_unmet_demand(
     """List what the cohort searched for that no product name in their country contains."""
     inputs = Inputs(spark, data_dir)
     study = Study(inputs, period, store_dir)
+    study.share_log()
     searches = lookup_join(study.cohort_searches(), inputs["countries"], ["country"])
     counts = _term_counts(searches, "user_id", "country_id", "country", "vertical")
     terms = counts.select("country_id", "term").distinct()
     unmet = unmet_terms(terms, current_products(inputs["products"]))
     return (
-        lookup_join(counts, unmet, ["country_id", "term"])
+        lookup_join(counts, unmet, ["country_id", "term"], send_hash=False)
         .groupBy("country", "vertical", "term")
         .agg(F.count("*").alias("n_users"), F.sum("n_searches").alias("n_searches"))
     )

@@ -15,7 +15,7 @@ from aislewise.operators.funnel import BASE_TABLES, user_base
 from aislewise.operators.searches import search_log, session_countries
 from aislewise.period import STUDY_PERIOD, Period
 from aislewise.sources.inputs import Inputs, last_load
-from aislewise.sources.scratch import store_folder
+from aislewise.sources.scratch import materialize, store_folder
 from aislewise.sources.tables import KeyedTable, StoredTable
 
 
@@ -49,6 +49,11 @@ class Study:
         """Take the searches from `log`, a stored `search_log` of the study's tables and period."""
         self._log = log
 
+    def share_log(self) -> None:
+        """Join the search log just once, if the base must be derived as well as the searches."""
+        if not self._has_base():
+            self.use_log(materialize(search_log(self.tables, self.period), "search-log"))
+
     def path(self, name: str) -> str:
         """Where the study keeps the table or model `name`."""
         self._store_dir = store_folder(self.spark, self._store_dir)

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.operators.containment import unmet_terms
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ordering import top_k
 from aislewise.operators.rows import spread
+from aislewise.period import STUDY_PERIOD
 from aislewise.plans import catalog, demand, loads, orders, study, terms, words
+from aislewise.sources.inputs import Inputs
 from tests.support import final_plan, most_python_steps, settings, shuffles, write_tables
 
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -104,3 +107,23 @@ def test_related_words_need_one_python_worker_per_task(spark, tmp_path):
     related = words.similar_words(spark, folder)
     assert [row[:3] for row in related.collect()] == [("aceite", 1, "oliva")]
     assert most_python_steps(related) == 1
+
+
+def test_a_long_name_is_not_shuffled_once_for_each_of_its_words(spark):
+    names = [(1, " ".join(f"w{n}" for n in range(300))), (1, "w1 other")]
+    searched = [(1, "w7 w1"), (1, "w7 other")]
+    with settings(spark, LARGE_TABLES):
+        unmet = unmet_terms(
+            spark.createDataFrame(searched, "country_id long, term string"),
+            spark.createDataFrame(names, "country_id long, clean_text string"),
+        )
+        word_lists = [n_rows for columns, n_rows in shuffles(unmet) if "_words" in str(columns)]
+    assert unmet.collect() == [(1, "w7 other")]
+    assert max(word_lists) <= 2
+
+
+def test_the_base_and_the_cohort_searches_can_share_one_search_log(spark, awkward_dir):
+    shared = study.Study(Inputs(spark, awkward_dir), STUDY_PERIOD)
+    shared.share_log()
+    read = " ".join(shared.cohort_searches().inputFiles())
+    assert not re.search("menu_searches|nested_searches|partner_snapshots", read)

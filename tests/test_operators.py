@@ -208,3 +208,15 @@ def test_a_term_is_met_only_by_one_name_with_all_its_words(spark, names_per_shar
         for country, term in terms
         if not any(c == country and set(term.split()) <= set(name.split()) for c, name in names)
     )
+
+
+def test_null_empty_and_repeated_terms_and_names_meet_nothing_by_accident(spark):
+    names = [(1, "aa bb"), (1, "aa bb"), (1, "bb cc cc"), (1, None), (1, ""), (None, "aa bb")]
+    met = [(1, "bb aa"), (1, "bb aa"), (1, "cc cc"), (1, "cc cc"), (1, "cc bb cc")]
+    unmet = [(1, "aa cc"), (1, "aa dd"), (1, "dd ee"), (2, "aa"), (None, "aa bb")]
+    terms = [*met, *unmet, *unmet, (1, None), (1, "")]
+    found = unmet_terms(
+        spark.createDataFrame(terms, "country_id long, term string"),
+        spark.createDataFrame(names, "country_id long, clean_text string"),
+    )
+    assert tuples(found) == in_order(unmet)
