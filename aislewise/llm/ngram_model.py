@@ -3,7 +3,8 @@
 The model keeps every n-gram that it has seen, so it is a table of tries of bounded size and is
 never broadcast. Texts are handled in blocks: a block sends each of its distinct n-grams to the
 shard that holds it, once however often it occurs. To train, a shard builds its trie of what it
-gets. To score, it answers, and the answers meet again under the block's number.
+gets. To score, it answers, and the answers meet again under the block's number. The
+tries are read where they are asked; only questions and answers are shuffled.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ _LOOKUP_BYTES = 4 << 20
 _DIRECTIONS = {"doc_ids": pa.list_(pa.int64()), "n_tokens": pa.binary(), "of_token": pa.binary()}
 _NUMBERED = {"block": pa.int64(), "first": pa.int64()}
 _ANSWERS = pa.schema(_NUMBERED | {"counts": pa.binary(), "codes": pa.binary()} | _DIRECTIONS)
+_TRIE_KEY = ("shard", "replica")
 _TRIES = "shard long, image binary, split array<long>, fan_outs array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -127,7 +129,8 @@ def score_documents(
 
     The rows are scored in `n_waves` parts, one after another, so the shuffle space needed is that
     of one part. `n_replicas` tasks share the work of each shard, for a corpus much larger than the
-    one learned from. Neither changes a score.
+    one learned from. Neither changes a score. The waves share a bucketed copy of the tries, for
+    which the session must be allowed to create and drop a table.
 
     A null or empty text is one end token, and a long one is scored whole. Repeated rows and null
     ids get their rows, other columns are ignored, and no rows give no rows.
@@ -135,14 +138,23 @@ def score_documents(
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     wave_of_row = F.pmod(F.xxhash64("doc_id"), F.lit(n_waves))
     scorer = _Scorer(model.layout, model.split_backoffs, model.n_tokens + model.n_words + 1)
+    n_tasks = _n_answering_tasks(documents.sparkSession, model.layout.n_shards * n_replicas)
+    replicas = model.tries.withColumn("replica", F.explode(places(F.lit(n_replicas))))
     with Workspace("scores") as work:
+        tries = work.keep_bucketed(replicas, n_tasks, _TRIE_KEY)
         waves = [
-            work.result(scorer.score(texts.where(wave_of_row == wave), model.tries, n_replicas))
+            work.result(scorer.score(texts.where(wave_of_row == wave), tries, n_replicas, n_tasks))
             for wave in range(n_waves)
         ]
     return reduce(DataFrame.union, waves)
 
 
+def _n_answering_tasks(spark: SparkSession, n_tries: int) -> int:
+    """As many as there are tries or shuffle partitions, within the buckets that Spark allows."""
+    wanted = max(n_tries, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _count_words(batches: Batches) -> Batches:
     for block in text_blocks(batches):
         words, counts = np.unique(tokens_of(block["text"])[0], return_counts=True)
@@ -188,7 +200,7 @@ class _Scorer:
     split_backoffs: np.ndarray
     unigram_total: int
 
-    def score(self, texts: DataFrame, tries: DataFrame, n_replicas: int) -> DataFrame:
+    def score(self, texts: DataFrame, tries: DataFrame, n_replicas: int, n_tasks: int) -> DataFrame:
         def sum_up(rows: pa.Table) -> pa.Table:
             return self._sum_up(rows)
 
@@ -197,11 +209,13 @@ class _Scorer:
             texts.sortWithinPartitions("doc_id", "text")
             .mapInArrow(self._ask, from_arrow_schema(self._questions()))
             .withColumn("replica", F.pmod(F.hash("block"), F.lit(n_replicas)))
+            .repartition(n_tasks, *_TRIE_KEY)
         )
-        replicas = tries.withColumn("replica", F.explode(places(F.lit(n_replicas))))
+        # Both sides are partitioned alike and the union keeps that, so Spark skips the second
+        # repartition. It stays so that the scores don't depend on this optimization.
         return (
-            questions.unionByName(replicas, allowMissingColumns=True)
-            .repartition("shard", "replica")
+            questions.unionByName(tries, allowMissingColumns=True)
+            .repartition(n_tasks, *_TRIE_KEY)
             .sortWithinPartitions("shard", F.col("image").isNull())
             .mapInArrow(self._answer, from_arrow_schema(_ANSWERS))
             .groupBy("block")

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system. Spark's catalog reads relative paths its own way."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, located = _locate(spark, path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,6 +92,23 @@ class Workspace:
         self._kept.append((kept, folder))
         return kept
 
+    def keep_bucketed(self, rows: DataFrame, n_buckets: int, keys: Sequence[str]) -> DataFrame:
+        """Like `keep`, but read back as if by `repartition(n_buckets, *keys)`, with no shuffle.
+
+        A task writes one file per bucket that it has rows for, so this suits few and large rows.
+        """
+        spark, name = rows.sparkSession, f"aislewise_{uuid4().hex}"
+        folder = _new_folder(spark, self._purpose)
+        path = files.qualified(spark, f"{folder.path}/rows")
+        rows.write.bucketBy(n_buckets, *keys).saveAsTable(name, "parquet", path=path)
+        try:
+            kept = spark.table(name)
+        finally:
+            # Spark knows of buckets only through its catalog. The open table outlasts its entry.
+            spark.sql(f"DROP TABLE {name}")
+        self._kept.append((kept, folder))
+        return kept
+
     def result(self, rows: DataFrame) -> DataFrame:
         """Materialize `rows` so that they outlast the block."""
         with _freeing_shuffles(rows.sparkSession):

@@ -2,6 +2,7 @@
 
 import math
 import mmap
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -17,8 +18,10 @@ from aislewise.llm.jobs import document_scores
 from aislewise.llm.ngram_blocks import BlockGrams, Layout
 from aislewise.llm.ngram_model import NgramModel, score_documents, train_ngram_model
 from aislewise.llm.ngram_trie import PROBABILITIES, NgramTrie, SplitWords, build_image, quantize
+from aislewise.sources.scratch import Workspace
+from tests import support
 from tests.llm.corpora import frame, lowered, odd_rows, with_clashes, words
-from tests.support import in_order, read_table
+from tests.support import in_order, read_table, shuffles
 
 NONE_SPLIT = SplitWords(np.array([], np.uint64), np.array([], int), np.array([], int))
 
@@ -113,6 +116,47 @@ def test_scores_match_plain_dictionaries(spark, discounts, shard_tokens, n_waves
     assert_same_scores(found, plain_scores(training, rows, discounts))
 
 
+def test_no_wave_shuffles_the_tries(spark, monkeypatch):
+    rows = skewed_rows(4, 60)
+    model = train_ngram_model(frame(spark, rows), shard_tokens=100)
+    tables, result, shuffled = spark.catalog.listTables(), Workspace.result, []
+
+    def note_shuffles(work, wave):
+        shuffled.extend(columns for columns, _ in shuffles(wave))
+        return result(work, wave)
+
+    monkeypatch.setattr(Workspace, "result", note_shuffles)
+    found = score_documents(frame(spark, rows), model, n_waves=2)
+    assert_same_scores(found, plain_scores(rows, rows, (0.75, 0.9)))
+    assert len(shuffled) == 4 and not any("image" in columns for columns in shuffled)
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(
+    ("feature", "is_on"),
+    [
+        ("spark.sql.unionOutputPartitioning", "true"),
+        ("spark.sql.unionOutputPartitioning", "false"),
+        ("spark.sql.sources.bucketing.enabled", "false"),
+        ("spark.sql.adaptive.enabled", "false"),
+    ],
+)
+def test_odd_rows_score_alike_however_the_tries_are_read(spark, feature, is_on):
+    rows = skewed_rows(5, 30) + [(None, "W1 W2"), (1, None), (2, ""), (3, "W1"), (3, "W1")]
+    model = train_ngram_model(frame(spark, rows), shard_tokens=200)
+    with support.settings(spark, {feature: is_on}):
+        found = score_documents(frame(spark, rows), model, n_waves=1)
+    assert_same_scores(found, plain_scores(rows, rows, (0.75, 0.9)))
+
+
+def test_the_tries_are_found_in_a_relative_scratch_folder(spark, tmp_path, monkeypatch):
+    relative = os.path.relpath(tmp_path / "scratch space")
+    monkeypatch.setattr("aislewise.sources.scratch._shared_folder", lambda _: relative)
+    rows = skewed_rows(6, 10)
+    found = score_documents(frame(spark, rows), train_ngram_model(frame(spark, rows)), n_waves=1)
+    assert_same_scores(found, plain_scores(rows, rows, (0.75, 0.9)))
+
+
 def test_a_saved_model_scores_alike(spark, tmp_path):
     rows = skewed_rows(3, 60)
     train_ngram_model(frame(spark, rows), shard_tokens=400).save(f"{tmp_path}/model")
